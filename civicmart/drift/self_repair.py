@@ -14,7 +14,7 @@ from civicmart.drift.matching import explain_unknown_fields
 from civicmart.drift.mending import Mender
 from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
-from civicmart.plans.build import mended_view_name, rebuild
+from civicmart.plans.build import rebuild
 from civicmart.session import materialize, side_by_side
 from civicmart.sources.lake import RAW, Lake
 
@@ -81,5 +81,5 @@ def _try_fixes(lake: Lake, feed: Feed, findings: DataFrame, expected: DataFrame)
         return Trial(feed.name, applied=False)
     applied = all(new >= old for old, new in zip(before, after, strict=True))
     if applied:
-        lake.publish_view(mended_view_name(feed), view)
+        lake.publish_view(STAGING_MODELS[feed].mended_name, view)
     return Trial(feed.name, applied, *before, *after)

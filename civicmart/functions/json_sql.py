@@ -61,8 +61,9 @@ def shape_of(paths: Iterable[str], leaf: str = TEXT) -> Shape:
 
 
 def is_json(text: str) -> str:
-    """Whether the text is one JSON value of any kind. It is scanned, and nothing is built."""
-    return f"({_parse_enclosed(text, '')} <=> named_struct('ended', true, 'misfit', string(NULL)))"
+    """Whether the text is exactly one JSON value, of any kind. It is scanned, and nothing is built."""
+    well_formed = f"{_parse_enclosed(text, '')} <=> named_struct('ended', true, 'misfit', string(NULL))"
+    return f"({well_formed} AND json_array_length(concat('[', {text}, ']')) <=> 1)"
 
 
 def may_have_key(text: str, key: str) -> str:
@@ -127,7 +128,7 @@ def _parse_enclosed(text: str, fields: str) -> str:
     """Parse the payload as a member of an enclosing object.
 
     from_json reports misfits only for a root object, and ignores whatever follows the root. Enclosed,
-    any kind of root is checked, and the closing member is reached only if nothing trails the payload.
+    any kind of root is checked, and stray text after it keeps the closing member from being reached.
     """
     enclosed = f"""concat('{{"value":', {text}, ',"ended":true}}')"""
     return f"from_json({enclosed}, {quote(f'{fields} ended boolean, misfit string')}, {_STRICT_OPTIONS})"

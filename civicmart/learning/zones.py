@@ -27,11 +27,12 @@ def learn_centres(points: DataFrame, zones: int, seed: int = 0) -> list[tuple[fl
         .agg(F.array(*map(F.avg, degrees)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
-    if cells.isEmpty():
-        return []
-    model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=20, tol=0.25 / GRID_PER_DEGREE).fit(cells)
-    logger.info("Zones leave a sum of %s squared degrees between cells and centres", model.summary.trainingCost)
-    return sorted({(float(latitude), float(longitude)) for latitude, longitude in model.clusterCenters()})
+    centres = [cell.features for cell in cells.head(zones + 1)]
+    if len(centres) > zones:
+        model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=20, tol=0.25 / GRID_PER_DEGREE).fit(cells)
+        logger.info("Zones leave a sum of %s squared degrees between cells and centres", model.summary.trainingCost)
+        centres = model.clusterCenters()
+    return sorted({(float(latitude), float(longitude)) for latitude, longitude in centres})
 
 
 def assign_zones(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that publish one model and return it as published.
+"""Jobs that publish one model and return it as published, or list the versions behind a staging model.
 
 Each reads the raw tables in ``data_dir`` in place. Pass ``root`` to publish into a lasting lake.
 """
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
 from civicmart.models.warehouse import TABLES_BY_FEED
-from civicmart.sources.lake import RAW, open_lake
+from civicmart.sources.inputs import read_raw
+from civicmart.sources.lake import open_lake
 
 
 def stg_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,13 +51,30 @@ def fact_incident_trends(spark: SparkSession, data_dir: str, root: str | None =
     return _publish_table(spark, data_dir, root, STG_INCIDENTS, "fact_incident_trends")
 
 
+def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast ever delivered for every hour, superseded ones included."""
+    return _history(spark, data_dir, STG_WEATHER)
+
+
+def stop_update_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every stop update, repeats and corrections included."""
+    return _history(spark, data_dir, STG_TRANSIT)
+
+
+def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every service request that the pulls delivered."""
+    return _history(spark, data_dir, STG_INCIDENTS)
+
+
 def _publish_view(spark: SparkSession, data_dir: str, root: str | None, model: StagingModel) -> DataFrame:
+    return model.publish(open_lake(spark, root, raw_dir=data_dir, feeds=[model.feed]))
+
+
+def _publish_table(spark: SparkSession, data_dir: str, root: str | None, model: StagingModel, table: str) -> DataFrame:
     lake = open_lake(spark, root, raw_dir=data_dir, feeds=[model.feed])
-    return lake.publish_view(model.name, model.view_sql(lake.name(RAW, model.feed.name)))
+    staged = model.build(spark.table(model.snapshots_in(lake)))
+    return lake.publish_table(table, TABLES_BY_FEED[model.feed][table](staged))
 
 
-def _publish_table(
-    spark: SparkSession, data_dir: str, root: str | None, staging: StagingModel, table: str
-) -> DataFrame:
-    rows = TABLES_BY_FEED[staging.feed][table](staging.load(spark, data_dir))
-    return open_lake(spark, root, feeds=[]).publish_table(table, rows)
+def _history(spark: SparkSession, data_dir: str, model: StagingModel) -> DataFrame:
+    return model.versions(read_raw(spark, data_dir, model.feed)).select(*model.columns)

@@ -19,8 +19,9 @@ from civicmart.models.versions import (
     weather_versions_sql,
 )
 from civicmart.operators.ranking import latest_per_key, version_rank_sql
-from civicmart.session import configure
+from civicmart.session import select_from
 from civicmart.sources.inputs import read_raw
+from civicmart.sources.lake import RAW, STAGING, Lake
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,11 @@ class StagingModel:
     def name(self) -> str:
         return f"stg_{self.feed.name}"
 
+    @property
+    def mended_name(self) -> str:
+        """The staging view that shows the feed's snapshots with their drift undone, once there is one."""
+        return f"mended_{self.feed.name}"
+
     @property
     def version_order(self) -> tuple[str, ...]:
         """The columns that decide between the versions of a key, most significant first."""
@@ -57,9 +63,7 @@ class StagingModel:
 
     def all_versions(self, raw: DataFrame, **options) -> DataFrame:
         """Every version in the snapshots, whatever it holds. ``options`` go to ``versions_sql``."""
-        # spark.sql treats its text as a format string, so the braces of JSON literals are doubled.
-        query = self.versions_sql("<snapshots>", **options).replace("{", "{{").replace("}", "}}")
-        return configure(raw.sparkSession).sql(query.replace("<snapshots>", "{raw}"), raw=raw.select("*"))
+        return select_from(raw, lambda name: self.versions_sql(name, **options))
 
     def versions(self, raw: DataFrame, **options) -> DataFrame:
         """The versions that compete for a key, superseded and repeated ones included."""
@@ -69,6 +73,15 @@ class StagingModel:
         """The winning version of each key."""
         return latest_per_key(versions.select(*self.columns), self.keys, self.version_order)
 
+    def snapshots_in(self, lake: Lake) -> str:
+        """The relation that the model reads in a lake: the raw table, unless a drift repair is in force."""
+        is_mended = lake.has(STAGING, self.mended_name)
+        return lake.name(STAGING, self.mended_name) if is_mended else lake.name(RAW, self.feed.name)
+
+    def publish(self, lake: Lake) -> DataFrame:
+        """Publish the model as a staging view, which shows whatever is appended later."""
+        return lake.publish_view(self.name, self.view_sql(self.snapshots_in(lake)))
+
     def view_sql(self, raw: str) -> str:
         """The model as the text of a view over the named raw table."""
         return f"""

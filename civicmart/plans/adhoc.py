@@ -3,18 +3,18 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from civicmart.feeds import FEEDS
-from civicmart.models.staging import STAGING_MODELS
-from civicmart.models.warehouse import TABLES_BY_FEED
+from civicmart.feeds import FEEDS, Feed
+from civicmart.plans.build import layer_of, models_of, rebuild
+from civicmart.session import materialize
 from civicmart.sources.inputs import raw_name
-from civicmart.sources.lake import RAW, STAGING, WAREHOUSE, Lake
+from civicmart.sources.lake import RAW, WAREHOUSE, Lake
 
 # The short names that a query may use, and the layer and relation behind each.
 SHORT_NAMES = {
     **{raw_name(feed): (RAW, feed.name) for feed in FEEDS},
-    **{model.name: (STAGING, model.name) for model in STAGING_MODELS.values()},
-    **{table: (WAREHOUSE, table) for tables in TABLES_BY_FEED.values() for table in tables},
+    **{model: (layer_of(model), model) for feed in FEEDS for model in models_of(feed)},
     "dim_date": (WAREHOUSE, "dim_date"),
 }
 
@@ -37,17 +37,37 @@ ROUTE_REACH_QUESTION = """
 """
 
 
+def names_in(query: str) -> set[str]:
+    """The short names that occur as words in a query."""
+    return SHORT_NAMES.keys() & re.findall(r"\w+", query.lower())
+
+
+def feeds_in(query: str) -> list[Feed]:
+    """The feeds whose raw table or models a query names."""
+    return [feed for feed in FEEDS if names_in(query) & {raw_name(feed), *models_of(feed)}]
+
+
 def answer(lake: Lake, query: str) -> DataFrame:
     """Run a query in which raw tables and models go by their short names, such as ``dim_stop``.
 
     The names are bound in a WITH clause around the query. That leaves nothing behind in the session,
     and a statement that would change data is a syntax error there.
     """
-    words = set(re.findall(r"\w+", query.lower()))
-    bindings = [
-        f"{short} AS (SELECT * FROM {lake.name(*place)})"
-        for short, place in SHORT_NAMES.items()
-        if short in words and lake.has(*place)
-    ]
+    published = (short for short in sorted(names_in(query)) if lake.has(*SHORT_NAMES[short]))
+    bindings = [f"{short} AS (SELECT * FROM {lake.name(*SHORT_NAMES[short])})" for short in published]
     clause = f"WITH {', '.join(bindings)}" if bindings else ""
     return lake.spark.sql(f"{clause} (\n{query.strip().rstrip(';')}\n)")
+
+
+def build_and_answer(lake: Lake, query: str) -> DataFrame:
+    """Like ``answer``, but first build whatever the query names and the lake has not published yet."""
+    missing = {short for short in names_in(query) if not lake.has(*SHORT_NAMES[short])}
+    if not missing:
+        return answer(lake, query)
+    unbuilt = [feed for feed in FEEDS if missing.intersection(models_of(feed))]
+    with rebuild(lake, unbuilt, calendar="dim_date" in missing) as build:
+        build.raise_on_failure()
+        # The answer is computed while staging is still cached. Its order and repeated names must survive.
+        rows = answer(lake, query)
+        numbered = rows.toDF(*map(str, range(len(rows.columns)))).withColumn("n", F.monotonically_increasing_id())
+        return materialize(numbered).orderBy("n").drop("n").toDF(*rows.columns)

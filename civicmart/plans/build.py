@@ -17,7 +17,7 @@ from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
 from civicmart.models.warehouse import TABLES_BY_FEED, dim_date
 from civicmart.session import side_by_side
-from civicmart.sources.lake import RAW, STAGING, WAREHOUSE, Lake
+from civicmart.sources.lake import STAGING, WAREHOUSE, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -43,17 +43,9 @@ def layer_of(model: str) -> str:
     return STAGING if model.startswith("stg_") else WAREHOUSE
 
 
-def mended_view_name(feed: Feed) -> str:
-    """The staging view that shows a feed's snapshots with their drift undone, once there is one."""
-    return f"mended_{feed.name}"
-
-
-def publish_staging(lake: Lake, feed: Feed) -> DataFrame:
-    """Publish a feed's staging view, on top of any drift repair that is in force."""
-    mended = mended_view_name(feed)
-    snapshots = lake.name(STAGING, mended) if lake.has(STAGING, mended) else lake.name(RAW, feed.name)
-    model = STAGING_MODELS[feed]
-    return lake.publish_view(model.name, model.view_sql(snapshots))
+def models_of(feed: Feed) -> list[str]:
+    """A feed's staging model, followed by the tables that are built on it."""
+    return [STAGING_MODELS[feed].name, *TABLES_BY_FEED[feed]]
 
 
 @contextmanager
@@ -75,7 +67,7 @@ def rebuild(lake: Lake, feeds: Sequence[Feed] = FEEDS, calendar: bool = True) ->
         return build.models.get(models[0])
 
     def stage(feed: Feed) -> DataFrame:
-        view = publish_staging(lake, feed).persist()
+        view = STAGING_MODELS[feed].publish(lake).persist()
         cached.append(view)
         view.count()
         return view
@@ -85,7 +77,7 @@ def rebuild(lake: Lake, feeds: Sequence[Feed] = FEEDS, calendar: bool = True) ->
             attempt(["dim_date"], lambda: lake.publish_table("dim_date", dim_date(lake.spark)))
             return
         tables = TABLES_BY_FEED[feed]
-        staged = attempt([STAGING_MODELS[feed].name, *tables], lambda: stage(feed))
+        staged = attempt(models_of(feed), lambda: stage(feed))
 
         def build_table(name: str) -> None:
             attempt([name], lambda: lake.publish_table(name, tables[name](staged)))

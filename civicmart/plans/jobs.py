@@ -84,11 +84,11 @@ def responses_to_warehouse(spark: SparkSession, data_dir: str, root: str | None
 def adhoc_sql_over_layers(
     spark: SparkSession, data_dir: str, root: str | None = None, query: str = adhoc.ROUTE_REACH_QUESTION
 ) -> DataFrame:
-    """Publish the transit models and answer SQL over them: by default, each route's stops and worst delay."""
-    lake = open_lake(spark, root, raw_dir=data_dir, feeds=[TRANSIT])
-    with rebuild(lake, [TRANSIT], calendar=False) as build:
-        build.raise_on_failure()
-        return materialize(adhoc.answer(lake, query))
+    """Answer SQL over the layers: by default, each route's stops and worst delay.
+
+    Whatever the query names is built first, unless the lake has published it already.
+    """
+    return adhoc.build_and_answer(open_lake(spark, root, raw_dir=data_dir, feeds=adhoc.feeds_in(query)), query)
 
 
 def merge_new_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from civicmart.feeds import FEEDS, INCIDENTS, TRANSIT, WEATHER, Feed
 from civicmart.models.staging import STAGING_MODELS, STG_INCIDENTS, STG_TRANSIT
 from civicmart.models.warehouse import TABLES_BY_FEED, dim_date
 from civicmart.operators.combine import union_all, union_labelled
-from civicmart.quality import anomalies, assertions, completeness, payloads, polling
+from civicmart.quality import anomalies, assertions, completeness, consistency, payloads, polling
 from civicmart.session import materialize, side_by_side
 from civicmart.sources.inputs import read_all_raw, read_raw, read_table
 
@@ -91,6 +91,17 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(polling.poll_gaps(rows, feed) for feed, rows in read_all_raw(spark, data_dir).items())
 
 
+def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the snapshots that arrived over an unbroken calendar of hours, to see when the feeds are busy."""
+    return polling.hourly_load(read_all_raw(spark, data_dir))
+
+
+def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per feed and day the snapshots that only repeat what was stored before."""
+    raw = read_all_raw(spark, data_dir)
+    return union_labelled("feed", {feed.name: polling.repeated_snapshots(rows) for feed, rows in raw.items()})
+
+
 def poll_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per feed and day the runs that succeeded at once, needed retries, failed or landed twice."""
     return polling.run_outcomes(read_table(spark, data_dir, "feed_responses"))
@@ -101,6 +112,18 @@ def transit_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.report_lateness(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT)))
 
 
+def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stop updates that a later delivery moved to another route or gave another delay."""
+    return consistency.transit_corrections(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT)))
+
+
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes and neighborhoods that are only another spelling of a more frequent one."""
+    routes = consistency.spelling_variants(STG_TRANSIT.load(spark, data_dir), "route_id")
+    neighborhoods = consistency.spelling_variants(STG_INCIDENTS.load(spark, data_dir), "neighborhood")
+    return union_labelled("dimension", {"dim_route": routes, "dim_neighborhood": neighborhoods})
+
+
 def detect_unusual_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each feed's normal volume, null rates and value levels, and flag the snapshots outside them."""
     return anomalies.unusual_snapshots(read_all_raw(spark, data_dir))

@@ -1,13 +1,17 @@
-"""How well the polling itself works: missed polls, retries, and how late reports arrive."""
+"""How well the polling itself works: missed and repeated polls, retries, and how late reports arrive."""
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.feeds import Feed
-from civicmart.functions.times import slot_number, slot_start, whole_spans_between
+from civicmart.functions.times import hour_of, slot_number, slot_start, whole_spans_between
 from civicmart.ingest.landing import check_responses
+from civicmart.models.warehouse import dim_date
+from civicmart.operators.combine import union_labelled
+from civicmart.session import materialize
 
 # Each band of lateness, and the lag in seconds that it stays below. Any later delivery is "longer".
 LAG_BANDS = {"early": 0, "under_15m": 900, "under_1h": 3_600, "under_1d": 86_400}
@@ -33,6 +37,39 @@ def poll_gaps(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def hourly_load(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The calendar from the first delivery to the last, with each feed's number of snapshots per hour.
+
+    Hours in which nothing arrived are there too, and so are those past the end of the stored calendar.
+    """
+    deliveries = union_labelled("feed", {feed.name: rows for feed, rows in raw.items()})
+    per_feed = [F.count_if(F.col("feed") == feed.name).alias(f"{feed.name}_snapshots") for feed in raw]
+    hours = materialize(deliveries.groupBy(hour_of("ingested_at").alias("date_hour")).agg(*per_feed))
+    first, last = hours.selectExpr("min(unix_seconds(date_hour))", "max(unix_seconds(date_hour))").first()
+    span = (first, last) if first is not None else (0, -1)
+    calendar = dim_date(hours.sparkSession, *(datetime.fromtimestamp(seconds, UTC) for seconds in span))
+    return calendar.join(hours, "date_hour", "left").fillna(0)
+
+
+def repeated_snapshots(raw: DataFrame) -> DataFrame:
+    """Per day: the snapshots that brought a new payload, replayed an earlier one, or were stored twice.
+
+    Many replays mean that the feed is frozen, and many copies that a loader repeats itself.
+    """
+    deliveries = raw.groupBy(F.sha2("raw_data", 256).alias("payload"), "ingested_at").count()
+    is_first = F.col("is_first")
+    return (
+        _with_first_deliveries(deliveries, ["payload"], F.sum("count").alias("rows"))
+        .groupBy(F.to_date("ingested_at").alias("ingest_date"))
+        .agg(
+            F.sum(F.when(~is_first, F.col("rows"))).alias("snapshots"),
+            F.count_if(is_first).alias("new_payloads"),
+            (F.count_if(~is_first) - F.count_if(is_first)).alias("replays"),
+            F.sum(F.when(~is_first, F.col("rows") - 1)).alias("copies"),
+        )
+    )
+
+
 def run_outcomes(responses: DataFrame) -> DataFrame:
     """Per feed and day: the scheduled runs that succeeded at once, after retries, never, or twice."""
     good = F.isnull("reason")
@@ -57,24 +94,31 @@ def run_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def report_lateness(transit_versions: DataFrame) -> DataFrame:
-    """Per day and band of lateness: the first and the repeated deliveries of trip reports.
-
-    A report's first delivery is an aggregate and not a rank, so no task has to sort the deliveries
-    of a report that is sent over and over.
-    """
+    """Per day and band of lateness: the first and the repeated deliveries of trip reports."""
     report = ["recorded_at", "trip_id"]
     deliveries = transit_versions.where("recorded_at IS NOT NULL").select(*report, "ingested_at").distinct()
-    # One row per delivery, and one more per report for the earliest of them.
-    events = (
-        deliveries.withColumn("delivery", F.col("ingested_at"))
-        .groupingSets([[*report, "delivery"], report], *report, "delivery")
-        .agg(F.min("ingested_at").alias("ingested_at"))
+    band = F.coalesce(*(F.when(F.col("lag") < limit, name) for name, limit in LAG_BANDS.items()), F.lit("longer"))
+    is_first = F.col("is_first")
+    return (
+        _with_first_deliveries(deliveries, report)
         .withColumn("lag", whole_spans_between("recorded_at", "ingested_at", timedelta(seconds=1)))
+        .groupBy(F.to_date("ingested_at").alias("ingest_date"), band.alias("lag_band"))
+        .agg(
+            F.count_if(is_first).alias("first_deliveries"),
+            (F.count_if(~is_first) - F.count_if(is_first)).alias("redeliveries"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
     )
-    band = F.coalesce(*(F.when(F.col("lag") < limit, name) for name, limit in LAG_BANDS.items()), F.lit("longer"))
-    first_deliveries = F.count_if(F.isnull("delivery"))
-    return events.groupBy(F.to_date("ingested_at").alias("ingest_date"), band.alias("lag_band")).agg(
-        first_deliveries.alias("first_deliveries"),
-        (F.count("delivery") - first_deliveries).alias("redeliveries"),
-        F.max("lag").alias("max_lag_seconds"),
+
+
+def _with_first_deliveries(deliveries: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
+    """Each key's distinct deliveries, and its earliest one a second time, marked ``is_first``.
+
+    That is an aggregate and not a rank, so no task has to sort the deliveries of something that is
+    sent over and over.
+    """
+    return (
+        deliveries.withColumn("delivery", F.col("ingested_at"))
+        .groupingSets([[*keys, "delivery"], keys], *keys, "delivery")
+        .agg(F.min("ingested_at").alias("ingested_at"), (F.grouping("delivery") == 1).alias("is_first"), *totals)
     )

@@ -41,19 +41,22 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"Cannot rename {self.uri} to {target.uri}")
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open((self / name)._path)
+    def last_note(self) -> str | None:
+        """The text of the highest-numbered note in the folder, if it has any."""
+        if not (names := self.names()):
+            return None
+        stream = self._files.open((self / names[-1])._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all, and never replaces another."""
+    def add_note(self, number: int, text: str) -> None:
+        """Add a small numbered file that appears whole or not at all, and never replaces another."""
         draft = self / f"_{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename_to(self / name)
+        draft.rename_to(self / f"{number:012d}")

@@ -1,4 +1,8 @@
-"""The input tables and their declared schemas. Table ``NAME`` lies at ``<data_dir>/NAME.parquet``."""
+"""The input tables and their declared schemas.
+
+Table ``NAME`` lies at ``<data_dir>/NAME.parquet``. A lake lays out its raw layer in the same way, so
+``<root>/raw`` is a ``data_dir`` for every job that reads only snapshots.
+"""
 
 import re
 
@@ -29,6 +33,9 @@ SCHEMAS = {
     "expected_fields": "feed string, field_path string, kind string",
 }
 
+# A stream works off a backlog in micro-batches of about this size, so a stop loses little work.
+BYTES_PER_BATCH = 2**40
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file, or folder of files, that holds an input table."""
@@ -42,7 +49,7 @@ def raw_name(feed: Feed) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return configure(spark).read.schema(SCHEMAS[name]).options(**_options(name)).parquet(table_path(data_dir, name))
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -55,17 +62,15 @@ def read_all_raw(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of the files that it has and gets.
-
-    ``bytes_per_batch`` cuts a backlog into micro-batches of whole files; by default one batch takes
-    all that is waiting.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """An input table as a stream of the files that it has and gets."""
     # By default the file source skips files that are a week older than the newest it has seen.
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    options = _options(name) | {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch}
     # A plain path must be a folder, while a pattern may match a folder or a single file.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, name)))
+    pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, name))
+    return configure(spark).readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+
+def _options(name: str) -> dict[str, bool]:
+    """A snapshot table may keep each load in a subfolder."""
+    return {"recursiveFileLookup": SCHEMAS[name] == RAW_SCHEMA}

@@ -39,17 +39,15 @@ class Lake:
     def set_up(self, feeds: Iterable[Feed] = FEEDS) -> "Lake":
         """Create the layers and raw tables that are missing. Nothing that exists is changed.
 
-        Warehouse tables that are stored but unknown to the catalog get their names back, so a
-        session without a metastore can pick up where the last one ended.
+        Views and tables that the folders have but the catalog lacks get their names back, so a session
+        without a metastore picks up where the last one ended.
         """
         for layer in LAYERS:
-            self._create_layer(layer)
+            self._set_up_layer(layer)
         for feed in feeds:
-            self._create_raw_table(feed)
-        for model in (self.root / WAREHOUSE).names():
-            stored = self._stored(model)
-            if stored.exists():
-                self._create_table(self.name(WAREHOUSE, model), stored.read().schema.toDDL(), stored.location)
+            self._set_up_raw_table(feed)
+            self._restore_views(feed)
+        self._restore_tables()
         return self
 
     def name(self, layer: str, relation: str) -> str:
@@ -57,9 +55,11 @@ class Lake:
         return f"{self.prefix}{layer}.{relation}"
 
     def has(self, layer: str, relation: str) -> bool:
+        """Whether a table or view is published."""
         return self.spark.catalog.tableExists(self.name(layer, relation))
 
     def read(self, layer: str, relation: str) -> DataFrame:
+        """A table or view, under its published name."""
         return self.spark.table(self.name(layer, relation))
 
     def append(self, feed: Feed, snapshots: DataFrame, load: str | None = None) -> DataFrame:
@@ -69,7 +69,8 @@ class Lake:
         """
         if self.raw_dir is not None:
             raise PermissionError(f"The raw tables in {self.raw_dir} are attached read-only")
-        stored = self._raw_log(feed).append(snapshots.select(*RAW_COLUMNS), load)
+        log = AppendLog(self._raw_folder(feed), RAW_SCHEMA, required=RAW_COLUMNS)
+        stored = log.append(snapshots.select(*RAW_COLUMNS), load)
         self.spark.catalog.refreshTable(self.name(RAW, feed.name))
         return stored
 
@@ -79,39 +80,55 @@ class Lake:
         return AppendLog(self.root / "quarantine", QUARANTINE_SCHEMA)
 
     def publish_view(self, model: str, query: str) -> DataFrame:
-        """Define a staging view, which is computed anew on every read."""
+        """Define a staging view, which is computed anew on every read. Its name must end in that of its feed."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(STAGING, model)} AS {query}")
+        definitions = self.root / f"{STAGING}/{model}"
+        if definitions.last_note() != query:
+            definitions.add_note(len(definitions.names()) + 1, query)
         return self.read(STAGING, model)
 
     def publish_table(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace a warehouse table in full. If computing ``rows`` fails, the old table stays."""
-        name, stored = self.name(WAREHOUSE, model), self._stored(model)
+        name, stored = self.name(WAREHOUSE, model), WholeTable(self.root / f"{WAREHOUSE}/{model}")
         stored.replace(rows)
-        if self.has(WAREHOUSE, model) and self.read(WAREHOUSE, model).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(stored.location)}")
-            self.spark.catalog.refreshTable(name)
-        else:
-            # The table is external: dropping it forgets its columns and leaves its files alone.
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self._create_table(name, stored.read().schema.toDDL(), stored.location)
+        if self.has(WAREHOUSE, model):
+            if self.read(WAREHOUSE, model).dtypes == rows.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(stored.location)}")
+                return self.read(WAREHOUSE, model)
+            # The table is external: dropping it forgets its old columns and leaves its files alone.
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create_table(name, stored.columns_ddl, stored.location)
         return self.read(WAREHOUSE, model)
 
-    def _create_layer(self, layer: str) -> None:
+    def _set_up_layer(self, layer: str) -> None:
         schema, folder = f"{self.prefix}{layer}", self.root / layer
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quote(folder.uri)}")
-        described = dict(self.spark.sql(f"DESCRIBE SCHEMA {schema}").collect())
-        if Folder(self.spark, described["Location"]).uri != folder.uri:
-            raise ValueError(f"Schema {schema} belongs to {described['Location']}; give this lake a prefix")
+        if self.spark.catalog.databaseExists(schema):
+            self._require_location(f"SCHEMA {schema}", folder)
+        else:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quote(folder.uri)}")
 
-    def _create_raw_table(self, feed: Feed) -> None:
+    def _set_up_raw_table(self, feed: Feed) -> None:
+        name, folder = self.name(RAW, feed.name), self._raw_folder(feed)
         if self.raw_dir is None:
-            folder = self._raw_log(feed).folder
             folder.create()
+        elif not folder.exists():
+            raise FileNotFoundError(folder.uri)
+        if self.has(RAW, feed.name):
+            self._require_location(f"TABLE EXTENDED {name}", folder)
+            self.spark.catalog.refreshTable(name)
         else:
-            folder = Folder(self.spark, table_path(self.raw_dir, raw_name(feed)))
-            if not folder.exists():
-                raise FileNotFoundError(folder.uri)
-        self._create_table(self.name(RAW, feed.name), RAW_SCHEMA, folder.uri)
+            self._create_table(name, RAW_SCHEMA, folder.uri)
+
+    def _restore_views(self, feed: Feed) -> None:
+        for model in (self.root / STAGING).names():
+            if model.endswith(feed.name) and (query := (self.root / f"{STAGING}/{model}").last_note()):
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(STAGING, model)} AS {query}")
+
+    def _restore_tables(self) -> None:
+        for model in (self.root / WAREHOUSE).names():
+            stored = WholeTable(self.root / f"{WAREHOUSE}/{model}")
+            if stored.exists():
+                self._create_table(self.name(WAREHOUSE, model), stored.columns_ddl, stored.location)
 
     def _create_table(self, name: str, columns: str, location: str) -> None:
         self.spark.sql(
@@ -119,11 +136,14 @@ class Lake:
             f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote(location)}"
         )
 
-    def _raw_log(self, feed: Feed) -> AppendLog:
-        return AppendLog(self.root / f"{RAW}/{feed.name}", RAW_SCHEMA, required=RAW_COLUMNS)
+    def _require_location(self, what: str, folder: Folder) -> None:
+        """Refuse to work under a name that stands for another lake's files."""
+        described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}
+        if Folder(self.spark, described["Location"]).uri != folder.uri:
+            raise ValueError(f"{what.split()[-1]} lies at {described['Location']} and not at {folder.uri}")
 
-    def _stored(self, model: str) -> WholeTable:
-        return WholeTable(self.root / f"{WAREHOUSE}/{model}")
+    def _raw_folder(self, feed: Feed) -> Folder:
+        return Folder(self.spark, table_path(self.raw_dir or f"{self.root.uri}/{RAW}", raw_name(feed)))
 
 
 def open_lake(

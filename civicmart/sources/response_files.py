@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from civicmart.session import configure
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, feed string"
 _FILE_NAME = r"/(-?\d+)_(-?\d+)_(-?\d+|none)\.body$"
 
 
@@ -28,11 +27,12 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The fetch time comes from the name, because a file's own time changes whenever it is copied.
     """
-    files = configure(spark).read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    files = configure(spark).read.format("binaryFile").load(folder)
+    feed = F.col("feed") if "feed" in files.columns else F.lit(None)
     response_id, fetched_at, status_code = (F.regexp_extract("path", _FILE_NAME, part) for part in (1, 2, 3))
     responses = files.select(
         response_id.try_cast("long").alias("response_id"),
-        "feed",
+        feed.cast("string").alias("feed"),
         F.timestamp_micros(fetched_at.try_cast("long")).alias("fetched_at"),
         status_code.try_cast("int").alias("status_code"),
         F.col("content").alias("body"),

@@ -40,14 +40,12 @@ class _NotedTable:
         return [f"{self.folder.uri}/{name}" for name in writes if name not in used]
 
     def _current(self) -> dict:
-        names = self._notes.names()
-        if not names:
-            return {"version": 0, "parts": {}, "changed": {}, "inputs": {}}
-        return json.loads(self._notes.read_text(names[-1]))
+        note = self._notes.last_note()
+        return json.loads(note) if note else {"version": 0, "parts": {}, "changed": {}, "inputs": {}}
 
     def _publish(self, previous: dict, schema: StructType, **content) -> None:
         note = previous | content | {"version": previous["version"] + 1, "schema": schema.jsonValue()}
-        self._notes.write_text(f"{note['version']:012d}.json", json.dumps(note))
+        self._notes.add_note(note["version"], json.dumps(note))
 
     def _scan(self, note: dict, parts: Collection[str]) -> DataFrame:
         if note["version"] == 0:
@@ -64,12 +62,18 @@ class WholeTable(_NotedTable):
         """The folder that holds the current rows."""
         return f"{self.folder.uri}/{self._current()['parts']['all']}"
 
+    @property
+    def columns_ddl(self) -> str:
+        """The current columns, as CREATE TABLE lists them."""
+        return StructType.fromJson(self._current()["schema"]).toNullable().toDDL()
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the DataFrame holds."""
         note = self._current()
         return self._scan(note, note["parts"].values())
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content, once all of them are written."""
         previous, write = self._current(), _new_write()
         rows.write.parquet(f"{self.folder.uri}/{write}")
         self._publish(previous, rows.schema, parts={"all": write})
