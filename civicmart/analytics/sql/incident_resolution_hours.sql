@@ -3,7 +3,8 @@
 WITH closings AS (
     SELECT service_request_id, min(try_cast(record ->> 'updated_datetime' AS TIMESTAMPTZ)) AS closed_at
     FROM incident_versions
-    WHERE status ILIKE 'closed' AND (record ->> 'updated_datetime') SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,3})?'
+    WHERE status ILIKE 'closed'
+      AND (record ->> 'updated_datetime') SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,3})?'
     GROUP BY ALL
 )
 SELECT requested_datetime::DATE AS date, neighborhood, service_name, count(*) AS incident_count,

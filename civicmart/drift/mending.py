@@ -47,6 +47,7 @@ class Mender:
     def view_sql(self, raw: str) -> str:
         """The named raw table with its payloads mended. Those without a symptom pass through unparsed."""
         mended = json_sql.read_with("raw_data", lambda root: f"to_json({self._rebuild(root, self.shape, '')})")
+        # Exploding an array of one keeps Spark from copying the mending into every use of raw_data.
         return f"""
             SELECT ingested_at, source,
                    explode(array(IF({" OR ".join(sorted(self.symptoms)) or "false"},

@@ -14,7 +14,7 @@ from civicmart.drift.matching import explain_unknown_fields
 from civicmart.drift.mending import Mender
 from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
-from civicmart.plans.build import rebuild
+from civicmart.models.warehouse import TABLES_BY_FEED
 from civicmart.session import materialize, side_by_side
 from civicmart.sources.lake import RAW, Lake
 
@@ -49,37 +49,38 @@ def repair_drift(lake: Lake, expected: DataFrame, feeds: Sequence[Feed] = FEEDS)
     """
     raw = {feed: lake.read(RAW, feed.name) for feed in feeds}
     findings = materialize(explain_unknown_fields(raw, expected))
-    trials = side_by_side(lake.spark, lambda feed: _try_fixes(lake, feed, findings, expected), feeds)
-
-    repaired = [feed for feed, trial in zip(feeds, trials, strict=True) if trial.applied]
-    with rebuild(lake, repaired, calendar=False) as build:
-        build.raise_on_failure()
+    trials = side_by_side(lake.spark, lambda feed: _repair_feed(lake, feed, findings, expected), feeds)
 
     outcome = F.when(F.isnull("drift"), "left_alone").when(F.col("applied"), "repaired").otherwise("fix_rejected")
     report = findings.join(lake.spark.createDataFrame(trials, _TRIAL_SCHEMA), "feed")
     return lake.publish_table("drift_repairs", report.withColumn("outcome", outcome).drop("applied"))
 
 
-def _try_fixes(lake: Lake, feed: Feed, findings: DataFrame, expected: DataFrame) -> Trial:
-    """Put a feed's fixes in force if staging then still builds, loses no row and holds more values."""
+def _repair_feed(lake: Lake, feed: Feed, findings: DataFrame, expected: DataFrame) -> Trial:
+    """Put a feed's fixes in force and rebuild its tables, if staging still works and loses nothing by them."""
     fixes = findings.where((F.col("feed") == feed.name) & F.isnotnull("drift")).head(MAX_FIXES + 1)
     if not 0 < len(fixes) <= MAX_FIXES:
         return Trial(feed.name, applied=False)
     mender = Mender(documented_paths(expected, feed))
     for fix in fixes:
         mender.learn(fix.field_path, fix.documented_path, fix.drift)
-    view = mender.view_sql(lake.name(RAW, feed.name))
-
-    def size(snapshots: DataFrame) -> tuple[int, int]:
-        staged = STAGING_MODELS[feed].build(snapshots)
-        return tuple(staged.agg(F.count("*"), sum(map(F.count, staged.columns))).first())
+    model, view = STAGING_MODELS[feed], mender.view_sql(lake.name(RAW, feed.name))
 
     try:
-        before, after = side_by_side(lake.spark, size, [lake.read(RAW, feed.name), lake.spark.sql(view)])
+        mended = materialize(model.build(lake.spark.sql(view)))
+        before, after = _size(model.build(lake.read(RAW, feed.name))), _size(mended)
     except (PySparkException, Py4JJavaError):
         logger.exception("The fixes for feed %s are not applied, because staging fails", feed.name)
         return Trial(feed.name, applied=False)
     applied = all(new >= old for old, new in zip(before, after, strict=True))
     if applied:
-        lake.publish_view(STAGING_MODELS[feed].mended_name, view)
+        lake.publish_view(model.mended_name, view)
+        model.publish(lake)
+        tables = TABLES_BY_FEED[feed]
+        side_by_side(lake.spark, lambda name: lake.publish_table(name, tables[name](mended)), tables)
     return Trial(feed.name, applied, *before, *after)
+
+
+def _size(staged: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of values that are not null."""
+    return tuple(staged.agg(F.count("*"), sum(map(F.count, staged.columns))).first())

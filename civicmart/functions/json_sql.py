@@ -25,7 +25,7 @@ _STRICT_OPTIONS = (
 # can have. An unescaped quote before a bracket can only be the opening quote of such a string.
 _STRING_MARK = "{{"
 _QUOTE_BEFORE_BRACKET = r'"(?<!\\")(?=[{\[]|\\u00[57][bB])'
-_BRACKET_OPENINGS = ('"{', '"[', r'"\u005', r'"\u007')
+_BRACKET_OPENINGS = ('"{', '"[', r"\u005", r"\u007")
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
@@ -93,7 +93,7 @@ def read(text: str, shape: Shape) -> str:
 def read_fitting(text: str, shape: Shape) -> str:
     """The payload in the given shape, whose leaves may be any SQL type; null if any part misfits."""
     parsed = _parse_enclosed(_mark_strings(text), f"value {_ddl(shape)},")
-    return let("parsed", parsed, "IF(parsed.ended AND parsed.misfit IS NULL, parsed.value, NULL)")
+    return f"get(filter(array({parsed}), parsed -> parsed.ended AND parsed.misfit IS NULL), 0).value"
 
 
 def read_with(text: str, reader: Callable[[str], str]) -> str:

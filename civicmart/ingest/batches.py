@@ -16,10 +16,10 @@ logger = logging.getLogger(__name__)
 _BATCH = ["batch_id", "feed"]
 
 
-def judge_batches(offered: DataFrame) -> DataFrame:
+def check_batches(offered: DataFrame) -> DataFrame:
     """Per batch: how many rows it offers, how many are invalid, and how many may be stored.
 
-    A row is invalid if it lacks a required field or names an unknown feed. Its text is not judged.
+    A row is invalid if it lacks a required field or names an unknown feed. Its text is not looked at.
     """
     lacks_field = F.expr(" OR ".join(f"{column} IS NULL" for column in RAW_COLUMNS))
     batches = offered.groupBy(*_BATCH).agg(
@@ -34,7 +34,7 @@ def append_batches(lake: Lake, offered: DataFrame, load: str | None = None) -> D
 
     The good batches of a feed are stored as one load, so millions of batches still make three writes.
     """
-    batches = materialize(judge_batches(offered))
+    batches = materialize(check_batches(offered))
     refused = batches.where("invalid_rows > 0").select(*_BATCH)
     good = offered.join(broadcast_if_small(refused), _BATCH, "left_anti")
     side_by_side(lake.spark, lambda feed: lake.append(feed, good.where(good.feed == feed.name), load), FEEDS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicmart.feeds import FEEDS, INCIDENTS, RECORD_CAP, TRANSIT, WEATHER, Feed
 from civicmart.ingest import archive, batches, landing, provider
 from civicmart.operators.combine import union_all
-from civicmart.session import scratch_folder
+from civicmart.session import materialize, scratch_folder
 from civicmart.sources.inputs import read_all_raw, read_table
 from civicmart.sources.lake import RAW, open_lake
 from civicmart.sources.response_files import read_response_files
@@ -34,7 +34,8 @@ def ingest_incidents(spark: SparkSession, data_dir: str, root: str | None = None
 
 def ingest_response_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land a folder that holds one file per response, and return one row per landed file."""
-    responses = read_response_files(spark, data_dir)
+    # Opening small files is the costly part, so they are gathered into one table first.
+    responses = materialize(read_response_files(spark, data_dir))
     landing.land(open_lake(spark, root), responses)
     return union_all(landing.accepted(responses, feed) for feed in FEEDS)
 

@@ -2,7 +2,7 @@
 
 A response has ``response_id``, ``feed``, ``fetched_at``, ``status_code`` and ``body``. It lands if
 its status is exactly 200 and its body is UTF-8 that holds one JSON value, of any shape: what the
-payload says is for staging and the quality checks to judge. Landing needs no shuffle.
+payload says is a matter for staging and the quality checks. Landing needs no shuffle.
 """
 
 import logging

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicmart.feeds import INCIDENTS, RECORD_CAP
 from civicmart.functions.times import MICROS_PER_SECOND, floor_div
 from civicmart.ingest.landing import envelope, warn_about_capped_pulls
-from civicmart.operators.sequences import with_position
+from civicmart.operators.sequences import first_by_id, with_position
 from civicmart.sources.lake import Lake
 
 LOOKBACK = timedelta(hours=24)
@@ -44,7 +44,7 @@ def pull_recent(
     The cap bounds what meets in the one task that writes the snapshot. A pull that reaches it is
     stored all the same, with a warning; ``backfill`` is the way to load more.
     """
-    records = within_lookback(requests, as_of, lookback).orderBy("row_id").limit(cap)
+    records = first_by_id(within_lookback(requests, as_of, lookback), "row_id", cap)
     payload = records.select("row_id", record_json(requests).alias("record")).agg(_json_array())
     snapshot = payload.select(*envelope(INCIDENTS, F.lit(as_of), F.col("records")))
     stored = lake.append(INCIDENTS, snapshot)

@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -98,7 +97,11 @@ def predict_slow_closure(requests: DataFrame, cutoff: datetime) -> DataFrame:
     return held_out
 
 
-def area_under_roc(scored: DataFrame, probability: str, outcome: str) -> float:
-    """The area under the ROC curve, from a histogram of the probabilities to four decimals."""
-    bins = scored.groupBy(F.round(probability, 4).alias("score"), F.col(outcome).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(bins.count())
+def area_under_roc(scored: DataFrame, probability: str, outcome: str) -> float | None:
+    """The area under the ROC curve, from a histogram of the probabilities with at most 10,001 bins."""
+    bins = scored.groupBy(F.round(probability, 4)).agg(F.count_if(outcome), F.count_if(~F.col(outcome)))
+    ordered_pairs = positives = negatives = 0
+    for _, positive, negative in sorted(bins.collect()):
+        ordered_pairs += positive * (negatives + negative / 2)
+        positives, negatives = positives + positive, negatives + negative
+    return ordered_pairs / (positives * negatives) if positives and negatives else None

@@ -5,8 +5,8 @@ wins, nulls included, and ties go to the greatest remaining columns. Repeating o
 snapshots therefore changes nothing, which is what lets increments and streams be replayed.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from civicmart.models.versions import (
     weather_versions_sql,
 )
 from civicmart.operators.ranking import latest_per_key, version_rank_sql
-from civicmart.session import select_from
+from civicmart.session import configure, temporary_view
 from civicmart.sources.inputs import read_raw
 from civicmart.sources.lake import RAW, STAGING, Lake
 
@@ -29,7 +29,8 @@ class StagingModel:
     """How one feed's snapshots become one row per key.
 
     Versions whose ``required`` column is null are dropped. ``event_time`` says when the thing
-    happened, as opposed to when it was delivered.
+    happened, as opposed to when it was delivered. ``shortcuts`` are options of ``versions_sql`` that
+    leave out only versions which cannot win.
     """
 
     feed: Feed
@@ -38,6 +39,7 @@ class StagingModel:
     required: str
     event_time: str
     versions_sql: Callable[..., str]
+    shortcuts: Mapping[str, bool] = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
@@ -55,7 +57,7 @@ class StagingModel:
 
     def build(self, raw: DataFrame) -> DataFrame:
         """The model over the given snapshots."""
-        return self.latest(self.versions(raw))
+        return self.latest(self.versions(raw, **self.shortcuts))
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The model over the feed's whole history in a folder of input tables."""
@@ -63,7 +65,8 @@ class StagingModel:
 
     def all_versions(self, raw: DataFrame, **options) -> DataFrame:
         """Every version in the snapshots, whatever it holds. ``options`` go to ``versions_sql``."""
-        return select_from(raw, lambda name: self.versions_sql(name, **options))
+        with temporary_view(raw) as name:
+            return configure(raw.sparkSession).sql(self.versions_sql(name, **options))
 
     def versions(self, raw: DataFrame, **options) -> DataFrame:
         """The versions that compete for a key, superseded and repeated ones included."""
@@ -88,7 +91,7 @@ class StagingModel:
             SELECT {", ".join(self.columns)}
             FROM (
                 SELECT *, {version_rank_sql(self.keys, self.version_order)} AS version_rank
-                FROM ({self.versions_sql(raw)})
+                FROM ({self.versions_sql(raw, **self.shortcuts)})
                 WHERE {self.required} IS NOT NULL
             )
             WHERE version_rank = 1
@@ -102,6 +105,7 @@ STG_WEATHER = StagingModel(
     required="recorded_at",
     event_time="recorded_at",
     versions_sql=weather_versions_sql,
+    shortcuts={"skip_outdated": True},
 )
 
 STG_TRANSIT = StagingModel(

@@ -1,7 +1,7 @@
 """SQL that flattens snapshots into *versions*: one typed row per record and delivery.
 
 Each builder takes the name of a relation with a ``raw_data`` column, and carries that relation's
-other columns along. Nothing is filtered or deduplicated here, and every payload is parsed once.
+other columns along. No version is dropped here for what it holds or lacks.
 With ``strict``, an unreadable time or forecast measure fails the job, even in a record that staging
 would drop; without it, such a value is null.
 """
@@ -61,8 +61,12 @@ class TransitKeys:
 DOCUMENTED_KEYS = TransitKeys()
 
 
-def weather_versions_sql(raw: str, strict: bool = True) -> str:
-    """One version per position of ``hourly.time``, with the same position of each measure array."""
+def weather_versions_sql(raw: str, strict: bool = True, skip_outdated: bool = False) -> str:
+    """One version per position of ``hourly.time``, with the same position of each measure array.
+
+    All of a day's polls forecast the same hours. With ``skip_outdated``, a snapshot is checked but not
+    unpacked if its task also has a newer one for exactly those hours, so few versions are left to rank.
+    """
 
     def parsed(leaf: str, parse: Parser, key: str) -> str:
         return typed_sql.strict(leaf, parse, f"hourly.{key}[]") if strict else parse(leaf)
@@ -83,13 +87,22 @@ def weather_versions_sql(raw: str, strict: bool = True) -> str:
     )
     hours = f"transform(hourly.time, hour -> {parsed('hour', minute_time, 'time')})"
     measures = ", ".join(f"get(hourly.{key}, position) AS {name}" for name, key in WEATHER_MEASURES.items())
+    # Ranking within each task's rows keeps the groups small even if countless snapshots are tied.
+    up_to_date = """(
+            SELECT * EXCEPT (task, age)
+            FROM (
+                SELECT *, rank() OVER (PARTITION BY task, to_json(hourly.time) ORDER BY ingested_at DESC) AS age
+                FROM (SELECT *, spark_partition_id() AS task FROM forecasts)
+            )
+            WHERE age = 1
+        )"""
     return f"""
         WITH forecasts AS (
             SELECT * EXCEPT (raw_data, source), coalesce({plain}, {through_text}) AS hourly
             FROM {raw}
         )
         SELECT * EXCEPT (hourly, position), {measures}, 0 AS nulled_values
-        FROM forecasts
+        FROM {up_to_date if skip_outdated else "forecasts"}
         LATERAL VIEW posexplode({hours}) AS position, recorded_at
     """
 

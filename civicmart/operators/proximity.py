@@ -76,27 +76,38 @@ def with_proximity_group(
 
 
 def _linked_cells(points: DataFrame, window: int, direct_comparisons: int) -> DataFrame:
-    """The pairs of cells, as ``src`` and ``dst``, between which at least two points are linked."""
+    """Pairs of linked cells, as ``src`` and ``dst``: enough of them to connect all that are connected."""
     points = points.withColumns({"box": F.col("cell"), "parent": F.col("cell")})
     pairs = _neighboring_boxes(_bounding_boxes(points), window)
     links = []
     for depth in itertools.count(1):
         pairs = materialize(_triage(pairs, window, direct_comparisons))
+        links.append(pairs.where("next_step = 'link'").select(*_EDGE))
+        is_crowded = not pairs.where("next_step = 'split'").isEmpty()
+        if is_crowded:
+            # In a crowd, most cells are connected through others already, and need no link of their own.
+            links = [connected_components(union_all(links)).toDF(*_EDGE)]
+            pairs = materialize(_still_apart(pairs, links[0]))
+
         compared = _both_sides(pairs.where("next_step = 'compare'"), points.selectExpr("box", "point AS item"))
-        close = compared.where(_within_reach("a", "a", "b", "b", window))
-        found = pairs.where("next_step = 'link'").select(*_EDGE).unionByName(close.select(*_EDGE)).distinct()
+        links.append(compared.where(_within_reach("a", "a", "b", "b", window)).select(*_EDGE).distinct())
         crowded = pairs.where("next_step = 'split'")
-        if crowded.isEmpty():
-            return union_all([*links, found])
+        if not is_crowded or crowded.isEmpty():
+            return union_all(links)
 
-        links.append(materialize(found))
-        crowded = crowded.join(links[-1], _EDGE, "left_anti")
         in_play = crowded.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct()
         halved = {"parent": F.col("box"), "box": _box(depth, window)}
         points = materialize(points.join(in_play, "box", "left_semi").withColumns(halved))
         pairs = _both_sides(crowded, _bounding_boxes(points).selectExpr("parent AS box", "item"))
 
 
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose two cells do not have the same label."""
+    for end in _EDGE:
+        pairs = pairs.join(labels.toDF(end, f"{end}_label"), end, "left")
+    return pairs.where("(src_label = dst_label) IS NOT TRUE").drop("src_label", "dst_label")
+
+
 def _triage(pairs: DataFrame, window: int, direct_comparisons: int) -> DataFrame:
     """Drop the pairs of boxes that are out of reach, and give the others their ``next_step``."""
     next_step = (
@@ -150,7 +161,9 @@ def _neighboring_boxes(boxes: DataFrame, window: int) -> DataFrame:
 def _both_sides(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """For each pair of boxes, every ``item`` of the one, as ``a``, beside every item of the other, as ``b``."""
     left, right = (contents.selectExpr(f"box AS box_{side}", f"item AS {side}") for side in "ab")
-    return pairs.join(left, "box_a").join(right, "box_b")
+    # Few bytes of pairs make much work, so they are spread by hand and not by size.
+    spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "box_a")
+    return spread.join(left, "box_a").join(right, "box_b")
 
 
 def _within_reach(low_a: str, high_a: str, low_b: str, high_b: str, window: int) -> Column:

@@ -1,4 +1,4 @@
-"""Operators over ordered rows: time spines, global numbering and merging of intervals."""
+"""Operators over ordered rows: time spines, global numbering, merged intervals and periods of a state."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from civicmart.functions.times import hour_of, micros, micros_between, slot_number
 from civicmart.session import materialize
 
+# A block is 2**16 consecutive ids, and a region 2**24 consecutive blocks.
+_BLOCK_BITS, _REGION_BITS = 16, 24
+
 
 def time_spine(spark: SparkSession, start: datetime, end: datetime, step: timedelta, name: str) -> DataFrame:
     """One row per ``step`` from ``start`` to ``end``, both included."""
@@ -17,15 +20,31 @@ def time_spine(spark: SparkSession, start: datetime, end: datetime, step: timede
     return steps.select(time.alias(name))
 
 
+def first_by_id(rows: DataFrame, unique_id: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest unique 64-bit id.
+
+    A plain top-n would send up to ``n`` whole rows from every task to a single one. Counting the ids
+    per block first finds a bound that leaves at most one block too many.
+    """
+    blocks = rows.groupBy(_block_of(unique_id).alias("block")).count().orderBy("block").limit(n)
+    still_needed = n
+    for block, count in blocks.collect():
+        still_needed -= count
+        if still_needed <= 0:
+            rows = rows.where(F.col(unique_id) <= ((block + 1) << _BLOCK_BITS) - 1)
+            break
+    return rows.orderBy(unique_id).limit(n)
+
+
 def with_position(rows: DataFrame, unique_id: str, name: str = "position") -> DataFrame:
     """Number all rows from 0 in the order of a unique 64-bit id, without sorting them in one task.
 
-    Rows are ranked within blocks of 2**16 ids, and each block is told how many rows precede it.
-    Those counts are summed the same way, in regions of 2**24 blocks, so no window can hold more than
-    2**24 narrow rows however the ids are spread. Nothing is sampled, so a retried task agrees.
+    Rows are ranked within their block, and each block is told how many rows precede it. Those counts
+    are summed the same way, region by region, so every window is bounded however the ids are spread.
+    Nothing is sampled, so a retried task gives the same numbers.
     """
-    blocked = rows.withColumn("_block", F.shiftright(F.col(unique_id).cast("long"), 16))
-    blocks = materialize(blocked.groupBy("_block").count().withColumn("_region", F.shiftright("_block", 24)))
+    blocked = rows.withColumn("_block", _block_of(unique_id))
+    blocks = materialize(blocked.groupBy("_block").count().withColumn("_region", F.shiftright("_block", _REGION_BITS)))
     regions = (
         blocks.groupBy("_region")
         .agg(F.sum("count").alias("count"))
@@ -113,5 +132,9 @@ def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str]) ->
     )
 
 
+def _block_of(unique_id: str) -> Column:
+    return F.shiftright(F.col(unique_id).cast("long"), _BLOCK_BITS)
+
+
 def _count_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window) - F.col("count")

@@ -1,13 +1,13 @@
 """Answer an analyst's SQL over the layers of a lake."""
 
 import re
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, Feed
 from civicmart.plans.build import layer_of, models_of, rebuild
-from civicmart.session import materialize
+from civicmart.session import temporary_view
 from civicmart.sources.inputs import raw_name
 from civicmart.sources.lake import RAW, WAREHOUSE, Lake
 
@@ -50,24 +50,17 @@ def feeds_in(query: str) -> list[Feed]:
 def answer(lake: Lake, query: str) -> DataFrame:
     """Run a query in which raw tables and models go by their short names, such as ``dim_stop``.
 
-    The names are bound in a WITH clause around the query. That leaves nothing behind in the session,
-    and a statement that would change data is a syntax error there.
+    Models that the lake has not published yet are built first. The names are bound in a WITH clause
+    around the query. That leaves nothing behind in the session, and a statement that would change
+    data is a syntax error there.
     """
-    published = (short for short in sorted(names_in(query)) if lake.has(*SHORT_NAMES[short]))
-    bindings = [f"{short} AS (SELECT * FROM {lake.name(*SHORT_NAMES[short])})" for short in published]
-    clause = f"WITH {', '.join(bindings)}" if bindings else ""
-    return lake.spark.sql(f"{clause} (\n{query.strip().rstrip(';')}\n)")
-
-
-def build_and_answer(lake: Lake, query: str) -> DataFrame:
-    """Like ``answer``, but first build whatever the query names and the lake has not published yet."""
-    missing = {short for short in names_in(query) if not lake.has(*SHORT_NAMES[short])}
-    if not missing:
-        return answer(lake, query)
+    relations = {short: lake.name(*SHORT_NAMES[short]) for short in names_in(query)}
+    missing = {short for short in relations if not lake.has(*SHORT_NAMES[short])}
     unbuilt = [feed for feed in FEEDS if missing.intersection(models_of(feed))]
-    with rebuild(lake, unbuilt, calendar="dim_date" in missing) as build:
-        build.raise_on_failure()
-        # The answer is computed while staging is still cached. Its order and repeated names must survive.
-        rows = answer(lake, query)
-        numbered = rows.toDF(*map(str, range(len(rows.columns)))).withColumn("n", F.monotonically_increasing_id())
-        return materialize(numbered).orderBy("n").drop("n").toDF(*rows.columns)
+    just_built = rebuild(lake, unbuilt, calendar="dim_date" in missing).require_success().models
+    with ExitStack() as views:
+        # What a view held a moment ago need not be computed from the payloads again.
+        for short in relations.keys() & just_built.keys():
+            relations[short] = views.enter_context(temporary_view(just_built[short]))
+        bindings = ", ".join(f"{short} AS (SELECT * FROM {relation})" for short, relation in relations.items())
+        return lake.spark.sql(f"{'WITH' if bindings else ''} {bindings} (\n{query.strip().rstrip(';')}\n)")

@@ -5,9 +5,9 @@ its old tables in place while the others move on.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
 from civicmart.models.warehouse import TABLES_BY_FEED, dim_date
-from civicmart.session import side_by_side
+from civicmart.session import materialize, side_by_side
 from civicmart.sources.lake import STAGING, WAREHOUSE, Lake
 
 logger = logging.getLogger(__name__)
@@ -28,14 +28,26 @@ class BuildError(RuntimeError):
 
 @dataclass
 class Build:
-    """The models that a build published, as read under their names, and why any others failed."""
+    """What each model held when a build published it, and why any others failed."""
 
     models: dict[str, DataFrame] = field(default_factory=dict)
     failures: dict[str, str] = field(default_factory=dict)
 
-    def raise_on_failure(self) -> None:
+    def attempt(self, model: str, publish: Callable[[], DataFrame], dependents: Iterable[str] = ()) -> bool:
+        """Publish a model and say whether that worked. If not, the models that read it fail with it."""
+        try:
+            self.models[model] = publish()
+        except (PySparkException, Py4JJavaError) as error:
+            failed = [model, *dependents]
+            self.failures.update(dict.fromkeys(failed, _cause(error)))
+            logger.error("Could not build %s: %s", ", ".join(failed), _cause(error))
+        return model in self.models
+
+    def require_success(self) -> "Build":
+        """This build, unless any of its models failed."""
         if self.failures:
             raise BuildError("; ".join(f"{model}: {cause}" for model, cause in sorted(self.failures.items())))
+        return self
 
 
 def layer_of(model: str) -> str:
@@ -48,48 +60,27 @@ def models_of(feed: Feed) -> list[str]:
     return [STAGING_MODELS[feed].name, *TABLES_BY_FEED[feed]]
 
 
-@contextmanager
-def rebuild(lake: Lake, feeds: Sequence[Feed] = FEEDS, calendar: bool = True) -> Iterator[Build]:
+def rebuild(lake: Lake, feeds: Sequence[Feed] = FEEDS, calendar: bool = True) -> Build:
     """Publish the feeds' staging views, and replace every table that is built on them.
 
-    Staging stays cached until the block ends, so each payload is parsed once however many tables
-    and checks read it. Running again after a stop completes the build.
+    Each view is read once, into the shared folder, so every payload is parsed once and all tables
+    reflect the same snapshots. Running again after a stop completes the build.
     """
-    build, cached = Build(), []
-
-    def attempt(models: Sequence[str], publish: Callable[[], DataFrame]) -> DataFrame | None:
-        """Publish the first of the models. If that fails, the rest, which read it, fail with it."""
-        try:
-            build.models[models[0]] = publish()
-        except (PySparkException, Py4JJavaError) as error:
-            build.failures.update(dict.fromkeys(models, _cause(error)))
-            logger.error("Could not build %s: %s", ", ".join(models), _cause(error))
-        return build.models.get(models[0])
-
-    def stage(feed: Feed) -> DataFrame:
-        view = STAGING_MODELS[feed].publish(lake).persist()
-        cached.append(view)
-        view.count()
-        return view
-
-    def build_branch(feed: Feed | None) -> None:
-        if feed is None:
-            attempt(["dim_date"], lambda: lake.publish_table("dim_date", dim_date(lake.spark)))
-            return
-        tables = TABLES_BY_FEED[feed]
-        staged = attempt(models_of(feed), lambda: stage(feed))
+    build = Build()
 
-        def build_table(name: str) -> None:
-            attempt([name], lambda: lake.publish_table(name, tables[name](staged)))
+    def build_table(name: str, rows: DataFrame) -> None:
+        build.attempt(name, lambda: lake.publish_table(name, rows))
 
-        side_by_side(lake.spark, build_table, [] if staged is None else tables)
+    def build_feed(feed: Feed) -> None:
+        model, tables = STAGING_MODELS[feed], TABLES_BY_FEED[feed]
+        if build.attempt(model.name, lambda: materialize(model.publish(lake)), dependents=tables):
+            side_by_side(lake.spark, lambda name: build_table(name, tables[name](build.models[model.name])), tables)
 
-    try:
-        side_by_side(lake.spark, build_branch, [*feeds, None] if calendar else feeds)
-        yield build
-    finally:
-        for view in cached:
-            view.unpersist()
+    branches = [partial(build_feed, feed) for feed in feeds]
+    if calendar:
+        branches.append(lambda: build_table("dim_date", dim_date(lake.spark)))
+    side_by_side(lake.spark, lambda branch: branch(), branches)
+    return build
 
 
 def rebuild_and_compare(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
@@ -103,8 +94,8 @@ def rebuild_and_compare(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
         return lake.read(WAREHOUSE, table).count() if lake.has(WAREHOUSE, table) else None
 
     before = side_by_side(lake.spark, stored_rows, tables)
-    with rebuild(lake, feeds, calendar=False) as build:
-        outcomes = ["kept" if table in build.failures else "rebuilt" for table in tables]
+    failures = rebuild(lake, feeds, calendar=False).failures
+    outcomes = ["kept" if table in failures else "rebuilt" for table in tables]
     after = side_by_side(lake.spark, stored_rows, tables)
     return lake.spark.createDataFrame(
         list(zip(tables, outcomes, before, after, strict=True)),

@@ -1,4 +1,4 @@
-"""Keep stored staging and facts current from new snapshots, without reading the history again.
+"""Keep stored staging, dimensions and facts current from new snapshots, without reading the history again.
 
 Staging is stored by the day of each row's event time, and an increment rewrites only the days it
 touches. Everything derived is recomputed for those days rather than adjusted, which is the only
@@ -17,51 +17,71 @@ from pyspark.sql import functions as F
 from civicmart.models import warehouse
 from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
 from civicmart.operators.combine import broadcast_if_small
-from civicmart.session import configure, materialize, scratch_folder
+from civicmart.session import configure, scratch_folder
 from civicmart.sources.folders import Folder
 from civicmart.sources.stored import DatedTable, WholeTable
 
 
 class LiveTables:
-    """The incrementally maintained tables below ``<root>/live``, or in a new folder for a trial run."""
+    """The incrementally maintained tables below ``<root>/live``, or in a new folder for a trial run.
+
+    ``stage`` takes in new snapshots, and each ``refresh_`` method then brings one table in line.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.folder = Folder(configure(spark), root or scratch_folder(spark)) / "live"
-        self.transit_fact = self.dated("fact_transit_performance", "date_hour")
-        self.incident_fact = self.dated("fact_incident_trends", "date")
-        self.route_weather = self.dated("route_weather", "date_hour")
-        self.stops = WholeTable(self.folder / "dim_stop")
 
     def dated(self, name: str, time_column: str) -> DatedTable:
+        """A table that is stored by day."""
         return DatedTable(self.folder / name, time_column)
 
     def staging(self, model: StagingModel) -> DatedTable:
+        """The stored form of a staging model."""
         return self.dated(model.name, model.event_time)
 
-    def stage(self, model: StagingModel, snapshots: DataFrame) -> DatedTable:
+    @property
+    def transit_fact(self) -> DatedTable:
+        return self.dated("fact_transit_performance", "date_hour")
+
+    @property
+    def incident_fact(self) -> DatedTable:
+        return self.dated("fact_incident_trends", "date")
+
+    @property
+    def route_weather(self) -> DatedTable:
+        return self.dated("route_weather", "date_hour")
+
+    @property
+    def stops(self) -> WholeTable:
+        return WholeTable(self.folder / "dim_stop")
+
+    def stage(self, model: StagingModel, snapshots: DataFrame) -> None:
         """Upsert the versions in new snapshots. An older version that arrives late changes nothing."""
-        table = self.staging(model)
         moving_keys = () if model.event_time in model.keys else model.keys
-        upsert(table, model.build(snapshots), model.latest, moving_keys)
-        return table
+        upsert(self.staging(model), model.build(snapshots), model.latest, moving_keys)
 
-    def update_transit_fact(self, snapshots: DataFrame) -> None:
-        """Bring the hourly transit fact up to date with new transit snapshots."""
-        refresh(self.transit_fact, warehouse.fact_transit_performance, self.stage(STG_TRANSIT, snapshots))
+    def refresh_transit_fact(self) -> None:
+        """Recompute the hourly transit fact for the days on which staging has changed."""
+        refresh(self.transit_fact, warehouse.fact_transit_performance, self.staging(STG_TRANSIT))
 
-    def update_incident_fact(self, snapshots: DataFrame) -> None:
-        """Bring the daily incident fact up to date with new pulls."""
-        refresh(self.incident_fact, warehouse.fact_incident_trends, self.stage(STG_INCIDENTS, snapshots))
+    def refresh_incident_fact(self) -> None:
+        """Recompute the daily incident fact for the days on which a request came, changed or left."""
+        refresh(self.incident_fact, warehouse.fact_incident_trends, self.staging(STG_INCIDENTS))
 
-    def update_stops(self, snapshots: DataFrame) -> None:
-        """Bring the stop dimension up to date.
+    def refresh_route_weather(self) -> None:
+        """Recompute hourly route performance beside its weather, for the days on which either has changed."""
+        self.refresh_transit_fact()
+        refresh(self.route_weather, _with_hourly_weather, self.transit_fact, self.staging(STG_WEATHER))
+
+    def refresh_stops(self) -> None:
+        """Recompute the stop dimension.
 
         A stop's primary route depends on all of history, so the votes are kept per day, and the
         dimension adds up those small summaries instead of reading staging.
         """
-        daily = self.dated("stop_sightings", "first_seen")
-        staged = self.stage(STG_TRANSIT, snapshots)
-        refresh(daily, lambda transit: warehouse.stop_sightings(transit, _report_date()), staged)
+        daily = self.dated("stop_sightings", "date")
+        date = F.to_date("recorded_at").alias("date")
+        refresh(daily, lambda transit: warehouse.stop_sightings(transit, date), self.staging(STG_TRANSIT))
         sightings = (
             daily.read()
             .groupBy("stop_id", "route_id")
@@ -73,17 +93,9 @@ class LiveTables:
         )
         self.stops.replace(warehouse.stops_from_sightings(sightings))
 
-    def update_route_weather(self, transit: DataFrame, weather: DataFrame) -> None:
-        """Bring hourly route performance and that hour's weather up to date, whichever side changed."""
-        self.update_transit_fact(transit)
-        refresh(self.route_weather, with_hourly_weather, self.transit_fact, self.stage(STG_WEATHER, weather))
-
 
 def upsert(
-    table: DatedTable,
-    rows: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
-    moving_keys: tuple[str, ...] = (),
+    table: DatedTable, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_keys: tuple[str, ...] = ()
 ) -> None:
     """Merge rows, one per key, into a table. ``resolve`` reduces stored and new rows to one per key.
 
@@ -93,14 +105,16 @@ def upsert(
     if not table.exists():
         table.replace_days(rows)
         return
-    rows = materialize(rows)
-    days = table.days_of(rows)
-    if not days:
-        return
-    if moving_keys:
-        wanted = broadcast_if_small(rows.select(*moving_keys))
-        days |= table.days_of(table.read().join(wanted, list(moving_keys), "left_semi"))
-    table.replace_days(resolve(table.read(days).unionByName(rows)), days)
+    rows.persist()
+    try:
+        days = table.days_of(rows)
+        if days and moving_keys:
+            wanted = broadcast_if_small(rows.select(*moving_keys))
+            days |= table.days_of(table.read().join(wanted, list(moving_keys), "left_semi"))
+        if days:
+            table.replace_days(resolve(table.read(days).unionByName(rows)), days)
+    finally:
+        rows.unpersist()
 
 
 def refresh(target: DatedTable, compute: Callable[..., DataFrame], *sources: DatedTable) -> None:
@@ -108,18 +122,13 @@ def refresh(target: DatedTable, compute: Callable[..., DataFrame], *sources: Dat
 
     ``compute`` gets those days of each source, and must leave every row on the day it came from.
     """
-    versions = {source.name: source.version for source in sources}
-    days = set().union(*(target.days_behind(source) for source in sources))
+    days = set().union(*map(target.days_behind, sources))
     if days or not target.exists():
-        target.replace_days(compute(*(source.read(days) for source in sources)), days, versions)
+        target.replace_days(compute(*(source.read(days) for source in sources)), days, sources)
 
 
-def with_hourly_weather(performance: DataFrame, weather: DataFrame) -> DataFrame:
+def _with_hourly_weather(performance: DataFrame, weather: DataFrame) -> DataFrame:
     """Each row of the transit fact beside the forecast for its hour, if there is one."""
     forecasts = weather.select(F.col("recorded_at").alias("date_hour"), "temperature_c", "precipitation_mm")
     hourly = performance.select("date_hour", "route_id", "avg_delay_seconds", "stop_update_count", "on_time_pct")
     return hourly.join(forecasts, "date_hour", "left")
-
-
-def _report_date():
-    return F.to_date("recorded_at").alias("date")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, INCIDENTS, TRANSIT
 from civicmart.ingest.landing import accepted
-from civicmart.models.staging import STG_INCIDENTS
+from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT
 from civicmart.operators.combine import join_nulls_equal, union_labelled
 from civicmart.plans import adhoc
 from civicmart.plans.build import layer_of, rebuild
 from civicmart.plans.incremental import LiveTables
 from civicmart.quality.assertions import evaluate_assertions
-from civicmart.session import materialize, scratch_folder, side_by_side
+from civicmart.session import scratch_folder, side_by_side
 from civicmart.sources.inputs import raw_name, read_raw, read_table, stream_table
 from civicmart.sources.lake import LAYERS, RAW, STAGING, Lake, open_lake
 from civicmart.streaming.landing import start_landing
@@ -50,10 +50,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
             F.count("*").alias("row_count"),
         )
 
-    with rebuild(open_lake(spark, root, raw_dir=data_dir)) as build:
-        build.raise_on_failure()
-        described = {model: describe(model, rows) for model, rows in build.models.items()}
-        return materialize(union_labelled("model", described))
+    models = rebuild(open_lake(spark, root, raw_dir=data_dir)).require_success().models
+    return union_labelled("model", {model: describe(model, rows) for model, rows in sorted(models.items())})
 
 
 def responses_to_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -69,16 +67,15 @@ def responses_to_warehouse(spark: SparkSession, data_dir: str, root: str | None
     def size(layer: str, rows: DataFrame) -> DataFrame:
         return rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
 
-    with rebuild(lake) as build:
-        build.raise_on_failure()
-        sizes = {raw_name(feed): size(RAW, lake.read(RAW, feed.name)) for feed in FEEDS}
-        sizes |= {model: size(layer_of(model), rows) for model, rows in build.models.items()}
-        failed = (
-            evaluate_assertions(build.models)
-            .groupBy(F.col("model").alias("relation"))
-            .agg(F.count_if(~F.col("passed")).alias("failed_assertions"), F.sum("failures").alias("failures"))
-        )
-        return materialize(union_labelled("relation", sizes).join(failed, "relation", "left").fillna(0))
+    models = rebuild(lake).require_success().models
+    sizes = {raw_name(feed): size(RAW, lake.read(RAW, feed.name)) for feed in FEEDS}
+    sizes |= {model: size(layer_of(model), rows) for model, rows in models.items()}
+    failed = (
+        lake.publish_table("quality_report", evaluate_assertions(models))
+        .groupBy(F.col("model").alias("relation"))
+        .agg(F.count_if(~F.col("passed")).alias("failed_assertions"), F.sum("failures").alias("failures"))
+    )
+    return union_labelled("relation", sizes).join(failed, "relation", "left").fillna(0)
 
 
 def adhoc_sql_over_layers(
@@ -88,7 +85,7 @@ def adhoc_sql_over_layers(
 
     Whatever the query names is built first, unless the lake has published it already.
     """
-    return adhoc.build_and_answer(open_lake(spark, root, raw_dir=data_dir, feeds=adhoc.feeds_in(query)), query)
+    return adhoc.answer(open_lake(spark, root, raw_dir=data_dir, feeds=adhoc.feeds_in(query)), query)
 
 
 def merge_new_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -96,16 +93,15 @@ def merge_new_incidents(spark: SparkSession, data_dir: str, root: str | None = N
 
     The history is read only if the table does not exist yet.
     """
-    live = LiveTables(spark, root)
-    table = live.staging(STG_INCIDENTS)
-    if not table.exists():
-        live.stage(STG_INCIDENTS, read_raw(spark, data_dir, INCIDENTS))
-    whole_row = F.struct(*STG_INCIDENTS.version_order)
-    before = table.read().select("service_request_id", whole_row.alias("before"))
-    live.stage(STG_INCIDENTS, accepted(read_table(spark, data_dir, "feed_responses"), INCIDENTS))
-    change = F.when(F.isnull("before"), "inserted").when(F.col("before") == whole_row, "kept").otherwise("updated")
-    compared = table.read().join(before, "service_request_id", "left")
-    return compared.select(*STG_INCIDENTS.columns, change.alias("change_kind"))
+    live, model = LiveTables(spark, root), STG_INCIDENTS
+    if not live.staging(model).exists():
+        live.stage(model, read_raw(spark, data_dir, INCIDENTS))
+    row = F.struct(*model.version_order)
+    before = live.staging(model).read().select("service_request_id", row.alias("before"))
+    live.stage(model, accepted(read_table(spark, data_dir, "feed_responses"), INCIDENTS))
+    change = F.when(F.isnull("before"), "inserted").when(F.col("before") == row, "kept").otherwise("updated")
+    compared = live.staging(model).read().join(before, "service_request_id", "left")
+    return compared.select(*model.columns, change.alias("change_kind"))
 
 
 def refresh_transit_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -115,10 +111,12 @@ def refresh_transit_facts(spark: SparkSession, data_dir: str, root: str | None =
     """
     live = LiveTables(spark, root)
     if not live.transit_fact.exists():
-        live.update_transit_fact(read_raw(spark, data_dir, TRANSIT))
+        live.stage(STG_TRANSIT, read_raw(spark, data_dir, TRANSIT))
+        live.refresh_transit_fact()
     keys = ["date_hour", "route_id"]
     before = live.transit_fact.read().select(*keys, F.col("stop_update_count").alias("previous_update_count"))
-    live.update_transit_fact(accepted(read_table(spark, data_dir, "feed_responses"), TRANSIT))
+    live.stage(STG_TRANSIT, accepted(read_table(spark, data_dir, "feed_responses"), TRANSIT))
+    live.refresh_transit_fact()
     return join_nulls_equal(live.transit_fact.read(), before, keys, "left")
 
 

@@ -106,7 +106,7 @@ def _metric(metric: str, field: str, observed: Column) -> Column:
 
 
 def _learn_norms(metrics: DataFrame) -> DataFrame:
-    quartiles = F.percentile_approx("score", list(_QUARTILES.values()))
+    quartiles = F.percentile_approx("score", list(_QUARTILES.values()), accuracy=1000)
     least = F.coalesce(*(F.when(F.col("metric") == kind, F.expr(spread)) for kind, spread in _LEAST_SPREAD.items()))
     return (
         metrics.groupBy("feed", "metric", "field")

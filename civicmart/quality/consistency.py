@@ -38,7 +38,8 @@ def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
 
     The dimensions compare text exactly, so each such ``variant`` is a member of its own there.
     """
-    counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("variant")).agg(F.count("*").alias("row_count"))
+    values = rows.select(F.col(column).alias("variant")).dropna()
+    counts = values.groupBy("variant").agg(F.count("*").alias("row_count"))
     spellings = counts.withColumn("plain", _plain_spelling(F.col("variant")))
     usual = spellings.groupBy("plain").agg(most_frequent("variant", "row_count").alias("usual_spelling"))
     variants = spellings.join(usual, "plain").where("variant != usual_spelling")

@@ -96,7 +96,8 @@ def unreadable_values(payloads: DataFrame) -> DataFrame:
         fields = strict_fields[feed]
         findings = ", ".join(_findings(path, *field) for path, field in fields.items())
         as_written = F.expr(json_sql.with_numbers_quoted("raw_data"))
-        documents = _with_document(payloads.where(payloads.feed == feed.name).withColumn("raw_data", as_written), *fields)
+        offered = payloads.where(F.col("feed") == feed.name).withColumn("raw_data", as_written)
+        documents = _with_document(offered, *fields)
         return documents.selectExpr("* EXCEPT (raw_data, document)", f"inline(concat({findings}))")
 
     return union_all(map(audit, strict_fields))

@@ -77,15 +77,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def select_from(rows: DataFrame, query: Callable[[str], str]) -> DataFrame:
-    """Run SQL over a DataFrame. ``query`` is given a name for it that lasts only as long as this call."""
-    spark, name = configure(rows.sparkSession), f"rows_{uuid.uuid4().hex}"
+@contextmanager
+def temporary_view(rows: DataFrame) -> Iterator[str]:
+    """A name by which SQL can read a DataFrame, for the length of a block."""
+    name = f"rows_{uuid.uuid4().hex}"
     # Dropping a view uncaches the very plan that it stands for, which must not be the caller's.
     rows.where("true").createTempView(name)
     try:
-        return spark.sql(query(name))
+        yield name
     finally:
-        spark.catalog.dropTempView(name)
+        rows.sparkSession.catalog.dropTempView(name)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

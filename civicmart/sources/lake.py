@@ -97,7 +97,7 @@ class Lake:
                 return self.read(WAREHOUSE, model)
             # The table is external: dropping it forgets its old columns and leaves its files alone.
             self.spark.sql(f"DROP TABLE {name}")
-        self._create_table(name, stored.columns_ddl, stored.location)
+        self._create_table(name, stored.columns, stored.location)
         return self.read(WAREHOUSE, model)
 
     def _set_up_layer(self, layer: str) -> None:
@@ -128,7 +128,7 @@ class Lake:
         for model in (self.root / WAREHOUSE).names():
             stored = WholeTable(self.root / f"{WAREHOUSE}/{model}")
             if stored.exists():
-                self._create_table(self.name(WAREHOUSE, model), stored.columns_ddl, stored.location)
+                self._create_table(self.name(WAREHOUSE, model), stored.columns, stored.location)
 
     def _create_table(self, name: str, columns: str, location: str) -> None:
         self.spark.sql(

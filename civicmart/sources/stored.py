@@ -2,17 +2,19 @@
 
 Overwriting a folder deletes the old rows before the new ones exist, so a failed job would leave no
 table. Here every write goes to a new subfolder, and a small numbered note then says which subfolders
-are current. Until that note exists, readers keep seeing the previous content. Each table has one
-writer at a time; a second one fails when it finds its note's number taken.
+are current. Until that note exists, readers keep seeing the previous content.
+
+An object sees its table as it was when the object was made, plus its own writes. If another writer
+got in between, its next write fails, because the number of its note is taken.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from civicmart.session import setting
 from civicmart.sources.folders import Folder
@@ -20,38 +22,54 @@ from civicmart.sources.folders import Folder
 UNDATED = "undated"
 
 
+@dataclass(frozen=True)
+class _Note:
+    """One version of a table.
+
+    ``parts`` has the subfolder of each day, ``changed`` the version that last rewrote or emptied each
+    day, and ``inputs`` the versions of the tables from which this one was computed.
+    """
+
+    version: int = 0
+    columns: str = ""
+    parts: dict[str, str] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
+    inputs: dict[str, int] = field(default_factory=dict)
+
+
 class _NotedTable:
     """What both kinds of table share: the notes, and reading the subfolders that one names."""
 
     def __init__(self, folder: Folder):
-        self.spark = folder.spark
         self.folder = folder
         self.name = folder.uri.rsplit("/", 1)[-1]
         self._notes = folder / "versions"
+        self._note = _Note(**json.loads(self._notes.last_note() or "{}"))
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._current()["version"] > 0
+        return self._note.version > 0
+
+    @property
+    def columns(self) -> str:
+        """The columns, as CREATE TABLE lists them."""
+        return self._note.columns
 
     def unused_folders(self) -> list[str]:
-        """Writes that were replaced or never finished, for a retention job to remove."""
-        used = {part.split("/")[0] for part in self._current()["parts"].values()}
+        """The writes that hold no current row. A retention job may remove those that are old enough."""
+        used = {part.split("/")[0] for part in self._note.parts.values()}
         writes = (name for name in self.folder.names() if name.startswith("write-"))
         return [f"{self.folder.uri}/{name}" for name in writes if name not in used]
 
-    def _current(self) -> dict:
-        note = self._notes.last_note()
-        return json.loads(note) if note else {"version": 0, "parts": {}, "changed": {}, "inputs": {}}
-
-    def _publish(self, previous: dict, schema: StructType, **content) -> None:
-        note = previous | content | {"version": previous["version"] + 1, "schema": schema.jsonValue()}
-        self._notes.add_note(note["version"], json.dumps(note))
+    def _publish(self, rows: DataFrame, **content: dict) -> None:
+        note = replace(self._note, version=self._note.version + 1, columns=rows.schema.toNullable().toDDL(), **content)
+        self._notes.add_note(note.version, json.dumps(asdict(note)))
+        self._note = note
 
-    def _scan(self, note: dict, parts: Collection[str]) -> DataFrame:
-        if note["version"] == 0:
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.folder.uri}")
-        paths = [f"{self.folder.uri}/{part}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*paths)
+        return self.folder.spark.read.schema(self.columns).parquet(*(f"{self.folder.uri}/{part}" for part in parts))
 
 
 class WholeTable(_NotedTable):
@@ -59,24 +77,18 @@ class WholeTable(_NotedTable):
 
     @property
     def location(self) -> str:
-        """The folder that holds the current rows."""
-        return f"{self.folder.uri}/{self._current()['parts']['all']}"
-
-    @property
-    def columns_ddl(self) -> str:
-        """The current columns, as CREATE TABLE lists them."""
-        return StructType.fromJson(self._current()["schema"]).toNullable().toDDL()
+        """The folder that holds the rows."""
+        return f"{self.folder.uri}/{self._note.parts['all']}"
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the DataFrame holds."""
-        note = self._current()
-        return self._scan(note, note["parts"].values())
+        """All rows. Later writes do not change what the DataFrame holds."""
+        return self._scan(self._note.parts.values())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, once all of them are written."""
-        previous, write = self._current(), _new_write()
+        write = _new_write()
         rows.write.parquet(f"{self.folder.uri}/{write}")
-        self._publish(previous, rows.schema, parts={"all": write})
+        self._publish(rows, parts={"all": write})
 
 
 class DatedTable(_NotedTable):
@@ -89,47 +101,36 @@ class DatedTable(_NotedTable):
         super().__init__(folder)
         self.time_column = time_column
 
-    @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return self._current()["version"]
-
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some days, or of all. Later writes do not change what it holds."""
-        note = self._current()
-        return self._scan(note, [part for day, part in note["parts"].items() if days is None or day in days])
+        """The rows of some days, or of all. Later writes do not change what the DataFrame holds."""
+        return self._scan(part for day, part in self._note.parts.items() if days is None or day in days)
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days on which these rows would be stored."""
-        return {row.day for row in rows.select(self._day().alias("day")).distinct().collect()}
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
     def days_behind(self, source: "DatedTable") -> set[str]:
-        """The days that ``source`` has rewritten or emptied since this table last took it in."""
-        seen = self._current()["inputs"].get(source.name, 0)
-        return {day for day, version in source._current()["changed"].items() if version > seen}
+        """The days that ``source`` has rewritten or emptied since this table was last computed from it."""
+        seen = self._note.inputs.get(source.name, 0)
+        return {day for day, version in source._note.changed.items() if version > seen}
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[str] = (), inputs: Mapping[str, int] | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[str] = (), sources: Iterable["DatedTable"] = ()) -> None:
         """Replace every day that ``rows`` fall on, and empty the other ``days``.
 
-        ``inputs`` records, by table name, the versions that the rows were computed from.
+        Name the ``sources`` that the table is then up to date with, for the sake of ``days_behind``.
         """
-        previous, write = self._current(), _new_write()
+        write, note = _new_write(), self._note
         # Rebalancing splits a huge day over many tasks. Small days must not all be merged into one
         # task in turn: each needs a file of its own anyway, and opening files is what takes time.
-        by_day = rows.withColumn("_day", self._day()).hint("rebalance", "_day")
+        by_day = rows.withColumn("stored_day", self._day()).hint("rebalance", "stored_day")
         with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            by_day.withColumnRenamed("_day", "day").write.parquet(
-                f"{self.folder.uri}/{write}", partitionBy="day"
-            )
-        written = {name.removeprefix("day="): f"{write}/{name}" for name in (self.folder / write).names()}
+            by_day.write.parquet(f"{self.folder.uri}/{write}", partitionBy="stored_day")
+        written = {name.removeprefix("stored_day="): f"{write}/{name}" for name in (self.folder / write).names()}
         self._publish(
-            previous,
-            rows.schema,
-            parts={day: part for day, part in previous["parts"].items() if day not in days} | written,
-            changed=previous["changed"] | dict.fromkeys([*days, *written], previous["version"] + 1),
-            inputs=previous["inputs"] | dict(inputs or {}),
+            rows,
+            parts={day: part for day, part in note.parts.items() if day not in days} | written,
+            changed=note.changed | dict.fromkeys([*days, *written], note.version + 1),
+            inputs=note.inputs | {source.name: source._note.version for source in sources},
         )
 
     def _day(self) -> Column:

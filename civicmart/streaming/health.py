@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicmart.ingest.landing import REJECT_REASONS, check_responses
 from civicmart.operators.ranking import latest_per_key
 from civicmart.plans.incremental import upsert
+from civicmart.session import setting
 from civicmart.sources.folders import Folder
 from civicmart.sources.stored import DatedTable
 from civicmart.streaming.runner import start_stream
@@ -40,6 +41,9 @@ def start_health_monitor(
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["feed", "window_start"], ["responses"])
 
-    return start_stream(
-        feed_health(responses), lambda batch, _: upsert(table, batch, newest), progress, every, "update"
-    )
+    def store(batch: DataFrame, _: int) -> None:
+        upsert(table, batch, newest)
+
+    # So little state is not worth a store, with files of its own, for each of a cluster's shuffle partitions.
+    with setting(responses.sparkSession, "spark.sql.shuffle.partitions", "2"):
+        return start_stream(feed_health(responses), store, progress, every, output_mode="update")

@@ -1,17 +1,18 @@
 """Jobs that read the tables in ``data_dir`` as streams and return the table they maintain.
 
 By default a job catches up and ends. Run it again with the same ``root`` and it takes in only the
-files that have arrived since; pass ``every`` to keep it running.
+files that have arrived since; pass ``every`` to keep it running. Jobs that read the same feed share
+its stored staging table, so on one root run them in turn, or run ``stream_live_tables`` for all.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.feeds import FEEDS, INCIDENTS, TRANSIT, WEATHER, Feed
-from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
+from civicmart.feeds import FEEDS
+from civicmart.models.staging import STAGING_MODELS, STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
 from civicmart.operators.combine import union_labelled
 from civicmart.plans.incremental import LiveTables
 from civicmart.sources.inputs import raw_name, stream_table
@@ -35,21 +36,27 @@ def stream_stg_weather(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the latest forecast for each hour as overlapping snapshots arrive, in any order."""
-    return _follow_staging(LiveTables(spark, root), data_dir, every, STG_WEATHER)
+    live = LiveTables(spark, root)
+    _follow(live, "stg_weather", data_dir, every, [STG_WEATHER])
+    return live.staging(STG_WEATHER).read()
 
 
 def stream_stg_transit(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the table of stop updates current as new, repeated and corrected reports arrive."""
-    return _follow_staging(LiveTables(spark, root), data_dir, every, STG_TRANSIT)
+    live = LiveTables(spark, root)
+    _follow(live, "stg_transit", data_dir, every, [STG_TRANSIT])
+    return live.staging(STG_TRANSIT).read()
 
 
 def stream_stg_incidents(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the current version of each service request as pulls arrive, in any order."""
-    return _follow_staging(LiveTables(spark, root), data_dir, every, STG_INCIDENTS)
+    live = LiveTables(spark, root)
+    _follow(live, "stg_incidents", data_dir, every, [STG_INCIDENTS])
+    return live.staging(STG_INCIDENTS).read()
 
 
 def stream_fact_transit_performance(
@@ -57,7 +64,7 @@ def stream_fact_transit_performance(
 ) -> DataFrame:
     """Keep hourly route punctuality right while late reports and corrections arrive."""
     live = LiveTables(spark, root)
-    _follow(live, live.transit_fact.name, data_dir, [TRANSIT], live.update_transit_fact, every)
+    _follow(live, "transit_fact", data_dir, every, [STG_TRANSIT], live.refresh_transit_fact)
     return live.transit_fact.read()
 
 
@@ -66,7 +73,7 @@ def stream_fact_incident_trends(
 ) -> DataFrame:
     """Keep daily open and closed counts right while requests close, reopen or move between groups."""
     live = LiveTables(spark, root)
-    _follow(live, live.incident_fact.name, data_dir, [INCIDENTS], live.update_incident_fact, every)
+    _follow(live, "incident_fact", data_dir, every, [STG_INCIDENTS], live.refresh_incident_fact)
     return live.incident_fact.read()
 
 
@@ -75,7 +82,7 @@ def stream_dim_stop(
 ) -> DataFrame:
     """Keep the stop dimension, with each stop's primary route, current from the transit stream."""
     live = LiveTables(spark, root)
-    _follow(live, live.stops.name, data_dir, [TRANSIT], live.update_stops, every)
+    _follow(live, "stops", data_dir, every, [STG_TRANSIT], live.refresh_stops)
     return live.stops.read()
 
 
@@ -84,13 +91,19 @@ def stream_route_weather(
 ) -> DataFrame:
     """Keep hourly route performance beside that hour's latest weather, from both streams."""
     live = LiveTables(spark, root)
+    _follow(live, "route_weather", data_dir, every, [STG_TRANSIT, STG_WEATHER], live.refresh_route_weather)
+    return live.route_weather.read()
 
-    def update(snapshots: DataFrame) -> None:
-        transit, weather = (snapshots.where(F.col("feed") == feed.name) for feed in (TRANSIT, WEATHER))
-        live.update_route_weather(transit, weather)
 
-    _follow(live, live.route_weather.name, data_dir, [TRANSIT, WEATHER], update, every)
-    return live.route_weather.read()
+def stream_live_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep staging, both facts, the stops and the route weather current from one stream, and list their sizes."""
+    live, models = LiveTables(spark, root), list(STAGING_MODELS.values())
+    refreshes = (live.refresh_route_weather, live.refresh_stops, live.refresh_incident_fact)
+    _follow(live, "all", data_dir, every, models, *refreshes)
+    tables = [*map(live.staging, models), live.transit_fact, live.incident_fact, live.stops, live.route_weather]
+    return union_labelled("model", {table.name: table.read().agg(F.count("*").alias("row_count")) for table in tables})
 
 
 def stream_trip_runs(
@@ -99,7 +112,8 @@ def stream_trip_runs(
     """Keep a table of trip runs: stretches of one trip's reports with no gap above half an hour."""
     live = LiveTables(spark, root)
     reports, runs = live.dated("trip_reports", "recorded_at"), live.dated("trip_runs", "first_report")
-    _follow(live, runs.name, data_dir, [TRANSIT], lambda rows: update_trip_runs(reports, runs, rows), every)
+    snapshots, progress = stream_table(spark, data_dir, "raw_transit"), live.folder / "progress/trip_runs"
+    start_stream(snapshots, lambda batch, _: update_trip_runs(reports, runs, batch), progress, every).awaitTermination()
     return runs.read()
 
 
@@ -109,24 +123,26 @@ def stream_feed_health(
     """Keep each feed's landed and rejected responses counted over a sliding hour."""
     live = LiveTables(spark, root)
     table, responses = live.dated("feed_health", "window_start"), stream_table(spark, data_dir, "feed_responses")
-    start_health_monitor(table, responses, live.folder / f"progress/{table.name}", every).awaitTermination()
+    start_health_monitor(table, responses, live.folder / "progress/feed_health", every).awaitTermination()
     return table.read()
 
 
-def _follow_staging(live: LiveTables, data_dir: str, every: timedelta | None, model: StagingModel) -> DataFrame:
-    _follow(live, model.name, data_dir, [model.feed], lambda rows: live.stage(model, rows), every)
-    return live.staging(model).read()
-
-
 def _follow(
     live: LiveTables,
     name: str,
     data_dir: str,
-    feeds: list[Feed],
-    update: Callable[[DataFrame], object],
     every: timedelta | None,
+    models: Sequence[StagingModel],
+    *refreshes: Callable[[], None],
 ) -> None:
-    """Hand the feeds' new snapshots, labelled by ``feed``, to ``update`` until the stream ends."""
-    streams = {feed.name: stream_table(live.folder.spark, data_dir, raw_name(feed)) for feed in feeds}
-    snapshots, progress = union_labelled("feed", streams), live.folder / f"progress/{name}"
-    start_stream(snapshots, lambda batch, _: update(batch), progress, every).awaitTermination()
+    """Stage the new snapshots of the models' feeds and then run the refreshes, batch by batch, to the end."""
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        for model in models:
+            live.stage(model, batch.where(F.col("feed") == model.feed.name))
+        for refresh in refreshes:
+            refresh()
+
+    streams = {model.feed.name: stream_table(live.folder.spark, data_dir, raw_name(model.feed)) for model in models}
+    progress = live.folder / f"progress/{name}"
+    start_stream(union_labelled("feed", streams), apply_batch, progress, every).awaitTermination()

@@ -34,9 +34,8 @@ def update_trip_runs(reports: DatedTable, runs: DatedTable, snapshots: DataFrame
     reach cannot have changed, and are carried over as they are.
     """
     upsert(reports, trip_reports(snapshots), DataFrame.distinct)
-    inputs = {reports.name: reports.version}
     if not runs.exists():
-        runs.replace_days(trip_runs(reports.read()), inputs=inputs)
+        runs.replace_days(trip_runs(reports.read()), sources=[reports])
         return
     changed = runs.days_behind(reports)
     if not changed:
@@ -45,7 +44,7 @@ def update_trip_runs(reports: DatedTable, runs: DatedTable, snapshots: DataFrame
     spanned = runs.read().where(within_reach).select(F.explode(_days_spanned()).alias(runs.time_column))
     days = changed | runs.days_of(spanned)
     redone = trip_runs(reports.read(days)).where(within_reach)
-    runs.replace_days(runs.read(days).where(~within_reach).unionByName(redone), days, inputs)
+    runs.replace_days(runs.read(days).where(~within_reach).unionByName(redone), days, [reports])
 
 
 def _days_spanned(margin: timedelta = timedelta(0)) -> Column:

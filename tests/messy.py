@@ -41,7 +41,8 @@ DOCUMENTED = [
     ("transit", "Entities[].TripUpdate.Timestamp", "number"),
     ("transit", "Entities[].TripUpdate.StopTimeUpdates[].StopId", "string"),
     *(("transit", f"Entities[].TripUpdate.Trip.{key}", "string") for key in ("TripId", "RouteId")),
-    *(("transit", f"Entities[].TripUpdate.StopTimeUpdates[].{key}.Delay", "number") for key in ("Arrival", "Departure")),
+    ("transit", "Entities[].TripUpdate.StopTimeUpdates[].Arrival.Delay", "number"),
+    ("transit", "Entities[].TripUpdate.StopTimeUpdates[].Departure.Delay", "number"),
     *(("incidents", f"[].{key}", "string") for key in ("service_request_id", "requested_datetime", "lat", "long")),
     *(("incidents", f"[].{key}", "string") for key in NAMES),
 ]
@@ -67,7 +68,8 @@ class Messy(random.Random):
         hourly = {"time": [self.odd(f"{hour:%Y-%m-%dT%H:%M}", f"{hour:%Y-%m-%dT%H}:30", rate=0.02) for hour in hours]}
         rate = self.choice([0, 0, 0, 0.1])
         for key in MEASURES:
-            values = [self.choice([0, 0, 0.25, 2.5, 7, -1.5]) for _ in range(len(hours) + self.choice([0, 0, 0, -3, 3]))]
+            length = len(hours) + self.choice([0, 0, 0, -3, 3])
+            values = [self.choice([0, 0, 0.25, 2.5, 7, -1.5]) for _ in range(length)]
             hourly[key] = self.odd([self.odd(value, str(value), rate=rate) for value in values], "x", rate=0.05)
         current = {"temperature": self.odd(self.randint(0, 9) / 2, "3.5", "mild"), "weathercode": self.odd(3, 2.5, "4")}
         return {"current_weather": self.odd(current), "hourly": self.odd(hourly, 5, rate=0.05)}
@@ -99,7 +101,8 @@ class Messy(random.Random):
             }
             return {"Id": self.name(["e1"]), "TripUpdate": self.odd(update, rate=0.03)}
 
-        payload = {"Entities": self.odd([self.odd(entity(), "x", rate=0.03) for _ in range(self.randrange(7))], entity())}
+        entities = [self.odd(entity(), "x", rate=0.03) for _ in range(self.randrange(7))]
+        payload = {"Entities": self.odd(entities, entity())}
         if self.random() < 0.15:
             payload = _restyled(payload) | self.choice([{}, {}, {"Entities": None}, {"Entities": []}])
         return payload
@@ -124,8 +127,8 @@ class Messy(random.Random):
 
     def payload(self, feed: str, now: datetime) -> str:
         text = json.dumps(_without_absent(getattr(self, feed)(now)), ensure_ascii=self.random() < 0.5)
-        damaged = [text[:-1], text[: len(text) // 2], f"{text} x", text.replace('"', "'"), "", "null", '"x"', "{}", "[]"]
-        return self.choice(damaged) if self.random() < 0.12 else text
+        damaged = [text[:-1], text[: len(text) // 2], f"{text} x", text.replace('"', "'"), ""]
+        return self.choice([*damaged, "null", '"x"', "{}", "[]"]) if self.random() < 0.12 else text
 
     def snapshots(self, feed: str, count: int) -> list[tuple]:
         times = [self.moment() + timedelta(microseconds=self.choice([0, 0, 1, 999_999])) for _ in range(count)]

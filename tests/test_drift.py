@@ -50,7 +50,10 @@ def day_of_payloads(day):
 def test_unforeseen_drift_is_undone_and_stays_undone(spark, lake):
     drifts = {
         WEATHER: [{'"temperature_2m"': '"air"'}, {'"hourly"': '"build": 7, "by_hour"'}],
-        TRANSIT: [{'"StopId"': '"halt"', '"Delay": 400': '"Delay": {"s": 400}'}, {'"Entities": [': '"Entities": ', "}}]}}]}": "}}]}}}"}],
+        TRANSIT: [
+            {'"StopId"': '"halt"', '"Delay": 400': '"Delay": {"s": 400}'},
+            {'"Entities": [': '"Entities": ', "}}]}}]}": "}}]}}}"},
+        ],
         INCIDENTS: [{'"status_description"': '"it\'s ${state}"'}, {'"service_request_id"': '"ServiceRequestID"'}],
     }
     undrifted = {}
@@ -67,9 +70,9 @@ def test_unforeseen_drift_is_undone_and_stays_undone(spark, lake):
     assert tuples(report.where("outcome != 'repaired'"), "field_path", "outcome") == [("build", "left_alone")]
     assert {row.drift for row in report.collect()} == {None, "renamed", "wrapped", "unlisted"}
     assert lake.read("warehouse", "fact_transit_performance").count() == 3
-    with rebuild(lake, calendar=False) as later_build:
-        for feed, model in STAGING_MODELS.items():
-            assert_same_rows(later_build.models[model.name], model.build(undrifted[feed]))
+    later_build = rebuild(lake, calendar=False)
+    for feed, model in STAGING_MODELS.items():
+        assert_same_rows(later_build.models[model.name], model.build(undrifted[feed]))
 
 
 def test_a_new_field_beside_the_old_one_is_no_rename(spark, lake):

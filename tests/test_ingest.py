@@ -67,7 +67,7 @@ def test_files_land_like_the_fetch_log(spark, messy_dir, tmp_path):
 
 def test_the_pull_takes_the_first_recent_rows_up_to_its_cap(spark, lake, caplog):
     times = {5: "2024-03-09", 4: "02:00:00.123999", 3: "02:00:00", 2: "01:59:59.999"}
-    rows = [{"row_id": row_id, "requested_datetime": at(time), "status_notes": 'a "b"\n'} for row_id, time in times.items()]
+    rows = [{"row_id": n, "requested_datetime": at(time), "status_notes": 'a "b"\n'} for n, time in times.items()]
     provider.pull_recent(lake, frame(spark, "provider_requests", [*rows, {"row_id": 1}]), AS_OF, cap=2)
 
     ((ingested_at, source, payload),) = tuples(lake.read("raw", "incidents"))

@@ -44,7 +44,8 @@ def test_a_delay_never_affects_its_own_or_an_earlier_prediction(spark, messy_dir
 @pytest.mark.parametrize("training", [[], [60.0], [60.0, 9e18]])
 def test_an_unseen_route_without_weather_gets_a_finite_prediction(spark, training):
     rows = [(at("00:00") + timedelta(hours=n), "A", delay) for n, delay in enumerate(training)]
-    fact = frame(spark, "date_hour timestamp, route_id string, avg_delay_seconds double", [*rows, (at("20:00"), "B", 5.0)])
+    rows.append((at("20:00"), "B", 5.0))
+    fact = frame(spark, "date_hour timestamp, route_id string, avg_delay_seconds double", rows)
     weather = frame(spark, "recorded_at timestamp, precipitation_mm double", [])
     (row,) = delays.predict_delays(fact, weather, at("12:00").replace(tzinfo=UTC)).collect()
     assert np.isfinite(row.predicted_delay_seconds)
@@ -63,7 +64,8 @@ def test_routing_falls_back_to_coarser_knowledge_and_never_peeks(spark):
     taught = [("Tree", "limb", "Parks")] * 4 + [("Tree", "wire", "Power")] * 3 + [("Road", None, "Works")] * 5
     asked = [("Tree", "wire", "x"), (None, "wire", "x"), ("Tree", "new", "x"), ("Road", None, "x"), ("new", None, "x")]
     rows = [
-        {"row_id": n, "requested_datetime": at(time), "agency_responsible": agency, intake.SERVICE: service, intake.SUBTYPE: kind}
+        {"row_id": n, "requested_datetime": at(time), "agency_responsible": agency}
+        | {intake.SERVICE: service, intake.SUBTYPE: kind}
         for time, cases in (("09:00", taught), ("12:00", asked))
         for n, (service, kind, agency) in enumerate(cases)
     ]
@@ -99,7 +101,8 @@ def test_volume_forecasts_beat_the_four_week_mean(spark, data_dir):
         if row["requested_datetime"] and row["neighborhoods_sffind_boundaries"] is not None
     )
     first_day = jobs.FIRST_FORECAST_DAY
-    week = [(place, first_day + timedelta(n)) for place in {p for p, day in counts if day < first_day} for n in range(7)]
+    places = {place for place, day in counts if day < first_day}
+    week = [(place, first_day + timedelta(n)) for place in places for n in range(7)]
     result = tuples(jobs.forecast_incident_volume(spark, data_dir))
     assert [row[:3] for row in result] == [(*key, counts[key]) for key in sorted(week)]
 
@@ -114,7 +117,8 @@ def test_volume_forecasts_beat_the_four_week_mean(spark, data_dir):
 def test_later_requests_never_affect_a_forecast(spark, messy_dir):
     counts, first_day = daily_counts(read_table(spark, messy_dir, "provider_requests")), jobs.FIRST_FORECAST_DAY
     with_later, without = (
-        volume.forecast_volume(rows, first_day).drop("actual_count") for rows in (counts, counts.where(counts.date < first_day))
+        volume.forecast_volume(rows, first_day).drop("actual_count")
+        for rows in (counts, counts.where(counts.date < first_day))
     )
     assert_same_rows(with_later, without)
 

@@ -48,9 +48,10 @@ def incidents(spark):
 
 def test_weather_zips_ragged_arrays_and_lets_newer_nulls_win(spark):
     hours = [f"2024-03-04T0{hour}:00" for hour in range(3)]
+    too_short, too_long = [0, 0.25], [4, 5, 6, "x"]
     snapshots = raw(
         spark,
-        ("00:00", forecast(hours, temperature_2m=[9.5, 9, 8.5], precipitation=[0, 0.25], wind_speed_10m=[4, 5, 6, "x"])),
+        ("00:00", forecast(hours, temperature_2m=[9.5, 9, 8.5], precipitation=too_short, wind_speed_10m=too_long)),
         ("00:15", forecast([hours[1], None], temperature_2m=["10.5", 1], precipitation=[None], wind_speed_10m=[{}])),
         ("00:30", forecast([])),
     )

@@ -12,7 +12,7 @@ from civicmart.functions.geo import EARTH_RADIUS_M
 from civicmart.operators.combine import broadcast_if_small, join_nulls_equal
 from civicmart.operators.graph import connected_components, shortest_paths
 from civicmart.operators.proximity import nearest_within, with_proximity_group
-from civicmart.operators.sequences import merge_intervals, state_periods, with_position
+from civicmart.operators.sequences import first_by_id, merge_intervals, state_periods, with_position
 from tests.samples import at, frame, tuples
 
 METRE = math.degrees(1 / EARTH_RADIUS_M)
@@ -91,7 +91,9 @@ def test_proximity_groups_are_exact(spark, direct_comparisons):
     links = [
         (one[0], other[0])
         for one, other in itertools.combinations_with_replacement(events, 2)
-        if one[1] == other[1] and abs(one[2] - other[2]) <= timedelta(hours=1) and metres_between(one[3:], other[3:]) <= 50
+        if one[1] == other[1]
+        and abs(one[2] - other[2]) <= timedelta(hours=1)
+        and metres_between(one[3:], other[3:]) <= 50
     ]
     rows = frame(spark, "id bigint, kind string, time timestamp, latitude double, longitude double", events)
     grouped = with_proximity_group(rows, 50, timedelta(hours=1), direct_comparisons)
@@ -111,7 +113,8 @@ def test_nearest_place_across_the_date_line(spark):
     wanted = [(number, name, pytest.approx(metres)) for number, (metres, name) in closest.items() if metres <= 2000]
 
     degrees = "latitude double, longitude double"
-    found = nearest_within(frame(spark, f"id int, {degrees}", points), frame(spark, f"name string, {degrees}", places), 2000)
+    sides = frame(spark, f"id int, {degrees}", points), frame(spark, f"name string, {degrees}", places)
+    found = nearest_within(*sides, 2000)
     assert 0 < len(wanted) < len(points)
     assert tuples(found) == wanted
 
@@ -123,6 +126,13 @@ def test_positions_follow_the_ids_however_they_are_spread(spark):
     assert tuples(numbered, "position", "id") == list(enumerate(sorted(ids)))
 
 
+@pytest.mark.parametrize("n", [0, 3, 4, 7, 8])
+def test_the_first_ids_are_found_on_either_side_of_a_block_edge(spark, n):
+    ids = [-(2**63), -1, 65_535, 65_536, 65_537, 2**40, 2**63 - 1]
+    first = first_by_id(frame(spark, "id bigint", [(number,) for number in reversed(ids)]), "id", n)
+    assert [number for (number,) in tuples(first)] == ids[:n]
+
+
 def test_intervals_merge_over_a_gap_of_exactly_the_limit(spark):
     spans = [("08:00", "11:00"), ("08:40", "08:50"), ("10:00", "10:05"), ("11:30", "11:30"), ("12:00:01", "12:10")]
     rows = frame(spark, "key string, start timestamp, end timestamp", [(None, at(a), at(b)) for a, b in spans])
@@ -139,7 +149,8 @@ def test_periods_carry_over_from_hour_to_hour(spark):
         starts = [next(run) for _, run in itertools.groupby(zip(states, times, strict=True), lambda pair: pair[0])]
         ends = [time for _, time in starts[1:]] + [None]
         wanted += [(key, n, *start, end) for n, (start, end) in enumerate(zip(starts, ends, strict=True), 1)]
-    periods = state_periods(frame(spark, "key string, time timestamp, state string", observed), "key", "time", ["state"])
+    rows = frame(spark, "key string, time timestamp, state string", observed)
+    periods = state_periods(rows, "key", "time", ["state"])
     assert tuples(periods) == sorted(wanted)
 
 

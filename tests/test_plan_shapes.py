@@ -7,7 +7,7 @@ import pytest
 from civicmart.analytics import jobs as analytics
 from civicmart.feeds import TRANSIT
 from civicmart.ingest.landing import accepted
-from civicmart.models.staging import STAGING_MODELS
+from civicmart.models.staging import STAGING_MODELS, STG_WEATHER
 from civicmart.quality import jobs as quality
 from civicmart.session import setting
 from civicmart.sources.inputs import read_table
@@ -31,11 +31,12 @@ def payload_scans(plan):
 
 
 @pytest.mark.parametrize("model", STAGING_MODELS.values(), ids=lambda model: model.name)
-def test_staging_parses_in_one_step_and_thins_out_before_its_one_shuffle(spark, messy_dir, final_plan, model):
+def test_staging_parses_in_one_step_and_thins_out_before_every_shuffle(spark, messy_dir, final_plan, model):
+    """Versions are shuffled once. Weather first ranks whole snapshots, which is a second, small shuffle."""
     plan = final_plan(model.load(spark, messy_dir))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
-    assert plan.count("Exchange") == 1
-    assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[1])
+    assert plan.count("Exchange") == (2 if model is STG_WEATHER else 1)
+    assert all(re.search(r"WindowGroupLimit .* Partial", stage) for stage in plan.split("Exchange")[1:])
     assert "Python" not in plan
 
 

@@ -27,7 +27,8 @@ def landed_dir(messy_dir, tmp_path_factory):
 
 def test_the_whole_flow_lands_builds_and_tests_and_can_be_run_again(spark, messy_dir, landed_dir, root, tmp_path):
     report = expected("quality_report", landed_dir).to_pylist()
-    wanted = {f"raw_{row['feed']}": ("raw", row["row_count"], 0, 0) for row in expected("setup_layers", landed_dir).to_pylist()}
+    raw_tables = expected("setup_layers", landed_dir).to_pylist()
+    wanted = {f"raw_{table['feed']}": ("raw", table["row_count"], 0, 0) for table in raw_tables}
     for model in expected("build_warehouse", landed_dir).to_pylist():
         failures = [row["failures"] for row in report if row["model"] == model["model"] and not row["passed"]]
         wanted[model["model"]] = (model["layer"], model["row_count"], len(failures), sum(failures))
@@ -58,14 +59,15 @@ def test_a_failing_feed_keeps_its_tables_while_the_other_moves_on(spark, lake, c
         ("fact_transit_performance", "kept", 1, 1),
     ]
     assert "Timestamp: soon" in caplog.text
-    with pytest.raises(BuildError, match="dim_route: .*soon"), rebuild(lake, [TRANSIT], calendar=False) as build:
-        build.raise_on_failure()
+    with pytest.raises(BuildError, match="dim_route: .*soon"):
+        rebuild(lake, [TRANSIT], calendar=False).require_success()
 
 
-def test_a_build_lets_go_of_its_cache(lake):
-    with rebuild(lake, [INCIDENTS], calendar=False) as build:
-        assert lake.read("staging", "stg_incidents").storageLevel.useDisk
-    assert not build.models["stg_incidents"].storageLevel.useDisk
+def test_sql_sees_new_snapshots_in_staging_before_the_tables_are_rebuilt(spark, lake):
+    query = "SELECT (SELECT count(*) FROM stg_incidents), (SELECT count(*) FROM dim_neighborhood)"
+    assert tuples(adhoc.answer(lake, query)) == [(0, 0)]
+    lake.append(INCIDENTS, raw(spark, ("10:00", [request("i")])))
+    assert tuples(adhoc.answer(lake, query)) == [(1, 0)]
 
 
 def test_sql_reaches_every_layer_by_name(spark, messy_dir):
@@ -117,10 +119,13 @@ def test_refreshing_equals_rebuilding(spark, messy_dir, landed_dir, tmp_path):
 def test_a_correction_rewrites_only_its_own_day_and_can_empty_it(spark):
     live = LiveTables(spark)
     history = trips(trip("t", "A", "2024-03-03 08:00", s=5), trip("t", "A", "08:00", s=900), trip("t", "A", None, s=1))
-    live.update_transit_fact(raw(spark, ("09:00", history)))
+    live.stage(STG_TRANSIT, raw(spark, ("09:00", history)))
+    live.refresh_transit_fact()
     untouched = [table.read({"2024-03-03"}).inputFiles() for table in (live.staging(STG_TRANSIT), live.transit_fact)]
 
-    live.update_transit_fact(raw(spark, ("10:00", trips(trip("t", "B", "08:00", s=7), trip("t", "A", None, s=None)))))
+    corrections = trips(trip("t", "B", "08:00", s=7), trip("t", "A", None, s=None))
+    live.stage(STG_TRANSIT, raw(spark, ("10:00", corrections)))
+    live.refresh_transit_fact()
     assert tuples(live.transit_fact.read(), "date_hour", "route_id", "max_delay_seconds") == [
         (at("2024-03-03 08:00"), "A", 5),
         (at("08:00"), "B", 7),
@@ -131,8 +136,10 @@ def test_a_correction_rewrites_only_its_own_day_and_can_empty_it(spark):
 
 def test_a_stop_between_staging_and_fact_does_not_strand_a_moved_request(spark):
     live = LiveTables(spark)
-    live.update_incident_fact(raw(spark, ("09:00", [request("i")])))
+    live.stage(STG_INCIDENTS, raw(spark, ("09:00", [request("i")])))
+    live.refresh_incident_fact()
     moved = raw(spark, ("10:00", [request("i", "Closed", requested_datetime="2024-02-01T00:00:00")]))
-    live.stage(STG_INCIDENTS, moved)
-    live.update_incident_fact(moved)
+    for _ in range(2):
+        live.stage(STG_INCIDENTS, moved)
+    live.refresh_incident_fact()
     assert tuples(live.incident_fact.read(), "date", "open_count", "closed_count") == [(at("2024-02-01").date(), 0, 1)]

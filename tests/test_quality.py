@@ -13,7 +13,8 @@ from tests.samples import add_file, at, forecast, frame, raw, trip, trips, tuple
 
 
 def test_nulls_count_as_rows_and_repeats_as_values(spark):
-    rows = frame(spark, "id string, name string", [("a", ""), ("a", None), ("a", "x"), ("A", "x"), (None, "x"), (None, "x")])
+    things = [("a", ""), ("a", None), ("a", "x"), ("A", "x"), (None, "x"), (None, "x")]
+    rows = frame(spark, "id string, name string", things)
     rules = {"things": {"id": assertions.PRIMARY_KEY, "name": assertions.REQUIRED}}
     assert tuples(assertions.evaluate_assertions({"things": rows}, rules)) == [
         ("things", "id", "not_null", 2, False),
@@ -74,10 +75,12 @@ def test_exactly_the_planted_snapshots_are_unusual(spark):
 
     def outlook(minute, degrees=10):
         values = {"temperature_2m": [degrees + rng.random() for _ in range(24)]}
-        return str(at("00:00") + timedelta(minutes=minute)), forecast([f"2024-03-04T{h:02}:00" for h in range(24)], **values)
+        hours = [f"2024-03-04T{hour:02}:00" for hour in range(24)]
+        return str(at("00:00") + timedelta(minutes=minute)), forecast(hours, **values)
 
     usual = [poll(100 + minute, rng.randint(10, 14)) for minute in range(60)]
-    transit = raw(spark, *usual, *[usual[0]] * 30, poll(1, size=0), poll(2, size=300), poll(3, route=None), poll(4, scale=60))
+    planted = [poll(1, size=0), poll(2, size=300), poll(3, route=None), poll(4, scale=60)]
+    transit = raw(spark, *usual, *[usual[0]] * 30, *planted)
     weather = raw(spark, *(outlook(100 + minute) for minute in range(40)), outlook(5, degrees=283))
     flagged = anomalies.unusual_snapshots({TRANSIT: transit, WEATHER: weather})
     assert tuples(flagged, "ingested_at", "metric", "field") == [

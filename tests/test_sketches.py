@@ -28,7 +28,8 @@ def test_distinct_counts_at_every_level(spark, data_dir):
 
     estimates = {row[:3]: row[3:] for row in tuples(jobs.approx_trip_counts(spark, data_dir))}
     assert estimates == {
-        key: (len(rows), about_distinct(rows, "trip_id"), about_distinct(rows, "stop_id")) for key, rows in groups.items()
+        key: (len(rows), about_distinct(rows, "trip_id"), about_distinct(rows, "stop_id"))
+        for key, rows in groups.items()
     }
 
 

@@ -94,6 +94,14 @@ def test_days_are_replaced_and_emptied_in_one_step(spark, tmp_path):
     assert tuples(before) == [(None, 3), (monday, 1), (tuesday, 2)]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, tmp_path):
+    first, second = (DatedTable(Folder(spark, tmp_path), "date") for _ in range(2))
+    first.replace_days(frame(spark, "date date", [(date(2024, 3, 4),)]))
+    with pytest.raises(FileExistsError):
+        second.replace_days(frame(spark, "date date", [(date(2024, 3, 5),)]))
+    assert tuples(DatedTable(Folder(spark, tmp_path), "date").read()) == [(date(2024, 3, 4),)]
+
+
 def test_only_folders_without_current_rows_are_listed_as_unused(spark, tmp_path):
     table = DatedTable(Folder(spark, tmp_path), "date")
     for day in (4, 5, 5):

@@ -65,7 +65,9 @@ def test_a_stop_in_the_middle_of_landing_repeats_nothing(spark, messy_dir, root,
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.stream_feed_health, jobs.stream_fact_incident_trends, jobs.stream_trip_runs], ids=lambda job: job.__name__
+    "job",
+    [jobs.stream_feed_health, jobs.stream_fact_incident_trends, jobs.stream_trip_runs],
+    ids=lambda job: job.__name__,
 )
 def test_a_stop_right_after_a_write_loses_and_repeats_nothing(spark, messy_dir, root, tmp_path, monkeypatch, job):
     (table,), data_dir = INPUTS[job], str(tmp_path / "tables")
@@ -112,7 +114,8 @@ def test_a_late_report_joins_two_runs_that_began_days_apart(spark):
     missing = times.pop(144)
 
     def deliver(trip_id, moments):
-        update_trip_runs(reports, runs, raw(spark, ("09:00", trips(*(trip(trip_id, "A", str(t), s=0) for t in moments)))))
+        payload = trips(*(trip(trip_id, "A", str(moment), s=0) for moment in moments))
+        update_trip_runs(reports, runs, raw(spark, ("09:00", payload)))
 
     deliver("long", times)
     deliver("overnight", [at("2024-02-29 23:50"), at("2024-03-01 00:10")])
