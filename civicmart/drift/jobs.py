@@ -1,4 +1,7 @@
-"""Jobs that find and repair schema drift in the raw tables in ``data_dir``."""
+"""Jobs that find and repair schema drift in the raw tables in ``data_dir``.
+
+The documented schema is the table ``expected_fields``, there or in ``expected_dir``.
+"""
 
 from collections.abc import Mapping
 
@@ -16,14 +19,15 @@ def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.field_inventory(read_all_raw(spark, data_dir))
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, data_dir: str, expected_dir: str | None = None) -> DataFrame:
     """Find per feed and day the fields that were added, went missing or changed their kind."""
-    return fields.drift_report(read_all_raw(spark, data_dir), read_table(spark, data_dir, "expected_fields"))
+    expected = read_table(spark, expected_dir or data_dir, "expected_fields")
+    return fields.drift_report(read_all_raw(spark, data_dir), expected)
 
 
-def suggest_field_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_field_renames(spark: SparkSession, data_dir: str, expected_dir: str | None = None) -> DataFrame:
     """Suggest which documented incident field each unknown key replaces, from the values they share."""
-    expected = read_table(spark, data_dir, "expected_fields")
+    expected = read_table(spark, expected_dir or data_dir, "expected_fields")
     return renames.suggest_renames(read_raw(spark, data_dir, INCIDENTS), expected)
 
 
@@ -41,7 +45,9 @@ def repair_incident_renames(
     return restage.restage_incidents(read_raw(spark, data_dir, INCIDENTS), other_keys)
 
 
-def agent_drift_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def agent_drift_repair(
+    spark: SparkSession, data_dir: str, root: str | None = None, expected_dir: str | None = None
+) -> DataFrame:
     """Detect unforeseen drift, derive and try a fix, apply it to staging and rebuild the warehouse."""
     lake = open_lake(spark, root, raw_dir=data_dir)
-    return self_repair.repair_drift(lake, read_table(spark, data_dir, "expected_fields"))
+    return self_repair.repair_drift(lake, read_table(spark, expected_dir or data_dir, "expected_fields"))

@@ -1,9 +1,20 @@
--- Every JSON value below the root of every snapshot, with its field path and kind.
+-- Every JSON value below the root of every snapshot, with its field path and kind, found level by level.
 -- uses: snapshots
-SELECT feed, ingested_at, snapshot,
-       regexp_replace(regexp_replace(node.fullkey, '\[\d+\]', '[]', 'g'), '^\$\.?|"', '', 'g') AS field_path,
-       CASE WHEN node.type = 'VARCHAR' THEN 'string'
-            WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            ELSE lower(node.type) END AS kind
-FROM (SELECT *, row_number() OVER () AS snapshot FROM snapshots), json_tree(doc) AS node
-WHERE node.fullkey != '$'
+WITH RECURSIVE nodes AS (
+    SELECT feed, ingested_at, row_number() OVER () AS snapshot, NULL::VARCHAR AS field_path, doc AS value
+    FROM snapshots
+    UNION ALL
+    SELECT feed, ingested_at, snapshot, if(key IS NULL, concat(field_path, '[]'), concat_ws('.', field_path, key)), part
+    FROM (
+        SELECT * EXCLUDE (value), unnest(json_keys(value)) AS key,
+               unnest(json_extract(value, '$.*') || json_extract(value, '$[*]')) AS part
+        FROM nodes
+        WHERE json_type(value) IN ('OBJECT', 'ARRAY')
+    )
+)
+SELECT * EXCLUDE (value),
+       CASE WHEN json_type(value) = 'VARCHAR' THEN 'string'
+            WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(value)) END AS kind
+FROM nodes
+WHERE field_path IS NOT NULL

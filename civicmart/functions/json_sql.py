@@ -20,11 +20,11 @@ _STRICT_OPTIONS = (
     "'columnNameOfCorruptRecord', 'misfit')"
 )
 
-# from_json hands over a nested object or array as its JSON text, which a string such as
-# "[withheld]" resembles. Strings that open with a bracket therefore get a prefix that no JSON text
-# can have. An unescaped quote before a bracket can only be the opening quote of such a string.
-_STRING_MARK = "{{"
-_QUOTE_BEFORE_BRACKET = r'"(?<!\\")(?=[{\[]|\\u00[57][bB])'
+# from_json hands over a nested object or array as its JSON text, which a string such as "[withheld]"
+# resembles. A string that opens with a bracket therefore gets a mark after it, where no JSON text can
+# have one. Such a string is found by its quote, which is not escaped, and its bracket, which may be.
+_STRING_MARK = ","
+_STRING_OPENING_WITH_BRACKET = r'"[{\[\\](?<!\\".)(?:(?<!\\)|(?<=\\)u00[57][bB])'
 _BRACKET_OPENINGS = ('"{', '"[', r"\u005", r"\u007")
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
@@ -87,7 +87,9 @@ def with_numbers_quoted(text: str) -> str:
 
 def read(text: str, shape: Shape) -> str:
     """The payload in the given shape: in one pass if it fits, otherwise level by level."""
-    return f"coalesce({read_fitting(text, shape)}, {read_with(text, lambda root: _by_level(root, shape))})"
+    if shape == _top_level(shape):
+        return read_fitting(text, shape)
+    return f"coalesce({read_fitting(text, shape)}, {_deepen(read_fitting(text, _top_level(shape)), shape)})"
 
 
 def read_fitting(text: str, shape: Shape) -> str:
@@ -113,14 +115,14 @@ def members(leaf: str) -> str:
 
 def is_object(leaf: str) -> str:
     """Whether an object stands at a leaf."""
-    return f"(startswith({leaf}, '{{') AND NOT startswith({leaf}, '{_STRING_MARK}'))"
+    return f"(startswith({leaf}, '{{') AND NOT startswith({leaf}, '{{{_STRING_MARK}'))"
 
 
 def scalar(leaf: str) -> str:
     """A string, number or boolean as unquoted text; null for a JSON null, an object or an array."""
     return (
-        f"CASE WHEN startswith({leaf}, '{_STRING_MARK}') THEN substring({leaf}, {len(_STRING_MARK) + 1}) "
-        f"WHEN NOT (startswith({leaf}, '{{') OR startswith({leaf}, '[')) THEN {leaf} END"
+        f"CASE WHEN NOT (startswith({leaf}, '{{') OR startswith({leaf}, '[')) THEN {leaf} "
+        f"WHEN substring({leaf}, 2, 1) = '{_STRING_MARK}' THEN overlay({leaf}, '', 2, 1) END"
     )
 
 
@@ -136,21 +138,30 @@ def _parse_enclosed(text: str, fields: str) -> str:
 
 def _mark_strings(text: str) -> str:
     suspect = " OR ".join(f"contains({text}, {quote(opening)})" for opening in _BRACKET_OPENINGS)
-    marked = f"""regexp_replace({text}, {quote(_QUOTE_BEFORE_BRACKET)}, '"{_STRING_MARK}')"""
+    marked = f"regexp_replace({text}, {quote(_STRING_OPENING_WITH_BRACKET)}, {quote(f'$0{_STRING_MARK}')})"
     return f"IF({suspect}, {marked}, {text})"
 
 
-def _by_level(leaf: str, shape: Shape, depth: int = 0) -> str:
+def _top_level(shape: Shape) -> Shape:
+    """The shape with leaves in place of its parts. Any array, or any object, fits that."""
+    return [TEXT] if isinstance(shape, list) else dict.fromkeys(shape, TEXT)
+
+
+def _deepen(top_level: str, shape: Shape, depth: int = 0) -> str:
+    """Parse the leaves of a value's top level in turn, each on its own, until it has the whole shape."""
+    if shape == _top_level(shape):
+        return top_level
     part = f"part{depth}"
+
+    def parse(leaf: str, inner: Shape) -> str:
+        if isinstance(inner, str):
+            return leaf
+        return _deepen(f"from_json({leaf}, {quote(_ddl(_top_level(inner)))})", inner, depth + 1)
+
     if isinstance(shape, list):
-        return f"transform({elements(leaf)}, {part} -> {_by_level(part, shape[0], depth + 1)})"
-    if isinstance(shape, dict):
-        fields = (
-            f"{quote(key)}, {_by_level(f'{part}[{quote(key)}]', inner, depth + 1)}"
-            for key, inner in shape.items()
-        )
-        return let(part, members(leaf), f"named_struct({', '.join(fields)})")
-    return leaf
+        return f"transform({top_level}, {part} -> {parse(part, shape[0])})"
+    fields = ", ".join(f"{quote(key)}, {parse(f'{part}.{_identifier(key)}', inner)}" for key, inner in shape.items())
+    return let(part, top_level, f"named_struct({fields})")
 
 
 def _ddl(shape: Shape) -> str:

@@ -15,7 +15,7 @@ STATEMENTS = cross_check.statements()
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB on UTC, with a view for each input table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))

@@ -41,6 +41,9 @@ def test_scalars_are_text_and_containers_are_null(spark):
         '{"x": 1}': None,
         "[]": None,
         '"[withheld]"': "[withheld]",
+        '"{,"': "{,",
+        '"[u007b"': "[u007b",
+        r'"\u005B1]"': "[1]",
         r'"{\"x\":1}"': '{"x":1}',
         r'"{{ and \"[\\"': '{{ and "[\\',
     }
