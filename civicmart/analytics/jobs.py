@@ -69,7 +69,7 @@ def arrival_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stops form one connected network, and which are cut off."""
     # Trip and stop are part of the staging key, so the versions name the same pairs without being ranked.
-    return network.stop_networks(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT)))
+    return network.stop_networks(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT), with_delays=False))
 
 
 def travel_time_from_busiest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

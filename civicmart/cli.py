@@ -36,6 +36,7 @@ def _utc_time(text: str) -> datetime:
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

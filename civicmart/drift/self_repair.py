@@ -43,9 +43,9 @@ _TRIAL_SCHEMA = (
 def repair_drift(lake: Lake, expected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Mend what can be mended, rebuild the feeds concerned, and report on every undocumented field.
 
-    A fix is a view between the raw table and the staging model, so no snapshot is ever changed, later
-    builds keep using it, and dropping the view undoes it. The ``outcome`` of a field is ``repaired``,
-    ``fix_rejected`` if its feed's fixes failed their trial, or ``left_alone`` if it replaces nothing.
+    A fix is a view between the raw table and the staging model, so no snapshot is ever changed and
+    later builds keep using it. The ``outcome`` of a field is ``repaired``, ``fix_rejected`` if its
+    feed's fixes failed their trial, or ``left_alone`` if it replaces nothing.
     """
     raw = {feed: lake.read(RAW, feed.name) for feed in feeds}
     findings = materialize(explain_unknown_fields(raw, expected))
@@ -56,6 +56,11 @@ def repair_drift(lake: Lake, expected: DataFrame, feeds: Sequence[Feed] = FEEDS)
     return lake.publish_table("drift_repairs", report.withColumn("outcome", outcome).drop("applied"))
 
 
+def undo_repair(lake: Lake, feed: Feed) -> None:
+    """Let staging see a feed's snapshots as they were sent again. Its tables follow with the next build."""
+    lake.publish_view(STAGING_MODELS[feed].mended_name, f"SELECT * FROM {lake.name(RAW, feed.name)}")
+
+
 def _repair_feed(lake: Lake, feed: Feed, findings: DataFrame, expected: DataFrame) -> Trial:
     """Put a feed's fixes in force and rebuild its tables, if staging still works and loses nothing by them."""
     fixes = findings.where((F.col("feed") == feed.name) & F.isnotnull("drift")).head(MAX_FIXES + 1)

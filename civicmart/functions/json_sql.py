@@ -46,18 +46,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def shape_of(paths: Iterable[str], leaf: str = TEXT) -> Shape:
+def shape_of(paths: Iterable[str]) -> Shape:
     """The shape that holds field paths such as ``hourly.time[]`` or ``[].address``."""
     paths = [path for path in paths if path]
     if not paths:
-        return leaf
+        return TEXT
     if all(path.startswith("[]") for path in paths):
-        return [shape_of((path[2:].removeprefix(".") for path in paths), leaf)]
+        return [shape_of(path[2:].removeprefix(".") for path in paths)]
     below: dict[str, list[str]] = {}
     for path in paths:
         key = path.split(".")[0].split("[]")[0]
         below.setdefault(key, []).append(path.removeprefix(key).removeprefix("."))
-    return {key: shape_of(rest, leaf) for key, rest in below.items()}
+    return {key: shape_of(rest) for key, rest in below.items()}
 
 
 def is_json(text: str) -> str:

@@ -8,6 +8,8 @@ payload says is a matter for staging and the quality checks. Landing needs no sh
 import logging
 from codecs import BOM_UTF8
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,14 +93,18 @@ def land(
     out. With ``strict``, one rejected response keeps all of them from landing.
     """
     responses = responses.where(F.col("feed").isin([feed.name for feed in feeds]))
-    quarantine(lake, responses, load, strict)
 
     def land_feed(feed: Feed) -> None:
         stored = lake.append(feed, accepted(responses, feed), load)
         if feed == INCIDENTS:
             warn_about_capped_pulls(stored)
 
-    side_by_side(lake.spark, land_feed, feeds)
+    writes = [partial(land_feed, feed) for feed in feeds]
+    if strict:
+        quarantine(lake, responses, load, strict=True)
+    else:
+        writes.append(partial(quarantine, lake, responses, load))
+    side_by_side(lake.spark, call, writes)
 
 
 def with_record_count(pulls: DataFrame, cap: int = RECORD_CAP) -> DataFrame:

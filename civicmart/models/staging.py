@@ -143,5 +143,5 @@ def trip_reports(snapshots: DataFrame) -> DataFrame:
 
     Both columns are part of the staging key, so no version needs to be ranked to find them.
     """
-    versions = STG_TRANSIT.versions(snapshots).where("recorded_at IS NOT NULL")
+    versions = STG_TRANSIT.versions(snapshots, with_delays=False).where("recorded_at IS NOT NULL")
     return versions.select("trip_id", "recorded_at").distinct()

@@ -1,9 +1,11 @@
 """SQL that flattens snapshots into *versions*: one typed row per record and delivery.
 
-Each builder takes the name of a relation with a ``raw_data`` column, and carries that relation's
-other columns along. No version is dropped here for what it holds or lacks.
+Each builder takes the name of a relation with the raw columns, and carries along all of its columns
+but ``source`` and ``raw_data``. No version is dropped here for what it holds or lacks.
+
 With ``strict``, an unreadable time or forecast measure fails the job, even in a record that staging
-would drop; without it, such a value is null.
+would drop; without it, such a value is null. An unreadable delay or coordinate is always null, and is
+counted in the column ``nulled_values``.
 """
 
 from collections.abc import Mapping
@@ -13,8 +15,8 @@ from civicmart.functions import json_sql, typed_sql
 from civicmart.functions.json_sql import TEXT, member, quote, scalar, shape_of
 from civicmart.functions.typed_sql import Parser, epoch_time, integer, minute_time, number, second_time
 
-# Columns to read beside the standard ones: the path of each, and its parser.
-ExtraFields = Mapping[str, tuple[str, Parser]]
+# Columns by name: the path that each is read from, and its parser.
+Fields = Mapping[str, tuple[str, Parser]]
 
 # Staging columns, and the arrays below "hourly" that they come from.
 WEATHER_MEASURES = {
@@ -25,7 +27,7 @@ WEATHER_MEASURES = {
 }
 
 # Staging columns, and the keys of a service request that they come from.
-INCIDENT_FIELDS: ExtraFields = {
+INCIDENT_FIELDS: Fields = {
     "service_request_id": ("service_request_id", scalar),
     "requested_datetime": ("requested_datetime", second_time),
     "status": ("status_description", scalar),
@@ -67,25 +69,7 @@ def weather_versions_sql(raw: str, strict: bool = True, skip_outdated: bool = Fa
     All of a day's polls forecast the same hours. With ``skip_outdated``, a snapshot is checked but not
     unpacked if its task also has a newer one for exactly those hours, so few versions are left to rank.
     """
-
-    def parsed(leaf: str, parse: Parser, key: str) -> str:
-        return typed_sql.strict(leaf, parse, f"hourly.{key}[]") if strict else parse(leaf)
-
-    def hourly_shape(measure_type: str) -> json_sql.Shape:
-        return {"hourly": {"time": [TEXT]} | {key: [measure_type] for key in WEATHER_MEASURES.values()}}
-
-    # Nearly every forecast holds plain numbers, which are read as such. The others go through text.
-    measures_from_text = ", ".join(
-        f"{quote(key)}, transform(texts.time, (hour, i) -> {parsed(f'get(texts.{key}, i)', number, key)})"
-        for key in WEATHER_MEASURES.values()
-    )
-    plain = f"{json_sql.read_fitting('raw_data', hourly_shape('double'))}.hourly"
-    through_text = json_sql.let(
-        "texts",
-        f"{json_sql.read('raw_data', hourly_shape(TEXT))}.hourly",
-        f"named_struct('time', texts.time, {measures_from_text})",
-    )
-    hours = f"transform(hourly.time, hour -> {parsed('hour', minute_time, 'time')})"
+    hours = f"transform(hourly.time, hour -> {_hourly_value('hour', minute_time, 'time', strict)})"
     measures = ", ".join(f"get(hourly.{key}, position) AS {name}" for name, key in WEATHER_MEASURES.items())
     # Ranking within each task's rows keeps the groups small even if countless snapshots are tied.
     up_to_date = """(
@@ -98,7 +82,7 @@ def weather_versions_sql(raw: str, strict: bool = True, skip_outdated: bool = Fa
         )"""
     return f"""
         WITH forecasts AS (
-            SELECT * EXCEPT (raw_data, source), coalesce({plain}, {through_text}) AS hourly
+            SELECT * EXCEPT (raw_data, source), {_hourly_arrays(strict)} AS hourly
             FROM {raw}
         )
         SELECT * EXCEPT (hourly, position), {measures}, 0 AS nulled_values
@@ -111,10 +95,16 @@ def transit_versions_sql(
     raw: str,
     strict: bool = True,
     keys: TransitKeys = DOCUMENTED_KEYS,
-    extra_trip_fields: ExtraFields | None = None,
-    extra_stop_fields: ExtraFields | None = None,
+    with_delays: bool = True,
+    extra_trip_fields: Fields | None = None,
+    extra_stop_fields: Fields | None = None,
 ) -> str:
-    """One version per stop of each trip update, with the trip's values beside the stop's."""
+    """One version per stop of each trip update, with the trip's values beside the stop's.
+
+    Spark cannot prune a parse by itself, so a caller that has no use for the delays should say so.
+    """
+    delays = {"arrival_delay_seconds": keys.arrival_delay, "departure_delay_seconds": keys.departure_delay}
+    delays = delays if with_delays else {}
     trip_fields = {
         "trip_id": (keys.trip_id, scalar),
         "route_id": (keys.route_id, scalar),
@@ -123,8 +113,7 @@ def transit_versions_sql(
     }
     stop_fields = {
         "stop_id": (keys.stop_id, scalar),
-        "arrival_delay_seconds": (keys.arrival_delay, integer),
-        "departure_delay_seconds": (keys.departure_delay, integer),
+        **{name: (path, integer) for name, path in delays.items()},
         **(extra_stop_fields or {}),
     }
     update_path = f"{keys.entities}[].{keys.update}"
@@ -147,13 +136,13 @@ def transit_versions_sql(
         )
         SELECT * EXCEPT (report, stop),
                {_columns("stop", stop_fields)},
-               {_count_unreadable("stop", integer, keys.arrival_delay, keys.departure_delay)} AS nulled_values
+               {_count_unreadable("stop", integer, *delays.values())} AS nulled_values
         FROM trips
         LATERAL VIEW explode({member("report", keys.stops)}) AS stop
     """
 
 
-def incident_versions_sql(raw: str, strict: bool = True, extra_fields: ExtraFields | None = None) -> str:
+def incident_versions_sql(raw: str, strict: bool = True, extra_fields: Fields | None = None) -> str:
     """One version per element of the root array. ``source`` is the request's reporting channel."""
     fields = {**INCIDENT_FIELDS, **(extra_fields or {})}
     records = json_sql.read("raw_data", shape_of(f"[].{path}" for path, _ in fields.values()))
@@ -173,10 +162,32 @@ def incident_versions_sql(raw: str, strict: bool = True, extra_fields: ExtraFiel
     """
 
 
-def _columns(struct: str, fields: ExtraFields) -> str:
+def _hourly_arrays(strict: bool) -> str:
+    """A forecast's arrays: the times as text, and the measures as doubles.
+
+    Nearly every forecast holds plain numbers, which are read as such. The others go through text.
+    """
+
+    def shape(measure_type: str) -> json_sql.Shape:
+        return {"hourly": {"time": [TEXT]} | {key: [measure_type] for key in WEATHER_MEASURES.values()}}
+
+    def from_text(key: str) -> str:
+        value = _hourly_value(f"get(texts.{key}, i)", number, key, strict)
+        return f"{quote(key)}, transform(texts.time, (hour, i) -> {value})"
+
+    converted = f"named_struct('time', texts.time, {', '.join(map(from_text, WEATHER_MEASURES.values()))})"
+    through_text = json_sql.let("texts", f"{json_sql.read('raw_data', shape(TEXT))}.hourly", converted)
+    return f"coalesce({json_sql.read_fitting('raw_data', shape('double'))}.hourly, {through_text})"
+
+
+def _hourly_value(leaf: str, parse: Parser, key: str, strict: bool) -> str:
+    return typed_sql.strict(leaf, parse, f"hourly.{key}[]") if strict else parse(leaf)
+
+
+def _columns(struct: str, fields: Fields) -> str:
     return ", ".join(f"{parse(member(struct, path))} AS {name}" for name, (path, parse) in fields.items())
 
 
 def _count_unreadable(struct: str, parse: Parser, *paths: str) -> str:
     """How many of the fields hold a scalar that the parser silently turns into null."""
-    return " + ".join(f"int({typed_sql.unreadable(member(struct, path), parse)})" for path in paths)
+    return " + ".join(f"int({typed_sql.unreadable(member(struct, path), parse)})" for path in paths) or "0"

@@ -45,9 +45,9 @@ def dim_date(
     return hours.withColumns(calendar_attributes(F.from_utc_timestamp("date_hour", zone)))
 
 
-def dim_route(transit: DataFrame) -> DataFrame:
+def dim_route(transit: DataFrame, *also_by: Column) -> DataFrame:
     """Every route, with its first and last sighting."""
-    return transit.where("route_id IS NOT NULL").groupBy("route_id").agg(*_first_and_last_seen())
+    return transit.where("route_id IS NOT NULL").groupBy("route_id", *also_by).agg(*_first_and_last_seen())
 
 
 def dim_stop(transit: DataFrame) -> DataFrame:
@@ -63,11 +63,12 @@ def stop_sightings(transit: DataFrame, *also_by: Column) -> DataFrame:
 
 def stops_from_sightings(sightings: DataFrame) -> DataFrame:
     """The stop dimension from one row of ``stop_sightings`` per stop and route."""
-    return sightings.groupBy("stop_id").agg(
-        most_frequent("route_id", "sightings").alias("route_id"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    return sightings.groupBy("stop_id").agg(most_frequent("route_id", "sightings").alias("route_id"), *seen_overall())
+
+
+def seen_overall() -> list[Column]:
+    """Aggregates that combine the first and last sightings of several summaries."""
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
 
 
 def dim_neighborhood(incidents: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import re
 from contextlib import ExitStack
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, Feed
 from civicmart.plans.build import layer_of, models_of, rebuild
@@ -37,9 +39,13 @@ ROUTE_REACH_QUESTION = """
 """
 
 
+class ScanBudgetError(RuntimeError):
+    """A query would read more than it is allowed to."""
+
+
 def names_in(query: str) -> set[str]:
-    """The short names that occur as words in a query."""
-    return SHORT_NAMES.keys() & re.findall(r"\w+", query.lower())
+    """The short names of the relations that a query mentions, with or without their layer."""
+    return SHORT_NAMES.keys() & re.findall(r"\w+", query.lower().replace(f"{RAW}.", f"{RAW}_"))
 
 
 def feeds_in(query: str) -> list[Feed]:
@@ -47,12 +53,13 @@ def feeds_in(query: str) -> list[Feed]:
     return [feed for feed in FEEDS if names_in(query) & {raw_name(feed), *models_of(feed)}]
 
 
-def answer(lake: Lake, query: str) -> DataFrame:
+def answer(lake: Lake, query: str, max_scan_bytes: int | None = None) -> DataFrame:
     """Run a query in which raw tables and models go by their short names, such as ``dim_stop``.
 
     Models that the lake has not published yet are built first. The names are bound in a WITH clause
     around the query. That leaves nothing behind in the session, and a statement that would change
-    data is a syntax error there.
+    data is a syntax error there. With ``max_scan_bytes``, a query whose tables are larger than that
+    is refused before it runs.
     """
     relations = {short: lake.name(*SHORT_NAMES[short]) for short in names_in(query)}
     missing = {short for short in relations if not lake.has(*SHORT_NAMES[short])}
@@ -63,4 +70,15 @@ def answer(lake: Lake, query: str) -> DataFrame:
         for short in relations.keys() & just_built.keys():
             relations[short] = views.enter_context(temporary_view(just_built[short]))
         bindings = ", ".join(f"{short} AS (SELECT * FROM {relation})" for short, relation in relations.items())
-        return lake.spark.sql(f"{'WITH' if bindings else ''} {bindings} (\n{query.strip().rstrip(';')}\n)")
+        rows = lake.spark.sql(f"{'WITH' if bindings else ''} {bindings} (\n{query.strip().rstrip(';')}\n)")
+        if max_scan_bytes is not None:
+            # The query's own list of files leaves out those that only a subquery reads.
+            _check_budget([rows, *map(lake.spark.table, relations.values())], max_scan_bytes)
+    return rows
+
+
+def _check_budget(tables: list[DataFrame], max_bytes: int) -> None:
+    if files := sorted({unquote(file) for table in tables for file in table.inputFiles()}):
+        size = tables[0].sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+        if size > max_bytes:
+            raise ScanBudgetError(f"The query could read {size:,} bytes, and the budget is {max_bytes:,}")

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from operator import call
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -79,7 +80,7 @@ def rebuild(lake: Lake, feeds: Sequence[Feed] = FEEDS, calendar: bool = True) ->
     branches = [partial(build_feed, feed) for feed in feeds]
     if calendar:
         branches.append(lambda: build_table("dim_date", dim_date(lake.spark)))
-    side_by_side(lake.spark, lambda branch: branch(), branches)
+    side_by_side(lake.spark, call, branches)
     return build
 
 

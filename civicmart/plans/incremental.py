@@ -11,16 +11,19 @@ reflects, so a run that stopped between two tables catches up with the next incr
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.models import warehouse
 from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
+from civicmart.models.warehouse import seen_overall
 from civicmart.operators.combine import broadcast_if_small
 from civicmart.session import configure, scratch_folder
 from civicmart.sources.folders import Folder
 from civicmart.sources.stored import DatedTable, WholeTable
 
+_DEGREES = ("latitude", "longitude")
+
 
 class LiveTables:
     """The incrementally maintained tables below ``<root>/live``, or in a new folder for a trial run.
@@ -41,19 +44,22 @@ class LiveTables:
 
     @property
     def transit_fact(self) -> DatedTable:
+        """The hourly transit fact."""
         return self.dated("fact_transit_performance", "date_hour")
 
     @property
     def incident_fact(self) -> DatedTable:
+        """The daily incident fact."""
         return self.dated("fact_incident_trends", "date")
 
     @property
     def route_weather(self) -> DatedTable:
+        """Hourly route performance beside that hour's weather."""
         return self.dated("route_weather", "date_hour")
 
-    @property
-    def stops(self) -> WholeTable:
-        return WholeTable(self.folder / "dim_stop")
+    def dimension(self, name: str) -> WholeTable:
+        """A dimension. It depends on all of history, so it is added up from small summaries of each day."""
+        return WholeTable(self.folder / name)
 
     def stage(self, model: StagingModel, snapshots: DataFrame) -> None:
         """Upsert the versions in new snapshots. An older version that arrives late changes nothing."""
@@ -74,24 +80,28 @@ class LiveTables:
         refresh(self.route_weather, _with_hourly_weather, self.transit_fact, self.staging(STG_WEATHER))
 
     def refresh_stops(self) -> None:
-        """Recompute the stop dimension.
-
-        A stop's primary route depends on all of history, so the votes are kept per day, and the
-        dimension adds up those small summaries instead of reading staging.
-        """
-        daily = self.dated("stop_sightings", "date")
-        date = F.to_date("recorded_at").alias("date")
-        refresh(daily, lambda transit: warehouse.stop_sightings(transit, date), self.staging(STG_TRANSIT))
-        sightings = (
-            daily.read()
-            .groupBy("stop_id", "route_id")
-            .agg(
-                F.sum("sightings").alias("sightings"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
-        self.stops.replace(warehouse.stops_from_sightings(sightings))
+        """Recompute the stop dimension."""
+        daily = self._daily("stop_sightings", STG_TRANSIT, warehouse.stop_sightings)
+        sightings = daily.groupBy("stop_id", "route_id").agg(F.sum("sightings").alias("sightings"), *seen_overall())
+        self.dimension("dim_stop").replace(warehouse.stops_from_sightings(sightings))
+
+    def refresh_routes(self) -> None:
+        """Recompute the route dimension."""
+        daily = self._daily("route_sightings", STG_TRANSIT, warehouse.dim_route)
+        self.dimension("dim_route").replace(daily.groupBy("route_id").agg(*seen_overall()))
+
+    def refresh_neighborhoods(self) -> None:
+        """Recompute the neighborhood dimension."""
+        daily = self._daily("neighborhood_sums", STG_INCIDENTS, _neighborhood_sums)
+        means = (F.expr(f"try_divide(sum({axis}_sum), sum({axis}_count)) AS avg_{axis}") for axis in _DEGREES)
+        total = F.sum("incident_count").alias("incident_count")
+        self.dimension("dim_neighborhood").replace(daily.groupBy("neighborhood").agg(*means, total))
+
+    def _daily(self, name: str, model: StagingModel, summarize: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+        """An up-to-date summary of a staging table. ``summarize`` is given the date to group by as well."""
+        table, date = self.dated(name, "date"), F.to_date(model.event_time).alias("date")
+        refresh(table, lambda staged: summarize(staged, date), self.staging(model))
+        return table.read()
 
 
 def upsert(
@@ -127,6 +137,12 @@ def refresh(target: DatedTable, compute: Callable[..., DataFrame], *sources: Dat
         target.replace_days(compute(*(source.read(days) for source in sources)), days, sources)
 
 
+def _neighborhood_sums(incidents: DataFrame, date: Column) -> DataFrame:
+    sums = (F.expr(f"{total}({axis}) AS {axis}_{total}") for axis in _DEGREES for total in ("sum", "count"))
+    groups = incidents.where("neighborhood IS NOT NULL").groupBy("neighborhood", date)
+    return groups.agg(*sums, F.count("*").alias("incident_count"))
+
+
 def _with_hourly_weather(performance: DataFrame, weather: DataFrame) -> DataFrame:
     """Each row of the transit fact beside the forecast for its hour, if there is one."""
     forecasts = weather.select(F.col("recorded_at").alias("date_hour"), "temperature_c", "precipitation_mm")

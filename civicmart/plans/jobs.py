@@ -12,6 +12,7 @@ from civicmart.plans.build import layer_of, rebuild
 from civicmart.plans.incremental import LiveTables
 from civicmart.quality.assertions import evaluate_assertions
 from civicmart.session import scratch_folder, side_by_side
+from civicmart.sources.folders import Folder
 from civicmart.sources.inputs import raw_name, read_raw, read_table, stream_table
 from civicmart.sources.lake import LAYERS, RAW, STAGING, Lake, open_lake
 from civicmart.streaming.landing import start_landing
@@ -79,13 +80,18 @@ def responses_to_warehouse(spark: SparkSession, data_dir: str, root: str | None
 
 
 def adhoc_sql_over_layers(
-    spark: SparkSession, data_dir: str, root: str | None = None, query: str = adhoc.ROUTE_REACH_QUESTION
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    query: str = adhoc.ROUTE_REACH_QUESTION,
+    max_scan_bytes: int | None = None,
 ) -> DataFrame:
     """Answer SQL over the layers: by default, each route's stops and worst delay.
 
-    Whatever the query names is built first, unless the lake has published it already.
+    Whatever the query names is built first, unless the lake has published it already. With
+    ``max_scan_bytes``, a query whose tables are larger than that is refused before it runs.
     """
-    return adhoc.answer(open_lake(spark, root, raw_dir=data_dir, feeds=adhoc.feeds_in(query)), query)
+    return adhoc.answer(open_lake(spark, root, raw_dir=data_dir, feeds=adhoc.feeds_in(query)), query, max_scan_bytes)
 
 
 def merge_new_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -121,6 +127,7 @@ def refresh_transit_facts(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _load_history(lake: Lake, data_dir: str) -> None:
-    """Copy the folder's snapshot tables into the raw layer, unless that has been done before."""
+    """Copy the folder's snapshot tables into the raw layer, unless they are there already."""
     spark = lake.spark
-    side_by_side(spark, lambda feed: lake.append(feed, read_raw(spark, data_dir, feed), "history"), FEEDS)
+    if Folder(spark, data_dir).uri != (lake.root / RAW).uri:
+        side_by_side(spark, lambda feed: lake.append(feed, read_raw(spark, data_dir, feed), "history"), FEEDS)

@@ -18,14 +18,15 @@ from civicmart.session import materialize
 
 VOLUME, NULL_RATE, LEVEL = "volume", "null_rate", "level"
 
-# The values whose mean per snapshot is watched, as SQL over the staged columns.
+# The values whose mean per snapshot is watched, as SQL over the staged columns. One very late report
+# or one point at (0, 0) must not condemn its snapshot, hence the logarithm and the zeros left out.
 LEVELS = {
     WEATHER: {measure: measure for measure in WEATHER_MEASURES},
     TRANSIT: {
         "arrival_delay_seconds": "arrival_delay_seconds",
-        "report_age_seconds": "unix_seconds(ingested_at) - unix_seconds(recorded_at)",
+        "log10_report_age_seconds": "log10(1 + abs(unix_seconds(ingested_at) - unix_seconds(recorded_at)))",
     },
-    INCIDENTS: {"latitude": "latitude", "longitude": "longitude"},
+    INCIDENTS: {"latitude": "nullif(latitude, 0)", "longitude": "nullif(longitude, 0)"},
 }
 
 # Normal reaches this many interquartile ranges beyond the quartiles: Tukey's "far out" fences.

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.combine import union_all, union_labelled
+from civicmart.operators.combine import union_labelled
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 PRIMARY_KEY = (NOT_NULL, UNIQUE)
@@ -37,12 +37,6 @@ FOREIGN_KEYS = {
 }
 
 
-def count_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of nulls, as ``failures``, for each ``column_name``, all in one pass."""
-    counts = rows.agg(*(F.count_if(F.isnull(column)).alias(column) for column in columns))
-    return counts.unpivot([], list(columns), "column_name", "failures")
-
-
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of the columns that is null in it, named in ``column_name``."""
     null_columns = F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in columns)))
@@ -50,20 +44,30 @@ def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return suspects.select(F.explode(null_columns).alias("column_name"), "*")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys without a null part that occur more than once, with their ``occurrences``."""
-    complete = rows.dropna(subset=list(keys))
-    return complete.groupBy(*keys).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+def check_rules(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The number of ``failures`` for each ``column_name`` and ``rule``, all in one pass over the rows.
 
+    A failure of ``not_null`` is a row, and one of ``unique`` a non-null value that is repeated.
+    """
+    declared = [(column, rule) for column in rules for rule in rules[column]]
+    if unknown := {rule for _, rule in declared} - {NOT_NULL, UNIQUE}:
+        raise ValueError(f"Unknown rules: {sorted(unknown)}")
+    unique = [column for column, rule in declared if rule == UNIQUE]
+    grouped = rows.groupingSets([[column] for column in unique], *unique) if unique else rows.groupBy()
+    groups = grouped.agg(F.expr("count(*) AS copies"), *(F.expr(f"count({name}) AS with_{name}") for name in rules))
+    # Each unique column groups all the rows anew, and so counts every null once more.
+    failures = {
+        NOT_NULL: f"zeroifnull(sum(copies - with_{{0}})) div {len(unique) or 1}",
+        UNIQUE: "count_if({0} IS NOT NULL AND copies > 1)",
+    }
+    results = ", ".join(f"struct('{column}', '{rule}', {failures[rule].format(column)})" for column, rule in declared)
+    return groups.selectExpr(f"inline(array({results})) AS (column_name, rule, failures)")
 
-def evaluate_assertions(models: Mapping[str, DataFrame], assertions: Mapping[str, Rules] = ASSERTIONS) -> DataFrame:
-    """One row per assertion, with its ``failures`` and whether it ``passed``.
 
-    A failure of ``not_null`` is a row, and one of ``unique`` a non-null value that is repeated. A
-    model is read once for its nulls and once per unique column, so it should be stored or cached.
-    """
-    report = union_labelled("model", {model: _check_model(models[model], rules) for model, rules in assertions.items()})
-    return report.select("model", "column_name", "rule", "failures", (F.col("failures") == 0).alias("passed"))
+def evaluate_assertions(models: Mapping[str, DataFrame], assertions: Mapping[str, Rules] = ASSERTIONS) -> DataFrame:
+    """One row per assertion on any ``model``, with its ``failures`` and whether it ``passed``."""
+    report = union_labelled("model", {model: check_rules(models[model], rules) for model, rules in assertions.items()})
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def check_star_keys(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,21 +81,6 @@ def check_star_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled("fact", {fact: check_fact(fact) for fact in GRAINS})
 
 
-def _check_model(rows: DataFrame, rules: Rules) -> DataFrame:
-    if unknown := {rule for declared in rules.values() for rule in declared} - {NOT_NULL, UNIQUE}:
-        raise ValueError(f"Unknown rules: {sorted(unknown)}")
-    checks = [
-        repeated_keys(rows, [column]).agg(
-            F.lit(column).alias("column_name"), F.count("*").alias("failures"), F.lit(UNIQUE).alias("rule")
-        )
-        for column, declared in rules.items()
-        if UNIQUE in declared
-    ]
-    if required := [column for column, declared in rules.items() if NOT_NULL in declared]:
-        checks.append(count_nulls(rows, required).withColumn("rule", F.lit(NOT_NULL)))
-    return union_all(checks)
-
-
 def _orphans(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The fact's rows per key value, and whether the dimension lacks it. A null is not an orphan."""
     members = dimension.select(key, F.lit(True).alias("known")).distinct()

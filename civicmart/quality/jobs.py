@@ -109,7 +109,7 @@ def poll_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transit_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late trip reports and their repeats arrive: how far back a refresh has to reach."""
-    return polling.report_lateness(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT)))
+    return polling.report_lateness(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT), with_delays=False))
 
 
 def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,12 @@ _SMALLEST_SPLIT_BYTES = 256 * 1024
 
 def build_session(app_name: str = "civicmart", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master comes from ``spark-submit`` or from ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # One build, or one micro-batch, generates more classes than the hundred that Spark would keep.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+    }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())
 

@@ -11,18 +11,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._path_type(str(path))
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
-        child.uri = f"{self.uri}/{name}"
+        child.uri = f"{self.uri.rstrip('/')}/{name}"
+        child._path = self._path_type(child.uri)
         return child
 
     def exists(self) -> bool:
+        """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
     def create(self) -> None:

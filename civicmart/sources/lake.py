@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,9 +139,10 @@ class Lake:
 
     def _require_location(self, what: str, folder: Folder) -> None:
         """Refuse to work under a name that stands for another lake's files."""
-        described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}
-        if Folder(self.spark, described["Location"]).uri != folder.uri:
-            raise ValueError(f"{what.split()[-1]} lies at {described['Location']} and not at {folder.uri}")
+        location = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}["Location"]
+        # Spark describes a table's location as a path, but a schema's as an encoded URI.
+        if folder.uri not in (Folder(self.spark, path).uri for path in (location, unquote(location))):
+            raise ValueError(f"{what.split()[-1]} lies at {location} and not at {folder.uri}")
 
     def _raw_folder(self, feed: Feed) -> Folder:
         return Folder(self.spark, table_path(self.raw_dir or f"{self.root.uri}/{RAW}", raw_name(feed)))

@@ -83,7 +83,7 @@ def stream_dim_stop(
     """Keep the stop dimension, with each stop's primary route, current from the transit stream."""
     live = LiveTables(spark, root)
     _follow(live, "stops", data_dir, every, [STG_TRANSIT], live.refresh_stops)
-    return live.stops.read()
+    return live.dimension("dim_stop").read()
 
 
 def stream_route_weather(
@@ -98,11 +98,13 @@ def stream_route_weather(
 def stream_live_tables(
     spark: SparkSession, data_dir: str, root: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep staging, both facts, the stops and the route weather current from one stream, and list their sizes."""
+    """Keep every model that has a feed, and the route weather, current from one stream, and list their sizes."""
     live, models = LiveTables(spark, root), list(STAGING_MODELS.values())
-    refreshes = (live.refresh_route_weather, live.refresh_stops, live.refresh_incident_fact)
-    _follow(live, "all", data_dir, every, models, *refreshes)
-    tables = [*map(live.staging, models), live.transit_fact, live.incident_fact, live.stops, live.route_weather]
+    facts = (live.refresh_route_weather, live.refresh_incident_fact)
+    dimensions = (live.refresh_routes, live.refresh_stops, live.refresh_neighborhoods)
+    _follow(live, "all", data_dir, every, models, *facts, *dimensions)
+    tables = [*map(live.staging, models), live.transit_fact, live.incident_fact, live.route_weather]
+    tables += map(live.dimension, ("dim_route", "dim_stop", "dim_neighborhood"))
     return union_labelled("model", {table.name: table.read().agg(F.count("*").alias("row_count")) for table in tables})
 
 

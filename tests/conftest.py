@@ -59,5 +59,5 @@ def root(spark, tmp_path):
             spark.sql(f"DROP SCHEMA IF EXISTS {layer} CASCADE")
 
     free_names()
-    yield str(tmp_path / "lake")
+    yield str(tmp_path / "city lake")
     free_names()

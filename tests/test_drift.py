@@ -47,7 +47,7 @@ def day_of_payloads(day):
     }
 
 
-def test_unforeseen_drift_is_undone_and_stays_undone(spark, lake):
+def test_unforeseen_drift_stays_repaired_until_the_repair_is_undone(spark, lake):
     drifts = {
         WEATHER: [{'"temperature_2m"': '"air"'}, {'"hourly"': '"build": 7, "by_hour"'}],
         TRANSIT: [
@@ -74,6 +74,9 @@ def test_unforeseen_drift_is_undone_and_stays_undone(spark, lake):
     for feed, model in STAGING_MODELS.items():
         assert_same_rows(later_build.models[model.name], model.build(undrifted[feed]))
 
+    self_repair.undo_repair(lake, TRANSIT)
+    assert_same_rows(lake.read("staging", "stg_transit"), STAGING_MODELS[TRANSIT].build(lake.read("raw", "transit")))
+
 
 def test_a_new_field_beside_the_old_one_is_no_rename(spark, lake):
     lake.append(INCIDENTS, raw(spark, ("09:00", [request("a")]), ("10:00", [request("b", previous_status="Open")])))

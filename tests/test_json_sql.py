@@ -1,5 +1,6 @@
 """Reading JSON of untrusted shape. The damaged payloads are made up for the tests."""
 
+import contextlib
 import json
 import random
 
@@ -83,6 +84,22 @@ def test_read_agrees_with_python_on_random_documents(spark):
     assert evaluate(spark, f"transform({leaves}, leaf -> {scalar('leaf')})", wanted) == wanted
 
 
+def test_damaged_text_is_refused_exactly_where_python_refuses_it(spark):
+    whole = json.dumps({"a": [{"b": '[x] "y"', "c": [-1.5e-9, None]}, {"b": True}], "d": {}})
+    marks = ["", *'{}[]",:\\0. ']
+    texts = {whole[:i] + mark + whole[i + cut :] for i in range(len(whole) + 1) for mark in marks for cut in (0, 1)}
+
+    def is_valid(text):
+        with contextlib.suppress(ValueError):
+            return json.loads(text) is not None
+        return False
+
+    wanted = {text: is_valid(text) for text in texts}
+    assert evaluate(spark, json_sql.is_json("text"), texts) == wanted
+    leaves = evaluate(spark, f"{json_sql.read('text', shape_of(['a[].b']))}.a", texts)
+    assert all(leaves[text] is None for text in texts if not wanted[text])
+
+
 def test_numbers_can_be_read_exactly_as_written(spark):
     text = r'{"a": 1797893100.50, "b": "say \"12\" 1e3", "c": -1E-7}'
     verbatim = json_sql.let("quoted", json_sql.with_numbers_quoted("text"), json_sql.read("quoted", shape_of("abc")))

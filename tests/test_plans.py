@@ -1,6 +1,7 @@
 """Whole flows: the full build, increments, and SQL over the layers."""
 
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.errors import ParseException
@@ -11,6 +12,7 @@ from civicmart.plans import adhoc, jobs
 from civicmart.plans.build import BuildError, rebuild, rebuild_and_compare
 from civicmart.plans.incremental import LiveTables
 from civicmart.sources.inputs import raw_name
+from civicmart.sources.lake import open_lake
 from tests.compare import assert_same_rows, expected
 from tests.samples import add_file, at, raw, request, response, trip, trips, tuples
 
@@ -25,6 +27,14 @@ def landed_dir(messy_dir, tmp_path_factory):
     return str(folder)
 
 
+def test_setup_loads_the_history_once_and_never_into_itself(spark, lake, root):
+    lake.append(TRANSIT, raw(spark, ("09:00", trips())))
+    open_lake(spark, root).append(TRANSIT, raw(spark, ("10:00", trips())))
+    for data_dir in (f"{root}/raw", f"{lake.root.uri}/raw", f"{lake.root.uri}/raw"):
+        jobs.setup_layers(spark, data_dir, root)
+    assert tuples(spark.table("raw.transit"), "ingested_at") == [(at("09:00"),), (at("10:00"),)]
+
+
 def test_the_whole_flow_lands_builds_and_tests_and_can_be_run_again(spark, messy_dir, landed_dir, root, tmp_path):
     report = expected("quality_report", landed_dir).to_pylist()
     raw_tables = expected("setup_layers", landed_dir).to_pylist()
@@ -85,6 +95,16 @@ def test_the_answer_keeps_the_order_that_was_asked_for(spark, messy_dir):
     assert times == sorted(times, reverse=True)
 
 
+def test_sql_is_refused_beyond_its_scan_budget(spark, root, tmp_path):
+    open_lake(spark, root).append(TRANSIT, raw(spark, ("10:00", trips())))
+    size = sum(file.stat().st_size for file in tmp_path.rglob("part-*.parquet"))
+    ask = partial(jobs.adhoc_sql_over_layers, spark, f"{root}/raw", root)
+    for query in ("SELECT count(*) FROM raw_transit", "SELECT (SELECT count(*) FROM raw_transit)"):
+        assert tuples(ask(query, max_scan_bytes=size)) == [(1,)]
+        with pytest.raises(adhoc.ScanBudgetError):
+            ask(query, max_scan_bytes=size - 1)
+
+
 def test_sql_cannot_change_anything(lake):
     for statement in ("DROP TABLE {}", "INSERT INTO {} SELECT * FROM raw_weather"):
         with pytest.raises(ParseException):

@@ -6,20 +6,21 @@ from datetime import date, timedelta
 
 import pytest
 
-from civicmart.feeds import TRANSIT, WEATHER
+from civicmart.feeds import INCIDENTS, TRANSIT, WEATHER
 from civicmart.models.warehouse import dim_date
 from civicmart.quality import anomalies, assertions, jobs, payloads
-from tests.samples import add_file, at, forecast, frame, raw, trip, trips, tuples
+from tests.samples import add_file, at, forecast, frame, raw, request, trip, trips, tuples
 
 
 def test_nulls_count_as_rows_and_repeats_as_values(spark):
     things = [("a", ""), ("a", None), ("a", "x"), ("A", "x"), (None, "x"), (None, "x")]
     rows = frame(spark, "id string, name string", things)
-    rules = {"things": {"id": assertions.PRIMARY_KEY, "name": assertions.REQUIRED}}
+    rules = {"things": {"id": assertions.PRIMARY_KEY, "name": assertions.PRIMARY_KEY}}
     assert tuples(assertions.evaluate_assertions({"things": rows}, rules)) == [
         ("things", "id", "not_null", 2, False),
         ("things", "id", "unique", 1, False),
         ("things", "name", "not_null", 1, False),
+        ("things", "name", "unique", 1, False),
     ]
     with pytest.raises(ValueError, match="not_nul"):
         assertions.evaluate_assertions({"things": rows}, {"things": {"id": ["not_nul"]}})
@@ -65,6 +66,16 @@ def test_the_audit_shows_values_as_written_and_ignores_surplus_measures(spark):
     ]
 
 
+def test_one_unknown_point_is_no_anomaly_but_a_pull_from_elsewhere_is(spark):
+    def pull(latitudes):
+        return [request(str(number), lat=latitude, long="-128") for number, latitude in enumerate(latitudes)]
+
+    usual = [(f"10:{minute:02}", pull([35 + minute / 1000] * 10)) for minute in range(30)]
+    pulls = raw(spark, *usual, ("11:00", pull([35] * 9 + [0])), ("12:00", pull([48] * 10)))
+    flagged = anomalies.unusual_snapshots({INCIDENTS: pulls})
+    assert tuples(flagged, "ingested_at", "field") == [(at("12:00"), "latitude")]
+
+
 def test_exactly_the_planted_snapshots_are_unusual(spark):
     rng = random.Random(0)
 

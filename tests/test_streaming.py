@@ -49,6 +49,16 @@ def test_rows_in_any_order_over_several_runs(spark, messy_dir, root, tmp_path, j
     assert_same_rows(result, expected(job.__name__, messy_dir))
 
 
+def test_one_stream_keeps_every_dimension_equal_to_its_model(spark, messy_dir, root, tmp_path):
+    data_dir = str(tmp_path / "tables")
+    for half in (1, 0):
+        for table in ("raw_weather", "raw_transit", "raw_incidents"):
+            add_file(data_dir, table, rows_of(messy_dir, table)[half::2])
+        jobs.stream_live_tables(spark, data_dir, root)
+    for name in ("dim_route", "dim_stop", "dim_neighborhood"):
+        assert_same_rows(LiveTables(spark, root).dimension(name).read(), expected(name, messy_dir))
+
+
 def test_a_stop_in_the_middle_of_landing_repeats_nothing(spark, messy_dir, root, monkeypatch):
     append = Lake.append
 
