@@ -1,3 +1,10 @@
 """Turn overlapping JSON snapshots of city feeds into a checked star schema, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# A task carries the code that it runs, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

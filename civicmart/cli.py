@@ -7,18 +7,20 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from civicmart.models.versions import TransitKeys
 from civicmart.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PACKAGES = ("plans", "ingest", "models", "streaming", "quality", "drift", "analytics", "learning")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. Each takes a session and a data folder, and then options of its own."""
-    modules = [import_module(f"civicmart.{package}.jobs") for package in _PACKAGES]
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs of some modules by name. Each takes a session and a data folder, and then options of its own."""
     return {
         name: job
         for module in modules
@@ -27,6 +29,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def all_jobs() -> Jobs:
+    """Every job on the city feeds."""
+    return jobs_in(*(import_module(f"civicmart.{package}.jobs") for package in _PACKAGES))
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -37,6 +44,8 @@ _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
+    float | None: {"type": float},
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -44,15 +53,16 @@ _OPTION_STYLES = {
     timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     timedelta | None: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
+    Mapping[str, float] | None: {"type": json.loads, "metavar": "JSON"},
     TransitKeys: {"type": lambda text: TransitKeys(**json.loads(text)), "metavar": "JSON"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
     parser = argparse.ArgumentParser(prog="civicmart", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -63,9 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("civicmart").setLevel(logging.INFO)

@@ -10,7 +10,7 @@ import heapq
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,11 +37,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if size == 0 and levels:
             break
         tasks = _task_count(size, edges_per_task)
-        roots = materialize(
-            edges.repartitionByRange(tasks, "src", "dst")
-            .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
-            .mapInPandas(_root_finder(), f"node {node_type}, component {node_type}")
-        )
+        ranges = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
+        ranked = ranges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
+        roots = materialize(ranked.mapInPandas(_find_roots, f"node {node_type}, component {node_type}"))
         if tasks == 1:
             levels.append(roots)
             break
@@ -81,7 +79,7 @@ def shortest_paths(
         reached = (
             blocks.groupBy("block")
             .cogroup(seeds.groupBy("entered"))
-            .applyInPandas(_block_search(), f"node {node_type}, cost bigint, lowered_by int")
+            .applyInPandas(_search_block, f"node {node_type}, cost bigint, lowered_by int")
         )
         # A null sorts first, so a path that only equals the known cost does not count as news.
         known = best.withColumn("lowered_by", F.lit(None).cast("int"))
@@ -89,50 +87,44 @@ def shortest_paths(
         best = materialize(known.unionByName(reached).groupBy("node").agg(cheapest).select("node", "cheapest.*"))
 
 
+def merge_sets(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: the least member of each number's set, after the sets of the given pairs are united."""
+    left, right = root[left], root[right]
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        left, right = root[left], root[right]
+    return root
+
+
 def _task_count(edges: int, edges_per_task: int) -> int:
     return max(1, math.ceil(edges / edges_per_task))
 
 
-def _root_finder() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task's function, as a closure, so that executors need not have this package installed."""
-
-    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (received := list(batches)):
-            return
-        edges = pd.concat(received)
-        ends = np.concatenate([edges["src"], edges["dst"]])
-        by_rank = np.argsort(np.concatenate([edges["src_rank"], edges["dst_rank"]]))
-        numbers = np.empty(len(ends), np.int64)
-        numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-
-        root = np.arange(len(nodes))
-        left, right = np.split(numbers, 2)
-        while (apart := left != right).any():
-            left, right = left[apart], right[apart]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, higher := root[root]):
-                root = higher
-            left, right = root[left], root[right]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return find_roots
-
-
-def _block_search() -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The task's function, as a closure, so that executors need not have this package installed."""
-
-    def search(block: tuple, links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        onward, settled = defaultdict(list), {}
-        queue = sorted(zip(seeds["cost"], seeds["node"], strict=True))
-        if queue:
-            for src, dst, cost in zip(links["src"], links["dst"], links["cost"], strict=True):
-                onward[src].append((dst, cost))
-        while queue:
-            total, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = total
-                for dst, cost in onward[node]:
-                    heapq.heappush(queue, (total + cost, dst))
-        return pd.DataFrame(settled.items(), columns=["node", "cost"]).assign(lowered_by=block[0])
-
-    return search
+def _find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if not (received := list(batches)):
+        return
+    edges = pd.concat(received)
+    ends = np.concatenate([edges["src"], edges["dst"]])
+    by_rank = np.argsort(np.concatenate([edges["src_rank"], edges["dst_rank"]]))
+    numbers = np.empty(len(ends), np.int64)
+    numbers[by_rank], nodes = pd.factorize(ends[by_rank])
+    root = merge_sets(np.arange(len(nodes)), *np.split(numbers, 2))
+    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _search_block(block: tuple, links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    onward, settled = defaultdict(list), {}
+    queue = sorted(zip(seeds["cost"], seeds["node"], strict=True))
+    if queue:
+        for src, dst, cost in zip(links["src"], links["dst"], links["cost"], strict=True):
+            onward[src].append((dst, cost))
+    while queue:
+        total, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = total
+            for dst, cost in onward[node]:
+                heapq.heappush(queue, (total + cost, dst))
+    return pd.DataFrame(settled.items(), columns=["node", "cost"]).assign(lowered_by=block[0])
