@@ -14,10 +14,10 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 # Elements that lay a page out, and elements that make blocks of running text within those.
-_CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section".split())
+_CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "summary table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS
 # Elements whose end is implied by the start of another of the same kind.
@@ -42,18 +42,25 @@ _MARKED_SECTION = re.compile(r"<!\[")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Box(NamedTuple):
+    """A container, the one around it, and its class if it has one. The body is number 0."""
+
+    number: int = 0
+    parent: int = 0
+    kind: str = ""
+
+
 class Line(NamedTuple):
     """A block of text, with the tags since the block before, and where on the page it stands.
 
-    ``box`` is equal for lines in containers of the same nesting, tags and classes. ``article`` is the
-    number of the declared article or main part that holds the line, or 0.
+    ``article`` is the number of the declared article or main part that holds the line, or 0.
     """
 
     text: str
     tags: int
     link_chars: int
     tag: str
-    box: int
+    box: Box
     article: int
     furniture: bool
 
@@ -63,7 +70,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     block: str = ""
-    box: int = 0
+    box: Box = Box()
     article: int = 0
     furniture: str = ""
     unseen: bool = False
@@ -85,7 +92,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces, self._tags, self._link_chars, self._after_break = [], 0, 0, False
-        self._boxes, self._articles = {}, itertools.count(1)
+        self._box_numbers = itertools.count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -140,15 +147,16 @@ class _LineReader(HTMLParser):
         if tag not in _BLOCKS:
             return _Element(tag, block, box, article, furniture, unseen, link or tag == "a" and "href" in attributes)
 
-        if tag in _CONTAINERS or tag == "td":
-            box = self._boxes.setdefault((box, tag, attributes.get("class")), len(self._boxes) + 1)
+        if tag in _CONTAINERS and tag not in ("html", "body"):
+            kind = tag if tag == "section" else attributes.get("class") or ""
+            box = Box(next(self._box_numbers), box.number, kind)
         declared = _furniture_name(tag, attributes)
         if tag == "main" or attributes.get("role") == "main":
-            article, furniture = next(self._articles), ""
+            article, furniture = box.number, ""
         elif tag == "article":
             # An article within an article is a reader's comment on it.
             is_comment = self._open_tags[tag] or declared == "comment"
-            article = next(self._articles)
+            article = box.number
             furniture = "comment" if is_comment else "" if furniture in _WRAPPERS else furniture
         elif not furniture and not (declared == "header" and self._open_tags["article"]):
             furniture = declared

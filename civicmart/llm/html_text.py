@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import DataFrame
 
-from civicmart.llm.html_lines import Line, read_lines
+from civicmart.llm.html_lines import Box, Line, read_lines
 from civicmart.llm.rows import one_by_one, with_measures
 
 SIGMA = 1.0
@@ -35,8 +35,9 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     if not ratios.any():
         return ""
     smoothed = smooth(ratios, sigma)
-    dense = (smoothed >= cluster_threshold(smoothed[ratios > 0])) & (ratios > 0)
-    return "\n\n".join(line.text for line in _content_region(lines, dense))
+    threshold = cluster_threshold(smoothed[ratios > 0])
+    dense = (smoothed >= threshold) & (ratios > 0)
+    return "\n\n".join(line.text for line in _content_region(lines, dense, ratios >= threshold))
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
@@ -69,14 +70,20 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _content_region(lines: list[Line], dense: np.ndarray) -> list[Line]:
-    """The lines of the element with the most dense text, or the first of equals, and a title just before it."""
-    homes = [(line.article, 0 if line.article else line.box) for line in lines]
-    votes = Counter()
+def _content_region(lines: list[Line], dense: np.ndarray, dense_alone: np.ndarray) -> list[Line]:
+    """The lines of the element with the most dense text, or the first of equals, and a title just before it.
+
+    The body is no element to extend to. There the region spans only prose and lines that are dense alone.
+    """
+    homes, votes = _homes(lines), Counter()
     for place in np.flatnonzero(dense):
         votes[homes[place]] += len(lines[place].text)
     [(home, _)] = votes.most_common(1)
-    readable = [(line, at == home) for line, at in zip(lines, homes, strict=True) if _is_readable(line)]
+    readable = [
+        (line, at == home and (home.number > 0 or is_dense or line.tag in _PROSE_TAGS))
+        for line, at, is_dense in zip(lines, homes, dense_alone, strict=True)
+        if _is_readable(line)
+    ]
     inside = [place for place, (_, is_home) in enumerate(readable) if is_home]
     if not inside:
         return []
@@ -84,6 +91,19 @@ def _content_region(lines: list[Line], dense: np.ndarray) -> list[Line]:
     return [line for line, _ in readable[first : inside[-1] + 1]]
 
 
+def _homes(lines: list[Line]) -> list[Box]:
+    """The element that each line belongs to. Sibling boxes of one kind, or of a single line each, are one."""
+    sizes = Counter(line.box for line in lines)
+
+    def home(line: Line) -> Box:
+        if line.article:
+            return Box(line.article)
+        is_part = line.box.kind or sizes[line.box] == 1
+        return Box(line.box.parent, kind=line.box.kind or "paragraph") if is_part else line.box
+
+    return list(map(home, lines))
+
+
 def _is_readable(line: Line) -> bool:
     """Whether a line is neither furniture nor an entry in a list of links."""
     return not line.furniture and (line.tag in _PROSE_TAGS or line.link_chars <= _MAX_LINK_SHARE * len(line.text))
