@@ -56,7 +56,7 @@ def _string_entries(raw_incidents: DataFrame) -> DataFrame:
     A number must not pass for a string here, so the values are read as variants, which keep their kind.
     """
     records = raw_incidents.selectExpr(f"explode({json_sql.read('raw_data', [json_sql.TEXT])}) AS record")
-    members = F.from_json("record", "map<string, variant>")
+    members = F.expr(json_sql.members("record", "map<string, variant>"))
     strings = F.map_filter(members, lambda _, value: F.schema_of_variant(value) == "STRING")
     # An inner explode would make Spark infer a filter on the map, and build it a second time there.
     return (
@@ -64,4 +64,5 @@ def _string_entries(raw_incidents: DataFrame) -> DataFrame:
         .select(F.map_keys("strings").alias("record_keys"), F.explode_outer("strings"))
         .where("key IS NOT NULL")
         .withColumn("value", F.col("value").cast("string"))
+        .withColumns({leaf: F.expr(json_sql.scalar(leaf)) for leaf in ("key", "value")})
     )

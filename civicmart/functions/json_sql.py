@@ -10,7 +10,7 @@ through ``scalar`` or one of the parsers in ``typed_sql``.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 TEXT = "string"
 Shape = str | list["Shape"] | dict[str, "Shape"]
@@ -27,6 +27,7 @@ _STRING_MARK = ","
 _STRING_OPENING_WITH_BRACKET = r'"[{\[\\](?<!\\".)(?:(?<!\\)|(?<=\\)u00[57][bB])'
 _BRACKET_OPENINGS = ('"{', '"[', r"\u005", r"\u007")
 
+_PRINTED_DOUBLE = r"^-?\d+\.\d+(?:E-?\d+)?\z"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
@@ -61,56 +62,83 @@ def shape_of(paths: Iterable[str]) -> Shape:
 
 
 def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value, of any kind. It is scanned, and nothing is built."""
-    well_formed = f"{_parse_enclosed(text, '')} <=> named_struct('ended', true, 'misfit', string(NULL))"
+    """Whether the text is exactly one JSON value, of any kind. It is scanned, and nothing is built.
+
+    Spark's parsers ignore whatever follows the root, so the text is tried as a member and as an element.
+    """
+    as_member = _parse(f"""concat('{{"value":', {text}, ',"ended":true}}')""", "ended boolean")
+    well_formed = f"{as_member} <=> named_struct('ended', true, 'misfit', string(NULL))"
     return f"({well_formed} AND json_array_length(concat('[', {text}, ']')) <=> 1)"
 
 
-def may_have_key(text: str, key: str) -> str:
-    """A search that is far cheaper than parsing, and false only if no object in the text has the key.
+def constant_list(texts: Iterable[str]) -> str:
+    """An array of texts as a single constant, so that an expression is no larger for thousands than for one."""
+    return f"from_json({quote(json.dumps(sorted(texts)))}, 'array<string>')"
+
+
+def may_have_key(text: str, *keys: str) -> str:
+    """A search that is far cheaper than parsing, and false only if no object in the text has any of the keys.
 
-    It looks for the key as it is usually written, and for the start of an escape of any of its characters.
+    It looks for each key as it is usually written, and for the start of an escape of any of its characters.
     """
-    spellings = {json.dumps(key), json.dumps(key, ensure_ascii=False)}
-    spellings |= {rf"\u{ord(character):04x}"[:5] for character in key}
-    return "(" + " OR ".join(f"contains({text}, {quote(spelling)})" for spelling in sorted(spellings)) + ")"
+    spellings = {json.dumps(key, ensure_ascii=escaped) for key in keys for escaped in (False, True)}
+    spellings |= {rf"\u{ord(character):04x}"[:5] for key in keys for character in key}
+    return f"exists({constant_list(spellings)}, spelling -> contains({text}, spelling))"
 
 
 def with_numbers_quoted(text: str) -> str:
-    """A valid payload with every number turned into a string, so that it is read exactly as written.
+    """A payload that is known to be valid, with every number turned into a string of the same characters."""
+    return f"""regexp_replace({text}, {quote(_STRING_OR_NUMBER)}, {quote('"$1$2"')})"""
 
-    Otherwise a number with a fraction is read as a double prints: ``1.50`` as ``1.5``, and from ten
-    million on with an exponent. This costs a pass of its own, and matters only where the text is shown.
-    """
-    return f"""IF({is_json(text)}, regexp_replace({text}, {quote(_STRING_OR_NUMBER)}, {quote('"$1$2"')}), NULL)"""
 
+def read(text: str, shape: Shape, verbatim: Collection[str] = ()) -> str:
+    """The payload in the given shape: in one pass if it fits, otherwise level by level.
 
-def read(text: str, shape: Shape) -> str:
-    """The payload in the given shape: in one pass if it fits, otherwise level by level."""
+    Spark hands over an unquoted fraction as a double prints, ``1.10`` as ``1.1``, which would merge two
+    ids. So name the paths that are used as text in ``verbatim``. Only a payload in which one of them
+    looks like such a print is read a second time, with its numbers quoted.
+    """
+    if verbatim:
+        attempt = let("payload", f"IF(again, {with_numbers_quoted(text)}, {text})", read("payload", shape))
+        is_final = f"again AND ({_may_be_reprinted('first_read', shape_of(verbatim))}) IS NOT TRUE"
+        step = f"(first_read, again) -> IF({is_final}, first_read, {attempt})"
+        return f"aggregate(array(false, true), CAST(NULL AS {_ddl(shape)}), {step})"
     if shape == _top_level(shape):
         return read_fitting(text, shape)
     return f"coalesce({read_fitting(text, shape)}, {_deepen(read_fitting(text, _top_level(shape)), shape)})"
 
 
 def read_fitting(text: str, shape: Shape) -> str:
-    """The payload in the given shape, whose leaves may be any SQL type; null if any part misfits."""
-    parsed = _parse_enclosed(_mark_strings(text), f"value {_ddl(shape)},")
-    return f"get(filter(array({parsed}), parsed -> parsed.ended AND parsed.misfit IS NULL), 0).value"
+    """The payload in the given shape, whose leaves may be any SQL type; null if any part misfits.
+
+    from_json reports misfits only for a root object, and ignores whatever follows the root. So the text
+    is sealed in a map between two keys made from its own hash, which it cannot contain. If exactly
+    those keys come back, it was exactly one value, and no second scan is needed to know that.
+    """
+    sealed = f"""concat('{{"sealed":{{"', seal, '":', {_mark_strings(text)}, ',"/', seal, '":null}}}}')"""
+    parsed = _parse(sealed, f"sealed map<string, {_ddl(shape)}>")
+    is_whole = "parsed.misfit IS NULL AND map_keys(parsed.sealed) = array(seal, '/' || seal)"
+    value = f"get(filter(array({parsed}), parsed -> {is_whole}), 0).sealed[seal]"
+    return let("seal", f"string(xxhash64({text}))", value)
 
 
 def read_with(text: str, reader: Callable[[str], str]) -> str:
     """Hand the root of a valid payload, as a leaf, to a reader built on ``elements`` and ``members``."""
-    return f"IF({is_json(text)}, {reader(_mark_strings(text))}, NULL)"
+    root = f"btrim({_mark_strings(text)}, ' \\t\\r\\n')"
+    return f"IF({is_json(text)}, {let('root', root, reader('root'))}, NULL)"
 
 
-def elements(leaf: str) -> str:
+def elements(leaf: str, of_type: str = "array<string>") -> str:
     """The leaves of the array that stands at a leaf; null for anything else."""
-    return f"from_json({leaf}, 'array<string>')"
+    return f"from_json(IF(startswith({leaf}, '['), {leaf}, NULL), {quote(of_type)})"
+
 
+def members(leaf: str, of_type: str = "map<string, string>") -> str:
+    """The object that stands at a leaf, as a map from key to leaf; null for anything else.
 
-def members(leaf: str) -> str:
-    """The object that stands at a leaf, as a map from key to leaf; null for anything else."""
-    return f"from_json({leaf}, 'map<string, string>')"
+    The keys are leaves too, so ``scalar`` gives their text.
+    """
+    return f"from_json(IF(startswith({leaf}, '{{'), {leaf}, NULL), {quote(of_type)})"
 
 
 def is_object(leaf: str) -> str:
@@ -126,14 +154,18 @@ def scalar(leaf: str) -> str:
     )
 
 
-def _parse_enclosed(text: str, fields: str) -> str:
-    """Parse the payload as a member of an enclosing object.
+def _parse(text: str, fields: str) -> str:
+    return f"from_json({text}, {quote(f'{fields}, misfit string')}, {_STRICT_OPTIONS})"
 
-    from_json reports misfits only for a root object, and ignores whatever follows the root. Enclosed,
-    any kind of root is checked, and stray text after it keeps the closing member from being reached.
-    """
-    enclosed = f"""concat('{{"value":', {text}, ',"ended":true}}')"""
-    return f"from_json({enclosed}, {quote(f'{fields} ended boolean, misfit string')}, {_STRICT_OPTIONS})"
+
+def _may_be_reprinted(part: str, shape: Shape, depth: int = 0) -> str:
+    """Whether any leaf reads as Spark would have printed a number that was written differently."""
+    if isinstance(shape, list):
+        return f"exists({part}, item{depth} -> {_may_be_reprinted(f'item{depth}', shape[0], depth + 1)})"
+    if isinstance(shape, dict):
+        return " OR ".join(_may_be_reprinted(member(part, key), inner, depth) for key, inner in shape.items())
+    is_fraction = f"contains({part}, '.') AND {part} RLIKE {quote(_PRINTED_DOUBLE)}"
+    return f"{is_fraction} OR {part} = '0' OR contains({part}, 'Infinity')"
 
 
 def _mark_strings(text: str) -> str:
@@ -156,7 +188,8 @@ def _deepen(top_level: str, shape: Shape, depth: int = 0) -> str:
     def parse(leaf: str, inner: Shape) -> str:
         if isinstance(inner, str):
             return leaf
-        return _deepen(f"from_json({leaf}, {quote(_ddl(_top_level(inner)))})", inner, depth + 1)
+        descend = elements if isinstance(inner, list) else members
+        return _deepen(descend(leaf, _ddl(_top_level(inner))), inner, depth + 1)
 
     if isinstance(shape, list):
         return f"transform({top_level}, {part} -> {parse(part, shape[0])})"

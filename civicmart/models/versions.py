@@ -117,11 +117,8 @@ def transit_versions_sql(
         **(extra_stop_fields or {}),
     }
     update_path = f"{keys.entities}[].{keys.update}"
-    shape = shape_of(
-        [f"{update_path}.{path}" for path, _ in trip_fields.values()]
-        + [f"{update_path}.{keys.stops}[].{path}" for path, _ in stop_fields.values()]
-    )
-    updates = member(json_sql.read("raw_data", shape), f"{keys.entities}.{keys.update}")
+    parsers = _parsers(update_path, trip_fields) | _parsers(f"{update_path}.{keys.stops}[]", stop_fields)
+    updates = member(_read_payload(parsers), f"{keys.entities}.{keys.update}")
     time_is_readable = typed_sql.require_readable(
         member("report", keys.timestamp), epoch_time, f"{update_path}.{keys.timestamp}"
     )
@@ -145,7 +142,7 @@ def transit_versions_sql(
 def incident_versions_sql(raw: str, strict: bool = True, extra_fields: Fields | None = None) -> str:
     """One version per element of the root array. ``source`` is the request's reporting channel."""
     fields = {**INCIDENT_FIELDS, **(extra_fields or {})}
-    records = json_sql.read("raw_data", shape_of(f"[].{path}" for path, _ in fields.values()))
+    records = _read_payload(_parsers("[]", fields))
     time_is_readable = typed_sql.require_readable(
         "record.requested_datetime", second_time, "[].requested_datetime"
     )
@@ -162,6 +159,15 @@ def incident_versions_sql(raw: str, strict: bool = True, extra_fields: Fields |
     """
 
 
+def _parsers(parent: str, fields: Fields) -> dict[str, Parser]:
+    return {f"{parent}.{path}": parse for path, parse in fields.values()}
+
+
+def _read_payload(parsers: Mapping[str, Parser]) -> str:
+    """The payload's values at some paths. Those that stay text are read exactly as they were written."""
+    return json_sql.read("raw_data", shape_of(parsers), [path for path, parse in parsers.items() if parse is scalar])
+
+
 def _hourly_arrays(strict: bool) -> str:
     """A forecast's arrays: the times as text, and the measures as doubles.
 
@@ -176,7 +182,8 @@ def _hourly_arrays(strict: bool) -> str:
         return f"{quote(key)}, transform(texts.time, (hour, i) -> {value})"
 
     converted = f"named_struct('time', texts.time, {', '.join(map(from_text, WEATHER_MEASURES.values()))})"
-    through_text = json_sql.let("texts", f"{json_sql.read('raw_data', shape(TEXT))}.hourly", converted)
+    texts = json_sql.read("raw_data", shape(TEXT), [f"hourly.{key}[]" for key in WEATHER_MEASURES.values()])
+    through_text = json_sql.let("texts", f"{texts}.hourly", converted)
     return f"coalesce({json_sql.read_fitting('raw_data', shape('double'))}.hourly, {through_text})"
 
 

@@ -3,10 +3,12 @@
 Nothing here shuffles, and no payload can make it fail.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.feeds import INCIDENTS, RECORD_CAP, TRANSIT, WEATHER, Feed
+from civicmart.feeds import FEEDS, INCIDENTS, RECORD_CAP, TRANSIT, WEATHER, Feed
 from civicmart.functions import json_sql
 from civicmart.functions.json_sql import quote, scalar, shape_of
 from civicmart.functions.typed_sql import Parser, epoch_time, integer, minute_time, number, second_time, unreadable
@@ -16,6 +18,18 @@ from civicmart.operators.combine import union_all
 # The keys that every forecast must have at its root.
 WEATHER_ROOT_KEYS = ["current_weather", "hourly"]
 
+# The fields that fail staging if unreadable: the leaves of each in a parsed document, and its parser.
+# A measure is read only at the positions that the time array has.
+_STRICT_FIELDS = {
+    WEATHER: {"hourly.time[]": ("document.hourly.time", minute_time)}
+    | {
+        f"hourly.{key}[]": (f"slice(document.hourly.{key}, 1, array_size(document.hourly.time))", number)
+        for key in WEATHER_MEASURES.values()
+    },
+    TRANSIT: {"Entities[].TripUpdate.Timestamp": ("document.Entities.TripUpdate.Timestamp", epoch_time)},
+    INCIDENTS: {"[].requested_datetime": ("document.requested_datetime", second_time)},
+}
+
 
 def has_entities() -> Column:
     """Whether a transit payload has the documented array of entities, even an empty one."""
@@ -46,9 +60,9 @@ def profile_weather(raw: DataFrame) -> DataFrame:
 
 def profile_transit(raw: DataFrame) -> DataFrame:
     """Each transit snapshot's number of entities, and the ids and number of stops of the first."""
-    in_update = ("Trip.TripId", "Trip.RouteId", "StopTimeUpdates[].StopId")
+    ids = [f"Entities[].{path}" for path in ("Id", "TripUpdate.Trip.TripId", "TripUpdate.Trip.RouteId")]
     first = "get(document.Entities, 0)"
-    return _with_document(raw, "Entities[].Id", *(f"Entities[].TripUpdate.{path}" for path in in_update)).selectExpr(
+    return _with_document(raw, "Entities[].TripUpdate.StopTimeUpdates[].StopId", shown=ids).selectExpr(
         "ingested_at",
         "bigint(array_size(document.Entities)) AS entity_count",
         f"{scalar(f'{first}.Id')} AS first_entity_id",
@@ -67,7 +81,7 @@ def profile_incidents(raw: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
         "first_requested_text": "requested_datetime",
         "first_neighborhood": "neighborhoods_sffind_boundaries",
     }
-    return _with_document(raw, *(f"[].{key}" for key in keys.values())).selectExpr(
+    return _with_document(raw, shown=[f"[].{key}" for key in keys.values()]).selectExpr(
         "ingested_at",
         "bigint(array_size(document)) AS record_count",
         f"array_size(document) <=> {cap:d} AS maybe_truncated",
@@ -75,36 +89,32 @@ def profile_incidents(raw: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     )
 
 
+def unreadable_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The snapshots that would fail staging, each with its ``findings``: the path, position and text of the values."""
+    fields = _STRICT_FIELDS[feed]
+
+    def findings(text: str) -> Column:
+        each = ", ".join(_findings(path, *field) for path, field in fields.items())
+        document = json_sql.let("text", text, json_sql.read("text", shape_of(fields)))
+        return F.expr(json_sql.let("document", document, f"concat({each})"))
+
+    # Only the few suspects are read again, to show their numbers as they were written.
+    suspects = raw.where(F.array_size(findings("raw_data")) > 0)
+    as_written = findings(json_sql.with_numbers_quoted("raw_data"))
+    return suspects.select("*", F.explode(F.array(as_written)).alias("findings")).where("array_size(findings) > 0")
+
+
 def unreadable_values(payloads: DataFrame) -> DataFrame:
     """One row for each value that would fail staging, in payloads that are labelled by ``feed``.
 
     The payload's other columns are kept, beside ``field_path``, ``position`` and ``value_text``.
     """
-    # A measure is read only at the positions that the time array has.
-    hours = "document.hourly.time"
-    weather = {"hourly.time[]": (hours, minute_time)} | {
-        f"hourly.{key}[]": (f"slice(document.hourly.{key}, 1, array_size({hours}))", number)
-        for key in WEATHER_MEASURES.values()
-    }
-    strict_fields = {
-        WEATHER: weather,
-        TRANSIT: {"Entities[].TripUpdate.Timestamp": ("document.Entities.TripUpdate.Timestamp", epoch_time)},
-        INCIDENTS: {"[].requested_datetime": ("document.requested_datetime", second_time)},
-    }
-
-    def audit(feed: Feed) -> DataFrame:
-        fields = strict_fields[feed]
-        findings = ", ".join(_findings(path, *field) for path, field in fields.items())
-        as_written = F.expr(json_sql.with_numbers_quoted("raw_data"))
-        offered = payloads.where(F.col("feed") == feed.name).withColumn("raw_data", as_written)
-        documents = _with_document(offered, *fields)
-        return documents.selectExpr("* EXCEPT (raw_data, document)", f"inline(concat({findings}))")
-
-    return union_all(map(audit, strict_fields))
+    failing = union_all(unreadable_snapshots(payloads.where(F.col("feed") == feed.name), feed) for feed in FEEDS)
+    return failing.selectExpr("* EXCEPT (raw_data, findings)", "inline(findings)")
 
 
-def _with_document(raw: DataFrame, *paths: str) -> DataFrame:
-    return raw.withColumn("document", F.expr(json_sql.read("raw_data", shape_of(paths))))
+def _with_document(raw: DataFrame, *paths: str, shown: Sequence[str] = ()) -> DataFrame:
+    return raw.withColumn("document", F.expr(json_sql.read("raw_data", shape_of([*paths, *shown]), shown)))
 
 
 def _shape_problem(feed: Feed) -> Column:

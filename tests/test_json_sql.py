@@ -100,6 +100,27 @@ def test_damaged_text_is_refused_exactly_where_python_refuses_it(spark):
     assert all(leaves[text] is None for text in texts if not wanted[text])
 
 
+def test_nothing_can_be_smuggled_in_after_the_value(spark):
+    value = '[{"a": "1"}]'
+    tails = [',"x":1', ',"x":null', f",{value}", "}}", '},"x":{"y":1', f'}},"sealed":{{"x":{value}', '],"x":[1']
+    read = evaluate(spark, f"{json_sql.read('text', shape_of(['[].a']))}.a", [value + tail for tail in [" ", *tails]])
+    assert read == {value + " ": ["1"]} | dict.fromkeys(value + tail for tail in tails)
+
+
+def test_a_string_is_never_taken_for_the_array_or_object_that_it_spells(spark):
+    spelled = [f"{space}{json.dumps(part)}" for space in ("", " ", "\n") for part in ([{"b": 1}], {"b": 1})]
+    texts = [json.dumps({"a": part}) for text in spelled for part in (text, [text])]
+    leaves = evaluate(spark, f"{json_sql.read('text', shape_of(['a[].b']))}.a.b", texts)
+    assert [leaves[text] for text in texts] == [None, [None]] * len(spelled)
+
+
+def test_numbers_at_verbatim_paths_are_read_as_written(spark):
+    numbers = ["1.10", "1.1", "101003771845.0", "1e3", "-0", "0", "1e999", "-1E-999", "7", str(2**70)]
+    shape = shape_of(["a[].id", "a[].other"])
+    wanted = {f'{{"a": [{{"id": {number}, "other": 2.50}}{tail}]}}': number for number in numbers for tail in ("", ", 5")}
+    assert evaluate(spark, f"{json_sql.read('text', shape, ['a[].id'])}.a[0].id", wanted) == wanted
+
+
 def test_numbers_can_be_read_exactly_as_written(spark):
     text = r'{"a": 1797893100.50, "b": "say \"12\" 1e3", "c": -1E-7}'
     verbatim = json_sql.let("quoted", json_sql.with_numbers_quoted("text"), json_sql.read("quoted", shape_of("abc")))
