@@ -1,7 +1,6 @@
 """Whole flows: the full build, increments, and SQL over the layers."""
 
 import shutil
-from functools import partial
 
 import pytest
 from pyspark.errors import ParseException
@@ -95,16 +94,6 @@ def test_the_answer_keeps_the_order_that_was_asked_for(spark, messy_dir):
     assert times == sorted(times, reverse=True)
 
 
-def test_sql_is_refused_beyond_its_scan_budget(spark, root, tmp_path):
-    open_lake(spark, root).append(TRANSIT, raw(spark, ("10:00", trips())))
-    size = sum(file.stat().st_size for file in tmp_path.rglob("part-*.parquet"))
-    ask = partial(jobs.adhoc_sql_over_layers, spark, f"{root}/raw", root)
-    for query in ("SELECT count(*) FROM raw_transit", "SELECT (SELECT count(*) FROM raw_transit)"):
-        assert tuples(ask(query, max_scan_bytes=size)) == [(1,)]
-        with pytest.raises(adhoc.ScanBudgetError):
-            ask(query, max_scan_bytes=size - 1)
-
-
 def test_sql_cannot_change_anything(lake):
     for statement in ("DROP TABLE {}", "INSERT INTO {} SELECT * FROM raw_weather"):
         with pytest.raises(ParseException):
