@@ -6,11 +6,13 @@ A field path is the keys that lead to a value, joined by dots, with ``[]`` for e
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civicmart.feeds import Feed
 from civicmart.operators.combine import union_labelled
@@ -19,26 +21,67 @@ SCALAR_KINDS = ("string", "number", "boolean")
 VALUE_KINDS = (*SCALAR_KINDS, "object", "array")
 KINDS = (*VALUE_KINDS, "null")
 
+# The values of one payload by their path. Numbers are kept as their bytes, which tells them from
+# strings and spares converting them.
+Values = Mapping[str, list]
+_KIND_TYPES = (str, bytes, bool, dict, list, type(None))
+_SCALAR_TYPES = frozenset(_KIND_TYPES[: len(SCALAR_KINDS)])
+
 
 def documented_paths(expected: DataFrame, feed: Feed) -> list[str]:
     """A feed's documented field paths. They are documentation: a few dozen rows that do not grow."""
     return sorted(row.field_path for row in expected.where(F.col("feed") == feed.name).collect())
 
 
-def snapshot_fields(raw: Mapping[Feed, DataFrame], with_values: bool = False) -> DataFrame:
-    """One row per parseable snapshot and field path, with a count of its values for each JSON kind.
-
-    With ``with_values``, the array ``scalars`` holds the path's distinct scalars as text. The rows
-    keep ``feed`` and all of the snapshot's columns but ``source`` and ``raw_data``.
+def walk_snapshots(
+    raw: Mapping[Feed, DataFrame], describe: Callable[[str, Values], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``describe`` makes of each snapshot's feed and values, after ``feed`` and ``ingested_at``.
 
     Spark's JSON functions descend a fixed number of levels, and the point here is to find what nobody
     foresaw, at any depth. So this one step is Python. It returns a few rows per payload, not one per
     value, and all grouping across payloads is left to Spark.
+
+    An unparseable payload has no values. One that is nested too deeply to tell, by many thousands of
+    levels, fails the job rather than vanish from its result.
     """
-    snapshots = union_labelled("feed", {feed.name: rows.drop("source") for feed, rows in raw.items()})
-    counts = ", ".join(f"`{kind}` bigint" for kind in KINDS)
-    schema = f"{snapshots.drop('raw_data').schema.toDDL()}, field_path string, {counts}, scalars array<string>"
-    return snapshots.mapInArrow(_field_counter(with_values), schema)
+    schema = f"feed string, ingested_at timestamp, {schema}"
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for feed, time, payload in zip(batch["feed"].to_pylist(), batch["ingested_at"], batch["raw_data"], strict=True):
+                try:
+                    values = _values_by_path(payload.as_py())
+                except RecursionError:
+                    raise ValueError(f"The {feed} snapshot of {time} is nested too deeply to be read") from None
+                rows += [(feed, time.value, *row) for row in describe(feed, values)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return union_labelled("feed", {feed.name: rows.drop("source") for feed, rows in raw.items()}).mapInArrow(walk, schema)
+
+
+def snapshot_fields(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per parseable snapshot and ``field_path``, with a count of its values for each JSON kind."""
+
+    def count_kinds(_: str, values_by_path: Values) -> Iterator[tuple]:
+        for path, values in values_by_path.items():
+            counts = Counter(map(type, values))
+            yield path, *(counts[kind] for kind in _KIND_TYPES)
+
+    return walk_snapshots(raw, count_kinds, ", ".join(["field_path string", *(f"`{kind}` bigint" for kind in KINDS)]))
+
+
+def has_scalars(values: list) -> bool:
+    """Whether any of a path's values is a string, a number or a boolean."""
+    return not _SCALAR_TYPES.isdisjoint(map(type, values))
+
+
+def distinct_scalars(values: list) -> list[bytes]:
+    """The texts of a path's scalars, in which quoting does not matter."""
+    scalars = {value for value in values if type(value) in _SCALAR_TYPES}
+    return [value if type(value) is bytes else str(value).encode(errors="replace") for value in scalars]
 
 
 def field_inventory(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -92,55 +135,30 @@ def drift_report(raw: Mapping[Feed, DataFrame], expected: DataFrame) -> DataFram
     )
 
 
-def _field_counter(with_values: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task's function, as a closure, so that executors need not have this package installed."""
-    # Numbers are kept as their bytes, which tells them from strings and spares converting them.
-    kind_types = dict(zip(KINDS, (str, bytes, bool, dict, list, type(None)), strict=True))
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def values_by_path(text: str) -> dict[str, list]:
-        try:
-            root = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return {}
-        found, pending = defaultdict(list), [(None, [root])]
-        while pending:
-            path, values = pending.pop()
-            if path is not None:
-                found[path] += values
-            if {dict, list}.isdisjoint(map(type, values)):
-                continue
-            members, elements = defaultdict(list), []
-            for value in values:
-                if type(value) is list:
-                    elements += value
-                elif type(value) is dict:
-                    for key, member in value.items():
-                        members[key].append(member)
-            pending += [(key if path is None else f"{path}.{key}", below) for key, below in members.items()]
-            if elements:
-                pending.append((f"{path or ''}[]", elements))
-        return found
-
-    def distinct_scalars(values: list) -> list[bytes]:
-        scalars = {value for value in values if type(value) in (str, bytes, bool)}
-        return [value if type(value) is bytes else str(value).encode(errors="replace") for value in scalars]
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, paths, counts, scalars = [], [], [], []
-            for origin, payload in enumerate(batch["raw_data"]):
-                for path, values in values_by_path(payload.as_py()).items():
-                    origins.append(origin)
-                    paths.append(path.encode(errors="replace"))
-                    counts.append(Counter(map(type, values)))
-                    scalars.append(distinct_scalars(values) if with_values else None)
-            fields = batch.drop_columns("raw_data").take(pa.array(origins, pa.int64()))
-            fields = fields.append_column("field_path", pa.array(paths, pa.string()))
-            for kind, kind_type in kind_types.items():
-                fields = fields.append_column(kind, pa.array([count[kind_type] for count in counts], pa.int64()))
-            yield fields.append_column("scalars", pa.array(scalars, pa.list_(pa.string())))
-
-    return count_fields
+def _values_by_path(text: str) -> Values:
+    try:
+        root = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+    except ValueError:
+        return {}
+    found, pending = defaultdict(list), [(None, [root])]
+    while pending:
+        path, values = pending.pop()
+        if path is not None:
+            found[path.encode(errors="replace").decode()] += values
+        if {dict, list}.isdisjoint(map(type, values)):
+            continue
+        members, elements = defaultdict(list), []
+        for value in values:
+            if type(value) is list:
+                elements += value
+            elif type(value) is dict:
+                for key, member in value.items():
+                    members[key].append(member)
+        pending += [(key if path is None else f"{path}.{key}", below) for key, below in members.items()]
+        if elements:
+            pending.append((f"{path or ''}[]", elements))
+    return found
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

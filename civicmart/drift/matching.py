@@ -1,92 +1,129 @@
 """Work out which documented field each unknown field path stands for, in any feed and at any depth.
 
-Three kinds of drift are recognized. A key was ``renamed``, possibly along with its parents; a scalar
-was ``wrapped`` in an object; or an array of one was sent ``unlisted``, as its bare element.
+The cheap evidence comes first: names, and whether the two fields occur together. Values are gathered
+in a second pass, and only for the fields that this leaves open.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.drift.fields import snapshot_fields
+from civicmart.drift import paths
+from civicmart.drift.fields import Values, distinct_scalars, has_scalars, walk_snapshots
 from civicmart.drift.renames import MIN_OVERLAP
 from civicmart.feeds import Feed
-from civicmart.operators.ranking import latest_per_key
 from civicmart.session import materialize
 
-RENAMED, WRAPPED, UNLISTED = "renamed", "wrapped", "unlisted"
-
 # An old name may linger in this share of the snapshots that have the new one, as in a pull that
 # spans the moment of the change.
 MAX_SHARED_SNAPSHOTS = 0.1
+# A candidate scores up to 2 for its name, 1 for each parent's name and 1 for its values. The best must
+# lead the next by this much.
+MIN_LEAD = 0.25
 
 _FIELD = ["feed", "field_path"]
 _PAIR = [*_FIELD, "documented_path"]
+_CANDIDATE = "documented_path string, drift string, name_likeness double, parent_likeness double"
+_REMEMBERED_PATHS = 10_000
 
 
-def explain_unknown_fields(raw: Mapping[Feed, DataFrame], expected: DataFrame) -> DataFrame:
-    """One row per undocumented path that holds scalars, with its ``drift`` and ``documented_path``.
+def explain_unknown_fields(raw: Mapping[Feed, DataFrame], documented: Mapping[str, list[str]]) -> DataFrame:
+    """One row per undocumented path that holds scalars, with its likeliest ``documented_path`` and ``drift``.
 
     Both are null for a field that is simply new. A match needs a path of the right build, and either
     the same name in another spelling or values that the documented field has had too. A renamed field
-    must also be missing from the snapshots that have its old name.
+    must also be missing from the snapshots that have its old name. The match ``is_clear`` unless
+    another comes close, or names and values point different ways.
     """
-    hashed = {feed: rows.withColumn("payload_hash", F.xxhash64("raw_data")) for feed, rows in raw.items()}
-    fields = materialize(
-        snapshot_fields(hashed, with_values=True)
-        .where(F.array_size("scalars") > 0)
-        .join(expected, _FIELD, "left")
-        .select(*_FIELD, "ingested_at", "payload_hash", "scalars", F.isnotnull("kind").alias("is_documented"))
-    )
-    unknown = fields.where("NOT is_documented")
-    sightings = unknown.groupBy(*_FIELD).agg(
-        F.count("*").alias("snapshots"),
-        F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
+    pairs = materialize(_candidate_pairs(raw, documented))
+    sightings = pairs.where("documented_path IS NULL").select(*_FIELD, "snapshots", "first_seen", "last_seen")
+    apart = ~F.col("drift").contains(paths.RENAMED) | (F.col("together") <= MAX_SHARED_SNAPSHOTS)
+    possible = pairs.where(F.isnotnull("drift") & apart).select(*_PAIR, "drift", "name_likeness", "parent_likeness")
+
+    matches = _best(possible.withColumn("overlap", F.lit(None).cast("double")))
+    undecided = possible.join(matches.where("is_clear"), _FIELD, "anti")
+    compared = defaultdict(set)
+    for feed, path in undecided.select("feed", "documented_path").distinct().collect():
+        compared[feed].add(path)
+    if compared:
+        open_feeds = {feed: rows for feed, rows in raw.items() if feed.name in compared}
+        overlaps = _overlaps(open_feeds, documented, compared, undecided)
+        matches = _best(possible.join(overlaps, _PAIR, "left"))
+    return sightings.join(matches, _FIELD, "left")
+
+
+def _candidate_pairs(raw: Mapping[Feed, DataFrame], documented: Mapping[str, list[str]]) -> DataFrame:
+    """Each unknown path on its own, and beside each candidate with the share of snapshots that have both."""
+    remembered = {}
+
+    def pair_up(feed: str, values_by_path: Values) -> Iterator[tuple]:
+        present = {path for path, values in values_by_path.items() if has_scalars(values)}
+        if len(remembered) > _REMEMBERED_PATHS:
+            remembered.clear()
+        for path in present.difference(documented[feed]):
+            if (feed, path) not in remembered:
+                remembered[feed, path] = list(paths.candidates(path, documented[feed]))
+            yield path, None, None, None, None, False
+            yield from ((path, *candidate, candidate.documented_path in present) for candidate in remembered[feed, path])
+
+    return (
+        walk_snapshots(raw, pair_up, f"field_path string, {_CANDIDATE}, together boolean")
+        .groupBy(*_FIELD, *paths.Candidate._fields)
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.avg(F.col("together").cast("int")).alias("together"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
     )
-    documented = expected.selectExpr("feed", "field_path AS documented_path")
-    candidates = (
-        sightings.join(documented, "feed")
-        .withColumns(_likeness())
-        .where("drift IS NOT NULL")
-        .join(_shared(fields, F.explode("scalars"), "overlap"), _PAIR, "left")
-        .join(_shared(fields, F.col("payload_hash"), "together"), _PAIR, "left")
-        .fillna(0.0, ["overlap", "together"])
-        .where(F.col("same_name") | (F.col("overlap") >= MIN_OVERLAP))
-        .where((F.col("drift") != RENAMED) | (F.col("together") <= MAX_SHARED_SNAPSHOTS))
-    )
-    best = latest_per_key(candidates, _FIELD, ["same_keys", "overlap", "documented_path"])
-    return sightings.join(best.select(*_PAIR, "drift", "overlap"), _FIELD, "left")
 
 
-def _shared(fields: DataFrame, item: Column, name: str) -> DataFrame:
-    """Per unknown and documented path: the share of the former's distinct items that the latter has too.
+def _overlaps(
+    raw: Mapping[Feed, DataFrame], documented: Mapping[str, list[str]], compared: Mapping[str, set], pairs: DataFrame
+) -> DataFrame:
+    """For the pairs' unknown paths: the share of their distinct values that each ``compared`` path has too.
 
-    An item meets at most one row per documented path, however common it is.
+    A value meets at most one row per documented path, however common it is.
     """
-    items = materialize(fields.select(*_FIELD, "is_documented", item.alias("item")).distinct())
-    unknown = items.where("NOT is_documented")
-    documented = items.where("is_documented").selectExpr("feed", "field_path AS documented_path", "item")
+
+    def gather(feed: str, values_by_path: Values) -> Iterator[tuple]:
+        for path, values in values_by_path.items():
+            if path in compared[feed] or path not in documented[feed]:
+                yield path, path in compared[feed], distinct_scalars(values)
+
+    wanted = pairs.select("feed", F.explode(F.array("field_path", "documented_path")).alias("field_path")).distinct()
+    values = materialize(
+        walk_snapshots(raw, gather, "field_path string, is_documented boolean, scalars array<binary>")
+        .join(materialize(wanted), _FIELD, "semi")
+        .select(*_FIELD, "is_documented", F.explode("scalars").alias("value"))
+        .distinct()
+    )
+    unknown = values.where("NOT is_documented")
+    known = values.where("is_documented").selectExpr("feed", "field_path AS documented_path", "value")
     totals = unknown.groupBy(*_FIELD).agg(F.count("*").alias("total"))
-    shared = unknown.join(documented, ["feed", "item"]).groupBy(*_PAIR).count()
-    return shared.join(totals, _FIELD).select(*_PAIR, (F.col("count") / F.col("total")).alias(name))
-
-
-def _likeness() -> dict[str, Column]:
-    """How an unknown path is related to a documented one, judged by the two paths alone."""
-    new, old = F.col("field_path"), F.col("documented_path")
-
-    def without(path: Column, pattern: str) -> Column:
-        return F.regexp_replace(path, pattern, "")
-
-    new_keys, old_keys = (F.split(without(F.lower(path), r"[^\p{L}\p{N}.]"), r"\.") for path in (new, old))
-    return {
-        "drift": (
-            F.when(without(new, r"\.[^.\[]+$") == old, WRAPPED)
-            .when((without(new, r"\[\]") == without(old, r"\[\]")) & (F.length(new) < F.length(old)), UNLISTED)
-            .when(without(new, r"[^.\[\]]") == without(old, r"[^.\[\]]"), RENAMED)
-        ),
-        "same_name": F.try_element_at(new_keys, F.lit(-1)) == F.try_element_at(old_keys, F.lit(-1)),
-        "same_keys": F.array_size(F.array_intersect(new_keys, old_keys)),
-    }
+    shared = unknown.join(known, ["feed", "value"]).groupBy(*_PAIR).count()
+    return shared.join(totals, _FIELD).select(*_PAIR, (F.col("count") / F.col("total")).alias("overlap"))
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """The leading candidate of each unknown path for which any candidate has support."""
+    score = 2 * F.col("name_likeness") + F.col("parent_likeness") + F.zeroifnull("overlap")
+    rivals = Window.partitionBy(*_FIELD)
+    by_score = rivals.orderBy(score.desc(), "documented_path")
+    leads = F.coalesce(score - F.lead(score).over(by_score) >= MIN_LEAD, F.lit(True))
+    ranked = pairs.select(
+        *_PAIR,
+        "drift",
+        "overlap",
+        (_is_supported() & leads).alias("is_clear"),
+        ((F.row_number().over(by_score) == 1) & F.max(_is_supported()).over(rivals)).alias("is_best"),
+    )
+    return ranked.where("is_best").drop("is_best")
+
+
+def _is_supported() -> Column:
+    """The name of a wrapper does not say which of its members is the value, so there the values must."""
+    same_name = (F.col("name_likeness") == 1) & ~F.col("drift").contains(paths.WRAPPED)
+    return same_name | (F.zeroifnull("overlap") >= MIN_OVERLAP)

@@ -1,74 +1,97 @@
 """SQL that rewrites drifted payloads into their documented form.
 
 The staging models then read the result unchanged, so one mechanism repairs any feed at any depth.
+The expression follows the documented shape, and takes the stand-in keys as lists of data, so it is no
+larger for a thousand fixes than for one at each place.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from civicmart.drift.matching import UNLISTED, WRAPPED
+from civicmart.drift.paths import steps
 from civicmart.functions import json_sql
-from civicmart.functions.json_sql import Shape, elements, is_object, members, quote, scalar
+from civicmart.functions.json_sql import Shape, constant_list, elements, is_object, let, members, quote, scalar
+
+# A place is the documented keys that lead to an object, an array or a scalar.
+Place = tuple[str, ...]
+
+
+class Fix(NamedTuple):
+    """What arrives at ``field_path`` belongs at ``documented_path``."""
+
+    documented_path: str
+    field_path: str
 
 
 class Mender:
-    """The fixes for one feed, by the documented path of the object, array or scalar that each affects."""
-
-    def __init__(self, documented_paths: Iterable[str]):
-        self.shape = json_sql.shape_of(documented_paths)
-        self.other_keys: dict[str, set[str]] = {}
-        self.inner_keys: dict[str, set[str]] = {}
-        self.unlisted: set[str] = set()
-        self.symptoms: set[str] = set()
-
-    def learn(self, field_path: str, documented_path: str, drift: str) -> None:
-        """Take note that what arrives at ``field_path`` belongs at ``documented_path``."""
-        if drift == WRAPPED:
-            inner_key = field_path.rsplit(".", 1)[1]
-            self.inner_keys.setdefault(documented_path, set()).add(inner_key)
-            self.symptoms.add(json_sql.may_have_key("raw_data", inner_key))
-            return
-        symptoms = []
-        documented_steps = documented_path.split(".")
-        for depth, (sent, documented) in enumerate(zip(field_path.split("."), documented_steps, strict=True)):
-            if sent == documented:
-                continue
-            sent_key, documented_key = sent.split("[]")[0], documented.split("[]")[0]
-            place = ".".join([*documented_steps[:depth], documented_key])
-            if drift == UNLISTED:
-                self.unlisted.add(place)
-                opening = rf'"{re.escape(sent_key)}"\s*:\s*[^\s\[]'
-                symptoms.append(f"raw_data RLIKE {quote(opening)}")
-            else:
-                self.other_keys.setdefault(place, set()).add(sent_key)
-                symptoms.append(json_sql.may_have_key("raw_data", sent_key))
-        self.symptoms.update(symptoms[:1])
+    """The fixes for one feed, by the place that each affects."""
+
+    def __init__(self, documented_paths: Iterable[str], fixes: Iterable[Fix]):
+        self._shape = json_sql.shape_of(documented_paths)
+        self._other_keys: dict[Place, set[str]] = defaultdict(set)
+        self._inner_keys: dict[Place, set[str]] = defaultdict(set)
+        self._unlisted: set[Place] = set()
+        self._telltale_keys: set[str] = set()
+        for fix in fixes:
+            self._learn(fix)
+
+    @property
+    def symptom_sql(self) -> str:
+        """A cheap condition that holds for every payload that any of the fixes would change."""
+        openings = (rf'"{re.escape(place[-1])}"\s*:' if place else "^" for place in sorted(self._unlisted))
+        bare = (f"raw_data RLIKE {quote(opening + r'\s*[^\s\[]')}" for opening in openings)
+        return " OR ".join([json_sql.may_have_key("raw_data", *self._telltale_keys), *bare])
 
     def view_sql(self, raw: str) -> str:
         """The named raw table with its payloads mended. Those without a symptom pass through unparsed."""
-        mended = json_sql.read_with("raw_data", lambda root: f"to_json({self._rebuild(root, self.shape, '')})")
+        mended = json_sql.read_with("raw_data", lambda root: f"to_json({self._rebuild(root, self._shape, ())})")
         # Exploding an array of one keeps Spark from copying the mending into every use of raw_data.
         return f"""
             SELECT ingested_at, source,
-                   explode(array(IF({" OR ".join(sorted(self.symptoms)) or "false"},
-                                    coalesce({mended}, raw_data), raw_data))) AS raw_data
+                   explode(array(IF({self.symptom_sql}, coalesce({mended}, raw_data), raw_data))) AS raw_data
             FROM {raw}
         """
 
-    def _rebuild(self, leaf: str, shape: Shape, path: str) -> str:
-        """SQL for the documented form of what stands at a leaf. A documented key wins over its stand-ins."""
-        part = f"part{len(path)}"
+    def _learn(self, fix: Fix) -> None:
+        sent, documented = steps(fix.field_path), steps(fix.documented_path)
+        new_keys = []
+        for depth, (own, usual) in enumerate(zip(sent, documented, strict=False)):
+            place = tuple(step.key for step in documented[1 : depth + 1])
+            if own.key != usual.key:
+                self._other_keys[place].add(own.key)
+                new_keys.append(own.key)
+            if own.arrays < usual.arrays:
+                self._unlisted.add(place)
+        for inner in sent[len(documented) :]:
+            self._inner_keys[place].add(inner.key)
+            new_keys.append(inner.key)
+        self._telltale_keys.update(new_keys[:1])
+
+    def _rebuild(self, leaf: str, shape: Shape, place: Place) -> str:
+        """SQL for the documented form of what a variable holds. A documented key wins over its stand-ins."""
+        below = f"{leaf}_"
         if isinstance(shape, list):
             listed = elements(leaf)
-            if path in self.unlisted:
+            if place in self._unlisted:
                 listed = f"coalesce({listed}, IF({leaf} IS NULL, NULL, array({leaf})))"
-            return f"transform({listed}, {part} -> {self._rebuild(part, shape[0], f'{path}[]')})"
+            return f"transform({listed}, {below} -> {self._rebuild(below, shape[0], place)})"
         if isinstance(shape, dict):
-            fields = []
+            entries, fields = f"entries_{leaf}", []
             for key, inner in shape.items():
-                place = f"{path}.{key}" if path else key
-                found = ", ".join(f"{part}[{quote(name)}]" for name in [key, *sorted(self.other_keys.get(place, ()))])
-                fields.append(f"{quote(key)}, {self._rebuild(f'coalesce({found})', inner, place)}")
-            return json_sql.let(part, members(leaf), f"IF({part} IS NULL, NULL, named_struct({', '.join(fields)}))")
-        unwrapped = (scalar(f"{members(leaf)}[{quote(key)}]") for key in sorted(self.inner_keys.get(path, ())))
-        return f"IF({is_object(leaf)}, coalesce({', '.join([*unwrapped, 'NULL'])}), {scalar(leaf)})"
+                found = f"coalesce({entries}[{quote(key)}], {_any_of(entries, self._other_keys[*place, key])})"
+                fields.append(f"{quote(key)}, {let(below, found, self._rebuild(below, inner, (*place, key)))}")
+            return let(entries, members(leaf), f"IF({entries} IS NULL, NULL, named_struct({', '.join(fields)}))")
+        if not self._inner_keys[place]:
+            return scalar(leaf)
+        unwrapped = f"IF({is_object(leaf)}, {_any_of(members(leaf), self._inner_keys[place])}, {leaf})"
+        return let(below, unwrapped, scalar(below))
+
+
+def _any_of(entries: str, keys: set[str]) -> str:
+    """The first value that an object has under any of some keys."""
+    if not keys:
+        return "NULL"
+    is_wanted = f"value IS NOT NULL AND array_contains({constant_list(keys)}, {scalar('key')})"
+    return f"get(map_values(map_filter({entries}, (key, value) -> {is_wanted})), 0)"

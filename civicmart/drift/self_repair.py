@@ -1,91 +1,96 @@
-"""Repair unforeseen drift without a person: detect it, derive a fix, try the fix, apply it and rebuild."""
+"""Repair unforeseen drift without a person: detect it, derive fixes, try them, apply them and rebuild."""
 
 import logging
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.drift.fields import documented_paths
 from civicmart.drift.matching import explain_unknown_fields
-from civicmart.drift.mending import Mender
+from civicmart.drift.mending import Fix, Mender
 from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
-from civicmart.models.warehouse import TABLES_BY_FEED
+from civicmart.plans.build import cause_of, rebuild
 from civicmart.session import materialize, side_by_side
-from civicmart.sources.lake import RAW, Lake
+from civicmart.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-# A feed that needs more fixes than this has not drifted but been redesigned, and is left to a person.
-MAX_FIXES = 200
-
-
-class Trial(NamedTuple):
-    """What a feed's fixes did to its staging model: its rows and non-null values, before and after."""
-
-    feed: str
-    applied: bool
-    rows_before: int | None = None
-    values_before: int | None = None
-    rows_after: int | None = None
-    values_after: int | None = None
-
-
-_TRIAL_SCHEMA = (
-    "feed string, applied boolean, rows_before bigint, values_before bigint, rows_after bigint, values_after bigint"
-)
+_APPLIED = pa.schema({"feed": pa.string(), "field_path": pa.string(), "rebuilt": pa.bool_()})
 
 
 def repair_drift(lake: Lake, expected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Mend what can be mended, rebuild the feeds concerned, and report on every undocumented field.
 
     A fix is a view between the raw table and the staging model, so no snapshot is ever changed and
-    later builds keep using it. The ``outcome`` of a field is ``repaired``, ``fix_rejected`` if its
-    feed's fixes failed their trial, or ``left_alone`` if it replaces nothing.
+    later builds keep using it. The ``outcome`` of a field is ``repaired``; ``fix_rejected`` if its own
+    fix failed its trial; ``ambiguous`` if a person should choose what it replaces; or ``left_alone`` if
+    it replaces nothing. ``rebuilt`` says whether the tables of a repaired feed could then be built.
     """
-    raw = {feed: lake.read(RAW, feed.name) for feed in feeds}
-    findings = materialize(explain_unknown_fields(raw, expected))
-    trials = side_by_side(lake.spark, lambda feed: _repair_feed(lake, feed, findings, expected), feeds)
-
-    outcome = F.when(F.isnull("drift"), "left_alone").when(F.col("applied"), "repaired").otherwise("fix_rejected")
-    report = findings.join(lake.spark.createDataFrame(trials, _TRIAL_SCHEMA), "feed")
-    return lake.publish_table("drift_repairs", report.withColumn("outcome", outcome).drop("applied"))
+    fields = expected.collect()
+    documented = {feed.name: sorted(row.field_path for row in fields if row.feed == feed.name) for feed in feeds}
+    raw = {feed: lake.spark.table(STAGING_MODELS[feed].admitted_in(lake)) for feed in feeds}
+    findings = materialize(explain_unknown_fields(raw, documented))
+    clear = findings.where("is_clear").select("feed", *Fix._fields).collect()
+
+    def repair(feed: Feed) -> list[dict]:
+        fixes = sorted(Fix(*fix) for name, *fix in clear if name == feed.name)
+        return _repair_feed(lake, feed, documented[feed.name], fixes) if fixes else []
+
+    applied = pa.Table.from_pylist([row for rows in side_by_side(lake.spark, repair, feeds) for row in rows], _APPLIED)
+    outcome = (
+        F.when(F.isnull("drift"), "left_alone")
+        .when(~F.col("is_clear"), "ambiguous")
+        .when(F.isnull("rebuilt"), "fix_rejected")
+        .otherwise("repaired")
+    )
+    report = findings.join(lake.spark.createDataFrame(applied), ["feed", "field_path"], "left")
+    return lake.publish_table("drift_repairs", report.withColumn("outcome", outcome).drop("is_clear"))
 
 
 def undo_repair(lake: Lake, feed: Feed) -> None:
     """Let staging see a feed's snapshots as they were sent again. Its tables follow with the next build."""
-    lake.publish_view(STAGING_MODELS[feed].mended_name, f"SELECT * FROM {lake.name(RAW, feed.name)}")
-
-
-def _repair_feed(lake: Lake, feed: Feed, findings: DataFrame, expected: DataFrame) -> Trial:
-    """Put a feed's fixes in force and rebuild its tables, if staging still works and loses nothing by them."""
-    fixes = findings.where((F.col("feed") == feed.name) & F.isnotnull("drift")).head(MAX_FIXES + 1)
-    if not 0 < len(fixes) <= MAX_FIXES:
-        return Trial(feed.name, applied=False)
-    mender = Mender(documented_paths(expected, feed))
-    for fix in fixes:
-        mender.learn(fix.field_path, fix.documented_path, fix.drift)
-    model, view = STAGING_MODELS[feed], mender.view_sql(lake.name(RAW, feed.name))
-
-    try:
-        mended = materialize(model.build(lake.spark.sql(view)))
-        before, after = _size(model.build(lake.read(RAW, feed.name))), _size(mended)
-    except (PySparkException, Py4JJavaError):
-        logger.exception("The fixes for feed %s are not applied, because staging fails", feed.name)
-        return Trial(feed.name, applied=False)
-    applied = all(new >= old for old, new in zip(before, after, strict=True))
-    if applied:
-        lake.publish_view(model.mended_name, view)
-        model.publish(lake)
-        tables = TABLES_BY_FEED[feed]
-        side_by_side(lake.spark, lambda name: lake.publish_table(name, tables[name](mended)), tables)
-    return Trial(feed.name, applied, *before, *after)
-
-
-def _size(staged: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of values that are not null."""
-    return tuple(staged.agg(F.count("*"), sum(map(F.count, staged.columns))).first())
+    model = STAGING_MODELS[feed]
+    lake.publish_view(model.mended_name, f"SELECT * FROM {model.admitted_in(lake)}")
+
+
+def _repair_feed(lake: Lake, feed: Feed, documented: list[str], fixes: list[Fix]) -> list[dict]:
+    """Put in force the fixes with which staging still works and loses nothing, and rebuild the feed's tables.
+
+    A trial stages only the snapshots that a fix could change, and ranks nothing, so it needs no shuffle.
+    """
+    model = STAGING_MODELS[feed]
+    admitted = model.admitted_in(lake)
+    affected = f"(SELECT * FROM {admitted} WHERE {Mender(documented, fixes).symptom_sql})"
+
+    def values_in(snapshots: str, strict: bool) -> tuple[int, ...]:
+        return model.versions(lake.spark.sql(snapshots), strict=strict).agg(*map(F.count, model.columns)).first()
+
+    before = values_in(affected, strict=False)
+
+    def passes(tried: list[Fix]) -> bool:
+        try:
+            after = values_in(Mender(documented, tried).view_sql(affected), strict=True)
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("A trial of %d fixes for feed %s fails: %s", len(tried), feed.name, cause_of(error))
+            return False
+        return all(new >= old for old, new in zip(before, after, strict=True))
+
+    if not (sound := _sound_fixes(fixes, passes, [])):
+        return []
+    lake.publish_view(model.mended_name, Mender(documented, sound).view_sql(admitted))
+    rebuilt = not rebuild(lake, [feed], calendar=False).failures
+    return [{"feed": feed.name, "field_path": fix.field_path, "rebuilt": rebuilt} for fix in sound]
+
+
+def _sound_fixes(fixes: list[Fix], passes: Callable[[list[Fix]], bool], accepted: list[Fix]) -> list[Fix]:
+    """Add to the accepted fixes all that pass with them. Halving a set that fails finds its bad ones in few trials."""
+    if passes(accepted + fixes):
+        return accepted + fixes
+    if len(fixes) == 1:
+        return accepted
+    middle = len(fixes) // 2
+    return _sound_fixes(fixes[middle:], passes, _sound_fixes(fixes[:middle], passes, accepted))

@@ -45,9 +45,14 @@ class StagingModel:
     def name(self) -> str:
         return f"stg_{self.feed.name}"
 
+    @property
+    def admitted_name(self) -> str:
+        """The staging view that shows the feed's snapshots less those set aside, once there is one."""
+        return f"admitted_{self.feed.name}"
+
     @property
     def mended_name(self) -> str:
-        """The staging view that shows the feed's snapshots with their drift undone, once there is one."""
+        """The staging view that shows the admitted snapshots with their drift undone, once there is one."""
         return f"mended_{self.feed.name}"
 
     @property
@@ -77,9 +82,15 @@ class StagingModel:
         return latest_per_key(versions.select(*self.columns), self.keys, self.version_order)
 
     def snapshots_in(self, lake: Lake) -> str:
-        """The relation that the model reads in a lake: the raw table, unless a drift repair is in force."""
-        is_mended = lake.has(STAGING, self.mended_name)
-        return lake.name(STAGING, self.mended_name) if is_mended else lake.name(RAW, self.feed.name)
+        """The relation that the model reads in a lake: the raw table, or the last view that stands on it."""
+        views = (lake.name(STAGING, view) for view in (self.mended_name, self.admitted_name) if lake.has(STAGING, view))
+        return next(views, lake.name(RAW, self.feed.name))
+
+    def admitted_in(self, lake: Lake) -> str:
+        """The view of the admitted snapshots. Until any are set aside it is published as showing all."""
+        if not lake.has(STAGING, self.admitted_name):
+            lake.publish_view(self.admitted_name, f"SELECT * FROM {lake.name(RAW, self.feed.name)}")
+        return lake.name(STAGING, self.admitted_name)
 
     def publish(self, lake: Lake) -> DataFrame:
         """Publish the model as a staging view, which shows whatever is appended later."""

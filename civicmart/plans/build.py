@@ -40,8 +40,8 @@ class Build:
             self.models[model] = publish()
         except (PySparkException, Py4JJavaError) as error:
             failed = [model, *dependents]
-            self.failures.update(dict.fromkeys(failed, _cause(error)))
-            logger.error("Could not build %s: %s", ", ".join(failed), _cause(error))
+            self.failures.update(dict.fromkeys(failed, cause_of(error)))
+            logger.error("Could not build %s: %s", ", ".join(failed), cause_of(error))
         return model in self.models
 
     def require_success(self) -> "Build":
@@ -104,6 +104,6 @@ def rebuild_and_compare(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def _cause(error: Exception) -> str:
+def cause_of(error: Exception) -> str:
     """An error's message without its Java stack."""
     return str(error).split("\n\tat ")[0].split("JVM stacktrace")[0].strip()

@@ -2,7 +2,10 @@
 
 import json
 
-from civicmart.drift import fields, restage, self_repair
+import pytest
+from pyspark.errors import PySparkException
+
+from civicmart.drift import fields, matching, paths, restage, self_repair
 from civicmart.feeds import FEEDS, INCIDENTS, TRANSIT, WEATHER
 from civicmart.models.staging import STAGING_MODELS
 from civicmart.models.versions import TransitKeys
@@ -25,6 +28,12 @@ def test_the_inventory_reaches_any_depth_and_any_key(spark):
     ]
 
 
+def test_a_payload_too_deep_to_read_fails_instead_of_vanishing(spark):
+    bottomless = raw(spark, ("09:00", "[" * 100_000 + "]" * 100_000))
+    with pytest.raises(PySparkException, match="weather snapshot of 2024-03-04 09:00.* too deeply"):
+        fields.field_inventory({WEATHER: bottomless}).collect()
+
+
 def test_other_transit_keys_are_a_parameter(spark):
     entity = trip("t", "A", "08:00", s=5)
     snapshots = raw(spark, ("09:00", {"Items": [entity]}), ("10:00", {"Items": [entity], "Entities": []}))
@@ -84,9 +93,62 @@ def test_a_new_field_beside_the_old_one_is_no_rename(spark, lake):
     assert tuples(report, "field_path", "outcome") == [("[].previous_status", "left_alone")]
 
 
-def test_a_fix_that_would_break_staging_is_not_applied(spark, lake):
-    drifted = {"service_request_id": "b", "RequestedDateTime": "last Tuesday"}
+def test_a_fix_that_would_break_staging_does_not_hold_up_the_others(spark, lake):
+    drifted = {"service_request_id": "b", "RequestedDateTime": "last Tuesday", "state": "Open", "ServiceName": "Trees"}
     lake.append(INCIDENTS, raw(spark, ("09:00", [request("a")]), ("10:00", [drifted])))
     report = self_repair.repair_drift(lake, frame(spark, "expected_fields", DOCUMENTED), [INCIDENTS])
-    assert tuples(report, "documented_path", "outcome") == [("[].requested_datetime", "fix_rejected")]
-    assert not lake.has("staging", "mended_incidents")
+    assert tuples(report, "documented_path", "outcome") == [
+        ("[].requested_datetime", "fix_rejected"),
+        ("[].service_name", "repaired"),
+        ("[].status_description", "repaired"),
+    ]
+    staged = lake.read("staging", "stg_incidents").where("service_request_id = 'b'")
+    assert tuples(staged, "requested_datetime", "status", "service_name") == [(None, "Open", "Trees")]
+
+
+def test_a_thousand_renames_are_all_repaired(spark, lake):
+    drifted = [{"service_request_id": f"d{number}", f"[{number}]": "Open"} for number in range(1000)]
+    lake.append(INCIDENTS, raw(spark, ("09:00", [request("a")]), ("10:00", drifted)))
+    report = self_repair.repair_drift(lake, frame(spark, "expected_fields", DOCUMENTED), [INCIDENTS])
+    assert tuples(report.groupBy("outcome").count()) == [("repaired", 1000)]
+    assert tuples(lake.read("staging", "stg_incidents").groupBy("status").count()) == [("Open", 1001)]
+
+
+def test_names_decide_between_fields_with_equal_values_or_else_a_person_does(spark, lake):
+    def hour(day, **measures):
+        return f"2024-03-0{day}", forecast([f"2024-03-0{day}T00:00"], **measures)
+
+    earlier = [hour(1, temperature_2m=[9.5], wind_speed_10m=[9.5]), hour(2, temperature_2m=[1], wind_speed_10m=[30])]
+    later = [hour(3, temperature=[9.5]), hour(4, reading=[9.5]), hour(5, temperature_now=[30])]
+    lake.append(WEATHER, raw(spark, *earlier, *later))
+    report = self_repair.repair_drift(lake, frame(spark, "expected_fields", DOCUMENTED), [WEATHER])
+    assert tuples(report, "field_path", "outcome") == [
+        ("hourly.reading[]", "ambiguous"),
+        ("hourly.temperature[]", "repaired"),
+        ("hourly.temperature_now[]", "ambiguous"),
+    ]
+    staged = tuples(lake.read("staging", "stg_weather"), "recorded_at", "temperature_c", "wind_speed_kmh")
+    assert [row[1:] for row in staged[2:]] == [(9.5, None), (None, None), (None, None)]
+
+
+def test_several_kinds_of_drift_in_one_path(spark, lake):
+    wrapped = {"service_request_id": "b", "area": {"code": 7, "label": "North"}}
+    lake.append(INCIDENTS, raw(spark, ("09:00", [request("a")]), ("10:00", [wrapped]), ("11:00", request("c"))))
+    report = self_repair.repair_drift(lake, frame(spark, "expected_fields", DOCUMENTED), [INCIDENTS])
+    assert tuples(report.where("field_path LIKE '%area%'"), "field_path", "drift") == [
+        ("[].area.code", None),
+        ("[].area.label", "renamed+wrapped"),
+    ]
+    assert tuples(lake.read("warehouse", "dim_neighborhood"), "neighborhood", "incident_count") == [("North", 3)]
+
+
+def test_a_documented_key_stands_in_for_no_other():
+    documented = ["stop.Arrival.Time", "stop.Departure.Delay"]
+    assert [found.documented_path for found in paths.candidates("stop.Departure.Time", documented)] == documented[1:]
+
+
+def test_values_are_not_gathered_where_names_decide(spark, monkeypatch):
+    monkeypatch.delattr(matching, "_overlaps")
+    snapshots = raw(spark, ("09:00", [{"status": "Open", "note": "new"}]), ("10:00", [{"Status": "Closed"}]))
+    found = matching.explain_unknown_fields({INCIDENTS: snapshots}, {"incidents": ["[].status"]})
+    assert tuples(found, "field_path", "documented_path") == [("[].Status", "[].status"), ("[].note", None)]
