@@ -10,6 +10,7 @@ probe lie in the same 64-bit word, so a probe reads memory once.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.tokens import as_lists, chain
+from civicmart.llm.rows import gathered, pack, unpack
+from civicmart.llm.tokens import chain
 from civicmart.session import materialize
 
 # With five bits to a probe, about one in 250 probes for an absent level then succeeds.
@@ -43,20 +45,24 @@ class CountFilter:
         cls, counts: DataFrame, bits_per_level: int = BITS_PER_LEVEL, keys_per_shard: int = KEYS_PER_SHARD
     ) -> "CountFilter":
         """A filter for all rows of a distinct ``key`` and its positive ``count``."""
+        shards = max(1, math.ceil(counts.count() / keys_per_shard))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered(batches):
+                keys, levels = batch["key"].to_numpy(), np.frexp(batch["count"].to_numpy())[1].astype(np.int8)
+                order = np.argsort(keys % shards)
+                yield pa.record_batch(pack(keys[order] % shards, keys=keys[order], levels=levels[order]))
 
         def fill(rows: pa.Table) -> pa.Table:
-            keys = rows["key"].to_numpy().view(np.uint64)
-            levels = np.frexp(rows["count"].to_numpy())[1]
+            keys, levels = unpack(rows)
             words = np.zeros(math.ceil(levels.sum() * bits_per_level / 64), np.uint64)
             for level in range(1, levels.max() + 1):
-                places, bits = _probe(keys[levels >= level], level, len(words))
+                places, bits = _probe(keys[levels >= level].view(np.uint64), level, len(words))
                 np.bitwise_or.at(words, places, bits)
-            packed = as_lists(words.view(np.int64), np.array([0, len(words)]))
-            return pa.table({"shard": rows["shard"][:1], "size": [len(words)], "words": packed})
+            return pa.table({"shard": rows["group"][:1], "size": [len(words)], "words": [words.tobytes()]})
 
-        shards = max(1, math.ceil(counts.count() / keys_per_shard))
-        by_shard = counts.select("key", "count", F.pmod("key", shards).alias("shard")).groupBy("shard")
-        table = materialize(by_shard.applyInArrow(fill, "shard bigint, size bigint, words array<bigint>"))
+        by_shard = counts.mapInArrow(deal, "group bigint, keys array<bigint>, levels array<tinyint>").groupBy("group")
+        table = materialize(by_shard.applyInArrow(fill, "shard bigint, size bigint, words binary"))
         filled = table.select("shard", "size").toArrow()
         return cls(table, np.bincount(filled["shard"].to_numpy(), filled["size"].to_numpy(), shards).astype(np.int64))
 
@@ -68,18 +74,17 @@ class CountFilter:
     def broadcast(self) -> "Broadcast[Shards]":
         """Send the whole filter to every worker, for ``levels_of``. The caller checks its size first."""
         offsets = np.append(0, np.cumsum(self.sizes.clip(min=1)))
-        words = np.zeros(offsets[-1], np.int64)
-        stored = self.table.toArrow()
-        for shard, part in zip(stored["shard"].to_numpy(), stored["words"], strict=True):
-            words[offsets[shard] : offsets[shard + 1]] = part.values.to_numpy()
-        return self.table.sparkSession.sparkContext.broadcast((words.view(np.uint64), offsets))
+        words = np.zeros(offsets[-1], np.uint64)
+        for row in self.table.toLocalIterator():
+            words[offsets[row.shard] : offsets[row.shard + 1]] = np.frombuffer(row.words, np.uint64)
+        return self.table.sparkSession.sparkContext.broadcast((words, offsets))
 
     def levels_by_shuffle(self, keys: DataFrame, keys_per_task: int = KEYS_PER_SHARD) -> DataFrame:
         """The ``level`` of each distinct ``key``, for a filter of any size: the keys travel to their shards."""
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            words = shard["words"][0].values.to_numpy() if len(shard) else np.zeros(1, np.int64)
-            whole = (words.view(np.uint64), np.array([0, len(words)]))
+            words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
+            whole = (words, np.array([0, len(words)]))
             return pa.table({"key": asked["key"], "level": levels_of(whole, asked["key"].to_numpy().view(np.uint64))})
 
         keys = materialize(keys.select("key").distinct())
@@ -97,10 +102,10 @@ def levels_of(shards: Shards, keys: np.ndarray) -> np.ndarray:
     levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
     first, size = offsets[shard], np.diff(offsets).astype(np.uint64)[shard]
     for level in range(1, _MAX_LEVEL + 1):
-        places, bits = _probe(keys[present], level, size[present])
-        present = present[words[first[present] + places] & bits == bits]
-        if not len(present):
+        places, bits = _probe(keys, level, size)
+        if not len(found := np.flatnonzero(words[first + places] & bits == bits)):
             break
+        present, keys, first, size = present[found], keys[found], first[found], size[found]
         levels[present] = level
     return levels
 

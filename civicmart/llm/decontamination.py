@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicmart.llm.alignment import alignment
 from civicmart.llm.rows import Columns, bucket_counts, document_key, look_up, with_measures
-from civicmart.llm.tokens import WORD, Tokens, as_lists, chain, places_in
+from civicmart.llm.tokens import Tokens, as_lists, chain, places_in
 from civicmart.operators.combine import broadcast_if_small, union_all
 from civicmart.session import materialize
 
@@ -36,7 +36,7 @@ class Matching:
     is a leak at ``min_share`` of the item's words, but never needs more than ``ample_score``, nor less
     than ``least_score`` unless it is the whole item.
 
-    One scan of the corpus looks for ``seeds_per_scan`` seeds, which bounds the broadcast at eight bytes
+    One scan of the corpus looks for ``seeds_per_scan`` seeds, which bounds the broadcast at 24 bytes
     each. A larger benchmark takes more scans.
     """
 
@@ -47,7 +47,7 @@ class Matching:
     min_share: float = 0.5
     least_score: float = 8.0
     ample_score: float = 13.0
-    seeds_per_scan: int = 2**24
+    seeds_per_scan: int = 2**23
 
     def needed_score(self, item_length: Column) -> Column:
         """The least score that is a leak."""
@@ -104,11 +104,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
 def _with_ngrams(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
     """Add the ``item_words``, the ``ngrams`` that end at each, and their ``chances`` in the corpus."""
-    counts = bucket_counts(docs, lambda texts: Tokens.find(texts, WORD).hashes(), _WORD_BUCKETS)
+    counts = bucket_counts(docs, lambda texts: Tokens.words(texts).hashes(), _WORD_BUCKETS)
     shares = docs.sparkSession.sparkContext.broadcast((counts + 1) / (counts.sum() + _WORD_BUCKETS))
 
     def measure(texts: pa.Array) -> Columns:
-        tokens = Tokens.find(texts, WORD)
+        tokens = Tokens.words(texts)
         words = tokens.hashes()
         chances = word_shares = shares.value[words % _WORD_BUCKETS]
         for _ in range(n - 1):
@@ -139,13 +139,18 @@ def _rare_seeds(tests: DataFrame, matching: Matching) -> DataFrame:
 def _seeded_passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> DataFrame:
     """The stretches of words within ``reach`` of a seed, each with its ``seeds`` and their ``places``."""
     ordered = np.sort(seeds.select("seed").distinct().toArrow()["seed"].to_numpy())
-    wanted = docs.sparkSession.sparkContext.broadcast(ordered)
+    # A look at the last bits of an n-gram spares nearly all of them the search.
+    last_bits = 2 ** (8 * len(ordered)).bit_length() - 1
+    in_use = np.zeros(last_bits + 1, bool)
+    in_use[ordered & last_bits] = True
+    wanted, sieve = map(docs.sparkSession.sparkContext.broadcast, (ordered, in_use))
 
     def cut(texts: pa.Array) -> Columns:
-        tokens = Tokens.find(texts, WORD)
+        tokens = Tokens.words(texts)
         words = tokens.hashes()
         ngrams = _ngrams(tokens, words, n)
-        hits = np.flatnonzero(places_in(wanted.value, ngrams) >= 0)
+        suspects = np.flatnonzero(sieve.value[ngrams & last_bits])
+        hits = suspects[places_in(wanted.value, ngrams[suspects]) >= 0]
         owners = tokens.owners
         breaks = np.flatnonzero((np.diff(hits) > 2 * reach) | (np.diff(owners[hits]) > 0)) + 1
         passages = [[] for _ in range(len(texts))]

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm.rows import Columns, bucket_counts, uniform, with_measures
-from civicmart.llm.tokens import WORD, Tokens, chain
+from civicmart.llm.tokens import Tokens, chain
 from civicmart.session import materialize
 
 BUCKETS = 2**16
 
-_WORDS_AND_MARKS = rf"{WORD}|[^\w\s]+"
 _DITTO = np.uint64(1)
 # Sampling keys are compared in steps of 2**-32, as 64-bit integers of four digits.
 _KEY_STEPS, _DIGIT_BITS = 2.0**32, 16
@@ -32,7 +31,7 @@ def log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smooth
     pseudo-counts for the average bucket. Without any target text every ratio is therefore 1.
     """
     raw_counts, target_counts = (
-        bucket_counts(docs, lambda texts: _features(Tokens.find(texts, _WORDS_AND_MARKS)).ravel(), buckets)
+        bucket_counts(docs, lambda texts: _features(Tokens.words(texts, with_marks=True)).ravel(), buckets)
         for docs in (raw, target)
     )
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)
@@ -46,7 +45,7 @@ def with_log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(texts: pa.Array) -> Columns:
-        tokens = Tokens.find(texts, _WORDS_AND_MARKS)
+        tokens = Tokens.words(texts, with_marks=True)
         return {"log_weight": tokens.total(shared.value[_features(tokens) % len(shared.value)].sum(axis=0))}
 
     return with_measures(docs, "text", weigh, "log_weight double")

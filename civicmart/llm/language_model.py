@@ -10,6 +10,7 @@ An n-gram seen once has no repeats, so leaving it out of the filter loses nothin
 the add-one unigram model. Computed from exact counts, that is also the baseline to compare with.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from civicmart.llm.bloom import BITS_PER_LEVEL, CountFilter, expected_count, levels_of
 from civicmart.llm.ngram_counts import contexts_and_ngrams, repeated_ngrams, token_counts, tokenize
 from civicmart.llm.rows import Columns, with_measures
-from civicmart.llm.tokens import Tokens, as_lists, hash_words, places_in
+from civicmart.llm.tokens import Tokens, as_lists, places_in
 from civicmart.operators.combine import union_all
 from civicmart.session import materialize
 
@@ -86,13 +87,16 @@ def score(
 
     def measure(texts: pa.Array) -> Columns:
         tokens = tokenize(texts)
-        kinds = hash_words(tokens.vocabulary)
-        keys = _keys(tokens, kinds[tokens.ids], order)
-        columns = _common_part(tokens, kinds.view(np.int64), *common.value)
+        words = tokens.hashes()
+        keys, columns = _keys(tokens, words, order), _common_part(tokens, words.view(np.int64), *common.value)
         if shards is None:
-            return columns | {"keys": as_lists(keys.T.ravel().view(np.int64), tokens.starts * len(keys))}
-        levels = np.stack([levels_of(shards.value, distinct)[codes] for codes, distinct in map(pd.factorize, keys)])
-        return columns | {"score": tokens.total(_log_probabilities(levels, outcomes))}
+            return columns | {"keys": as_lists(np.stack(keys, 1).ravel().view(np.int64), tokens.starts * len(keys))}
+
+        def probe(row: int, places: np.ndarray) -> np.ndarray:
+            ids, distinct = pd.factorize(keys[row][places])
+            return levels_of(shards.value, distinct)[ids]
+
+        return columns | {"score": tokens.total(_log_probabilities(probe, tokens.starts, order, outcomes))}
 
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>, "
     schema += "keys array<bigint>" if shards is None else "score double"
@@ -116,47 +120,67 @@ def perplexity(log10_probability: str = "score") -> Column:
     return F.pow(10, -F.col(log10_probability) / F.col("n_tokens"))
 
 
-def _keys(tokens: Tokens, words: np.ndarray, order: int) -> np.ndarray:
-    """A column of keys for each token: its own, and then those of each n-gram and its context's statistics."""
+def _keys(tokens: Tokens, words: np.ndarray, order: int) -> list[np.ndarray]:
+    """Rows with one key per token: its own, and for each n those of its n-gram and its context's statistics."""
     keys = [words]
     for contexts, ngrams in contexts_and_ngrams(tokens, words, order):
         keys += [ngrams, contexts ^ _REPEATS, contexts ^ _FOLLOWERS]
-    return np.stack(keys)
-
-
-def _log_probabilities(levels: np.ndarray, outcomes: int) -> np.ndarray:
-    """Each token's log10 probability, from the levels of its column of keys."""
-    ceiling = levels[0]
-    probability = (expected_count(ceiling) + 1) / outcomes
-    for own, repeats, followers in levels[1:].reshape(-1, 3, levels.shape[1]):
-        # An n-gram is no more frequent than its parts, which undoes most of the filter's overshooting.
-        repeats = np.where(followers > 0, repeats, 0)
-        ceiling = np.minimum.reduce([own, repeats, ceiling])
-        backed_off = expected_count(followers.clip(min=1))
-        probability = (expected_count(ceiling) + backed_off * probability) / (expected_count(repeats) + backed_off)
+    return keys
+
+
+def _log_probabilities(
+    probe: Callable[[int, np.ndarray], np.ndarray], starts: np.ndarray, order: int, outcomes: int
+) -> np.ndarray:
+    """Each token's log10 probability. ``probe`` gives the levels at some places in a row of keys.
+
+    An n-gram is no more frequent than its parts. So it is probed only where they were found, and is
+    held to their level, which saves most probes and undoes most of the filter's overshooting.
+    """
+
+    def levels(row: int, where: np.ndarray) -> np.ndarray:
+        found, places = np.zeros(len(where), np.int8), np.flatnonzero(where)
+        found[places] = probe(row, places)
+        return found
+
+    level = levels(0, np.ones(starts[-1], bool))
+    probability = (expected_count(level) + 1) / outcomes
+    for row in range(1, 3 * order - 2, 3):
+        has_context = np.roll(level > 0, 1)
+        has_context[starts[:-1]] = True
+        repeats = levels(row + 1, has_context)
+        followers = levels(row + 2, repeats > 0)
+        level = np.minimum.reduce([levels(row, (followers > 0) & (level > 0)), repeats, level])
+        known = np.flatnonzero(followers)
+        own, total, spare = (expected_count(part[known]) for part in (level, repeats, followers))
+        probability[known] = (own + spare * probability[known]) / (total + spare)
     return np.log10(probability.clip(max=1))
 
 
-def _common_part(tokens: Tokens, kinds: np.ndarray, common: np.ndarray, counts: np.ndarray) -> dict:
+def _common_part(tokens: Tokens, words: np.ndarray, common: np.ndarray, counts: np.ndarray) -> dict:
     """The baseline's sums over each text's common tokens, and the list of its other tokens."""
-    count = counts[places_in(common, kinds)]
-    is_rare = (count == 0)[tokens.ids]
-    rare_starts = np.append(0, np.cumsum(is_rare))[tokens.starts]
+    ids, distinct = pd.factorize(words)
+    count = counts[places_in(common, distinct)]
+    rare = np.flatnonzero((count == 0)[ids])
+    rare_starts = np.searchsorted(rare, tokens.starts)
     return {
         "n_tokens": tokens.lengths,
         "n_known": tokens.lengths - np.diff(rare_starts),
-        "log_counts": tokens.total(np.log10(count + 1)[tokens.ids]),
-        "rare": as_lists(kinds[tokens.ids[is_rare]], rare_starts),
+        "log_counts": tokens.total(np.log10(count + 1)[ids]),
+        "rare": as_lists(words[rare], rare_starts),
     }
 
 
 def _score_by_shuffle(rows: DataFrame, model: LanguageModel, outcomes: int) -> DataFrame:
     """The ``score`` of each ``row``, from the levels that the filter's shards give for its ``keys``."""
-    keys_per_token = 3 * model.order - 2
+    order = model.order
+
+    def text_total(answers: np.ndarray) -> float:
+        levels = answers.reshape(-1, 3 * order - 2)
+        starts = np.array([0, len(levels)])
+        return _log_probabilities(lambda row, places: levels[places, row], starts, order, outcomes).sum()
 
     def total(texts: pa.Array) -> pa.Array:
-        columns = (levels.values.to_numpy().reshape(-1, keys_per_token).T for levels in texts)
-        return pa.array([_log_probabilities(levels, outcomes).sum() for levels in columns], pa.float64())
+        return pa.array([text_total(answers.values.to_numpy()) for answers in texts], pa.float64())
 
     asked = rows.select("row", F.posexplode("keys").alias("place", "key"))
     answers = asked.join(model.counts.levels_by_shuffle(asked), "key")

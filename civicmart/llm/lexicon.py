@@ -9,13 +9,14 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LENGTH, build_trie, close_terms
-from civicmart.llm.rows import Columns, scan_texts
-from civicmart.llm.tokens import WORD, Tokens, chain
+from civicmart.llm.rows import Columns, gathered, scan_texts
+from civicmart.llm.tokens import Tokens, chain
 from civicmart.session import materialize
 
 MAX_TERMS = 1000
@@ -101,18 +102,19 @@ def _word_evidence(examples: DataFrame) -> DataFrame:
     keeps the many copies of one toxic document from making all its rare words look abusive.
     """
 
-    def first_uses(tokens: Tokens) -> np.ndarray:
-        return np.unique(tokens.owners * len(tokens.vocabulary) + tokens.ids, return_index=True)[1]
+    def first_uses(tokens: Tokens, ids: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(~pd.Index(tokens.owners * len(ids) + ids).duplicated())
 
     def holders(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        for tokens in (Tokens.find(texts, WORD) for texts in slices):
-            yield {"word": tokens.vocabulary, "clean": np.bincount(tokens.ids[first_uses(tokens)])}
+        for tokens in map(Tokens.words, slices):
+            vocabulary, ids = tokens.vocabulary()
+            yield {"word": vocabulary, "clean": np.bincount(ids[first_uses(tokens, ids)])}
 
     def settings(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        for tokens in (Tokens.find(texts, WORD).ended_by("") for texts in slices):
-            hashes, uses = tokens.hashes(), first_uses(tokens)
-            around = chain(tokens.previous(hashes), np.roll(hashes, -1)).view(np.int64)
-            yield {"word": pa.array(tokens.vocabulary).take(tokens.ids[uses]), "setting": around[uses]}
+        for tokens in (Tokens.words(texts).with_ends() for texts in slices):
+            (vocabulary, ids), hashes = tokens.vocabulary(), tokens.hashes()
+            around, uses = chain(tokens.previous(hashes), np.roll(hashes, -1)), first_uses(tokens, ids)
+            yield {"word": pa.array(vocabulary).take(ids[uses]), "setting": around[uses].view(np.int64)}
 
     clean = scan_texts(examples.where("NOT label"), holders, "word string, clean bigint")
     toxic = scan_texts(examples.where("label"), settings, "word string, setting bigint").distinct()
@@ -130,7 +132,7 @@ def _neighbours(words: DataFrame, terms: list[str]) -> DataFrame:
     trie = build_trie(terms)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
+        for batch in gathered(batches):
             for number, places, edits in close_terms(trie, batch["word"].to_pylist(), MAX_EDITS):
                 rows = batch.take(places).append_column("term", pa.array([terms[number]] * len(places)))
                 yield rows.append_column("edits", pa.array(edits, pa.int32()))
@@ -139,18 +141,6 @@ def _neighbours(words: DataFrame, terms: list[str]) -> DataFrame:
     return matched.where(F.col("edits") * _LETTERS_PER_EDIT < F.length("term"))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """Larger batches, since a walk of the trie costs much the same for few words as for many."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _log_likelihood_ratio(toxic: Column, clean: Column, odds: float) -> Column:
     """How much better two counts are explained by their own ratio than by the usual ``odds``."""
     total = toxic + clean

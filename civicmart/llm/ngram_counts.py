@@ -5,6 +5,7 @@ Each slice of texts is counted before the shuffle, and the shuffle goes by the w
 neither a frequent word nor all that follows it lands in one task.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -13,17 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.rows import Columns, scan_texts
-from civicmart.llm.tokens import Tokens, as_lists, chain, hash_words
+from civicmart.llm.rows import Columns, pack, scan_texts, unpack
+from civicmart.llm.tokens import Tokens, chain
 from civicmart.session import materialize, setting, shuffle_partitions
 
-_END = "\n"
+_SLICES_PER_COUNT = 8
 _NGRAMS_PER_GROUP = 1_000_000
 
 
 def tokenize(texts: pa.Array) -> Tokens:
     """The words of each text and then its end."""
-    return Tokens.split(texts).ended_by(_END)
+    return Tokens.split(texts).with_ends()
 
 
 def contexts_and_ngrams(tokens: Tokens, words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,8 +44,9 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of every token's ``key``."""
 
     def count(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        for tokens in map(tokenize, slices):
-            yield {"key": hash_words(tokens.vocabulary).view(np.int64), "count": np.bincount(tokens.ids)}
+        for several in itertools.batched(slices, _SLICES_PER_COUNT):
+            keys, counts = np.unique(np.concatenate([tokenize(texts).hashes() for texts in several]), return_counts=True)
+            yield {"key": keys.view(np.int64), "count": counts}
 
     partial = scan_texts(docs, count, "key bigint, count bigint")
     return materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
@@ -58,24 +60,22 @@ def repeated_ngrams(docs: DataFrame, n: int, n_tokens: int) -> DataFrame:
     """
     groups = max(shuffle_partitions(docs.sparkSession), math.ceil(n_tokens / _NGRAMS_PER_GROUP))
 
-    def pack(slices: Iterator[pa.Array]) -> Iterator[Columns]:
+    def count(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         for tokens in map(tokenize, slices):
             words = tokens.hashes()
             *_, (contexts, ngrams) = contexts_and_ngrams(tokens, words, n)
             keys, places, counts = _tally(ngrams, np.ones(len(ngrams), np.int32))
             # Groups are ranges of keys, so sorted keys are sorted by group as well.
-            present, firsts = np.unique((keys >> 32) * groups >> 32, return_index=True)
-            lists = {"context": contexts[places].view(np.int64), "word": words[places].astype(np.int32), "count": counts}
-            starts = np.append(firsts, len(keys))
-            yield {"group": present.view(np.int64)} | {name: as_lists(values, starts) for name, values in lists.items()}
+            group = ((keys >> 32) * groups >> 32).view(np.int64)
+            yield pack(group, context=contexts[places].view(np.int64), word=words[places].astype(np.int32), count=counts)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        contexts, words, counts = (rows[name].combine_chunks().flatten().to_numpy() for name in rows.column_names[1:])
+        contexts, words, counts = unpack(rows)
         keys, places, counts = _tally(chain(contexts.view(np.uint64), words.view(np.uint32)), counts.astype(np.int64))
         tallied = pa.table({"key": keys.view(np.int64), "context": contexts[places], "count": counts})
         return tallied.filter(counts > 1)
 
-    packed = scan_texts(docs, pack, "group bigint, context array<bigint>, word array<int>, count array<int>")
+    packed = scan_texts(docs, count, "group bigint, context array<bigint>, word array<int>, count array<int>")
     repeated = packed.groupBy("group").applyInArrow(add_up, "key bigint, context bigint, count bigint")
     # This shuffle is larger than the corpus, so its files are freed as soon as the result is stored.
     with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from civicmart.llm.tokens import as_lists
 from civicmart.operators.combine import broadcast_if_small
 from civicmart.session import materialize
 
@@ -27,7 +28,7 @@ def with_measures(rows: DataFrame, column: str, measure: Callable[[pa.Array], Co
         for texts in _slices(batches):
             yield pa.RecordBatch.from_pydict(measure(texts), fields).to_struct_array()
 
-    measured = F.arrow_udf(measure_texts, schema)(_readable(column))
+    measured = F.arrow_udf(measure_texts, schema)(_or_empty(column))
     # Spark would copy the function into any later filter on its result, but not through a generator.
     return rows.select(*other_columns(rows, fields.names), F.inline(F.array(measured)))
 
@@ -50,7 +51,7 @@ def scan_texts(docs: DataFrame, scan: Callable[[Iterator[pa.Array]], Iterator[Co
         for columns in scan(_slices(batch["text"] for batch in batches)):
             yield pa.RecordBatch.from_pydict(columns, fields)
 
-    return docs.select(_readable("text").alias("text")).mapInArrow(scan_task, schema)
+    return docs.select(_or_empty("text").alias("text")).mapInArrow(scan_task, schema)
 
 
 def bucket_counts(docs: DataFrame, features: Callable[[pa.Array], np.ndarray], buckets: int) -> np.ndarray:
@@ -66,6 +67,32 @@ def bucket_counts(docs: DataFrame, features: Callable[[pa.Array], np.ndarray], b
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), buckets)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Within a task: batches of at least so many narrow rows, but for the last."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def pack(groups: np.ndarray, **columns: np.ndarray) -> Columns:
+    """Within a task: one row of lists for each run of equal ``groups``.
+
+    Narrow records cost Spark far less to shuffle and sort in lists than as rows of their own.
+    """
+    starts = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    return {"group": groups[starts[:-1]]} | {name: as_lists(values, starts) for name, values in columns.items()}
+
+
+def unpack(rows: pa.Table) -> list[np.ndarray]:
+    """Within a task: the flat columns of a group's packed rows."""
+    return [lists.combine_chunks().flatten().to_numpy() for lists in rows.drop_columns("group").columns]
+
+
 def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns that have none of these names, in any case."""
     taken = {name.lower() for name in names}
@@ -111,13 +138,22 @@ def uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
-def _readable(column: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+def _or_empty(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(""))
 
 
 def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
+    for texts in map(_readable, batches):
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
         firsts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
         for first, size in zip(firsts, np.diff(firsts, append=len(texts)), strict=True):
             yield texts.slice(first, size)
+
+
+def _readable(texts: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Those that are no UTF-8 become the replacement character."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+    return texts

@@ -1,54 +1,70 @@
 """A slice of texts as flat arrays of tokens, so that tasks need no Python loop over words."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
+# A character is left out, part of a run of letters, part of a run of marks, or a token by itself.
+_SKIPPED, _LETTER, _MARK, _ALONE = range(4)
+_ASCII_SPACE = " \t\n\x0b\x0c\r"
 # Kana and ideographs are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-WORD = rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = (range(0x3040, 0x3100), range(0x3400, 0xA000))
 
 # The increment and the two multipliers of SplitMix64.
-_GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = np.array(
-    [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
-)
+_GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+_SHORT_TOKEN_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Text ``i`` consists of the ``vocabulary`` entries that ``ids[starts[i]:starts[i + 1]]`` point to."""
+    """Token ``i`` is ``data[begins[i]:ends[i]]``, and text ``j`` has the tokens from ``starts[j]`` on."""
 
-    vocabulary: list[str]
-    ids: np.ndarray
+    data: bytes
+    begins: np.ndarray
+    ends: np.ndarray
     starts: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array) -> "Tokens":
         """Whatever stands between ASCII white space, with A to Z in lower case."""
-        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        filled = pc.binary_length(pieces.values).to_numpy() > 0
-        coded = pieces.values.filter(filled).dictionary_encode()
-        starts = np.append(0, np.cumsum(filled))[pieces.offsets.to_numpy()]
-        return cls(_strings(coded.dictionary), coded.indices.to_numpy(), starts)
+        return cls._cut(pc.ascii_lower(texts), lambda character: _SKIPPED if character in _ASCII_SPACE else _LETTER)
 
     @classmethod
-    def find(cls, texts: pa.Array, pattern: str) -> "Tokens":
-        """The case-folded matches of a pattern that never spans white space. Each distinct word is searched once."""
-        words, find_all = cls.split(texts), re.compile(pattern).findall
-        pieces = pa.array([find_all(word.casefold()) for word in words.vocabulary], pa.list_(pa.string()))
-        coded = pieces.values.dictionary_encode()
-        in_order = pa.ListArray.from_arrays(pieces.offsets, coded.indices).take(words.ids)
-        return cls(_strings(coded.dictionary), in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.starts])
-
-    def ended_by(self, token: str) -> "Tokens":
-        """The same texts, each with one more token that none of them holds."""
-        ids = np.insert(self.ids, self.starts[1:], len(self.vocabulary))
-        return Tokens([*self.vocabulary, token], ids, self.starts + np.arange(len(self.starts)))
+    def words(cls, texts: pa.Array, with_marks: bool = False, alone: str = "") -> "Tokens":
+        """Runs of letters and digits in lower case, each of the characters ``alone``, and perhaps runs of marks."""
+
+        def kind_of(character: str) -> int:
+            if character in alone or any(ord(character) in script for script in _UNSPACED):
+                return _ALONE
+            if re.match(r"\w", character):
+                return _LETTER
+            return _MARK if with_marks and not character.isspace() else _SKIPPED
+
+        return cls._cut(pc.utf8_lower(texts), kind_of)
+
+    @classmethod
+    def _cut(cls, texts: pa.Array, kind_of: Callable[[str], int]) -> "Tokens":
+        # The spaces at the end let eight bytes be read from any place in a token.
+        data = b" ".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b" " * 8])
+        codes, kinds = np.frombuffer(data, np.uint8), _kinds(data, kind_of)
+        is_alone = (kinds[1:] == _ALONE) & (codes[1:] & 0xC0 != 0x80)
+        breaks = np.flatnonzero((kinds[1:] != kinds[:-1]) | is_alone) + 1
+        kept = np.flatnonzero(kinds[breaks] != _SKIPPED)
+        begins, ends = breaks[kept], breaks[kept + 1]
+        text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+        return cls(data, begins, ends, np.append(0, np.searchsorted(begins, text_ends)))
+
+    def with_ends(self) -> "Tokens":
+        """The same texts, each closed by an empty token."""
+        begins, ends = (np.insert(places, self.starts[1:], 0) for places in (self.begins, self.ends))
+        return Tokens(self.data, begins, ends, self.starts + np.arange(len(self.starts)))
 
     @property
     def lengths(self) -> np.ndarray:
@@ -60,14 +76,26 @@ class Tokens:
         """The number of the text that each token belongs to."""
         return np.repeat(np.arange(len(self.starts) - 1), self.lengths)
 
-    @property
-    def positions(self) -> np.ndarray:
-        """Each token's place in its text, from 0."""
-        return np.arange(len(self.ids)) - np.repeat(self.starts[:-1], self.lengths)
-
     def hashes(self) -> np.ndarray:
-        """The 64-bit hash of each token."""
-        return hash_words(self.vocabulary)[self.ids]
+        """The 64-bit hash of each token. Short ones are hashed all together, eight bytes at a time."""
+        eight_from = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        sizes = self.ends - self.begins
+        hashes = chain(eight_from[self.begins] & _FIRST_BYTES.take(sizes, mode="clip"), sizes.view(np.uint64))
+        for done in range(8, _SHORT_TOKEN_BYTES, 8):
+            longer = np.flatnonzero(sizes > done)
+            part = eight_from[self.begins[longer] + done] & _FIRST_BYTES.take(sizes[longer] - done, mode="clip")
+            hashes[longer] = chain(hashes[longer], part)
+        for place in np.flatnonzero(sizes > _SHORT_TOKEN_BYTES):
+            hashes[place] = xxh64_intdigest(self.data[self.begins[place] : self.ends[place]])
+        return hashes
+
+    def vocabulary(self) -> tuple[list[str], np.ndarray]:
+        """The distinct tokens, and the place of each token among them."""
+        ids, distinct = pd.factorize(self.hashes())
+        examples = np.empty(len(distinct), np.int64)
+        examples[ids] = np.arange(len(ids))
+        spans = zip(self.begins[examples].tolist(), self.ends[examples].tolist(), strict=True)
+        return [self.data[begin:end].decode() for begin, end in spans], ids
 
     def previous(self, values: np.ndarray, at_start: int = 0) -> np.ndarray:
         """For each token, the value of the token before it in the same text."""
@@ -80,17 +108,15 @@ class Tokens:
         return np.bincount(self.owners, values, len(self.starts) - 1)
 
 
-def hash_words(words: Iterable[str]) -> np.ndarray:
-    """The 64-bit hash of each word."""
-    return np.fromiter(map(xxh64_intdigest, map(str.encode, words)), np.uint64)
-
-
 def chain(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """The hash of each ordered pair of hashes."""
-    mixed = first * _GOLDEN + second
-    mixed = (mixed ^ mixed >> 30) * _FIRST_FACTOR
-    mixed = (mixed ^ mixed >> 27) * _SECOND_FACTOR
-    return mixed ^ mixed >> 31
+    mixed = first * _GOLDEN
+    mixed += second
+    for shift, factor in ((30, _FIRST_FACTOR), (27, _SECOND_FACTOR)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def places_in(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -106,5 +132,12 @@ def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts.astype(np.int32), values)
 
 
-def _strings(column: pa.Array) -> list[str]:
-    return column.to_numpy(zero_copy_only=False).tolist()
+def _kinds(data: bytes, kind_of: Callable[[str], int]) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 is part of. Each distinct character is judged once."""
+    codes = np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer(data.translate(bytes(kind_of(chr(code)) for code in range(256))), np.uint8).copy()
+    wide = np.flatnonzero(codes >= 0x80)
+    ids, characters = pd.factorize(np.frombuffer(codes[wide].tobytes().decode().encode("utf-32-le"), "<u4"))
+    wide_kinds = np.array([kind_of(chr(character)) for character in characters], np.uint8)
+    kinds[wide] = wide_kinds[ids[np.cumsum(codes[wide] >= 0xC0) - 1]]
+    return kinds

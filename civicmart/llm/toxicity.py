@@ -4,7 +4,7 @@ Scoring happens where the text is read, with no shuffle. Each distinct word of a
 against the lexicon once, however often it occurs.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from civicmart.llm.fuzzy_trie import build_trie, close_terms
 from civicmart.llm.lexicon import Lexicon
 from civicmart.llm.rows import Columns, with_measures
-from civicmart.llm.tokens import WORD, Tokens
+from civicmart.llm.tokens import Tokens
 
 # Words that report or discuss speech, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
@@ -27,7 +27,6 @@ REPORTING_WORDS = frozenset(
 ADDRESSING_WORDS = frozenset("you your yourself bist dich dir du toi tu vous eres tú usted".split())
 
 _QUOTATION_MARKS = '"“”„«»'
-_TOKENS = f"{WORD}|[{_QUOTATION_MARKS}]"
 
 
 @dataclass(frozen=True)
@@ -58,15 +57,21 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context(
     shared = docs.sparkSession.sparkContext.broadcast(plain)
 
     def measure(texts: pa.Array) -> Columns:
-        tokens = Tokens.find(texts, _TOKENS)
-        weights, exact = _word_weights(tokens.vocabulary, *shared.value)
-        hits = np.flatnonzero(weights[tokens.ids] > 0)
+        tokens = Tokens.words(texts, alone=_QUOTATION_MARKS)
+        vocabulary, ids = tokens.vocabulary()
+
+        def places_of(words: Collection[str]) -> np.ndarray:
+            return np.flatnonzero(np.fromiter(map(words.__contains__, vocabulary), bool)[ids])
+
+        weights, exact = _word_weights(vocabulary, *shared.value)
+        hits = np.flatnonzero((weights > 0)[ids])
         owners = np.searchsorted(tokens.starts, hits, "right") - 1
-        chances, mentioned = _in_context(tokens, hits, owners, weights[tokens.ids[hits]], context)
+        bounds = tokens.starts[owners], tokens.starts[owners + 1]
+        chances, mentioned = _in_context(hits, bounds, weights[ids[hits]], places_of, context)
         return {
             "score": 1 - np.exp(np.bincount(owners, np.log1p(-chances), len(texts))),
             "n_terms": np.bincount(owners, minlength=len(texts)),
-            "n_misspelled": np.bincount(owners[~exact[tokens.ids[hits]]], minlength=len(texts)),
+            "n_misspelled": np.bincount(owners[~exact[ids[hits]]], minlength=len(texts)),
             "n_mentioned": np.bincount(owners[mentioned], minlength=len(texts)),
         }
 
@@ -88,20 +93,21 @@ def _word_weights(
 
 
 def _in_context(
-    tokens: Tokens, hits: np.ndarray, owners: np.ndarray, weights: np.ndarray, context: Context
+    hits: np.ndarray,
+    bounds: tuple[np.ndarray, np.ndarray],
+    weights: np.ndarray,
+    places_of: Callable[[Collection[str]], np.ndarray],
+    context: Context,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chance that each hit is abuse given its window, and whether it is a mere mention."""
-    first, end = tokens.starts[owners], tokens.starts[owners + 1]
-
-    def places_of(words: Collection[str]) -> np.ndarray:
-        return np.flatnonzero(np.fromiter(map(words.__contains__, tokens.vocabulary), bool)[tokens.ids])
+    """The chance that each hit is abuse, and whether it is a mere mention. No window leaves its text's ``bounds``."""
+    first, end = bounds
 
-    def count(places: np.ndarray, before: int, after: int) -> np.ndarray:
+    def count(places: np.ndarray, before: np.ndarray | int, after: int) -> np.ndarray:
         lower, upper = np.maximum(first, hits - before), np.minimum(end, hits + after + 1)
         return np.searchsorted(places, upper) - np.searchsorted(places, lower)
 
     marks, reach, near = places_of(set(_QUOTATION_MARKS)), context.quote_window, context.cue_window
-    is_open = count(marks, len(tokens.ids), 0) % 2 == 1
+    is_open = count(marks, hits - first, 0) % 2 == 1
     quoted = is_open & (count(marks, reach, 0) > 0) & (count(marks, 0, reach) > 0)
     addressed = ~quoted & (count(places_of(context.addressing_words), near, near) > 0)
     reported = ~addressed & (count(places_of(context.reporting_words), near, near) > 0)
