@@ -5,7 +5,7 @@ the words within a few edits of it, and its misspellings count only as much as t
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +25,7 @@ MIN_PRECISION = 0.6
 # Before any evidence: the chance that a word at no, one or two edits from a term is meant as that term.
 _PRIOR_WEIGHTS = (0.95, 0.25, 0.1)
 _LETTERS_PER_EDIT = 3
-_LEAST_WEIGHT = 0.05
+_LEAST_WEIGHT = 0.06
 
 
 @dataclass(frozen=True)
@@ -63,36 +63,46 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, min_precision
 
     rated = words.where("toxic > 1").withColumn("leaning", leaning(F.col("toxic"), F.col("clean"))).dropna()
     terms = [row.word for row in rated.orderBy(F.desc("leaning"), "word").limit(max_terms).collect()]
-    near = materialize(_neighbours(words, terms).withColumn("abusive", leaning(F.col("toxic"), F.col("clean")) > 0))
+    near = materialize(_neighbours(words, terms))
+    rings = materialize(_rings(near, leaning).where(F.col("evidence") > math.log(1 + tried)))
 
-    rings = near.groupBy("term", "edits").agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.count("*").alias("kinds"),
-        F.count_if("abusive").alias("abusive"),
-    )
-    within = Window.partitionBy("term").orderBy("edits")
-    pooled = leaning(F.sum("toxic").over(within), F.sum("clean").over(within))
-    # Of the words in a ring, some lie in toxic documents by mere chance, in proportion to the others.
-    beyond_chance = F.col("abusive") - odds * (F.col("kinds") - F.col("abusive"))
-    misspelled = (beyond_chance + F.get(F.lit(list(_PRIOR_WEIGHTS)), "edits")) / (F.col("kinds") + 1)
-    exact = (F.col("toxic") + 1) / (F.col("toxic") + F.col("clean") + 2)
-    accepted = materialize(
-        rings.withColumn("pooled", pooled)
-        .withColumn("pooled", F.max("pooled").over(Window.partitionBy("term")))
-        .where(F.col("pooled") > math.log(1 + tried))
-        .select("term", "edits", F.when(F.col("edits") == 0, exact).otherwise(misspelled).alias("weight"))
-    )
-
-    learned = {(ring.term, ring.edits): ring.weight for ring in accepted.collect()}
+    learned = {(ring.term, ring.edits): ring.weight for ring in rings.collect()}
     priors = Lexicon.of(term for term, _ in learned).weights
     weights = {
-        term: tuple(_usable(learned.get((term, edits), prior)) for edits, prior in enumerate(priors[term]))
+        term: tuple(learned.get((term, edits), prior) for edits, prior in enumerate(priors[term]))
         for term in sorted(priors)
     }
-    in_reach = near.join(F.broadcast(accepted.where(F.col("weight") >= _LEAST_WEIGHT)), ["term", "edits"], "semi")
-    harmless = in_reach.where("abusive IS NOT TRUE").select("word").distinct().collect()
-    return Lexicon(weights, frozenset(row.word for row in harmless))
+    in_reach = near.join(F.broadcast(rings.where("weight > 0")), ["term", "edits"], "semi")
+    harmless = in_reach.where(F.isnull(leaning(F.col("toxic"), F.col("clean")))).select("word").distinct()
+    return Lexicon(weights, frozenset(row.word for row in harmless.collect()))
+
+
+def _rings(near: DataFrame, leaning: Callable[[Column, Column], Column]) -> DataFrame:
+    """The ``weight`` of each ``term`` at each number of ``edits``, and its best ``evidence`` within any of them.
+
+    Words seen just once show what to expect of words never seen. So a misspelling keeps as much of its
+    prior weight as such words at its distance were found in toxic documents.
+    """
+    within = Window.partitionBy("term").orderBy("edits")
+    prior = F.get(F.lit(list(_PRIOR_WEIGHTS)), "edits")
+    exact = F.least(prior, F.expr("(toxic + 1) / (toxic + clean + 2)"))
+    misspelled = prior * F.expr("(rare_and_toxic + 1) / (rare + 1)")
+    return (
+        near.groupBy("term", "edits")
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.expr("count_if(toxic + clean = 1) AS rare"),
+            F.expr("count_if(toxic = 1 AND clean = 0) AS rare_and_toxic"),
+        )
+        .withColumn("evidence", leaning(F.sum("toxic").over(within), F.sum("clean").over(within)))
+        .select(
+            "term",
+            "edits",
+            F.max("evidence").over(Window.partitionBy("term")).alias("evidence"),
+            F.when(F.col("edits") == 0, exact).when(misspelled >= _LEAST_WEIGHT, misspelled).otherwise(0).alias("weight"),
+        )
+    )
 
 
 def _word_evidence(examples: DataFrame) -> DataFrame:
@@ -145,8 +155,4 @@ def _log_likelihood_ratio(toxic: Column, clean: Column, odds: float) -> Column:
     """How much better two counts are explained by their own ratio than by the usual ``odds``."""
     total = toxic + clean
     expected = (total * odds / (1 + odds), total / (1 + odds))
-    return sum(F.coalesce(seen * F.log(seen / usual), F.lit(0.0)) for seen, usual in zip((toxic, clean), expected))
-
-
-def _usable(weight: float) -> float:
-    return min(weight, _PRIOR_WEIGHTS[0]) if weight >= _LEAST_WEIGHT else 0.0
+    return sum(F.zeroifnull(seen * F.log(seen / usual)) for seen, usual in zip((toxic, clean), expected, strict=True))
