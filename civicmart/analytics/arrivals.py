@@ -13,6 +13,7 @@ from civicmart.functions.json_sql import scalar
 from civicmart.functions.times import whole_spans_between
 from civicmart.functions.typed_sql import epoch_time, integer
 from civicmart.models.staging import STG_TRANSIT
+from civicmart.operators.combine import join_summary
 from civicmart.operators.ranking import latest_per_key
 from civicmart.session import materialize
 
@@ -113,8 +114,7 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
     steps = whole_spans_between("recorded_at", "arrival_at", timedelta(minutes=LEAD_STEP_MINUTES))
     error = F.unix_seconds("arrival_at") - F.unix_seconds("final_at")
     return (
-        distinct.select(*prediction)
-        .join(final, CALL)
+        join_summary(distinct.select(*prediction), final, CALL)
         .where("recorded_at < final_from")
         .groupBy("route_id", (steps * LEAD_STEP_MINUTES).alias("lead_minutes"))
         .agg(

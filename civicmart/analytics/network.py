@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.analytics.arrivals import passages
+from civicmart.operators.combine import join_summary
 from civicmart.operators.graph import connected_components, shortest_paths
 from civicmart.operators.ranking import most_frequent
 from civicmart.session import materialize
@@ -19,7 +20,7 @@ def stop_networks(transit: DataFrame) -> DataFrame:
     nodes = connected_components(visits.selectExpr("concat('t', trip_id) AS src", "concat('s', stop_id) AS dst"))
     stops = nodes.where(F.col("node").startswith("s")).selectExpr("substring(node, 2) AS stop_id", "component")
     networks = stops.groupBy("component").agg(F.min("stop_id").alias("network_id"), F.count("*").alias("network_stops"))
-    return stops.join(networks, "component").drop("component")
+    return join_summary(stops, networks, ["component"]).drop("component")
 
 
 def riding_links(arrivals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.geo import is_usable_point
 from civicmart.functions.typed_sql import number
+from civicmart.operators.combine import join_summary
 from civicmart.operators.graph import connected_components
 from civicmart.operators.proximity import nearest_within, with_proximity_group
 from civicmart.session import materialize
@@ -47,7 +48,7 @@ def duplicate_groups(incidents: DataFrame, max_m: float = 50, max_apart: timedel
         F.min(F.struct("time", "service_request_id"))["service_request_id"].alias("group_id"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "group").select("service_request_id", "group_id", "group_size")
+    return join_summary(members, groups, ["group"]).select("service_request_id", "group_id", "group_size")
 
 
 def hotspots(points: DataFrame, times_mean: int = 2) -> DataFrame:
@@ -74,4 +75,4 @@ def hotspots(points: DataFrame, times_mean: int = 2) -> DataFrame:
         F.count("*").alias("hotspot_cells"),
         F.sum("requests").alias("hotspot_requests"),
     )
-    return members.join(areas, "component").drop("node", "component")
+    return join_summary(members, areas, ["component"]).drop("node", "component")

@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.session import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -32,3 +36,21 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """Measure materialized rows, and mark them for broadcast if they fit. Larger ones are shuffled."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to a summary of their own groups, even if one group holds most of them.
+
+    Spark would reuse the summary's partitioning, and then cannot split a heavy key. Once the summary
+    is stored, both sides are plain shuffles, which it can.
+    """
+    return rows.join(materialize(summary), list(keys))
+
+
+def missing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows that are not stored, or not as often. Rows are compared by digests, so wide ones stay put."""
+    digest = F.sha2(F.to_json(F.struct(*offered.columns), _EXACT_TIMES), 256).alias("_digest")
+    balance = offered.select(digest, F.lit(1).alias("n")).union(stored.select(digest, F.lit(-1)))
+    lacking = materialize(balance.groupBy("_digest").agg(F.sum("n").alias("_lacking")).where("_lacking > 0"))
+    once = offered.select("*", digest).join(broadcast_if_small(lacking), "_digest").dropDuplicates(["_digest"])
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_lacking"))).select(*offered.columns)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.operators.combine import union_all
 from civicmart.session import materialize
 
 EDGES_PER_TASK = 500_000
@@ -61,30 +62,31 @@ def shortest_paths(
     """The least total ``cost`` from any origin ``node`` to every node that can be reached.
 
     ``links`` are one-way, from ``src`` to ``dst``, at a whole ``cost`` that is not negative. Each step
-    runs Dijkstra's search within every block of links, from the nodes whose cost another block has
-    just lowered. The number of steps is how often a best path changes blocks, so ``keep_together``
-    should name columns, such as a route, that links which follow each other tend to share.
+    runs Dijkstra's search from the nodes whose cost another block has just lowered. It reads only the
+    blocks of links that leave those nodes, and writes only the costs that it lowers. The number of
+    steps is how often a best path changes blocks, so ``keep_together`` should name columns, such as a
+    route, that links which follow each other tend to share.
     """
     node_type = links.schema["src"].dataType.simpleString()
     links = materialize(links)
     ranges = links.repartitionByRange(_task_count(links.count(), edges_per_task), *keep_together, "src", "dst")
-    blocks = materialize(ranges.select(F.spark_partition_id().alias("block"), "src", "dst", "cost"))
-    entrances = blocks.selectExpr("block AS entered", "src AS node").distinct()
+    blocks = materialize(ranges.select("src", "dst", "cost", F.spark_partition_id().alias("block")), partition_by="block")
+    entrances = materialize(blocks.selectExpr("block AS entered", "src AS node").distinct())
 
-    best = origins.selectExpr("node", "0L AS cost", "-1 AS lowered_by").distinct()
+    lowered = [origins.selectExpr("node", "0L AS cost", "-1 AS lowered_by").distinct()]
     while True:
-        seeds = materialize(best.join(entrances, "node").where("entered != lowered_by"))
-        if seeds.isEmpty():
-            return best.select("node", "cost")
+        known = union_all(costs.selectExpr("node AS known_node", "cost AS known_cost") for costs in lowered)
+        seeds = materialize(lowered[-1].join(entrances, "node").where("entered != lowered_by"))
+        if not (seeded := [block for (block,) in seeds.select("entered").distinct().collect()]):
+            return known.groupBy("known_node").min("known_cost").toDF("node", "cost")
         reached = (
-            blocks.groupBy("block")
+            blocks.where(F.col("block").isin(seeded))
+            .groupBy("block")
             .cogroup(seeds.groupBy("entered"))
             .applyInPandas(_search_block, f"node {node_type}, cost bigint, lowered_by int")
         )
-        # A null sorts first, so a path that only equals the known cost does not count as news.
-        known = best.withColumn("lowered_by", F.lit(None).cast("int"))
-        cheapest = F.min(F.struct("cost", "lowered_by")).alias("cheapest")
-        best = materialize(known.unionByName(reached).groupBy("node").agg(cheapest).select("node", "cheapest.*"))
+        cheapest = reached.groupBy("node").agg(F.min(F.struct("cost", "lowered_by")).alias("best")).select("node", "best.*")
+        lowered.append(materialize(cheapest.join(known, F.expr("known_node = node AND known_cost <= cost"), "anti")))
 
 
 def merge_sets(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -118,9 +120,8 @@ def _find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _search_block(block: tuple, links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     onward, settled = defaultdict(list), {}
     queue = sorted(zip(seeds["cost"], seeds["node"], strict=True))
-    if queue:
-        for src, dst, cost in zip(links["src"], links["dst"], links["cost"], strict=True):
-            onward[src].append((dst, cost))
+    for src, dst, cost in zip(links["src"], links["dst"], links["cost"], strict=True):
+        onward[src].append((dst, cost))
     while queue:
         total, node = heapq.heappop(queue)
         if node not in settled:

@@ -65,25 +65,27 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="civicmart-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing has used yet, in this application's part of the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/civicmart-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str | None = None) -> str:
+    """A path in this application's part of the shared folder: a new one, or the same one for the same ``purpose``."""
+    name = uuid.uuid4() if purpose is None else uuid.uuid5(uuid.NAMESPACE_URL, purpose)
+    return f"{shared_folder(spark).rstrip('/')}/civicmart-{spark.sparkContext.applicationId}/{name.hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
-    Like a checkpoint, this cuts the lineage. Unlike one, it lets later steps skip columns, and tells
-    Spark the true size of the rows, so that its choice of join rests on a measurement.
+    Like a checkpoint, this cuts the lineage. Unlike one, it lets later steps skip columns, or the other
+    values of ``partition_by``, and tells Spark the true size of the rows, so that its choice of join
+    rests on a measurement.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

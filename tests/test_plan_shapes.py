@@ -1,15 +1,19 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from civicmart.analytics import jobs as analytics
+from civicmart.analytics.arrivals import prediction_error
+from civicmart.analytics.places import duplicate_groups
 from civicmart.feeds import TRANSIT
 from civicmart.ingest.landing import accepted
 from civicmart.models.staging import STAGING_MODELS, STG_WEATHER
+from civicmart.operators import graph
 from civicmart.quality import jobs as quality
-from civicmart.session import setting
+from civicmart.session import materialize, setting
 from civicmart.sources.inputs import read_table
 
 
@@ -69,3 +73,45 @@ def test_no_feed_is_parsed_twice_and_no_join_tries_all_pairs(spark, messy_dir, f
     assert payload_scans(plan) <= feeds
     assert sum("from_json" in line for line in plan.splitlines()) <= feeds
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+
+
+@pytest.fixture
+def skew_shows(spark):
+    """Spark's limits for a heavy key, scaled down to the size of a test."""
+    with ExitStack() as settings:
+        for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+            settings.enter_context(setting(spark, f"spark.sql.adaptive.{name}", "4k"))
+        settings.enter_context(setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"))
+        yield
+
+
+def test_one_call_with_most_predictions_is_split_over_tasks(spark, final_plan, skew_shows):
+    predictions = spark.range(20_000).selectExpr(
+        "IF(id % 10 = 0, string(id), 'heavy') AS trip_id",
+        *(f"'x' AS {name}" for name in ("start_date", "route_id", "stop_id")),
+        *(f"1L AS {name}" for name in ("stop_sequence", "direction_id", "arrival_delay_seconds")),
+        *(f"timestamp_seconds(id) AS {name}" for name in ("arrival_at", "recorded_at", "ingested_at")),
+    )
+    assert "skew=true" in final_plan(prediction_error(predictions))
+
+
+def test_one_trouble_with_most_reports_is_split_over_tasks(spark, final_plan, skew_shows):
+    reports = spark.range(20_000).selectExpr(
+        "string(id) AS service_request_id",
+        "IF(id % 10 = 0, string(id), 'heavy') AS service_name",
+        "timestamp_seconds(id % 69 * 3000) AS requested_datetime",
+        "37.5D AS latitude",
+        "-122.5D AS longitude",
+    )
+    assert re.search(r"skew=true\) \[group#", final_plan(duplicate_groups(reports)))
+
+
+def test_a_step_of_the_path_search_reads_only_the_blocks_it_enters(spark, monkeypatch, capsys):
+    def explain_and_materialize(rows, **options):
+        rows.explain()
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(graph, "materialize", explain_and_materialize)
+    apart = spark.range(0, 400, 2).selectExpr("id AS src", "id + 1 AS dst", "5L AS cost")
+    assert graph.shortest_paths(apart, spark.range(1).toDF("node"), edges_per_task=50).count() == 2
+    assert re.findall(r"PartitionFilters: \[[^]]*block#\d+ = (\d+)", capsys.readouterr().out) == ["0"]
