@@ -3,6 +3,7 @@
 Each snapshot is reduced to a few metrics: its volume, the share of nulls in each staged column, and
 the level of some values. What is normal is then learned per feed and metric from the quartiles over
 all snapshots, which the outliers themselves cannot drag along as they would a mean and deviation.
+Volume follows the clock, so it is learned for each hour of the day that has enough snapshots.
 """
 
 from collections.abc import Mapping
@@ -34,6 +35,9 @@ FENCE = 3.0
 # In a feed so steady that the quartiles coincide, these keep trifles from being flagged: a volume
 # within a factor of about 1.35, a null rate within 15 points, and a level within 0.3%.
 _LEAST_SPREAD = {VOLUME: "0.1D", NULL_RATE: "0.05D", LEVEL: "greatest(0.001D * abs(median), 1e-6)"}
+# An hour with fewer snapshots than this is judged by the norm of the whole day.
+MIN_SNAPSHOTS_PER_HOUR = 12
+_WHOLE_DAY = -1
 _QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
 
 
@@ -71,7 +75,8 @@ def unusual_snapshots(raw: Mapping[Feed, DataFrame], fence: float = FENCE) -> Da
     metrics = union_labelled("feed", {feed.name: snapshot_metrics(rows, feed) for feed, rows in raw.items()})
     # Volumes vary by factors and not by amounts, so they are judged on a logarithmic scale.
     score = F.when(is_volume, F.log1p("observed")).otherwise(F.col("observed"))
-    metrics = materialize(metrics.withColumn("score", score))
+    hour = F.when(is_volume, F.hour("ingested_at")).otherwise(_WHOLE_DAY)
+    metrics = materialize(metrics.withColumns({"score": score, "hour": hour}))
 
     # With few records a rate is coarse: one null among two is 50%. The band widens to allow for that.
     reach = fence * F.col("spread") + F.when(is_rate, 1 / F.sqrt("records")).otherwise(0.0)
@@ -81,9 +86,9 @@ def unusual_snapshots(raw: Mapping[Feed, DataFrame], fence: float = FENCE) -> Da
         rate = F.least(F.greatest(bound, F.lit(0.0)), F.lit(1.0))
         return F.when(is_volume, F.greatest(F.expm1(bound), F.lit(0.0))).when(is_rate, rate).otherwise(bound)
 
-    # There is one norm per declared metric, a few dozen whatever the data.
+    # There is one norm per declared metric and hour, about a hundred whatever the data.
     return (
-        metrics.join(F.broadcast(_learn_norms(metrics)), ["feed", "metric", "field"])
+        metrics.join(F.broadcast(_learn_norms(metrics)), ["feed", "metric", "field", "hour"])
         .withColumn("severity", F.greatest(low - F.col("score"), F.col("score") - high) / F.col("spread"))
         .where("severity > 0")
         .select(
@@ -109,8 +114,11 @@ def _metric(metric: str, field: str, observed: Column) -> Column:
 def _learn_norms(metrics: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("score", list(_QUARTILES.values()), accuracy=1000)
     least = F.coalesce(*(F.when(F.col("metric") == kind, F.expr(spread)) for kind, spread in _LEAST_SPREAD.items()))
+    metric = ["feed", "metric", "field"]
+    overall = metrics.groupBy(*metric).agg(quartiles.alias("overall"))
+    hourly = metrics.groupBy(*metric, "hour").agg(F.when(F.count("*") >= MIN_SNAPSHOTS_PER_HOUR, quartiles).alias("own"))
     return (
-        metrics.groupBy("feed", "metric", "field")
-        .agg(*(quartiles[i].alias(name) for i, name in enumerate(_QUARTILES)))
+        hourly.join(overall, metric)
+        .select(*metric, "hour", *(F.coalesce("own", "overall")[i].alias(name) for i, name in enumerate(_QUARTILES)))
         .withColumn("spread", F.greatest(F.col("upper_quartile") - F.col("lower_quartile"), least))
     )

@@ -8,27 +8,34 @@ from civicmart.operators.ranking import most_frequent
 
 
 def transit_corrections(transit_versions: DataFrame) -> DataFrame:
-    """The stop updates whose staged route or arrival delay is not what their first delivery said."""
-    version = F.struct(*STG_TRANSIT.version_order)
-    # Within the first delivery, the version is chosen that staging would have shown at the time.
-    earliest_first = F.struct(-F.unix_micros("ingested_at"), version.alias("version"))
+    """The stop updates whose deliveries disagree on the route or a delay, even if the last agrees with the first.
+
+    Each has its first and its staged values, its number of ``deliveries``, and how many different
+    ``variants`` those gave. Within one delivery, the version counts that staging would have shown.
+    """
+    values, keys = [name for name in STG_TRANSIT.version_order if name != "ingested_at"], STG_TRANSIT.keys
+    deliveries = transit_versions.groupBy(*keys, "ingested_at").agg(F.max(F.struct(*values)).alias("said"))
+    variants = deliveries.groupBy(*keys, "said").agg(
+        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"), F.count("*").alias("deliveries")
+    )
     return (
-        transit_versions.groupBy(*STG_TRANSIT.keys)
-        .agg(F.max(earliest_first)["version"].alias("original"), F.max(version).alias("staged"))
-        .where(
-            ~F.col("original.route_id").eqNullSafe(F.col("staged.route_id"))
-            | ~F.col("original.arrival_delay_seconds").eqNullSafe(F.col("staged.arrival_delay_seconds"))
+        variants.groupBy(*keys)
+        .agg(
+            F.min(F.struct("first_at", "said")).alias("original"),
+            F.max(F.struct("last_at", "said")).alias("staged"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("variants"),
         )
+        .where("variants > 1")
         .selectExpr(
             "trip_id",
             "stop_id",
             "recorded_at",
-            "original.route_id AS first_route_id",
-            "staged.route_id",
-            "original.arrival_delay_seconds AS first_delay_seconds",
-            "staged.arrival_delay_seconds",
-            "original.ingested_at AS first_ingested_at",
-            "staged.ingested_at",
+            *(column for name in values for column in (f"original.said.{name} AS first_{name}", f"staged.said.{name}")),
+            "original.first_at AS first_ingested_at",
+            "staged.last_at AS ingested_at",
+            "deliveries",
+            "variants",
         )
     )
 

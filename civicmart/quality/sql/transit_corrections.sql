@@ -1,17 +1,20 @@
--- The stop updates whose route or arrival delay changed after their first delivery.
--- uses: stg_transit
-WITH original AS (
-    SELECT DISTINCT ON (trip_id, stop_id, recorded_at) *
+-- The stop updates whose deliveries disagree on the route or on either delay.
+-- uses: transit_versions
+WITH deliveries AS (
+    SELECT DISTINCT ON (trip_id, stop_id, recorded_at, ingested_at) *, ingested_at AS delivered_at
     FROM transit_versions
-    ORDER BY ingested_at, route_id DESC, arrival_delay_seconds DESC
+    WHERE trip_id IS NOT NULL
+    ORDER BY route_id DESC, arrival_delay_seconds DESC, departure_delay_seconds DESC
 )
-SELECT staged.trip_id, staged.stop_id, staged.recorded_at, original.route_id AS first_route_id, staged.route_id,
-       original.arrival_delay_seconds AS first_delay_seconds, staged.arrival_delay_seconds,
-       original.ingested_at AS first_ingested_at, staged.ingested_at
-FROM stg_transit AS staged
-JOIN original
-    ON original.trip_id = staged.trip_id
-   AND original.stop_id IS NOT DISTINCT FROM staged.stop_id
-   AND original.recorded_at IS NOT DISTINCT FROM staged.recorded_at
-WHERE first_route_id IS DISTINCT FROM staged.route_id
-   OR first_delay_seconds IS DISTINCT FROM staged.arrival_delay_seconds
+SELECT trip_id, stop_id, recorded_at,
+       first(d.route_id ORDER BY delivered_at) AS first_route_id,
+       last(d.route_id ORDER BY delivered_at) AS route_id,
+       first(d.arrival_delay_seconds ORDER BY delivered_at) AS first_arrival_delay_seconds,
+       last(d.arrival_delay_seconds ORDER BY delivered_at) AS arrival_delay_seconds,
+       first(d.departure_delay_seconds ORDER BY delivered_at) AS first_departure_delay_seconds,
+       last(d.departure_delay_seconds ORDER BY delivered_at) AS departure_delay_seconds,
+       min(delivered_at) AS first_ingested_at, max(delivered_at) AS ingested_at, count(*) AS deliveries,
+       count(DISTINCT (d.route_id, d.arrival_delay_seconds, d.departure_delay_seconds)) AS variants
+FROM deliveries AS d
+GROUP BY trip_id, stop_id, recorded_at
+HAVING variants > 1

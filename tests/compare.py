@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civicmart import cross_check
-from civicmart.sources.inputs import SCHEMAS, table_path
 
 STATEMENTS = cross_check.statements()
 
@@ -17,10 +16,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB on UTC, with a view for each input table in the folder."""
     connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

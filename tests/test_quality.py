@@ -102,3 +102,14 @@ def test_exactly_the_planted_snapshots_are_unusual(spark):
         (at("00:05"), "level", "temperature_c"),
     ]
     assert flagged.where("observed BETWEEN normal_low AND normal_high").isEmpty()
+
+
+def test_volume_is_judged_by_the_hour_of_the_day(spark):
+    def poll(day, hour, size):
+        time = f"2024-03-{day:02} {hour:02}:00"
+        return time, trips(*(trip(f"t{n}", "A", time, s=60) for n in range(size)))
+
+    sizes = {3: 4, 5: 20, 8: 100, 12: 50}
+    usual = [poll(day, hour, size + size * (day % 5) // 10) for day in range(1, 21) for hour, size in sizes.items()]
+    flagged = anomalies.unusual_snapshots({TRANSIT: raw(spark, *usual, poll(21, 8, 5), poll(21, 3, 5))})
+    assert tuples(flagged, "ingested_at", "metric") == [(at("2024-03-21 08:00"), "volume")]
