@@ -1,4 +1,4 @@
-"""Jobs that report on the tables in ``data_dir``."""
+"""Jobs that report on the tables in ``data_dir``. Pass ``root`` to read the models that a lake has published."""
 
 from datetime import UTC, datetime
 
@@ -6,107 +6,113 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.analytics import arrivals, demand, incidents, network, places, punctuality, sketches, star, weather
 from civicmart.feeds import INCIDENTS, TRANSIT, WEATHER
-from civicmart.models import warehouse
-from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, trip_reports
-from civicmart.sources.inputs import read_raw, read_table
+from civicmart.models.published import Models
+from civicmart.models.staging import STG_TRANSIT, STG_WEATHER, trip_reports
+from civicmart.sources.inputs import read_table
 from civicmart.sources.lake import open_lake
 
 DEFAULT_AS_OF = datetime(2026, 12, 20, 12, tzinfo=UTC)
 
 
-def transit_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_star_lookup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The hourly transit fact with its calendar and route attributes."""
-    transit = STG_TRANSIT.load(spark, data_dir)
-    fact = warehouse.fact_transit_performance(transit)
-    return star.transit_star(fact, warehouse.dim_date(spark), warehouse.dim_route(transit))
+    models = Models(spark, data_dir, root)
+    transit = models.staged(TRANSIT)
+    fact = models.table("fact_transit_performance", transit)
+    return star.transit_star(fact, models.table("dim_date"), models.table("dim_route", transit))
 
 
-def rush_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def rush_hour_punctuality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each route's punctuality in and outside rush hours, on weekdays and weekends."""
-    return punctuality.by_rush_hour(STG_TRANSIT.load(spark, data_dir), warehouse.dim_date(spark))
+    models = Models(spark, data_dir, root)
+    return punctuality.by_rush_hour(models.staged(TRANSIT), models.table("dim_date"))
 
 
-def worst_stops_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_stops_per_route(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The five stops with the highest mean delay on each route."""
-    return punctuality.worst_stops(STG_TRANSIT.load(spark, data_dir))
+    return punctuality.worst_stops(Models(spark, data_dir, root).staged(TRANSIT))
 
 
-def route_rolling_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_rolling_punctuality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each route's daily punctuality beside its trailing seven-day figure."""
-    return punctuality.rolling_week(STG_TRANSIT.load(spark, data_dir))
+    return punctuality.rolling_week(Models(spark, data_dir, root).staged(TRANSIT))
 
 
-def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_percentiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The exact median and tail of each route's arrival delay."""
-    return punctuality.delay_percentiles(STG_TRANSIT.load(spark, data_dir))
+    return punctuality.delay_percentiles(Models(spark, data_dir, root).staged(TRANSIT))
 
 
-def route_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_disruption_spells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each unbroken stretch of hours in which a route was mostly not on time."""
-    return punctuality.disruption_spells(warehouse.fact_transit_performance(STG_TRANSIT.load(spark, data_dir)))
+    return punctuality.disruption_spells(Models(spark, data_dir, root).table("fact_transit_performance"))
 
 
-def stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The last known arrival of each trip at each of its stops, per service day."""
-    return arrivals.last_arrivals(arrivals.arrival_predictions(read_raw(spark, data_dir, TRANSIT)))
+    return arrivals.last_arrivals(arrivals.arrival_predictions(Models(spark, data_dir, root).snapshots(TRANSIT)))
 
 
-def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_delay_gain(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Between which stops each route loses or makes up time."""
-    return arrivals.segment_delay_gain(stop_arrivals(spark, data_dir))
+    return arrivals.segment_delay_gain(stop_arrivals(spark, data_dir, root))
 
 
-def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_headways(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The time between successive vehicles of a route at each stop, and how often they bunch."""
-    return arrivals.headways(stop_arrivals(spark, data_dir))
+    return arrivals.headways(stop_arrivals(spark, data_dir, root))
 
 
-def arrival_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_prediction_error(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How far the feed's earlier arrival predictions are from its last one, by route and lead time."""
-    return arrivals.prediction_error(arrivals.arrival_predictions(read_raw(spark, data_dir, TRANSIT)))
+    return arrivals.prediction_error(arrivals.arrival_predictions(Models(spark, data_dir, root).snapshots(TRANSIT)))
 
 
-def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_network_components(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Which stops form one connected network, and which are cut off."""
+    models = Models(spark, data_dir, root)
     # Trip and stop are part of the staging key, so the versions name the same pairs without being ranked.
-    return network.stop_networks(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT), with_delays=False))
+    return network.stop_networks(STG_TRANSIT.versions(models.snapshots(TRANSIT), with_delays=False))
 
 
-def travel_time_from_busiest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_time_from_busiest_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The shortest riding time from the busiest stop to every stop that can be reached from it."""
-    return network.travel_times_from_busiest_stop(stop_arrivals(spark, data_dir))
+    return network.travel_times_from_busiest_stop(stop_arrivals(spark, data_dir, root))
 
 
-def incident_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_star_lookup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The daily incident fact with its calendar and neighborhood attributes."""
-    staged = STG_INCIDENTS.load(spark, data_dir)
-    fact = warehouse.fact_incident_trends(staged)
-    return star.incident_star(fact, warehouse.dim_date(spark), warehouse.dim_neighborhood(staged))
+    models = Models(spark, data_dir, root)
+    staged = models.staged(INCIDENTS)
+    fact = models.table("fact_incident_trends", staged)
+    return star.incident_star(fact, models.table("dim_date"), models.table("dim_neighborhood", staged))
 
 
-def incident_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The history of each request's status and responsible agency, as dated periods."""
-    return incidents.status_history(read_raw(spark, data_dir, INCIDENTS))
+    return incidents.status_history(Models(spark, data_dir, root).snapshots(INCIDENTS))
 
 
-def incident_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_resolution_hours(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The daily incident fact with its resolution time filled in from the snapshot history."""
-    return incidents.trends_with_resolution(read_raw(spark, data_dir, INCIDENTS))
+    return incidents.trends_with_resolution(Models(spark, data_dir, root).snapshots(INCIDENTS))
 
 
-def incident_trends_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def incident_trends_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The daily incident fact as it stood at a past moment, wherever later pulls have restated it."""
-    return incidents.restatements(read_raw(spark, data_dir, INCIDENTS), as_of)
+    return incidents.restatements(Models(spark, data_dir, root).snapshots(INCIDENTS), as_of)
 
 
-def incident_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_weekly_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The daily incident fact by week, with subtotals per neighborhood, per week and overall."""
-    return incidents.weekly_rollup(warehouse.fact_incident_trends(STG_INCIDENTS.load(spark, data_dir)))
+    return incidents.weekly_rollup(Models(spark, data_dir, root).table("fact_incident_trends"))
 
 
-def top_services_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_services_per_neighborhood(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each neighborhood's three most requested services, with their share there and across the city."""
-    return incidents.top_services(STG_INCIDENTS.load(spark, data_dir))
+    return incidents.top_services(Models(spark, data_dir, root).staged(INCIDENTS))
 
 
 def incident_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +125,16 @@ def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.spikes(read_table(spark, data_dir, "provider_requests"))
 
 
-def nearest_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_neighborhood(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Place the requests that the facts drop for lack of a neighborhood, by the nearest centroid."""
-    staged = STG_INCIDENTS.load(spark, data_dir)
-    return places.nearest_neighborhoods(staged, warehouse.dim_neighborhood(staged))
+    models = Models(spark, data_dir, root)
+    staged = models.staged(INCIDENTS)
+    return places.nearest_neighborhoods(staged, models.table("dim_neighborhood", staged))
 
 
-def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_report_groups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Group the service requests that report the same trouble."""
-    return places.duplicate_groups(STG_INCIDENTS.load(spark, data_dir))
+    return places.duplicate_groups(Models(spark, data_dir, root).staged(INCIDENTS))
 
 
 def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,31 +142,35 @@ def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.hotspots(places.located_requests(read_table(spark, data_dir, "provider_requests")))
 
 
-def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_lead(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How the error of the temperature forecast grows with lead time."""
-    return weather.forecast_error(read_raw(spark, data_dir, WEATHER))
+    return weather.forecast_error(Models(spark, data_dir, root).snapshots(WEATHER))
 
 
-def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each route's delay and punctuality in dry hours, light rain and heavy rain."""
-    return weather.delay_by_rain(STG_TRANSIT.load(spark, data_dir), STG_WEATHER.load(spark, data_dir))
+    models = Models(spark, data_dir, root)
+    return weather.delay_by_rain(models.staged(TRANSIT), models.staged(WEATHER))
 
 
-def rain_incident_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_incident_correlation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Which services get more requests on rainy days."""
-    return weather.rain_correlation(STG_INCIDENTS.load(spark, data_dir), STG_WEATHER.load(spark, data_dir))
+    models = Models(spark, data_dir, root)
+    return weather.rain_correlation(models.staged(INCIDENTS), models.staged(WEATHER))
 
 
-def city_hourly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_hourly_overview(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weather, transit punctuality and new service requests side by side for every hour."""
-    staged = (model.load(spark, data_dir) for model in (STG_WEATHER, STG_TRANSIT, STG_INCIDENTS))
-    return weather.hourly_overview(*staged, warehouse.dim_date(spark))
+    models = Models(spark, data_dir, root)
+    staged = map(models.staged, (WEATHER, TRANSIT, INCIDENTS))
+    return weather.hourly_overview(*staged, models.table("dim_date"))
 
 
-def transit_forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_forecast_as_of(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each trip report with the forecast for its hour as it was known at that moment."""
-    reports = trip_reports(read_raw(spark, data_dir, TRANSIT))
-    return weather.forecast_known_at_report(reports, STG_WEATHER.versions(read_raw(spark, data_dir, WEATHER)))
+    models = Models(spark, data_dir, root)
+    reports = trip_reports(models.snapshots(TRANSIT))
+    return weather.forecast_known_at_report(reports, STG_WEATHER.versions(models.snapshots(WEATHER)))
 
 
 def approx_trip_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -169,9 +180,9 @@ def approx_trip_counts(spark: SparkSession, data_dir: str, root: str | None = No
     return sketches.distinct_trips_and_stops(stored)
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimate the median and tail of the arrival delay at every stop."""
-    return sketches.stop_delay_quantiles(STG_TRANSIT.load(spark, data_dir))
+    return sketches.stop_delay_quantiles(Models(spark, data_dir, root).staged(TRANSIT))
 
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

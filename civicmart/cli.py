@@ -16,6 +16,7 @@ from civicmart.session import build_session
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
+_FOLDERS = {"data_dir": "the folder that holds the input tables", "root": "the folder of the lake"}
 _PACKAGES = ("plans", "ingest", "models", "streaming", "quality", "drift", "analytics", "learning")
 
 
@@ -65,9 +66,10 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        _, folder, *options = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
+        for option in options:
             flag = f"--{option.name.replace('_', '-')}"
             command.add_argument(flag, default=option.default, **_OPTION_STYLES[option.annotation])
     return parser

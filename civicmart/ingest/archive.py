@@ -1,25 +1,32 @@
 """Export the raw layer as JSON lines in folders by feed and date, and load such an export back."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, Feed
-from civicmart.operators.combine import union_labelled
+from civicmart.operators.combine import missing_rows, union_labelled
 from civicmart.session import configure, side_by_side
+from civicmart.sources.folders import Folder
 from civicmart.sources.inputs import RAW_COLUMNS, RAW_SCHEMA
 from civicmart.sources.lake import Lake
 
+logger = logging.getLogger(__name__)
+
 # Spark's default layout stops at milliseconds, which would reorder versions.
 _LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}
 
 
 def write_archive(raw: Mapping[Feed, DataFrame], folder: str, compression: str = "none") -> None:
-    """Write one line per snapshot to ``<folder>/feed=<feed>/ingest_date=<date>``. The folder must be new."""
+    """Write a line for each snapshot that the archive lacks to ``<folder>/feed=<feed>/ingest_date=<date>``."""
     snapshots = union_labelled("feed", {feed.name: rows.select(*RAW_COLUMNS) for feed, rows in raw.items()})
-    writer = snapshots.withColumn("ingest_date", F.to_date("ingested_at")).write
+    if Folder(snapshots.sparkSession, folder).names():
+        snapshots = missing_rows(snapshots, read_archive(snapshots.sparkSession, folder))
+    writer = snapshots.withColumn("ingest_date", F.to_date("ingested_at")).write.mode("append")
     writer.partitionBy("feed", "ingest_date").options(**_LINE_FORMAT).json(folder, compression=compression)
+    logger.info("The archive is in %s", folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +35,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return reader.options(**_LINE_FORMAT, mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
 
 
-def restore(lake: Lake, folder: str, load: str | None = None) -> None:
-    """Append an archive to the raw tables. A line that lacks a required field fails its feed's load."""
+def restore(lake: Lake, folder: str) -> None:
+    """Append what the raw tables lack of an archive. A line without a required field fails its feed's load."""
     lines = read_archive(lake.spark, folder)
-    side_by_side(lake.spark, lambda feed: lake.append(feed, lines.where(lines.feed == feed.name), load), FEEDS)
+    side_by_side(lake.spark, lambda feed: lake.top_up(feed, lines.where(lines.feed == feed.name)), FEEDS)
 
 
 def daily_volume(raw: Mapping[Feed, DataFrame]) -> DataFrame:

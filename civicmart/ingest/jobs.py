@@ -33,11 +33,17 @@ def ingest_incidents(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def ingest_response_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land a folder that holds one file per response, and return one row per landed file."""
+    """Land a folder that holds one file per response, and return one row per landed file.
+
+    An empty file is quarantined like any other bad response. So is one whose path does not tell its
+    feed, id and time, with the path for its excerpt.
+    """
     # Opening small files is the costly part, so they are gathered into one table first.
-    responses = materialize(read_response_files(spark, data_dir))
-    landing.land(open_lake(spark, root), responses)
-    return union_all(landing.accepted(responses, feed) for feed in FEEDS)
+    files, lake = materialize(read_response_files(spark, data_dir)), open_lake(spark, root)
+    is_named = F.expr("feed IS NOT NULL AND response_id IS NOT NULL AND fetched_at IS NOT NULL")
+    landing.land(lake, files.where(is_named))
+    landing.quarantine_misnamed(lake, files.where(~is_named))
+    return union_all(landing.accepted(files.where(is_named), feed) for feed in FEEDS)
 
 
 def rejected_responses(
@@ -92,11 +98,17 @@ def append_raw_batches(spark: SparkSession, data_dir: str, root: str | None = No
     return batches.append_batches(open_lake(spark, root), read_table(spark, data_dir, "append_batches"))
 
 
-def archive_and_restore_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export the raw tables as JSON lines, load them into a lake, and sum up what arrived there."""
-    folder, lake = scratch_folder(spark), open_lake(spark, root)
-    archive.write_archive(read_all_raw(spark, data_dir), folder)
-    archive.restore(lake, folder)
+def archive_and_restore_raw(
+    spark: SparkSession, data_dir: str, root: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Export the raw tables as JSON lines, load them into a lake, and sum up what arrived there.
+
+    Both steps add only what the archive or the lake lacks, so a second run adds nothing. Without an
+    ``archive_dir`` the export is a trial in the shared folder.
+    """
+    archive_dir, lake = archive_dir or scratch_folder(spark), open_lake(spark, root)
+    archive.write_archive(read_all_raw(spark, data_dir), archive_dir)
+    archive.restore(lake, archive_dir)
     return archive.daily_volume({feed: lake.read(RAW, feed.name) for feed in FEEDS})
 
 

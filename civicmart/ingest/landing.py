@@ -6,24 +6,26 @@ payload says is a matter for staging and the quality checks. Landing needs no sh
 """
 
 import logging
+import uuid
 from codecs import BOM_UTF8
 from collections.abc import Sequence
-from functools import partial
-from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, INCIDENTS, RECORD_CAP, Feed
 from civicmart.functions.json_sql import is_json
-from civicmart.session import side_by_side
+from civicmart.sources.append_log import DATE, require_value
 from civicmart.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 BAD_STATUS, BAD_ENCODING, BAD_JSON = REJECT_REASONS = ("bad_status", "bad_encoding", "bad_json")
+BAD_NAME = "bad_name"
 EXCERPT_LENGTH = 500
 
+_REJECTED = "rejected"
+
 
 class RejectedResponseError(RuntimeError):
     """In strict mode, a response that cannot land."""
@@ -62,22 +64,18 @@ def accepted(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected(responses: DataFrame) -> DataFrame:
     """The responses that cannot land, each with its reason and the start of its body."""
-    bad = check_responses(responses).where("reason IS NOT NULL")
-    excerpt = F.substring("text", 1, EXCERPT_LENGTH).alias("excerpt")
-    return bad.select("response_id", "feed", "fetched_at", "status_code", "reason", excerpt)
+    return check_responses(responses).where("reason IS NOT NULL").select(*_rejection())
 
 
 def quarantine(lake: Lake, responses: DataFrame, load: str | None = None, strict: bool = False) -> DataFrame:
     """Store and report the responses that cannot land. With ``strict``, any such response is an error."""
-    stored = lake.quarantine.append(rejected(responses), load)
-    if strict and (first := stored.orderBy("fetched_at", "response_id").first()):
-        raise RejectedResponseError(
-            f"Response {first.response_id} of feed {first.feed} has {first.reason}, "
-            f"with status {first.status_code}: {first.excerpt}"
-        )
-    if count := stored.count():
-        logger.warning("%d responses did not land; see %s", count, lake.quarantine.folder.uri)
-    return stored
+    return _report(lake, lake.quarantine.append(rejected(responses), load), strict)
+
+
+def quarantine_misnamed(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store and report response files whose ``path`` does not say what they are."""
+    rows = files.withColumns({"reason": F.lit(BAD_NAME), "text": F.col("path")}).select(*_rejection())
+    return _report(lake, lake.quarantine.append(rows), strict=False)
 
 
 def land(
@@ -89,22 +87,29 @@ def land(
 ) -> None:
     """Land the responses of the given feeds, without deduplicating. Other feeds are ignored.
 
-    Naming the ``load`` makes the call safe to repeat: it then writes only what a stopped run left
-    out. With ``strict``, one rejected response keeps all of them from landing.
-    """
-    responses = responses.where(F.col("feed").isin([feed.name for feed in feeds]))
+    Each response is read, checked and written once, into a folder for its destination that then becomes
+    a load of that table. The files have the columns of both kinds of table, and each reads its own.
 
-    def land_feed(feed: Feed) -> None:
-        stored = lake.append(feed, accepted(responses, feed), load)
-        if feed == INCIDENTS:
-            warn_about_capped_pulls(stored)
+    Naming the ``load`` makes the call safe to repeat: it then adds only what a stopped run left out.
+    With ``strict``, one rejected response keeps all of them from landing.
+    """
+    load, draft, is_good = load or uuid.uuid4().hex, lake.root / f"_landing/{uuid.uuid4().hex}", F.isnull("reason")
+    tags = F.create_map(*(F.lit(part) for feed in feeds for part in (feed.name, feed.source)))
+    sorted_out = check_responses(responses.where(F.col("feed").isin([feed.name for feed in feeds]))).select(
+        F.when(is_good, F.col("feed")).otherwise(_REJECTED).alias("destination"),
+        F.to_date("fetched_at").alias(DATE),
+        F.when(is_good, require_value("fetched_at")).alias("ingested_at"),
+        tags[F.col("feed")].alias("source"),
+        F.when(is_good, F.col("text")).alias("raw_data"),
+        *_rejection(),
+    )
+    if not all(log.has(load) for log in (lake.quarantine, *map(lake.raw_log, feeds))):
+        sorted_out.write.parquet(draft.uri, partitionBy=["destination", DATE])
 
-    writes = [partial(land_feed, feed) for feed in feeds]
-    if strict:
-        quarantine(lake, responses, load, strict=True)
-    else:
-        writes.append(partial(quarantine, lake, responses, load))
-    side_by_side(lake.spark, call, writes)
+    _report(lake, lake.quarantine.adopt(draft / f"destination={_REJECTED}", load), strict)
+    stored = {feed: lake.adopt(feed, draft / f"destination={feed.name}", load) for feed in feeds}
+    if INCIDENTS in stored:
+        warn_about_capped_pulls(stored[INCIDENTS])
 
 
 def with_record_count(pulls: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
@@ -123,3 +128,20 @@ def warn_about_capped_pulls(pulls: DataFrame, cap: int = RECORD_CAP) -> None:
     """Log one warning for each pull that hit the record cap."""
     for pull in capped_pulls(pulls, cap).hint("rebalance").toLocalIterator():
         logger.warning("The pull of %s has exactly %d records and may be cut off", pull.ingested_at, cap)
+
+
+def _rejection() -> list[Column | str]:
+    """The quarantine's columns of a checked response."""
+    excerpt = F.when(F.isnotnull("reason"), F.substring("text", 1, EXCERPT_LENGTH)).alias("excerpt")
+    return ["response_id", "feed", "fetched_at", "status_code", "reason", excerpt]
+
+
+def _report(lake: Lake, quarantined: DataFrame, strict: bool) -> DataFrame:
+    if strict and (first := quarantined.orderBy("fetched_at", "response_id").first()):
+        raise RejectedResponseError(
+            f"Response {first.response_id} of feed {first.feed} has {first.reason}, "
+            f"with status {first.status_code}: {first.excerpt}"
+        )
+    if count := quarantined.count():
+        logger.warning("%d responses did not land; see %s", count, lake.quarantine.folder.uri)
+    return quarantined

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.analytics.demand import daily_counts
 from civicmart.analytics.places import located_requests
+from civicmart.feeds import TRANSIT, WEATHER
 from civicmart.learning import delays, intake, volume
 from civicmart.learning.zones import assign_zones, learn_centres
-from civicmart.models.staging import STG_TRANSIT, STG_WEATHER
-from civicmart.models.warehouse import fact_transit_performance
+from civicmart.models.published import Models
 from civicmart.sources.inputs import read_table
 
 DELAY_CUTOFF = datetime(2026, 12, 27, tzinfo=UTC)
@@ -17,10 +17,13 @@ INTAKE_CUTOFF = datetime(2026, 12, 6, tzinfo=UTC)
 FIRST_FORECAST_DAY = date(2026, 12, 27)
 
 
-def predict_route_delay(spark: SparkSession, data_dir: str, cutoff: datetime = DELAY_CUTOFF) -> DataFrame:
+def predict_route_delay(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DELAY_CUTOFF, root: str | None = None
+) -> DataFrame:
     """Predict each route's mean delay per hour from the calendar, the weather and its recent delays."""
-    fact = fact_transit_performance(STG_TRANSIT.load(spark, data_dir))
-    return delays.predict_delays(fact, STG_WEATHER.load(spark, data_dir), cutoff)
+    models = Models(spark, data_dir, root)
+    fact = models.table("fact_transit_performance")
+    return delays.predict_delays(fact, models.staged(WEATHER), cutoff)
 
 
 def predict_request_agency(spark: SparkSession, data_dir: str, cutoff: datetime = INTAKE_CUTOFF) -> DataFrame:

@@ -1,15 +1,15 @@
 """Keep stored staging, dimensions and facts current from new snapshots, without reading the history again.
 
-Staging is stored by the day of each row's event time, and an increment rewrites only the days it
-touches. Everything derived is recomputed for those days rather than adjusted, which is the only
-way for a correction to lower a maximum or an exact distinct count.
+Staging is stored by the day of each row's event time, and an increment adds only its own rows to it.
+Everything derived is recomputed for the days touched rather than adjusted, which is the only way for
+a correction to lower a maximum or an exact distinct count.
 
 Every step can be repeated. An upsert is idempotent, because the latest version of a key does not
 depend on how often it is seen, and each derived table records which version of its inputs it
 reflects, so a run that stopped between two tables catches up with the next increment.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from civicmart.models import warehouse
 from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
 from civicmart.models.warehouse import seen_overall
-from civicmart.operators.combine import broadcast_if_small
 from civicmart.session import configure, scratch_folder
 from civicmart.sources.folders import Folder
-from civicmart.sources.stored import DatedTable, WholeTable
+from civicmart.sources.stored import DatedTable, KeyedTable, WholeTable
 
 _DEGREES = ("latitude", "longitude")
 
@@ -38,9 +37,13 @@ class LiveTables:
         """A table that is stored by day."""
         return DatedTable(self.folder / name, time_column)
 
-    def staging(self, model: StagingModel) -> DatedTable:
+    def keyed(self, name: str, time_column: str, keys: Sequence[str], order: Sequence[str] = ()) -> KeyedTable:
+        """A table that is stored by day and upserted into."""
+        return KeyedTable(self.folder / name, time_column, keys, order)
+
+    def staging(self, model: StagingModel) -> KeyedTable:
         """The stored form of a staging model."""
-        return self.dated(model.name, model.event_time)
+        return self.keyed(model.name, model.event_time, model.keys, model.version_order)
 
     @property
     def transit_fact(self) -> DatedTable:
@@ -63,8 +66,7 @@ class LiveTables:
 
     def stage(self, model: StagingModel, snapshots: DataFrame) -> None:
         """Upsert the versions in new snapshots. An older version that arrives late changes nothing."""
-        moving_keys = () if model.event_time in model.keys else model.keys
-        upsert(self.staging(model), model.build(snapshots), model.latest, moving_keys)
+        self.staging(model).upsert(model.build(snapshots))
 
     def refresh_transit_fact(self) -> None:
         """Recompute the hourly transit fact for the days on which staging has changed."""
@@ -104,29 +106,6 @@ class LiveTables:
         return table.read()
 
 
-def upsert(
-    table: DatedTable, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_keys: tuple[str, ...] = ()
-) -> None:
-    """Merge rows, one per key, into a table. ``resolve`` reduces stored and new rows to one per key.
-
-    Give ``moving_keys`` if a new version can fall on another day than the one it replaces. Those
-    keys are then looked up in the whole table, which reads just them and the time column.
-    """
-    if not table.exists():
-        table.replace_days(rows)
-        return
-    rows.persist()
-    try:
-        days = table.days_of(rows)
-        if days and moving_keys:
-            wanted = broadcast_if_small(rows.select(*moving_keys))
-            days |= table.days_of(table.read().join(wanted, list(moving_keys), "left_semi"))
-        if days:
-            table.replace_days(resolve(table.read(days).unionByName(rows)), days)
-    finally:
-        rows.unpersist()
-
-
 def refresh(target: DatedTable, compute: Callable[..., DataFrame], *sources: DatedTable) -> None:
     """Recompute the days on which any source has changed. A day that ends up empty disappears.
 

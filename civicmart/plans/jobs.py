@@ -1,5 +1,7 @@
 """Jobs that run whole flows over the tables in ``data_dir``. Pass ``root`` to work on a lasting lake."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +11,33 @@ from civicmart.models.staging import STG_INCIDENTS, STG_TRANSIT
 from civicmart.operators.combine import join_nulls_equal, union_labelled
 from civicmart.plans import adhoc
 from civicmart.plans.build import layer_of, rebuild
+from civicmart.plans.compaction import compact_raw
 from civicmart.plans.incremental import LiveTables
+from civicmart.plans.recovery import recover
 from civicmart.quality.assertions import evaluate_assertions
 from civicmart.session import scratch_folder, side_by_side
+from civicmart.sources.append_log import FILE_BYTES
 from civicmart.sources.folders import Folder
 from civicmart.sources.inputs import raw_name, read_raw, read_table, stream_table
-from civicmart.sources.lake import LAYERS, RAW, STAGING, Lake, open_lake
+from civicmart.sources.lake import RAW, STAGING, Lake, NamesTakenError, open_lake, reopen_lake
 from civicmart.streaming.landing import start_landing
 
+logger = logging.getLogger(__name__)
+
 
 def setup_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create the layers and raw tables, load the history, and show that a second setup changes nothing.
 
-    Even a trial run takes the plain layer names, unless another lake already has them.
+    Even a trial run takes the plain layer names, and comes back to the same lake for the same
+    ``data_dir``. Only if another lake has those names does it take prefixed ones, with a warning.
     """
-    if root is None and not any(spark.catalog.databaseExists(layer) for layer in LAYERS):
-        root = scratch_folder(spark)
-    lake = open_lake(spark, root)
+    try:
+        lake = open_lake(spark, root or scratch_folder(spark, purpose=f"layers for {data_dir}"))
+    except NamesTakenError as error:
+        if root is not None:
+            raise
+        lake = open_lake(spark)
+        logger.warning("The layers are named %s*, because %s", lake.prefix, error)
     _load_history(lake, data_dir)
     lake.set_up()
 
@@ -121,8 +133,18 @@ def refresh_transit_facts(spark: SparkSession, data_dir: str, root: str | None =
     return join_nulls_equal(live.transit_fact.read(), before, keys, "left")
 
 
+def recover_blocked_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the stored snapshots that fail staging, and rebuild every model from all the others."""
+    return recover(open_lake(spark, root, raw_dir=data_dir))
+
+
+def compact_raw_logs(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files in a lake's raw tables into few per day."""
+    return compact_raw(reopen_lake(spark, root), file_bytes)
+
+
 def _load_history(lake: Lake, data_dir: str) -> None:
-    """Copy the folder's snapshot tables into the raw layer, unless they are there already."""
+    """Copy into the raw layer whatever it lacks of the folder's snapshot tables."""
     spark = lake.spark
     if Folder(spark, data_dir).uri != (lake.root / RAW).uri:
-        side_by_side(spark, lambda feed: lake.append(feed, read_raw(spark, data_dir, feed), "history"), FEEDS)
+        side_by_side(spark, lambda feed: lake.top_up(feed, read_raw(spark, data_dir, feed)), FEEDS)

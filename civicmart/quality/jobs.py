@@ -1,4 +1,7 @@
-"""Jobs that check the tables in ``data_dir`` and the models built from them."""
+"""Jobs that check the tables in ``data_dir`` and the models built from them.
+
+With ``root``, the models are checked as that lake has published them, and not as rebuilt copies.
+"""
 
 from collections.abc import Sequence
 
@@ -6,28 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, INCIDENTS, TRANSIT, WEATHER, Feed
-from civicmart.models.staging import STAGING_MODELS, STG_INCIDENTS, STG_TRANSIT
-from civicmart.models.warehouse import TABLES_BY_FEED, dim_date
+from civicmart.models.published import Models
+from civicmart.models.staging import STAGING_MODELS, STG_TRANSIT
+from civicmart.models.warehouse import TABLES_BY_FEED
 from civicmart.operators.combine import union_all, union_labelled
-from civicmart.quality import anomalies, assertions, completeness, consistency, payloads, polling
+from civicmart.quality import anomalies, assertions, completeness, consistency, payloads, polling, published
 from civicmart.session import materialize, side_by_side
 from civicmart.sources.inputs import read_all_raw, read_raw, read_table
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Evaluate the 22 declared column assertions over the nine models."""
-    return assertions.evaluate_assertions(_models(spark, data_dir, FEEDS))
+    return assertions.evaluate_assertions(_with_tables(Models(spark, data_dir, root), FEEDS))
 
 
-def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_key_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check the four foreign keys of the two facts, and the grain of each."""
-    return assertions.check_star_keys(_models(spark, data_dir, [TRANSIT, INCIDENTS]))
+    return assertions.check_star_keys(_with_tables(Models(spark, data_dir, root), [TRANSIT, INCIDENTS]))
+
+
+def check_published_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Test a lake as it stands: all assertions, the star's keys, and whether each table is current."""
+    return published.check_published(_with_tables(Models(spark, f"{root}/raw", root, stored_only=True), FEEDS))
 
 
-def failing_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def failing_staged_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the staged rows behind each failed not-null assertion, so they can be traced to a snapshot."""
+    models = Models(spark, data_dir, root)
     failing = {
-        model.name: assertions.rows_with_nulls(model.load(spark, data_dir), list(assertions.ASSERTIONS[model.name]))
+        model.name: assertions.rows_with_nulls(models.staged(model.feed), list(assertions.ASSERTIONS[model.name]))
         for model in STAGING_MODELS.values()
     }
     return union_labelled("model", failing).select(
@@ -80,10 +90,10 @@ def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.repeated_request_ids(read_table(spark, data_dir, "provider_requests"))
 
 
-def reconcile_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure what the daily pulls missed or left stale, against the provider's list."""
     requests = read_table(spark, data_dir, "provider_requests")
-    return completeness.reconcile(requests, STG_INCIDENTS.load(spark, data_dir))
+    return completeness.reconcile(requests, Models(spark, data_dir, root).staged(INCIDENTS))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,20 +117,22 @@ def poll_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.run_outcomes(read_table(spark, data_dir, "feed_responses"))
 
 
-def transit_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_report_lateness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure how late trip reports and their repeats arrive: how far back a refresh has to reach."""
-    return polling.report_lateness(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT), with_delays=False))
+    models = Models(spark, data_dir, root)
+    return polling.report_lateness(STG_TRANSIT.versions(models.snapshots(TRANSIT), with_delays=False))
 
 
-def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the stop updates that a later delivery moved to another route or gave another delay."""
-    return consistency.transit_corrections(STG_TRANSIT.versions(read_raw(spark, data_dir, TRANSIT)))
+    return consistency.transit_corrections(STG_TRANSIT.versions(Models(spark, data_dir, root).snapshots(TRANSIT)))
 
 
-def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_spelling_variants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Find the routes and neighborhoods that are only another spelling of a more frequent one."""
-    routes = consistency.spelling_variants(STG_TRANSIT.load(spark, data_dir), "route_id")
-    neighborhoods = consistency.spelling_variants(STG_INCIDENTS.load(spark, data_dir), "neighborhood")
+    models = Models(spark, data_dir, root)
+    routes = consistency.spelling_variants(models.staged(TRANSIT), "route_id")
+    neighborhoods = consistency.spelling_variants(models.staged(INCIDENTS), "neighborhood")
     return union_labelled("dimension", {"dim_route": routes, "dim_neighborhood": neighborhoods})
 
 
@@ -129,11 +141,10 @@ def detect_unusual_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_snapshots(read_all_raw(spark, data_dir))
 
 
-def _models(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
+def _with_tables(models: Models, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     """The calendar and the feeds' models by name, with each feed staged just once."""
-    staged = side_by_side(spark, lambda feed: materialize(STAGING_MODELS[feed].load(spark, data_dir)), feeds)
-    models = {"dim_date": dim_date(spark)}
+    found = {"dim_date": models.table("dim_date")}
+    staged = side_by_side(found["dim_date"].sparkSession, lambda feed: materialize(models.staged(feed)), feeds)
     for feed, rows in zip(feeds, staged, strict=True):
-        models[STAGING_MODELS[feed].name] = rows
-        models |= {name: build(rows) for name, build in TABLES_BY_FEED[feed].items()}
-    return models
+        found |= {STAGING_MODELS[feed].name: rows} | {name: models.table(name, rows) for name in TABLES_BY_FEED[feed]}
+    return found

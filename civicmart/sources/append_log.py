@@ -1,23 +1,38 @@
 """An append-only Parquet table in which every load appears whole, and only once."""
 
+import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.operators.combine import union_all
 from civicmart.sources.folders import Folder
 
+DATE = "ingest_date"
+FILE_BYTES = 128 * 1024 * 1024
+
+_MERGED, _NOTES = "_merged", "_compactions"
+
 
 class AppendLog:
-    """A table with one subfolder per load.
+    """A table in folders ``load=<name>/ingest_date=<UTC date of the time column>``.
 
     A load is written under a hidden name, which readers skip, and renamed when it is complete.
+
+    Compaction writes merged files aside, and then one small note that names the loads it has taken in
+    and the folders that now hold their rows. Nothing is moved, so a stream that follows the loads sees
+    no row twice, and a load that arrives meanwhile is simply one that the note does not name.
     """
 
-    def __init__(self, folder: Folder, schema: str, required: Sequence[str] = ()):
+    def __init__(self, folder: Folder, schema: str, time_column: str, required: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.time_column = time_column
         self.required = required
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
@@ -26,21 +41,120 @@ class AppendLog:
         A null in a required column fails the whole load, since Parquet would not refuse it. Name the
         ``load`` to make the call safe to repeat: a load of that name is stored at most once.
         """
-        target = self.folder / f"load-{load or uuid.uuid4().hex}"
-        if not target.exists():
-            draft = self.folder / f"_{uuid.uuid4().hex}"
-            checks = {
-                name: F.coalesce(name, F.raise_error(F.lit(f"Required field {name} is null")))
-                for name in self.required
-            }
-            rows.withColumns(checks).write.parquet(draft.uri)
+        load, draft = load or uuid.uuid4().hex, self.folder / f"_{uuid.uuid4().hex}"
+        if not self.has(load):
+            checked = rows.withColumns({name: require_value(name) for name in self.required})
+            checked.withColumn(DATE, F.to_date(self.time_column)).write.parquet(draft.uri, partitionBy=DATE)
+        return self.adopt(draft, load)
+
+    def adopt(self, draft: Folder, load: str) -> DataFrame:
+        """Make a load out of a folder of dates on the same file system, unless it exists, and return its rows."""
+        target = self.folder / _load_folder(load)
+        if not self.has(load):
+            draft.create()
+            self.folder.create()
             draft.rename_to(target)
-        return self._scan(target)
+        folders = [target.uri] if target.exists() else []
+        return self.folder.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def has(self, load: str) -> bool:
+        """Whether a load has been stored, even if its own folder has since been cleared away."""
+        return (self.folder / _load_folder(load)).exists() or _load_folder(load) in self._note()["loads"]
+
+    def location(self) -> str:
+        """A path, or after a compaction a pattern of paths, below which every row lies exactly once."""
+        note = self._note()
+        if not note["parts"]:
+            return self.folder.uri
+        return f"{self.folder.uri}/{{{','.join(note['parts'] + self._loads_after(note))}}}"
 
     def read(self) -> DataFrame:
         """The rows of all loads that are complete now."""
-        self.folder.create()
-        return self._scan(self.folder)
+        return self.by_date().drop(DATE)
+
+    def by_date(self, *also: str) -> DataFrame:
+        """All rows with their ``ingest_date``, and ``also`` any of Spark's columns about their files.
+
+        A filter on the date skips the folders of all others.
+        """
+        note = self._note()
+        return self._scan(note["parts"] + self._loads_after(note), *also)
+
+    def compact(self, payload: str, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge each date into files of about ``file_bytes`` of ``payload``, and return the dates rewritten.
+
+        A date that has a fitting number of files is left alone, and is not even read again until a load
+        adds to it or the size changes.
+        """
+        note = self._note()
+        loads = self._loads_after(note)
+        added = [f"{load}/{date}" for load in loads for date in (self.folder / load).names()]
+        parts = note["parts"] + added
+        suspects = set(map(_date_of, added if note.get("file_bytes") == file_bytes else parts))
+        if not suspects:
+            return []
+        sizes = (
+            self._scan((part for part in parts if _date_of(part) in suspects), "_metadata.file_path")
+            .groupBy(DATE)
+            .agg(F.sum(F.octet_length(payload)) / file_bytes, F.count_distinct("file_path"))
+        )
+        wanted = {
+            date.isoformat(): max(1, math.ceil(fill))
+            for date, fill, files in sizes.collect()
+            if not fill / 2 <= files <= fill + 1
+        }
+        if wanted:
+            merged = self._merge([part for part in parts if _date_of(part) in wanted], wanted)
+            parts = [part for part in parts if _date_of(part) not in wanted] + merged
+        number = note["number"] + 1
+        content = {"number": number, "loads": note["loads"] + loads, "parts": parts, "file_bytes": file_bytes}
+        (self.folder / _NOTES).add_note(number, json.dumps(content))
+        return sorted(wanted)
+
+    def unused_folders(self) -> list[str]:
+        """The folders whose rows a compaction has replaced. A retention job may remove those that are old enough."""
+        note = self._note()
+        writes = note["loads"] + [f"{_MERGED}/{name}" for name in (self.folder / _MERGED).names()]
+        parts = {f"{write}/{date}" for write in writes for date in (self.folder / write).names()}
+        return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(note["parts"]))]
+
+    def _merge(self, parts: list[str], files_by_date: dict[str, int]) -> list[str]:
+        """Write the parts' rows anew, with one task for each file, and return the new parts."""
+        tasks, plan = 0, []
+        for date, files in files_by_date.items():
+            plan += [F.lit(date), F.array(F.lit(tasks), F.lit(files))]
+            tasks += files
+        share = F.create_map(*plan)[F.col(DATE).cast("string")]
+        # A row's place in its file is the same on a retry, and spreads even identical rows evenly.
+        task = share[0] + F.pmod(F.hash("file_path") + F.col("row_index"), share[1])
+        write = f"{_MERGED}/{_load_folder(uuid.uuid4().hex)}"
+        rows = self._scan(parts, "_metadata.file_path", "_metadata.row_index").repartitionById(tasks, task.cast("int"))
+        rows.drop("file_path", "row_index").write.parquet((self.folder / write).uri, partitionBy=DATE)
+        return [f"{write}/{DATE}={date}" for date in files_by_date]
+
+    def _scan(self, folders: Iterable[str], *also: str) -> DataFrame:
+        spark, schema, by_base = self.folder.spark, f"{self.schema}, load string, {DATE} date", defaultdict(list)
+        for folder in folders:
+            base = self.folder / _MERGED if folder.startswith(_MERGED) else self.folder
+            by_base[base.uri].append(f"{self.folder.uri}/{folder}")
+        scans = [spark.read.schema(schema).option("basePath", base).parquet(*uris) for base, uris in by_base.items()]
+        return union_all(scan.select("*", *also).drop("load") for scan in scans or [spark.read.schema(schema).parquet()])
+
+    def _note(self) -> dict:
+        return json.loads((self.folder / _NOTES).last_note() or '{"number": 0, "loads": [], "parts": []}')
+
+    def _loads_after(self, note: dict) -> list[str]:
+        return sorted(set(self.folder.names()).difference(note["loads"]))
+
+
+def require_value(name: str) -> Column:
+    """A column that fails the job where it is null."""
+    return F.coalesce(name, F.raise_error(F.lit(f"Required field {name} is null")))
+
+
+def _load_folder(load: str) -> str:
+    return f"load={quote(load, safe='')}"
+
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.uri, recursiveFileLookup=True)
+def _date_of(part: str) -> str:
+    return part.rpartition("=")[2]

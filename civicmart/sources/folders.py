@@ -38,6 +38,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def rename_to(self, target: "Folder") -> None:
         """Take a name that must still be free."""
         if target.exists() or not self._files.rename(self._path, target._path):

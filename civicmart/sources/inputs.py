@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.feeds import FEEDS, Feed
 from civicmart.session import configure
+from civicmart.sources.append_log import AppendLog
+from civicmart.sources.folders import Folder
 
 # One whole response per row. All three fields are required.
 RAW_SCHEMA = "ingested_at timestamp, source string, raw_data string"
@@ -47,9 +49,17 @@ def raw_name(feed: Feed) -> str:
     return f"raw_{feed.name}"
 
 
+def snapshot_log(folder: Folder) -> AppendLog:
+    """The raw table in a folder, as a log of loads."""
+    return AppendLog(folder, RAW_SCHEMA, "ingested_at", required=RAW_COLUMNS)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).options(**_options(name)).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if SCHEMAS[name] == RAW_SCHEMA:
+        path = snapshot_log(Folder(spark, path)).location()
+    return configure(spark).read.schema(SCHEMAS[name]).options(**_options(name)).parquet(path)
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

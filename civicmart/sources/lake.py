@@ -1,26 +1,40 @@
 """The lake: three layers of folders below one root, and their names in Spark's catalog."""
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmart.feeds import FEEDS, Feed
 from civicmart.functions.json_sql import quote
+from civicmart.operators.combine import missing_rows
 from civicmart.session import configure, scratch_folder
-from civicmart.sources.append_log import AppendLog
+from civicmart.sources.append_log import DATE, FILE_BYTES, AppendLog
 from civicmart.sources.folders import Folder
-from civicmart.sources.inputs import RAW_COLUMNS, RAW_SCHEMA, raw_name, table_path
+from civicmart.sources.inputs import RAW_COLUMNS, RAW_SCHEMA, raw_name, snapshot_log, table_path
 from civicmart.sources.stored import WholeTable
 
 RAW, STAGING, WAREHOUSE = LAYERS = ("raw", "staging", "warehouse")
 
+# The facts lie in a folder for each month of these columns. A day of aggregates would make tiny files.
+FACT_TIMES = {"fact_transit_performance": "date_hour", "fact_incident_trends": "date"}
+
+_SETTINGS = "settings"
+
 QUARANTINE_SCHEMA = (
     "response_id bigint, feed string, fetched_at timestamp, status_code int, reason string, excerpt string"
 )
 
 
+class NamesTakenError(ValueError):
+    """A name of the lake stands for another lake's files in the catalog."""
+
+
 class Lake:
     """Raw snapshot logs, staging views and warehouse tables.
 
@@ -35,9 +49,10 @@ class Lake:
         self.spark = configure(spark)
         self.root = Folder(spark, root)
         self.prefix = prefix
-        self.raw_dir = raw_dir
+        attached = raw_dir and Folder(spark, raw_dir).uri
+        self.raw_dir = None if attached == (self.root / RAW).uri else attached
 
-    def set_up(self, feeds: Iterable[Feed] = FEEDS) -> "Lake":
+    def set_up(self, feeds: Sequence[Feed] = FEEDS) -> "Lake":
         """Create the layers and raw tables that are missing. Nothing that exists is changed.
 
         Views and tables that the folders have but the catalog lacks get their names back, so a session
@@ -45,10 +60,12 @@ class Lake:
         """
         for layer in LAYERS:
             self._set_up_layer(layer)
+        self._restore_tables()
         for feed in feeds:
             self._set_up_raw_table(feed)
             self._restore_views(feed)
-        self._restore_tables()
+        if feeds:
+            _keep_note(self.root / _SETTINGS, json.dumps({"prefix": self.prefix, "raw_dir": self.raw_dir}))
         return self
 
     def name(self, layer: str, relation: str) -> str:
@@ -63,35 +80,59 @@ class Lake:
         """A table or view, under its published name."""
         return self.spark.table(self.name(layer, relation))
 
+    def between(self, layer: str, relation: str, first: date, last: date) -> DataFrame:
+        """The snapshots or facts of some UTC dates, ends included. The lake's folders of other times are not read."""
+        if layer == RAW and self.raw_dir is None:
+            [feed] = (feed for feed in FEEDS if feed.name == relation)
+            return self.raw_log(feed).by_date().where(F.col(DATE).between(first, last)).drop(DATE)
+        if layer == RAW:
+            rows, time = self.read(RAW, relation), F.col("ingested_at")
+        else:
+            rows, time = self._stored(relation).read_months(first, last), F.col(FACT_TIMES[relation])
+        return rows.where((time >= first) & (time < last + timedelta(days=1)))
+
+    def raw_log(self, feed: Feed) -> AppendLog:
+        """The files behind a feed's raw table."""
+        return snapshot_log(Folder(self.spark, table_path(self.raw_dir or f"{self.root.uri}/{RAW}", raw_name(feed))))
+
     def append(self, feed: Feed, snapshots: DataFrame, load: str | None = None) -> DataFrame:
         """Add snapshots to a feed's raw table, all or none, and return them as stored.
 
         A named ``load`` is stored at most once. The staging views show the new rows at once.
         """
-        if self.raw_dir is not None:
-            raise PermissionError(f"The raw tables in {self.raw_dir} are attached read-only")
-        log = AppendLog(self._raw_folder(feed), RAW_SCHEMA, required=RAW_COLUMNS)
-        stored = log.append(snapshots.select(*RAW_COLUMNS), load)
-        self.spark.catalog.refreshTable(self.name(RAW, feed.name))
-        return stored
+        with self._changing(feed) as log:
+            return log.append(snapshots.select(*RAW_COLUMNS), load)
+
+    def adopt(self, feed: Feed, draft: Folder, load: str) -> DataFrame:
+        """Like ``append``, for snapshots that have been written already, in folders by date."""
+        with self._changing(feed) as log:
+            return log.adopt(draft, load)
+
+    def top_up(self, feed: Feed, snapshots: DataFrame) -> None:
+        """Append those of the snapshots that the raw table lacks, counting repeats. So a second call adds nothing."""
+        stored, snapshots = self.read(RAW, feed.name), snapshots.select(*RAW_COLUMNS)
+        self.append(feed, missing_rows(snapshots, stored) if stored.inputFiles() else snapshots)
+
+    def compact(self, feed: Feed, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge the small files of a feed's raw table, and return the dates that were rewritten."""
+        with self._changing(feed) as log:
+            return log.compact("raw_data", file_bytes)
 
     @property
     def quarantine(self) -> AppendLog:
         """The responses that could not land."""
-        return AppendLog(self.root / "quarantine", QUARANTINE_SCHEMA)
+        return AppendLog(self.root / "quarantine", QUARANTINE_SCHEMA, "fetched_at")
 
     def publish_view(self, model: str, query: str) -> DataFrame:
         """Define a staging view, which is computed anew on every read. Its name must end in that of its feed."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(STAGING, model)} AS {query}")
-        definitions = self.root / f"{STAGING}/{model}"
-        if definitions.last_note() != query:
-            definitions.add_note(len(definitions.names()) + 1, query)
+        _keep_note(self.root / f"{STAGING}/{model}", query)
         return self.read(STAGING, model)
 
     def publish_table(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace a warehouse table in full. If computing ``rows`` fails, the old table stays."""
-        name, stored = self.name(WAREHOUSE, model), WholeTable(self.root / f"{WAREHOUSE}/{model}")
-        stored.replace(rows)
+        name, stored = self.name(WAREHOUSE, model), self._stored(model)
+        stored.replace(rows, by_month_of=FACT_TIMES.get(model))
         if self.has(WAREHOUSE, model):
             if self.read(WAREHOUSE, model).dtypes == rows.dtypes:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(stored.location)}")
@@ -109,16 +150,33 @@ class Lake:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quote(folder.uri)}")
 
     def _set_up_raw_table(self, feed: Feed) -> None:
-        name, folder = self.name(RAW, feed.name), self._raw_folder(feed)
+        """Give a raw table its name if it has none, and make that name stand for the files now in use."""
+        name, log = self.name(RAW, feed.name), self.raw_log(feed)
         if self.raw_dir is None:
-            folder.create()
-        elif not folder.exists():
-            raise FileNotFoundError(folder.uri)
+            log.folder.create()
+        elif not log.folder.exists():
+            raise FileNotFoundError(log.folder.uri)
         if self.has(RAW, feed.name):
-            self._require_location(f"TABLE EXTENDED {name}", folder)
-            self.spark.catalog.refreshTable(name)
+            self._require_location(f"TABLE EXTENDED {name}", log.folder)
+            self._refresh(feed, log)
         else:
-            self._create_table(name, RAW_SCHEMA, folder.uri)
+            self._create_table(name, RAW_SCHEMA, log.location())
+
+    @contextmanager
+    def _changing(self, feed: Feed) -> Iterator[AppendLog]:
+        if self.raw_dir is not None:
+            raise PermissionError(f"The raw tables in {self.raw_dir} are attached read-only")
+        log = self.raw_log(feed)
+        yield log
+        self._refresh(feed, log)
+
+    def _refresh(self, feed: Feed, log: AppendLog) -> None:
+        if (location := log.location()) != log.folder.uri:
+            self.spark.sql(f"ALTER TABLE {self.name(RAW, feed.name)} SET LOCATION {quote(location)}")
+        self.spark.catalog.refreshTable(self.name(RAW, feed.name))
+
+    def _stored(self, model: str) -> WholeTable:
+        return WholeTable(self.root / f"{WAREHOUSE}/{model}")
 
     def _restore_views(self, feed: Feed) -> None:
         for model in (self.root / STAGING).names():
@@ -127,7 +185,7 @@ class Lake:
 
     def _restore_tables(self) -> None:
         for model in (self.root / WAREHOUSE).names():
-            stored = WholeTable(self.root / f"{WAREHOUSE}/{model}")
+            stored = self._stored(model)
             if stored.exists():
                 self._create_table(self.name(WAREHOUSE, model), stored.columns, stored.location)
 
@@ -139,17 +197,15 @@ class Lake:
 
     def _require_location(self, what: str, folder: Folder) -> None:
         """Refuse to work under a name that stands for another lake's files."""
-        location = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}["Location"]
+        described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}
+        location = described["Location"].partition("/{")[0]
         # Spark describes a table's location as a path, but a schema's as an encoded URI.
         if folder.uri not in (Folder(self.spark, path).uri for path in (location, unquote(location))):
-            raise ValueError(f"{what.split()[-1]} lies at {location} and not at {folder.uri}")
-
-    def _raw_folder(self, feed: Feed) -> Folder:
-        return Folder(self.spark, table_path(self.raw_dir or f"{self.root.uri}/{RAW}", raw_name(feed)))
+            raise NamesTakenError(f"{what.split()[-1]} lies at {location} and not at {folder.uri}")
 
 
 def open_lake(
-    spark: SparkSession, root: str | None = None, raw_dir: str | None = None, feeds: Iterable[Feed] = FEEDS
+    spark: SparkSession, root: str | None = None, raw_dir: str | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> Lake:
     """The lake at ``root``, set up and ready for use.
 
@@ -159,3 +215,16 @@ def open_lake(
     if root is not None:
         return Lake(spark, root, raw_dir=raw_dir).set_up(feeds)
     return Lake(spark, scratch_folder(spark), f"trial_{uuid.uuid4().hex[:12]}_", raw_dir).set_up(feeds)
+
+
+def reopen_lake(spark: SparkSession, root: str) -> Lake:
+    """A lake that exists, as it was last set up: under the same names, and with the same raw tables."""
+    if (settings := (Folder(spark, root) / _SETTINGS).last_note()) is None:
+        raise FileNotFoundError(f"There is no lake at {root}")
+    lake = Lake(spark, root, **json.loads(settings))
+    return lake.set_up([feed for feed in FEEDS if lake.raw_log(feed).folder.exists()])
+
+
+def _keep_note(folder: Folder, text: str) -> None:
+    if folder.last_note() != text:
+        folder.add_note(len(folder.names()) + 1, text)

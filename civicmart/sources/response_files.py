@@ -5,36 +5,47 @@ time in microseconds since 1970 and ``none`` for the status of an attempt that t
 ``name=value`` folders, such as one per day, may lie in between.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.session import configure
 
 _FILE_NAME = r"/(-?\d+)_(-?\d+)_(-?\d+|none)\.body$"
+_FEED_FOLDER = r".*/feed=([^/]*)/"
 
 
 def response_file_path() -> Column:
     """Where a row of the fetch log belongs, relative to the folder."""
     feed = F.replace(F.url_encode("feed"), F.lit("+"), F.lit("%20"))
     status = F.coalesce(F.col("status_code").cast("string"), F.lit("none"))
-    # A folder cannot be named after an empty text, so that one reads back as a null feed.
-    folder = F.coalesce(F.nullif(feed, F.lit("")), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.format_string("feed=%s/%d_%d_%s.body", folder, "response_id", F.unix_micros("fetched_at"), status)
+    return F.format_string("feed=%s/%d_%d_%s.body", feed, "response_id", F.unix_micros("fetched_at"), status)
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files as responses. Empty files, and files that are named in another way, give no row.
+    """Every file as a response, with its ``path``. One that is named in another way has no ``fetched_at``.
 
-    The fetch time comes from the name, because a file's own time changes whenever it is copied.
+    The fetch time comes from the name, because a file's own time changes whenever it is copied. An
+    empty file has a null body.
     """
-    files = configure(spark).read.format("binaryFile").load(folder)
-    feed = F.col("feed") if "feed" in files.columns else F.lit(None)
+    files = configure(spark).read.load(folder, "binaryFile", recursiveFileLookup=True)
+    # Spark's scan skips empty files, but the listing that it has already made names them.
+    listing = spark.createDataFrame(pa.table({"path": pa.array(map(_plain_path, files.inputFiles()), pa.string())}))
+    filled = files.select("path", "content")
+    every = filled.unionByName(listing.join(files, "path", "anti"), allowMissingColumns=True)
     response_id, fetched_at, status_code = (F.regexp_extract("path", _FILE_NAME, part) for part in (1, 2, 3))
-    responses = files.select(
+    return every.select(
+        "path",
         response_id.try_cast("long").alias("response_id"),
-        feed.cast("string").alias("feed"),
+        F.try_url_decode(F.nullif(F.regexp_extract("path", _FEED_FOLDER, 1), F.lit(""))).alias("feed"),
         F.timestamp_micros(fetched_at.try_cast("long")).alias("fetched_at"),
         status_code.try_cast("int").alias("status_code"),
         F.col("content").alias("body"),
     )
-    return responses.where("response_id IS NOT NULL AND fetched_at IS NOT NULL")
+
+
+def _plain_path(uri: str) -> str:
+    """A listed URI as the scan spells it."""
+    return unquote(uri).replace(":///", ":/", 1)

@@ -10,29 +10,37 @@ got in between, its next write fails, because the number of its note is taken.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.session import setting
+from civicmart.operators.combine import broadcast_if_small
+from civicmart.operators.ranking import latest_per_key
+from civicmart.session import materialize, setting
 from civicmart.sources.folders import Folder
 
 UNDATED = "undated"
+PLAUSIBLE_YEARS = (1970, 2099)
+
+_WITHDRAWN = "withdrawn"
+_LEAST_DELTAS = 8
 
 
 @dataclass(frozen=True)
 class _Note:
     """One version of a table.
 
-    ``parts`` has the subfolder of each day, ``changed`` the version that last rewrote or emptied each
-    day, and ``inputs`` the versions of the tables from which this one was computed.
+    ``parts`` has the subfolder of each day, and ``deltas`` any that were upserted since. ``changed`` has
+    the version that last changed each day, and ``inputs`` those of the tables behind this one.
     """
 
     version: int = 0
     columns: str = ""
     parts: dict[str, str] = field(default_factory=dict)
+    deltas: dict[str, list[str]] = field(default_factory=dict)
     changed: dict[str, int] = field(default_factory=dict)
     inputs: dict[str, int] = field(default_factory=dict)
 
@@ -69,7 +77,8 @@ class _NotedTable:
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.folder.uri}")
-        return self.folder.spark.read.schema(self.columns).parquet(*(f"{self.folder.uri}/{part}" for part in parts))
+        folders = (f"{self.folder.uri}/{part}" for part in parts)
+        return self.folder.spark.read.schema(self.columns).parquet(*folders, recursiveFileLookup=True)
 
 
 class WholeTable(_NotedTable):
@@ -84,17 +93,25 @@ class WholeTable(_NotedTable):
         """All rows. Later writes do not change what the DataFrame holds."""
         return self._scan(self._note.parts.values())
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_months(self, first: date, last: date) -> DataFrame:
+        """Of a table that is stored by month, the rows in the months from one date's to another's."""
+        rows = self.folder.spark.read.schema(f"{self.columns}, stored_month date").parquet(self.location)
+        return rows.where(F.col("stored_month").between(first.replace(day=1), last)).drop("stored_month")
+
+    def replace(self, rows: DataFrame, by_month_of: str | None = None) -> None:
         """Make ``rows`` the table's content, once all of them are written."""
         write = _new_write()
-        rows.write.parquet(f"{self.folder.uri}/{write}")
+        months = {"stored_month": F.trunc(by_month_of, "month")} if by_month_of else {}
+        rows.withColumns(months).write.parquet(f"{self.folder.uri}/{write}", partitionBy=list(months))
         self._publish(rows, parts={"all": write})
 
 
 class DatedTable(_NotedTable):
     """A table that is replaced by days, any number of them in one step.
 
-    A day is the ISO text of the UTC date of ``time_column``, or ``UNDATED`` where that is null.
+    A day is the ISO text of the UTC date of ``time_column``. It is ``UNDATED`` where that is null or
+    outside ``PLAUSIBLE_YEARS``, so that a feed which sends milliseconds for seconds cannot scatter its
+    rows over countless folders.
     """
 
     def __init__(self, folder: Folder, time_column: str):
@@ -107,7 +124,7 @@ class DatedTable(_NotedTable):
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days on which these rows would be stored."""
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+        return {day for (day,) in rows.select(stored_day(F.col(self.time_column))).distinct().collect()}
 
     def days_behind(self, source: "DatedTable") -> set[str]:
         """The days that ``source`` has rewritten or emptied since this table was last computed from it."""
@@ -119,13 +136,7 @@ class DatedTable(_NotedTable):
 
         Name the ``sources`` that the table is then up to date with, for the sake of ``days_behind``.
         """
-        write, note = _new_write(), self._note
-        # Rebalancing splits a huge day over many tasks. Small days must not all be merged into one
-        # task in turn: each needs a file of its own anyway, and opening files is what takes time.
-        by_day = rows.withColumn("stored_day", self._day()).hint("rebalance", "stored_day")
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            by_day.write.parquet(f"{self.folder.uri}/{write}", partitionBy="stored_day")
-        written = {name.removeprefix("stored_day="): f"{write}/{name}" for name in (self.folder / write).names()}
+        written, note = self._write_days(rows), self._note
         self._publish(
             rows,
             parts={day: part for day, part in note.parts.items() if day not in days} | written,
@@ -133,8 +144,88 @@ class DatedTable(_NotedTable):
             inputs=note.inputs | {source.name: source._note.version for source in sources},
         )
 
-    def _day(self) -> Column:
-        return F.coalesce(F.to_date(self.time_column).cast("string"), F.lit(UNDATED))
+    def _write_days(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new subfolder, not yet part of the table, and return where each day's lie."""
+        write = _new_write()
+        # Rebalancing splits a huge day over many tasks. Small days must not all be merged into one
+        # task in turn: each needs a file of its own anyway, and opening files is what takes time.
+        by_day = rows.withColumn("stored_day", stored_day(F.col(self.time_column))).hint("rebalance", "stored_day")
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            by_day.write.parquet(f"{self.folder.uri}/{write}", partitionBy="stored_day")
+        return {name.removeprefix("stored_day="): f"{write}/{name}" for name in (self.folder / write).names()}
+
+
+class KeyedTable(DatedTable):
+    """A dated table with one row per key: of all that were upserted, the one with the greatest ``order``.
+
+    An upsert writes only its own rows, as a delta beside each day's stored part, and reading picks the
+    winners. A day's deltas are folded into its part once they are as large as that. So a row is
+    written a few times at most on average, however small and frequent the upserts are.
+    """
+
+    def __init__(self, folder: Folder, time_column: str, keys: Sequence[str], order: Sequence[str] = ()):
+        super().__init__(folder, time_column)
+        self.keys = list(keys)
+        self.order = list(order)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some days, or of all. Only days with deltas need a shuffle."""
+        parts, deltas = self._note.parts, self._note.deltas
+        days = parts.keys() if days is None else parts.keys() & days
+        rows = self._scan(parts[day] for day in days if day not in deltas)
+        if unsettled := deltas.keys() & days:
+            rows = rows.union(self._winners(self._all_versions(unsettled)))
+        return rows.drop(_WITHDRAWN)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge in rows, one per key. Doing so again changes nothing."""
+        rows = rows.withColumn(_WITHDRAWN, F.lit(False))
+        if self.exists() and self.time_column not in self.keys:
+            rows = self._changes(materialize(rows))
+        written, note = self._write_days(rows), self._note
+        deltas = {day: [*note.deltas.get(day, ()), part] for day, part in written.items() if day in note.parts}
+        changed = note.changed | dict.fromkeys(written, note.version + 1)
+        self._publish(rows, parts=written | note.parts, deltas=note.deltas | deltas, changed=changed)
+        self.compact({day for day in deltas if self._is_due(day)})
+
+    def compact(self, days: Collection[str] | None = None) -> None:
+        """Fold the deltas of some days, or of all, into their parts. No row changes, so nothing derived is redone."""
+        note = self._note
+        if days := note.deltas.keys() if days is None else note.deltas.keys() & days:
+            rows = self._winners(self._all_versions(days))
+            parts = {day: part for day, part in note.parts.items() if day not in days} | self._write_days(rows)
+            self._publish(rows, parts=parts, deltas={day: note.deltas[day] for day in note.deltas.keys() - days})
+
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """Where a key can move between days: the offered rows that win, and those they displace, as withdrawn.
+
+        The stored keys and times serve as the index from key to day. Only those two columns are read,
+        and only within the range of the offered keys. Whole rows are then read from the days found.
+        """
+        wanted, key = broadcast_if_small(offered.select(*self.keys)), F.col(self.keys[0])
+        in_range = key.between(*offered.agg(F.min(key), F.max(key)).first())
+        days = self.days_of(self._all_versions(self._note.parts).where(in_range).join(wanted, self.keys, "semi"))
+        current = materialize(self._winners(self._all_versions(days).where(in_range).join(wanted, self.keys, "semi")))
+        winners = self._winners(current.unionByName(offered))
+        return winners.exceptAll(current).union(current.exceptAll(winners).withColumn(_WITHDRAWN, F.lit(True)))
+
+    def _all_versions(self, days: Iterable[str]) -> DataFrame:
+        return self._scan(part for day in days for part in (self._note.parts[day], *self._note.deltas.get(day, ())))
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [*self.order, _WITHDRAWN]).where(~F.col(_WITHDRAWN))
+
+    def _is_due(self, day: str) -> bool:
+        deltas = self._note.deltas[day]
+        if len(deltas) < _LEAST_DELTAS:
+            return False
+        return sum((self.folder / part).size() for part in deltas) >= (self.folder / self._note.parts[day]).size()
+
+
+def stored_day(time: Column) -> Column:
+    """The day under which a dated table keeps a row of this time."""
+    day = F.to_date(time)
+    return F.when(F.year(day).between(*PLAUSIBLE_YEARS), day.cast("string")).otherwise(UNDATED)
 
 
 def _new_write() -> str:

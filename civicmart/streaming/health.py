@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmart.ingest.landing import REJECT_REASONS, check_responses
-from civicmart.operators.ranking import latest_per_key
-from civicmart.plans.incremental import upsert
 from civicmart.session import setting
 from civicmart.sources.folders import Folder
-from civicmart.sources.stored import DatedTable
+from civicmart.sources.stored import KeyedTable
 from civicmart.streaming.runner import start_stream
 
 
@@ -30,20 +28,13 @@ def feed_health(responses: DataFrame, length: str = "1 hour", slide: str = "15 m
 
 
 def start_health_monitor(
-    table: DatedTable, responses: DataFrame, progress: Folder, every: timedelta | None = None
+    table: KeyedTable, responses: DataFrame, progress: Folder, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the counts of ``feed_health`` in a table, writing only the windows that a batch changed.
 
     The state is five counters per feed and quarter-hour, whatever the traffic. A window's total only
     grows, so of two rows for one window the one with more responses is the newer.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["feed", "window_start"], ["responses"])
-
-    def store(batch: DataFrame, _: int) -> None:
-        upsert(table, batch, newest)
-
     # So little state is not worth a store, with files of its own, for each of a cluster's shuffle partitions.
     with setting(responses.sparkSession, "spark.sql.shuffle.partitions", "2"):
-        return start_stream(feed_health(responses), store, progress, every, output_mode="update")
+        return start_stream(feed_health(responses), lambda batch, _: table.upsert(batch), progress, every, "update")

@@ -15,6 +15,7 @@ from civicmart.feeds import FEEDS
 from civicmart.models.staging import STAGING_MODELS, STG_INCIDENTS, STG_TRANSIT, STG_WEATHER, StagingModel
 from civicmart.operators.combine import union_labelled
 from civicmart.plans.incremental import LiveTables
+from civicmart.session import materialize
 from civicmart.sources.inputs import raw_name, stream_table
 from civicmart.sources.lake import RAW, open_lake
 from civicmart.streaming.health import start_health_monitor
@@ -113,7 +114,8 @@ def stream_trip_runs(
 ) -> DataFrame:
     """Keep a table of trip runs: stretches of one trip's reports with no gap above half an hour."""
     live = LiveTables(spark, root)
-    reports, runs = live.dated("trip_reports", "recorded_at"), live.dated("trip_runs", "first_report")
+    reports = live.keyed("trip_reports", "recorded_at", ["recorded_at", "trip_id"])
+    runs = live.dated("trip_runs", "first_report")
     snapshots, progress = stream_table(spark, data_dir, "raw_transit"), live.folder / "progress/trip_runs"
     start_stream(snapshots, lambda batch, _: update_trip_runs(reports, runs, batch), progress, every).awaitTermination()
     return runs.read()
@@ -124,7 +126,8 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep each feed's landed and rejected responses counted over a sliding hour."""
     live = LiveTables(spark, root)
-    table, responses = live.dated("feed_health", "window_start"), stream_table(spark, data_dir, "feed_responses")
+    table = live.keyed("feed_health", "window_start", ["feed", "window_start"], order=["responses"])
+    responses = stream_table(spark, data_dir, "feed_responses")
     start_health_monitor(table, responses, live.folder / "progress/feed_health", every).awaitTermination()
     return table.read()
 
@@ -140,6 +143,9 @@ def _follow(
     """Stage the new snapshots of the models' feeds and then run the refreshes, batch by batch, to the end."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
+        if len(models) > 1:
+            # No filter reaches the scans behind a micro-batch, so each model would read all feeds again.
+            batch = materialize(batch, partition_by="feed")
         for model in models:
             live.stage(model, batch.where(F.col("feed") == model.feed.name))
         for refresh in refreshes:

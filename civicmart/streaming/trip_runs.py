@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from civicmart.models.staging import trip_reports
 from civicmart.operators.sequences import merge_intervals
-from civicmart.plans.incremental import upsert
-from civicmart.sources.stored import DatedTable
+from civicmart.sources.stored import DatedTable, KeyedTable, stored_day
 
 # A silence longer than this ends a run.
 RUN_GAP = timedelta(minutes=30)
@@ -27,20 +26,20 @@ def trip_runs(reports: DataFrame) -> DataFrame:
     return merge_intervals(moments, ["trip_id"], "first_report", "last_report", RUN_GAP, totals)
 
 
-def update_trip_runs(reports: DatedTable, runs: DatedTable, snapshots: DataFrame) -> None:
+def update_trip_runs(reports: KeyedTable, runs: DatedTable, snapshots: DataFrame) -> None:
     """Store the reports in new snapshots, and redo the runs that come within reach of their days.
 
     Such a run may have begun days earlier, so the reports of every day it spans are read. Runs out of
     reach cannot have changed, and are carried over as they are.
     """
-    upsert(reports, trip_reports(snapshots), DataFrame.distinct)
+    reports.upsert(trip_reports(snapshots))
     if not runs.exists():
         runs.replace_days(trip_runs(reports.read()), sources=[reports])
         return
     changed = runs.days_behind(reports)
     if not changed:
         return
-    within_reach = F.arrays_overlap(_days_spanned(RUN_GAP).cast("array<string>"), F.lit(sorted(changed)))
+    within_reach = F.arrays_overlap(F.transform(_days_spanned(RUN_GAP), stored_day), F.lit(sorted(changed)))
     spanned = runs.read().where(within_reach).select(F.explode(_days_spanned()).alias(runs.time_column))
     days = changed | runs.days_of(spanned)
     redone = trip_runs(reports.read(days)).where(within_reach)

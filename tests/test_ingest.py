@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from civicmart.feeds import FEEDS, INCIDENTS, RECORD_CAP, TRANSIT, WEATHER
 from civicmart.ingest import archive, batches, jobs, landing, provider
 from civicmart.sources.inputs import read_all_raw, read_table
+from civicmart.sources.lake import open_lake
 from civicmart.sources.response_files import response_file_path
 from tests.compare import assert_same_rows, expected
 from tests.samples import at, frame, raw, response, tuples
@@ -65,6 +66,20 @@ def test_files_land_like_the_fetch_log(spark, messy_dir, tmp_path):
     assert_same_rows(jobs.ingest_response_files(spark, str(tmp_path)), expected("landed_responses", messy_dir))
 
 
+def test_empty_and_misnamed_files_are_quarantined(spark, root, tmp_path):
+    files = {"feed=weather/1_0_200.body": b"{}", "feed=weather/2_0_none.body": b"", "feed=weather/notes": b"", "3_0_200.body": b"1"}
+    folder = tmp_path / "polled 100%"
+    (folder / "feed=weather").mkdir(parents=True)
+    for name, body in files.items():
+        (folder / name).write_bytes(body)
+    assert tuples(jobs.ingest_response_files(spark, str(folder), root), "response_id") == [(1,)]
+    assert tuples(open_lake(spark, root).quarantine.read(), "response_id", "reason", "excerpt") == [
+        (None, "bad_name", f"file:{folder}/feed=weather/notes"),
+        (2, "bad_status", None),
+        (3, "bad_name", f"file:{folder}/3_0_200.body"),
+    ]
+
+
 def test_the_pull_takes_the_first_recent_rows_up_to_its_cap(spark, lake, caplog):
     times = {5: "2024-03-09", 4: "02:00:00.123999", 3: "02:00:00", 2: "01:59:59.999"}
     rows = [{"row_id": n, "requested_datetime": at(time), "status_notes": 'a "b"\n'} for n, time in times.items()]
@@ -122,6 +137,13 @@ def test_the_archive_restores_exactly_what_was_stored(spark, lake, messy_dir, tm
         assert_same_rows(lake.read("raw", feed.name), stored[feed])
 
 
+def test_archiving_and_restoring_again_adds_nothing(spark, messy_dir, root, tmp_path):
+    for _ in range(2):
+        restored = jobs.archive_and_restore_raw(spark, messy_dir, root, archive_dir=str(tmp_path / "archive"))
+        assert_same_rows(restored, expected("archive_and_restore_raw", messy_dir))
+    assert (tmp_path / "archive" / "feed=transit").is_dir()
+
+
 @pytest.mark.parametrize("line", ['{"source": "test", "raw_data": "{}"}', '{"ingested_at": "2024-03-04T09:00:00'])
 def test_an_incomplete_line_is_refused(lake, tmp_path, line):
     day = tmp_path / "feed=weather" / "ingest_date=2024-03-04"

@@ -13,7 +13,7 @@ from civicmart.plans.incremental import LiveTables
 from civicmart.sources.inputs import raw_name
 from civicmart.sources.lake import open_lake
 from tests.compare import assert_same_rows, expected
-from tests.samples import add_file, at, raw, request, response, trip, trips, tuples
+from tests.samples import add_file, at, raw, request, response, snapshot, trip, trips, tuples
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,23 @@ def test_setup_loads_the_history_once_and_never_into_itself(spark, lake, root):
     assert tuples(spark.table("raw.transit"), "ingested_at") == [(at("09:00"),), (at("10:00"),)]
 
 
+def test_a_history_that_has_grown_is_topped_up(spark, root, tmp_path):
+    first, microsecond_later = snapshot("09:00", {}), snapshot("09:00:00.000001", {})
+    for added in ([first, first], [first, first, microsecond_later]):
+        for feed in FEEDS:
+            add_file(tmp_path, raw_name(feed), added if feed == TRANSIT else [])
+        jobs.setup_layers(spark, str(tmp_path), root)
+    assert tuples(spark.table("raw.transit")) == [first] * 4 + [microsecond_later]
+
+
+def test_a_trial_setup_keeps_the_plain_names_or_says_that_it_cannot(spark, messy_dir, landed_dir, root, caplog):
+    for _ in range(2):
+        assert_same_rows(jobs.setup_layers(spark, messy_dir), expected("setup_layers", messy_dir))
+    assert "named trial_" not in caplog.text
+    assert_same_rows(jobs.setup_layers(spark, landed_dir), expected("setup_layers", landed_dir))
+    assert "named trial_" in caplog.text
+
+
 def test_the_whole_flow_lands_builds_and_tests_and_can_be_run_again(spark, messy_dir, landed_dir, root, tmp_path):
     report = expected("quality_report", landed_dir).to_pylist()
     raw_tables = expected("setup_layers", landed_dir).to_pylist()

@@ -1,8 +1,10 @@
 """The lake and its tables: nothing is half written, written twice, or lost by a setup."""
 
+import random
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,7 +14,7 @@ from civicmart.session import materialize, shared_folder, side_by_side
 from civicmart.sources.folders import Folder
 from civicmart.sources.inputs import RAW_SCHEMA, read_raw
 from civicmart.sources.lake import LAYERS, open_lake
-from civicmart.sources.stored import UNDATED, DatedTable
+from civicmart.sources.stored import UNDATED, DatedTable, KeyedTable
 from tests.samples import at, frame, raw, request, tuples
 
 
@@ -110,6 +112,36 @@ def test_only_folders_without_current_rows_are_listed_as_unused(spark, tmp_path)
     assert not any(unused.rsplit("/", 1)[1] in file for file in table.read().inputFiles())
 
 
+def test_implausible_times_share_one_folder(spark, tmp_path):
+    table = DatedTable(Folder(spark, tmp_path), "time")
+    table.replace_days(spark.range(1000).selectExpr("timestamp_seconds(1709542800000 + id * 86400) AS time"))
+    assert (table.read({UNDATED}).count(), len(table.read().inputFiles())) == (1000, 1)
+
+
+def test_many_small_upserts_write_in_proportion_to_their_rows(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path), "date", ["date", "id"], ["version"])
+    for batch in range(20):
+        ids = spark.range(batch * 2000, batch * 2000 + 2100, numPartitions=1)
+        table.upsert(ids.selectExpr("date'2024-03-04' AS date", "id", f"{batch} AS version", "xxhash64(id) AS value"))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+    assert 20 * 2100 < written < 3 * 20 * 2100
+    assert len(table.read().inputFiles()) < 12
+    assert tuples(table.read(), "id", "version") == [(n, min(n // 2000, 19)) for n in range(40_100)]
+
+
+def test_a_key_that_moves_is_on_exactly_one_day_whichever_days_are_compacted(spark, tmp_path):
+    table, rng, latest = KeyedTable(Folder(spark, tmp_path), "date", ["id"], ["version"]), random.Random(0), {}
+    days = {"2024-03-04": date(2024, 3, 4), "2024-03-05": date(2024, 3, 5), UNDATED: None}
+    for version in (2, 4, 1, 5):
+        rows = [(key, version, rng.choice(list(days.values()))) for key in rng.sample(range(60), 45)]
+        table.upsert(frame(spark, "id int, version int, date date", rows))
+        table.compact({"2024-03-05"})
+        latest |= {row[0]: max(row, latest.get(row[0], row)) for row in rows}
+    assert tuples(table.read()) == sorted(latest.values())
+    for name, day in days.items():
+        assert tuples(table.read({name})) == sorted(row for row in latest.values() if row[2] == day)
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1)).inputFiles()[0]
 

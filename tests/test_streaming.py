@@ -6,12 +6,13 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from civicmart.feeds import TRANSIT
 from civicmart.plans.incremental import LiveTables
 from civicmart.sources.inputs import stream_table
 from civicmart.sources.lake import Lake
-from civicmart.sources.stored import DatedTable
+from civicmart.sources.stored import KeyedTable
 from civicmart.streaming import jobs
 from civicmart.streaming.landing import start_landing
 from civicmart.streaming.trip_runs import update_trip_runs
@@ -59,16 +60,32 @@ def test_one_stream_keeps_every_dimension_equal_to_its_model(spark, messy_dir, r
         assert_same_rows(LiveTables(spark, root).dimension(name).read(), expected(name, messy_dir))
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.stream_land_responses, jobs.stream_route_weather, jobs.stream_live_tables], ids=lambda job: job.__name__
+)
+def test_each_micro_batch_is_read_once(spark, messy_dir, monkeypatch, job):
+    wait, rows_read = StreamingQuery.awaitTermination, []
+
+    def wait_and_count(stream):
+        wait(stream)
+        rows_read.extend(batch.numInputRows for batch in stream.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_count)
+    job(spark, messy_dir)
+    tables = INPUTS.get(job, ["raw_weather", "raw_transit", "raw_incidents"])
+    assert sum(rows_read) == sum(len(rows_of(messy_dir, table)) for table in tables)
+
+
 def test_a_stop_in_the_middle_of_landing_repeats_nothing(spark, messy_dir, root, monkeypatch):
-    append = Lake.append
+    adopt = Lake.adopt
 
-    def append_all_but_transit(lake, feed, *arguments):
+    def adopt_all_but_transit(lake, feed, *arguments):
         if feed == TRANSIT:
             raise OSError("made to fail")
-        return append(lake, feed, *arguments)
+        return adopt(lake, feed, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Lake, "append", append_all_but_transit)
+        patch.setattr(Lake, "adopt", adopt_all_but_transit)
         jobs.stream_land_responses(spark, messy_dir, root)
     assert not spark.table("raw.weather").isEmpty()
     assert_same_rows(jobs.stream_land_responses(spark, messy_dir, root), expected("stream_land_responses", messy_dir))
@@ -81,17 +98,17 @@ def test_a_stop_in_the_middle_of_landing_repeats_nothing(spark, messy_dir, root,
 )
 def test_a_stop_right_after_a_write_loses_and_repeats_nothing(spark, messy_dir, root, tmp_path, monkeypatch, job):
     (table,), data_dir = INPUTS[job], str(tmp_path / "tables")
-    rows, replace_days = rows_of(messy_dir, table), DatedTable.replace_days
+    rows, upsert = rows_of(messy_dir, table), KeyedTable.upsert
 
     def write_then_stop(*arguments, **options):
-        replace_days(*arguments, **options)
+        upsert(*arguments, **options)
         raise OSError("made to fail")
 
     add_file(data_dir, table, rows[::2])
     job(spark, data_dir, root)
     add_file(data_dir, table, rows[1::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(DatedTable, "replace_days", write_then_stop)
+        patch.setattr(KeyedTable, "upsert", write_then_stop)
         job(spark, data_dir, root)
     assert_same_rows(job(spark, data_dir, root), expected(job.__name__, messy_dir))
 
@@ -119,7 +136,7 @@ def test_a_running_stream_picks_up_new_files(spark, lake, tmp_path):
 
 def test_a_late_report_joins_two_runs_that_began_days_apart(spark):
     live = LiveTables(spark)
-    reports, runs = live.dated("reports", "recorded_at"), live.dated("runs", "first_report")
+    reports, runs = live.keyed("reports", "recorded_at", ["recorded_at", "trip_id"]), live.dated("runs", "first_report")
     times = [at("2024-03-01") + timedelta(minutes=30 * step) for step in range(240)]
     missing = times.pop(144)
 
