@@ -53,7 +53,8 @@ class Box(NamedTuple):
 class Line(NamedTuple):
     """A block of text, with the tags since the block before, and where on the page it stands.
 
-    ``article`` is the number of the declared article or main part that holds the line, or 0.
+    ``article`` is the number of the declared article or main part that holds the line, and
+    ``furniture`` that of the innermost element around it that is declared as such. Either may be 0.
     """
 
     text: str
@@ -62,7 +63,7 @@ class Line(NamedTuple):
     tag: str
     box: Box
     article: int
-    furniture: bool
+    furniture: int
 
 
 class _Element(NamedTuple):
@@ -72,7 +73,7 @@ class _Element(NamedTuple):
     block: str = ""
     box: Box = Box()
     article: int = 0
-    furniture: str = ""
+    furniture: int = 0
     unseen: bool = False
     link: bool = False
 
@@ -92,7 +93,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces, self._tags, self._link_chars, self._after_break = [], 0, 0, False
-        self._box_numbers = itertools.count(1)
+        self._numbers, self._wrappers = itertools.count(1), set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -127,7 +128,7 @@ class _LineReader(HTMLParser):
         """Finish the block that is being read, if it has any text."""
         if text := " ".join("".join(self._pieces).split()):
             at = self._open[-1]
-            self.lines.append(Line(text, self._tags, self._link_chars, at.block, at.box, at.article, bool(at.furniture)))
+            self.lines.append(Line(text, self._tags, self._link_chars, at.block, at.box, at.article, at.furniture))
             self._tags = 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -147,19 +148,19 @@ class _LineReader(HTMLParser):
         if tag not in _BLOCKS:
             return _Element(tag, block, box, article, furniture, unseen, link or tag == "a" and "href" in attributes)
 
+        number, declared = next(self._numbers), _furniture_name(tag, attributes)
         if tag in _CONTAINERS and tag not in ("html", "body"):
-            kind = tag if tag == "section" else attributes.get("class") or ""
-            box = Box(next(self._box_numbers), box.number, kind)
-        declared = _furniture_name(tag, attributes)
+            box = Box(number, box.number, tag if tag == "section" else attributes.get("class") or "")
         if tag == "main" or attributes.get("role") == "main":
-            article, furniture = box.number, ""
+            article, furniture = number, 0
         elif tag == "article":
             # An article within an article is a reader's comment on it.
             is_comment = self._open_tags[tag] or declared == "comment"
-            article = box.number
-            furniture = "comment" if is_comment else "" if furniture in _WRAPPERS else furniture
-        elif not furniture and not (declared == "header" and self._open_tags["article"]):
-            furniture = declared
+            article, furniture = number, number if is_comment else 0 if furniture in self._wrappers else furniture
+        elif declared and not (declared == "header" and self._open_tags["article"]):
+            if declared in _WRAPPERS and (not furniture or furniture in self._wrappers):
+                self._wrappers.add(number)
+            furniture = number
         return _Element(tag, tag, box, article, furniture, unseen, link)
 
 

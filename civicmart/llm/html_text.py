@@ -6,7 +6,7 @@ Extraction via Tag Ratios"). The dense cluster tells where the content region is
 taken to the ends of its element, so that a title or a closing line of two words is not lost.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +18,9 @@ SIGMA = 1.0
 
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _MAX_LINK_SHARE = 0.7
+_MIN_ARTICLE_SHARE = 0.2
+# The text right below the title counts this many times, so that a short article beats its long comments.
+_TITLE_BONUS = 4
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -30,7 +33,7 @@ def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The blocks of a page's content region, with a blank line between them. ``sigma`` is in lines."""
-    lines = read_lines(html)
+    lines = _with_sound_hints(read_lines(html))
     ratios = tag_ratios(lines)
     if not ratios.any():
         return ""
@@ -46,9 +49,9 @@ def tag_ratios(lines: list[Line]) -> np.ndarray:
     Links are markup rather than text. So is whatever the page declares as furniture, and whatever lies
     outside its declared articles if those have any text of their own.
     """
-    ratios = np.array([0 if line.furniture else (len(line.text) - line.link_chars) / max(1, line.tags) for line in lines])
+    ratios = np.array([0 if line.furniture else _own_chars(line) / max(1, line.tags) for line in lines])
     declared = np.where([line.article for line in lines], ratios, 0)
-    return (declared if (declared > 0).any() else ratios).clip(min=0)
+    return declared if declared.any() else ratios
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -70,6 +73,28 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _with_sound_hints(lines: list[Line]) -> list[Line]:
+    """Overrule what a page declares where its text says otherwise.
+
+    An element that holds the title, several paragraphs and most of the text is no furniture, be it a
+    form or called "sidebar-layout". Articles without a title and with little of the text are teasers.
+    """
+    total, by_furniture = sum(map(_own_chars, lines)), defaultdict(list)
+    for line in lines:
+        by_furniture[line.furniture].append(line)
+    for furniture, held in by_furniture.items():
+        tags = Counter(line.tag for line in held)
+        if furniture and tags["h1"] and tags["p"] > 1 and 2 * sum(map(_own_chars, held)) > total:
+            lines = [line._replace(furniture=0) if line.furniture == furniture else line for line in lines]
+
+    content = [line for line in lines if not line.furniture]
+    declared = [line for line in content if line.article]
+    is_slight = sum(map(_own_chars, declared)) < _MIN_ARTICLE_SHARE * sum(map(_own_chars, content))
+    if is_slight and all(line.tag != "h1" for line in declared):
+        return [line._replace(article=0) for line in lines]
+    return lines
+
+
 def _content_region(lines: list[Line], dense: np.ndarray, dense_alone: np.ndarray) -> list[Line]:
     """The lines of the element with the most dense text, or the first of equals, and a title just before it.
 
@@ -78,9 +103,17 @@ def _content_region(lines: list[Line], dense: np.ndarray, dense_alone: np.ndarra
     homes, votes = _homes(lines), Counter()
     for place in np.flatnonzero(dense):
         votes[homes[place]] += len(lines[place].text)
+    titles = [place for place, line in enumerate(lines[:-1]) if line.tag == "h1" and not line.furniture]
+    for below_title in {homes[place + 1] for place in titles} & votes.keys():
+        votes[below_title] *= _TITLE_BONUS
     [(home, _)] = votes.most_common(1)
+
+    # An article may go on in boxes beside its own, which then hold dense text and nothing but prose.
+    mixed = {at for line, at in zip(lines, homes, strict=True) if line.tag not in _PROSE_TAGS}
+    paragraphs = Counter(homes[place] for place in np.flatnonzero(dense_alone))
+    region = {home} | {at for at in votes.keys() - mixed if at.parent == home.parent != 0 and paragraphs[at] > 1}
     readable = [
-        (line, at == home and (home.number > 0 or is_dense or line.tag in _PROSE_TAGS))
+        (line, at in region and (at.number > 0 or is_dense or line.tag in _PROSE_TAGS))
         for line, at, is_dense in zip(lines, homes, dense_alone, strict=True)
         if _is_readable(line)
     ]
@@ -107,3 +140,7 @@ def _homes(lines: list[Line]) -> list[Box]:
 def _is_readable(line: Line) -> bool:
     """Whether a line is neither furniture nor an entry in a list of links."""
     return not line.furniture and (line.tag in _PROSE_TAGS or line.link_chars <= _MAX_LINK_SHARE * len(line.text))
+
+
+def _own_chars(line: Line) -> int:
+    return max(0, len(line.text) - line.link_chars)

@@ -14,6 +14,7 @@ BLOCKS = ["The title", prose(1), "Yes.", prose(2, 90), prose(3, 40), "The end."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + '<li><a href="/">Some section</a></li>' * 6 + "</ul>"
 REMARKS = "".join(f"<div><b><i>Reader {n}</i></b><p><span>{prose(n, 15)}</span></p></div>" for n in range(4))
+SCRAPS = "< </ > /> <! <![ <? -- ]]> <p> <h1> <form> div li td br svg article a script = ' \" & &# x 9 ;".split()
 
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><style>p {{}}</style><script>write("<p>no</p>")</script></head>
@@ -27,6 +28,10 @@ LAYOUTS = {
         <div><h3>More</h3>{MENU}<p>About <b>us</b></p></div></div><div>{REMARKS}</div><div>© Example</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Weather: dry</tr><tr><td>© Example</table>",
     "sections": f"<div>{MENU}</div><div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + "</div><p>© Example",
+    "all in a form": f'<form><nav>{MENU}</nav><div class="x">{ARTICLE}</div><div id="footer">{prose(4)}</div></form>',
+    "teasers": f"<div>{ARTICLE}</div><div><article><h2>Next</h2><p>{prose(4, 20)}</p></article></div>",
+    "two boxes": f"<div><div>{ARTICLE.replace('<p>Yes', '</div><div><p>Yes')}</div><div>{MENU}{prose(4, 30)}",
+    "long thread": f"<div>{ARTICLE}</div><div>" + f'<div class="x7"><i>Reader</i><p>{prose(4, 80)}</p></div>' * 5,
     "unclosed": f"<nav>{MENU}<article>" + "".join(f"<p><b>{block}<br>" for block in BLOCKS) + "</span></article>©",
 }
 
@@ -49,7 +54,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_into_their_cluster():
     assert smooth(np.full(2, 7.0), sigma=2).tolist() == pytest.approx([7, 7])
 
 
-@given(st.lists(st.sampled_from("< </ > /> <! <![ <? -- ]]> p div li td br svg article a script = ' \" & &# x 9 ;".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None, database=None, max_examples=500)
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
