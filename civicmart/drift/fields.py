@@ -50,8 +50,8 @@ def walk_snapshots(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for feed, time, payload in zip(batch["feed"].to_pylist(), batch["ingested_at"], batch["raw_data"], strict=True):
+            rows, feeds = [], batch["feed"].to_pylist()
+            for feed, time, payload in zip(feeds, batch["ingested_at"], batch["raw_data"], strict=True):
                 try:
                     values = _values_by_path(payload.as_py())
                 except RecursionError:
@@ -59,7 +59,8 @@ def walk_snapshots(
                 rows += [(feed, time.value, *row) for row in describe(feed, values)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return union_labelled("feed", {feed.name: rows.drop("source") for feed, rows in raw.items()}).mapInArrow(walk, schema)
+    snapshots = union_labelled("feed", {feed.name: rows.drop("source") for feed, rows in raw.items()})
+    return snapshots.mapInArrow(walk, schema)
 
 
 def snapshot_fields(raw: Mapping[Feed, DataFrame]) -> DataFrame:

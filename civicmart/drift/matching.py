@@ -66,7 +66,8 @@ def _candidate_pairs(raw: Mapping[Feed, DataFrame], documented: Mapping[str, lis
             if (feed, path) not in remembered:
                 remembered[feed, path] = list(paths.candidates(path, documented[feed]))
             yield path, None, None, None, None, False
-            yield from ((path, *candidate, candidate.documented_path in present) for candidate in remembered[feed, path])
+            for candidate in remembered[feed, path]:
+                yield path, *candidate, candidate.documented_path in present
 
     return (
         walk_snapshots(raw, pair_up, f"field_path string, {_CANDIDATE}, together boolean")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.analytics.demand import daily_counts
 from civicmart.analytics.places import located_requests
-from civicmart.feeds import TRANSIT, WEATHER
+from civicmart.feeds import WEATHER
 from civicmart.learning import delays, intake, volume
 from civicmart.learning.zones import assign_zones, learn_centres
 from civicmart.models.published import Models

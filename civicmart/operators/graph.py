@@ -70,7 +70,7 @@ def shortest_paths(
     node_type = links.schema["src"].dataType.simpleString()
     links = materialize(links)
     ranges = links.repartitionByRange(_task_count(links.count(), edges_per_task), *keep_together, "src", "dst")
-    blocks = materialize(ranges.select("src", "dst", "cost", F.spark_partition_id().alias("block")), partition_by="block")
+    blocks = materialize(ranges.selectExpr("src", "dst", "cost", "spark_partition_id() AS block"), partition_by="block")
     entrances = materialize(blocks.selectExpr("block AS entered", "src AS node").distinct())
 
     lowered = [origins.selectExpr("node", "0L AS cost", "-1 AS lowered_by").distinct()]
@@ -85,7 +85,8 @@ def shortest_paths(
             .cogroup(seeds.groupBy("entered"))
             .applyInPandas(_search_block, f"node {node_type}, cost bigint, lowered_by int")
         )
-        cheapest = reached.groupBy("node").agg(F.min(F.struct("cost", "lowered_by")).alias("best")).select("node", "best.*")
+        best = F.min(F.struct("cost", "lowered_by")).alias("best")
+        cheapest = reached.groupBy("node").agg(best).select("node", "best.*")
         lowered.append(materialize(cheapest.join(known, F.expr("known_node = node AND known_cost <= cost"), "anti")))
 
 

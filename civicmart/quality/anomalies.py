@@ -116,7 +116,8 @@ def _learn_norms(metrics: DataFrame) -> DataFrame:
     least = F.coalesce(*(F.when(F.col("metric") == kind, F.expr(spread)) for kind, spread in _LEAST_SPREAD.items()))
     metric = ["feed", "metric", "field"]
     overall = metrics.groupBy(*metric).agg(quartiles.alias("overall"))
-    hourly = metrics.groupBy(*metric, "hour").agg(F.when(F.count("*") >= MIN_SNAPSHOTS_PER_HOUR, quartiles).alias("own"))
+    own = F.when(F.count("*") >= MIN_SNAPSHOTS_PER_HOUR, quartiles).alias("own")
+    hourly = metrics.groupBy(*metric, "hour").agg(own)
     return (
         hourly.join(overall, metric)
         .select(*metric, "hour", *(F.coalesce("own", "overall")[i].alias(name) for i, name in enumerate(_QUARTILES)))

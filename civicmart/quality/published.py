@@ -32,7 +32,9 @@ def check_published(models: Mapping[str, DataFrame]) -> DataFrame:
         check_star_keys(models).selectExpr(
             "fact AS model", "check_name AS column_name", "'star' AS rule", "failing_rows AS failures"
         ),
-        union_labelled("model", outdated).selectExpr("model", "'*' AS column_name", "'current' AS rule", "count AS failures"),
+        union_labelled("model", outdated).selectExpr(
+            "model", "'*' AS column_name", "'current' AS rule", "count AS failures"
+        ),
     ]
     sizes = union_labelled("model", {name: rows.groupBy().count() for name, rows in models.items()})
     return (

@@ -138,7 +138,8 @@ class AppendLog:
             base = self.folder / _MERGED if folder.startswith(_MERGED) else self.folder
             by_base[base.uri].append(f"{self.folder.uri}/{folder}")
         scans = [spark.read.schema(schema).option("basePath", base).parquet(*uris) for base, uris in by_base.items()]
-        return union_all(scan.select("*", *also).drop("load") for scan in scans or [spark.read.schema(schema).parquet()])
+        scans = scans or [spark.read.schema(schema).parquet()]
+        return union_all(scan.select("*", *also).drop("load") for scan in scans)
 
     def _note(self) -> dict:
         return json.loads((self.folder / _NOTES).last_note() or '{"number": 0, "loads": [], "parts": []}')

@@ -67,7 +67,8 @@ def test_files_land_like_the_fetch_log(spark, messy_dir, tmp_path):
 
 
 def test_empty_and_misnamed_files_are_quarantined(spark, root, tmp_path):
-    files = {"feed=weather/1_0_200.body": b"{}", "feed=weather/2_0_none.body": b"", "feed=weather/notes": b"", "3_0_200.body": b"1"}
+    files = {"feed=weather/1_0_200.body": b"{}", "feed=weather/2_0_none.body": b""}
+    files |= {"feed=weather/notes": b"", "3_0_200.body": b"1"}
     folder = tmp_path / "polled 100%"
     (folder / "feed=weather").mkdir(parents=True)
     for name, body in files.items():

@@ -117,7 +117,9 @@ def test_a_string_is_never_taken_for_the_array_or_object_that_it_spells(spark):
 def test_numbers_at_verbatim_paths_are_read_as_written(spark):
     numbers = ["1.10", "1.1", "101003771845.0", "1e3", "-0", "0", "1e999", "-1E-999", "7", str(2**70)]
     shape = shape_of(["a[].id", "a[].other"])
-    wanted = {f'{{"a": [{{"id": {number}, "other": 2.50}}{tail}]}}': number for number in numbers for tail in ("", ", 5")}
+    wanted = {
+        f'{{"a": [{{"id": {number}, "other": 2.50}}{tail}]}}': number for number in numbers for tail in ("", ", 5")
+    }
     assert evaluate(spark, f"{json_sql.read('text', shape, ['a[].id'])}.a[0].id", wanted) == wanted
 
 

@@ -61,7 +61,9 @@ def test_one_stream_keeps_every_dimension_equal_to_its_model(spark, messy_dir, r
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.stream_land_responses, jobs.stream_route_weather, jobs.stream_live_tables], ids=lambda job: job.__name__
+    "job",
+    [jobs.stream_land_responses, jobs.stream_route_weather, jobs.stream_live_tables],
+    ids=lambda job: job.__name__,
 )
 def test_each_micro_batch_is_read_once(spark, messy_dir, monkeypatch, job):
     wait, rows_read = StreamingQuery.awaitTermination, []

@@ -52,7 +52,9 @@ def test_checks_find_damage_and_staleness_in_the_stored_tables(spark, lake):
 
 def test_doubles_may_differ_in_their_last_digits_only(spark):
     wanted = [(None, 0.3), ("close", 1e9), ("far", 1.0), ("lost", 1.0), ("missing", 0.0), ("null", None)]
-    stored = [(None, 0.1 + 0.2), ("close", 1e9 + 0.5), ("far", 1 + 1e-8), ("lost", None), ("null", None), ("surplus", 0.0)]
+    stored = [
+        (None, 0.1 + 0.2), ("close", 1e9 + 0.5), ("far", 1 + 1e-8), ("lost", None), ("null", None), ("surplus", 0.0)
+    ]
     sides = (frame(spark, "key string, value double", rows) for rows in (stored, wanted))
     assert tuples(differing_keys(*sides, ["key"])) == [("far",), ("lost",), ("missing",), ("surplus",)]
 
@@ -81,7 +83,9 @@ def test_a_range_of_dates_reads_only_its_folders(spark, lake, capsys):
     days = ("2024-02-29 23:59", "2024-03-04 23:59", "2024-03-05 00:00")
     lake.append(TRANSIT, raw(spark, *((day, trips(trip("t", "A", day, s=0))) for day in days)))
     rebuild(lake, [TRANSIT], calendar=False)
-    for relation, column in ((("raw", "transit"), "ingest_date"), (("warehouse", "fact_transit_performance"), "stored_month")):
+    for relation, column in (
+        (("raw", "transit"), "ingest_date"), (("warehouse", "fact_transit_performance"), "stored_month")
+    ):
         rows = lake.between(*relation, date(2024, 3, 2), MONDAY)
         assert (rows.columns, [row[0].date() for row in rows.collect()]) == (lake.read(*relation).columns, [MONDAY])
         rows.explain()

@@ -24,7 +24,9 @@ def run(spark, tmp_path):
 
     def run_job(job, *columns, **given):
         for table in SCHEMAS:
-            snapshots = [snapshot(*pair) for pair in given.get(table.removeprefix("raw_"), []) if table.startswith("raw_")]
+            snapshots = [
+                snapshot(*pair) for pair in given.get(table.removeprefix("raw_"), []) if table.startswith("raw_")
+            ]
             add_file(tmp_path, table, snapshots or given.get(table, []))
         return tuples(job(spark, str(tmp_path)), *columns)
 
@@ -41,7 +43,8 @@ def call(reported, sequence, arrival, route="A", stop="s", delay=0):
 
 
 def test_forecast_history_pads_short_arrays_and_keeps_superseded_hours(run):
-    weather = [("08:00", forecast([TEN, None, ELEVEN], temperature_2m=[1, 2])), ("09:00", forecast([TEN], temperature_2m=["3", 4]))]
+    weather = [("08:00", forecast([TEN, None, ELEVEN], temperature_2m=[1, 2]))]
+    weather += [("09:00", forecast([TEN], temperature_2m=["3", 4]))]
     assert run(models.forecast_history, "recorded_at", "temperature_c", weather=weather) == [
         (at("10:00"), 1.0),
         (at("10:00"), 3.0),
@@ -119,7 +122,7 @@ def test_weather_profile(run):
 
 
 def test_transit_profile(run):
-    first = '{"Entities": [{"Id": 1.50, "TripUpdate": {"Trip": {"TripId": " t", "RouteId": {}}, "StopTimeUpdates": []}}]}'
+    first = '{"Entities":[{"Id":1.50,"TripUpdate":{"Trip":{"TripId":" t","RouteId":{}},"StopTimeUpdates":[]}}]}'
     transit = [("09:00", first), ("10:00", trips(None, trip("t", "A", 0, s=0))), ("11:00", {"Entities": " [{}]"})]
     assert run(quality.profile_transit_payloads, transit=transit) == [
         (at("09:00"), 1, "1.50", " t", None, 0),
@@ -157,7 +160,9 @@ def test_payload_shapes(run):
 
 def test_a_row_with_two_nulls_fails_twice_and_a_superseded_one_not_at_all(run):
     first = [request("twice", None, requested_datetime=None), request("mended", None), request("blank", "")]
-    snapshots = {"weather": [("09:00", forecast([TEN]))], "incidents": [("09:00", first), ("10:00", [request("mended")])]}
+    snapshots = {
+        "weather": [("09:00", forecast([TEN]))], "incidents": [("09:00", first), ("10:00", [request("mended")])]
+    }
     assert run(quality.failing_staged_rows, "model", "column_name", "record_id", "event_time", **snapshots) == [
         ("stg_incidents", "requested_datetime", "twice", None),
         ("stg_incidents", "status", "twice", None),
@@ -176,7 +181,9 @@ def test_every_version_is_dropped_superseded_or_kept(run):
 
 def test_repeated_ids_are_compared_exactly(run):
     rows = [("", "Open"), ("", "open"), ("", None), ("1", "Open"), ("01", "Open"), (None, "Open"), (None, "Open")]
-    listed = [{"row_id": n, "service_request_id": key, "status_description": status} for n, (key, status) in enumerate(rows)]
+    listed = [
+        {"row_id": n, "service_request_id": key, "status_description": status} for n, (key, status) in enumerate(rows)
+    ]
     assert run(quality.repeated_request_ids, provider_requests=listed) == [("", 3, 0, 2, 2)]
 
 
@@ -236,7 +243,8 @@ def test_a_null_is_missing_and_an_object_is_retyped_and_adds_its_members(run):
 
 def test_suggested_renames_show_keys_as_they_are_and_need_half_the_values(run):
     documented = [("incidents", f"[].{key}", "string") for key in "ab"]
-    pull = [{"a": "[1]", "b": "[1]"}, {"[x]": "[1]"}, {"[x]": "2"}, {"y": "[1]", "a": "3"}, {"z": "4", "n": 5}, ' {"w": "4"}']
+    pull = [{"a": "[1]", "b": "[1]"}, {"[x]": "[1]"}, {"[x]": "2"}, {"y": "[1]", "a": "3"}]
+    pull += [{"z": "4", "n": 5}, ' {"w": "4"}']
     assert run(drift.suggest_field_renames, expected_fields=documented, incidents=[("09:00", pull)]) == [
         ("[x]", 2, "a", 0.5),
         ("y", 1, "b", 1.0),
@@ -295,7 +303,9 @@ def test_worst_stops_break_ties_by_rows_and_then_by_name(run):
 
 
 def test_rush_hours_pool_their_updates(run):
-    entities = [trip("t", "A", "07:00", a=-60, b=300), trip("t", "A", "09:59:59", a=360), trip("t", "A", "10:00", a=-61)]
+    entities = [
+        trip("t", "A", "07:00", a=-60, b=300), trip("t", "A", "09:59:59", a=360), trip("t", "A", "10:00", a=-61)
+    ]
     assert run(analytics.rush_hour_punctuality, transit=[("09:00", trips(*entities, trip("t", "A", None, a=0)))]) == [
         ("A", None, None, 1, 0.0, 100.0),
         ("A", False, False, 1, -61.0, 0.0),
@@ -342,17 +352,21 @@ def test_shares_of_top_services_count_the_other_services_too(run):
 
 def test_forecast_errors_count_repeats_and_only_what_looked_ahead(run):
     def poll(time, expected, current=None):
-        return time, forecast([TEN, ELEVEN], temperature_2m=[expected, 99]) | {"current_weather": {"temperature": current}}
+        return time, forecast(
+            [TEN, ELEVEN], temperature_2m=[expected, 99]
+        ) | {"current_weather": {"temperature": current}}
 
-    weather = [poll("09:00", 13), *[poll("09:00:01", 10)] * 3, poll("09:30", 6), poll("10:00", 50, "9"), poll("10:59", 50, 11)]
+    weather = [
+        poll("09:00", 13), *[poll("09:00:01", 10)] * 3, poll("09:30", 6), poll("10:00", 50, "9"), poll("10:59", 50, 11)
+    ]
     assert run(analytics.forecast_error_by_lead, weather=weather) == [(0, 4, 1.0, 2.0), (1, 1, 3.0, 3.0)]
 
 
 def test_rain_classes_at_their_limits(run):
     hours = [f"2024-03-04T1{hour}:00" for hour in range(4)]
     entities = [trip("t", "A", f"1{hour}:59", s=100 * hour) for hour in range(5)] + [trip("t", "A", None, s=500)]
-    snapshots = {"weather": [("09:00", forecast(hours, precipitation=[0, 2.49, 2.5]))], "transit": [("09:00", trips(*entities))]}
-    assert run(analytics.delay_by_weather, **snapshots) == [
+    weather = [("09:00", forecast(hours, precipitation=[0, 2.49, 2.5]))]
+    assert run(analytics.delay_by_weather, weather=weather, transit=[("09:00", trips(*entities))]) == [
         ("A", "dry", 1, 1, 0.0, 100.0),
         ("A", "heavy", 1, 1, 200.0, 100.0),
         ("A", "light", 1, 1, 100.0, 100.0),
