@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.analytics.punctuality import hourly_delay_totals, pooled_measures
-from civicmart.functions import json_sql
+from civicmart.functions.json_sql import TEXT
 from civicmart.functions.measures import is_on_time, rounded_percent
 from civicmart.functions.times import MICROS_PER_SECOND, floor_div, hour_of, whole_spans_between
 from civicmart.functions.typed_sql import number
 from civicmart.models.staging import STG_WEATHER
+from civicmart.models.versions import forecast_hours_sql, forecast_sql
 from civicmart.operators.ranking import latest_per_key
 from civicmart.session import materialize
 
@@ -23,23 +24,25 @@ def forecast_error(raw_weather: DataFrame) -> DataFrame:
 
     The truth for an hour is the mean current temperature in the snapshots fetched during it.
     """
-    current = json_sql.read("raw_data", json_sql.shape_of(["current_weather.temperature"]))
-    observed = (
-        raw_weather.selectExpr("ingested_at", f"{current}.current_weather.temperature AS reading")
-        .groupBy(hour_of("ingested_at").alias("recorded_at"))
-        .agg(F.avg(F.expr(number("reading"))).alias("observed_c"))
-    )
-    # Pollers mostly agree, so counting equal forecasts first leaves little to shuffle for the join.
-    lead_hours = whole_spans_between("ingested_at", "recorded_at", timedelta(hours=1)).alias("lead_hours")
-    forecasts = (
-        STG_WEATHER.versions(raw_weather)
-        .where("temperature_c IS NOT NULL AND recorded_at > ingested_at")
-        .groupBy("recorded_at", lead_hours, "temperature_c")
+    forecast = forecast_sql(current_weather={"temperature": TEXT})
+    parsed = raw_weather.selectExpr("ingested_at", f"inline(array({forecast}))")
+    # Each snapshot's own reading goes before its forecasts, so that one parse serves both.
+    hours = F.concat(F.array(hour_of("ingested_at")), F.coalesce(F.expr(forecast_hours_sql()), F.array()))
+    is_forecast, reading = F.col("position") > 0, F.expr(number("current_weather.temperature"))
+    temperature = F.when(is_forecast, F.get("hourly.temperature_2m", F.col("position") - 1)).otherwise(reading)
+    lead_hours = F.when(is_forecast, whole_spans_between("ingested_at", "recorded_at", timedelta(hours=1)))
+    # Pollers mostly agree, so counting equal values first leaves little to store and to join.
+    values = materialize(
+        parsed.select("*", F.posexplode(hours).alias("position", "recorded_at"))
+        .where(temperature.isNotNull() & (~is_forecast | (F.col("recorded_at") > F.col("ingested_at"))))
+        .groupBy("recorded_at", lead_hours.alias("lead_hours"), temperature.alias("temperature_c"))
         .count()
     )
     error, weight = F.col("temperature_c") - F.col("observed_c"), F.col("count")
+    mean = (F.sum(weight * F.col("temperature_c")) / F.sum(weight)).alias("observed_c")
     return (
-        forecasts.join(observed.where("observed_c IS NOT NULL"), "recorded_at")
+        values.where("lead_hours IS NOT NULL")
+        .join(values.where("lead_hours IS NULL").groupBy("recorded_at").agg(mean), "recorded_at")
         .groupBy("lead_hours")
         .agg(
             F.sum(weight).alias("forecasts"),

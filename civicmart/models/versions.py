@@ -69,7 +69,6 @@ def weather_versions_sql(raw: str, strict: bool = True, skip_outdated: bool = Fa
     All of a day's polls forecast the same hours. With ``skip_outdated``, a snapshot is checked but not
     unpacked if its task also has a newer one for exactly those hours, so few versions are left to rank.
     """
-    hours = f"transform(hourly.time, hour -> {_hourly_value('hour', minute_time, 'time', strict)})"
     measures = ", ".join(f"get(hourly.{key}, position) AS {name}" for name, key in WEATHER_MEASURES.items())
     # Ranking within each task's rows keeps the groups small even if countless snapshots are tied.
     up_to_date = """(
@@ -82,15 +81,40 @@ def weather_versions_sql(raw: str, strict: bool = True, skip_outdated: bool = Fa
         )"""
     return f"""
         WITH forecasts AS (
-            SELECT * EXCEPT (raw_data, source), {_hourly_arrays(strict)} AS hourly
+            SELECT * EXCEPT (raw_data, source), {forecast_sql(strict)}.hourly AS hourly
             FROM {raw}
         )
         SELECT * EXCEPT (hourly, position), {measures}, 0 AS nulled_values
         FROM {up_to_date if skip_outdated else "forecasts"}
-        LATERAL VIEW posexplode({hours}) AS position, recorded_at
+        LATERAL VIEW posexplode({forecast_hours_sql(strict)}) AS position, recorded_at
     """
 
 
+def forecast_sql(strict: bool = True, **other_parts: json_sql.Shape) -> str:
+    """A forecast as a struct: ``hourly``, with its times as text and its measures as doubles, and any other parts.
+
+    Nearly every forecast holds plain numbers, which are read as such. The others go through text.
+    """
+
+    def shape(measure_type: str) -> json_sql.Shape:
+        return {"hourly": {"time": [TEXT]} | {key: [measure_type] for key in WEATHER_MEASURES.values()}} | other_parts
+
+    def from_text(key: str) -> str:
+        value = _hourly_value(f"get(texts.hourly.{key}, i)", number, key, strict)
+        return f"{quote(key)}, transform(texts.hourly.time, (hour, i) -> {value})"
+
+    hourly = f"named_struct('time', texts.hourly.time, {', '.join(map(from_text, WEATHER_MEASURES.values()))})"
+    parts = ", ".join([f"'hourly', {hourly}", *(f"{quote(key)}, {member('texts', key)}" for key in other_parts)])
+    texts = json_sql.read("raw_data", shape(TEXT), [f"hourly.{key}[]" for key in WEATHER_MEASURES.values()])
+    through_text = json_sql.let("texts", texts, f"named_struct({parts})")
+    return f"coalesce({json_sql.read_fitting('raw_data', shape('double'))}, {through_text})"
+
+
+def forecast_hours_sql(strict: bool = True) -> str:
+    """The times of a forecast's ``hourly`` part."""
+    return f"transform(hourly.time, hour -> {_hourly_value('hour', minute_time, 'time', strict)})"
+
+
 def transit_versions_sql(
     raw: str,
     strict: bool = True,
@@ -168,25 +192,6 @@ def _read_payload(parsers: Mapping[str, Parser]) -> str:
     return json_sql.read("raw_data", shape_of(parsers), [path for path, parse in parsers.items() if parse is scalar])
 
 
-def _hourly_arrays(strict: bool) -> str:
-    """A forecast's arrays: the times as text, and the measures as doubles.
-
-    Nearly every forecast holds plain numbers, which are read as such. The others go through text.
-    """
-
-    def shape(measure_type: str) -> json_sql.Shape:
-        return {"hourly": {"time": [TEXT]} | {key: [measure_type] for key in WEATHER_MEASURES.values()}}
-
-    def from_text(key: str) -> str:
-        value = _hourly_value(f"get(texts.{key}, i)", number, key, strict)
-        return f"{quote(key)}, transform(texts.time, (hour, i) -> {value})"
-
-    converted = f"named_struct('time', texts.time, {', '.join(map(from_text, WEATHER_MEASURES.values()))})"
-    texts = json_sql.read("raw_data", shape(TEXT), [f"hourly.{key}[]" for key in WEATHER_MEASURES.values()])
-    through_text = json_sql.let("texts", f"{texts}.hourly", converted)
-    return f"coalesce({json_sql.read_fitting('raw_data', shape('double'))}.hourly, {through_text})"
-
-
 def _hourly_value(leaf: str, parse: Parser, key: str, strict: bool) -> str:
     return typed_sql.strict(leaf, parse, f"hourly.{key}[]") if strict else parse(leaf)
 
