@@ -98,14 +98,14 @@ def read(text: str, shape: Shape, verbatim: Collection[str] = ()) -> str:
     ids. So name the paths that are used as text in ``verbatim``. Only a payload in which one of them
     looks like such a print is read a second time, with its numbers quoted.
     """
-    if verbatim:
-        attempt = let("payload", f"IF(again, {with_numbers_quoted(text)}, {text})", read("payload", shape))
-        is_final = f"again AND ({_may_be_reprinted('first_read', shape_of(verbatim))}) IS NOT TRUE"
-        step = f"(first_read, again) -> IF({is_final}, first_read, {attempt})"
-        return f"aggregate(array(false, true), CAST(NULL AS {_ddl(shape)}), {step})"
-    if shape == _top_level(shape):
-        return read_fitting(text, shape)
-    return f"coalesce({read_fitting(text, shape)}, {_deepen(read_fitting(text, _top_level(shape)), shape)})"
+    parsed = read_fitting(text, shape)
+    if shape != _top_level(shape):
+        parsed = f"coalesce({parsed}, {_read_by_level(text, shape)})"
+    if not verbatim:
+        return parsed
+    as_written = _only_if("first_read", parsed, f"({_may_be_reprinted('first_read', shape_of(verbatim))}) IS NOT TRUE")
+    requoted = let("quoted", with_numbers_quoted(text), _read_by_level("quoted", shape))
+    return f"coalesce({as_written}, IF({is_json(text)}, {requoted}, NULL))"
 
 
 def read_fitting(text: str, shape: Shape) -> str:
@@ -115,11 +115,10 @@ def read_fitting(text: str, shape: Shape) -> str:
     is sealed in a map between two keys made from its own hash, which it cannot contain. If exactly
     those keys come back, it was exactly one value, and no second scan is needed to know that.
     """
-    sealed = f"""concat('{{"sealed":{{"', seal, '":', {_mark_strings(text)}, ',"/', seal, '":null}}}}')"""
-    parsed = _parse(sealed, f"sealed map<string, {_ddl(shape)}>")
-    is_whole = "parsed.misfit IS NULL AND map_keys(parsed.sealed) = array(seal, '/' || seal)"
-    value = f"get(filter(array({parsed}), parsed -> {is_whole}), 0).sealed[seal]"
-    return let("seal", f"string(xxhash64({text}))", value)
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"sealed":{{"', {seal}, '":', {_mark_strings(text)}, ',"/', {seal}, '":null}}}}')"""
+    is_whole = f"parsed.misfit IS NULL AND map_keys(parsed.sealed) = array({seal}, '/' || {seal})"
+    return f"map_values({_only_if('parsed', _parse(sealed, f'sealed map<string, {_ddl(shape)}>'), is_whole)}.sealed)[0]"
 
 
 def read_with(text: str, reader: Callable[[str], str]) -> str:
@@ -154,10 +153,24 @@ def scalar(leaf: str) -> str:
     )
 
 
+def as_leaf(text: str) -> str:
+    """The leaf that a string is read as."""
+    return text[0] + _STRING_MARK + text[1:] if text.startswith(("{", "[")) else text
+
+
 def _parse(text: str, fields: str) -> str:
     return f"from_json({text}, {quote(f'{fields}, misfit string')}, {_STRICT_OPTIONS})"
 
 
+def _only_if(name: str, value: str, condition: str) -> str:
+    """A value if it meets a condition under that name, or else null. Unlike ``let``, this does not copy it."""
+    return f"get(filter(array({value}), {name} -> {condition}), 0)"
+
+
+def _read_by_level(text: str, shape: Shape) -> str:
+    return _deepen(read_fitting(text, _top_level(shape)), shape)
+
+
 def _may_be_reprinted(part: str, shape: Shape, depth: int = 0) -> str:
     """Whether any leaf reads as Spark would have printed a number that was written differently."""
     if isinstance(shape, list):

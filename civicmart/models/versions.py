@@ -105,8 +105,7 @@ def forecast_sql(strict: bool = True, **other_parts: json_sql.Shape) -> str:
 
     hourly = f"named_struct('time', texts.hourly.time, {', '.join(map(from_text, WEATHER_MEASURES.values()))})"
     parts = ", ".join([f"'hourly', {hourly}", *(f"{quote(key)}, {member('texts', key)}" for key in other_parts)])
-    texts = json_sql.read("raw_data", shape(TEXT), [f"hourly.{key}[]" for key in WEATHER_MEASURES.values()])
-    through_text = json_sql.let("texts", texts, f"named_struct({parts})")
+    through_text = json_sql.let("texts", json_sql.read("raw_data", shape(TEXT)), f"named_struct({parts})")
     return f"coalesce({json_sql.read_fitting('raw_data', shape('double'))}, {through_text})"
 
 

@@ -25,7 +25,8 @@ def recover(lake: Lake) -> DataFrame:
     """
     raw = {feed.name: lake.read(RAW, feed.name) for feed in FEEDS}
     blocking = union_labelled("feed", {feed.name: unreadable_snapshots(raw[feed.name], feed) for feed in FEEDS})
-    reason = F.expr("concat('Unreadable ', findings[0].field_path, ': ', findings[0].value_text) AS reason")
+    first = F.expr("get(transform(findings, it -> concat('Unreadable ', it.field_path, ': ', it.value_text)), 0)")
+    reason = F.coalesce(first, F.lit("A measure is out of range")).alias("reason")
     quarantined = lake.publish_table(QUARANTINE, blocking.select("feed", *RAW_COLUMNS, reason))
     # A table of the keys alone lets Spark see from its size that the payloads need not be shuffled.
     keys = quarantined.selectExpr("feed", "ingested_at AS blocked_at", "xxhash64(raw_data) AS payload_hash")

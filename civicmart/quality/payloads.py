@@ -90,7 +90,10 @@ def profile_incidents(raw: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
 
 
 def unreadable_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The snapshots that would fail staging, each with its ``findings``: the path, position and text of the values."""
+    """The snapshots that would fail staging, each with its ``findings``: the path, position and text of the values.
+
+    A measure too large for a double can fail staging too, but is a number as written, and so no finding.
+    """
     fields = _STRICT_FIELDS[feed]
 
     def findings(text: str) -> Column:
@@ -100,8 +103,7 @@ def unreadable_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:
 
     # Only the few suspects are read again, to show their numbers as they were written.
     suspects = raw.where(F.array_size(findings("raw_data")) > 0)
-    as_written = findings(json_sql.with_numbers_quoted("raw_data"))
-    return suspects.select("*", F.explode(F.array(as_written)).alias("findings")).where("array_size(findings) > 0")
+    return suspects.withColumn("findings", findings(json_sql.with_numbers_quoted("raw_data")))
 
 
 def unreadable_values(payloads: DataFrame) -> DataFrame:
