@@ -42,16 +42,15 @@ def explain_unknown_fields(raw: Mapping[Feed, DataFrame], documented: Mapping[st
     apart = ~F.col("drift").contains(paths.RENAMED) | (F.col("together") <= MAX_SHARED_SNAPSHOTS)
     possible = pairs.where(F.isnotnull("drift") & apart).select(*_PAIR, "drift", "name_likeness", "parent_likeness")
 
-    matches = _best(possible.withColumn("overlap", F.lit(None).cast("double")))
-    undecided = possible.join(matches.where("is_clear"), _FIELD, "anti")
-    compared = defaultdict(set)
+    by_name = materialize(_ranked(possible.withColumn("overlap", F.lit(None).cast("double"))))
+    undecided, compared = by_name.where("NOT is_clear"), defaultdict(set)
     for feed, path in undecided.select("feed", "documented_path").distinct().collect():
         compared[feed].add(path)
+    ranked = by_name
     if compared:
         open_feeds = {feed: rows for feed, rows in raw.items() if feed.name in compared}
-        overlaps = _overlaps(open_feeds, documented, compared, undecided)
-        matches = _best(possible.join(overlaps, _PAIR, "left"))
-    return sightings.join(matches, _FIELD, "left")
+        ranked = _ranked(possible.join(_overlaps(open_feeds, documented, compared, undecided), _PAIR, "left"))
+    return sightings.join(ranked.where("is_best").drop("is_best"), _FIELD, "left")
 
 
 def _candidate_pairs(raw: Mapping[Feed, DataFrame], documented: Mapping[str, list[str]]) -> DataFrame:
@@ -94,10 +93,10 @@ def _overlaps(
             if path in compared[feed] or path not in documented[feed]:
                 yield path, path in compared[feed], distinct_scalars(values)
 
-    wanted = pairs.select("feed", F.explode(F.array("field_path", "documented_path")).alias("field_path")).distinct()
+    wanted = pairs.select("feed", F.explode(F.array("field_path", "documented_path")).alias("field_path"))
     values = materialize(
         walk_snapshots(raw, gather, "field_path string, is_documented boolean, scalars array<binary>")
-        .join(materialize(wanted), _FIELD, "semi")
+        .join(wanted, _FIELD, "semi")
         .select(*_FIELD, "is_documented", F.explode("scalars").alias("value"))
         .distinct()
     )
@@ -108,20 +107,20 @@ def _overlaps(
     return shared.join(totals, _FIELD).select(*_PAIR, (F.col("count") / F.col("total")).alias("overlap"))
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """The leading candidate of each unknown path for which any candidate has support."""
+def _ranked(pairs: DataFrame) -> DataFrame:
+    """Mark the leading candidate of each unknown path for which any has support, and whether its lead is clear."""
     score = 2 * F.col("name_likeness") + F.col("parent_likeness") + F.zeroifnull("overlap")
     rivals = Window.partitionBy(*_FIELD)
     by_score = rivals.orderBy(score.desc(), "documented_path")
+    is_first = F.row_number().over(by_score) == 1
     leads = F.coalesce(score - F.lead(score).over(by_score) >= MIN_LEAD, F.lit(True))
-    ranked = pairs.select(
+    return pairs.select(
         *_PAIR,
         "drift",
         "overlap",
-        (_is_supported() & leads).alias("is_clear"),
-        ((F.row_number().over(by_score) == 1) & F.max(_is_supported()).over(rivals)).alias("is_best"),
-    )
-    return ranked.where("is_best").drop("is_best")
+        (is_first & _is_supported() & leads).alias("is_clear"),
+        (is_first & F.max(_is_supported()).over(rivals)).alias("is_best"),
+    ).withColumn("is_clear", F.max("is_clear").over(rivals))
 
 
 def _is_supported() -> Column:

@@ -69,29 +69,32 @@ class Mender:
             new_keys.append(inner.key)
         self._telltale_keys.update(new_keys[:1])
 
-    def _rebuild(self, leaf: str, shape: Shape, place: Place) -> str:
-        """SQL for the documented form of what a variable holds. A documented key wins over its stand-ins."""
-        below = f"{leaf}_"
+    def _rebuild(self, leaf: str, shape: Shape, place: Place, depth: int = 0) -> str:
+        """SQL for the documented form of what stands at a leaf."""
+        part = f"part{depth}"
         if isinstance(shape, list):
             listed = elements(leaf)
             if place in self._unlisted:
                 listed = f"coalesce({listed}, IF({leaf} IS NULL, NULL, array({leaf})))"
-            return f"transform({listed}, {below} -> {self._rebuild(below, shape[0], place)})"
+            return f"transform({listed}, {part} -> {self._rebuild(part, shape[0], place, depth + 1)})"
         if isinstance(shape, dict):
-            entries, fields = f"entries_{leaf}", []
-            for key, inner in shape.items():
-                found = f"coalesce({entries}[{quote(key)}], {_any_of(entries, self._other_keys[*place, key])})"
-                fields.append(f"{quote(key)}, {let(below, found, self._rebuild(below, inner, (*place, key)))}")
-            return let(entries, members(leaf), f"IF({entries} IS NULL, NULL, named_struct({', '.join(fields)}))")
-        if not self._inner_keys[place]:
+            fields = (f"{quote(key)}, {self._member(part, shape[key], (*place, key), depth + 1)}" for key in shape)
+            return let(part, members(leaf), f"IF({part} IS NULL, NULL, named_struct({', '.join(fields)}))")
+        if place not in self._inner_keys:
             return scalar(leaf)
         unwrapped = f"IF({is_object(leaf)}, {_any_of(members(leaf), self._inner_keys[place])}, {leaf})"
-        return let(below, unwrapped, scalar(below))
+        return let(part, unwrapped, scalar(part))
+
+    def _member(self, entries: str, shape: Shape, place: Place, depth: int) -> str:
+        """SQL for the documented form of one member of an object. Its documented key wins over any stand-in."""
+        documented, found = f"{entries}[{quote(place[-1])}]", f"found{depth}"
+        if place not in self._other_keys:
+            return self._rebuild(documented, shape, place, depth)
+        either = f"coalesce({documented}, {_any_of(entries, self._other_keys[place])})"
+        return let(found, either, self._rebuild(found, shape, place, depth))
 
 
 def _any_of(entries: str, keys: set[str]) -> str:
     """The first value that an object has under any of some keys."""
-    if not keys:
-        return "NULL"
-    is_wanted = f"value IS NOT NULL AND array_contains({constant_list(keys)}, {scalar('key')})"
+    is_wanted = f"value IS NOT NULL AND array_contains({constant_list(map(json_sql.as_leaf, keys))}, key)"
     return f"get(map_values(map_filter({entries}, (key, value) -> {is_wanted})), 0)"

@@ -13,6 +13,7 @@ from civicmart.drift.matching import explain_unknown_fields
 from civicmart.drift.mending import Fix, Mender
 from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
+from civicmart.models.warehouse import TABLES_BY_FEED
 from civicmart.plans.build import cause_of, rebuild
 from civicmart.session import materialize, side_by_side
 from civicmart.sources.lake import Lake
@@ -66,14 +67,14 @@ def _repair_feed(lake: Lake, feed: Feed, documented: list[str], fixes: list[Fix]
     admitted = model.admitted_in(lake)
     affected = f"(SELECT * FROM {admitted} WHERE {Mender(documented, fixes).symptom_sql})"
 
-    def values_in(snapshots: str, strict: bool) -> tuple[int, ...]:
-        return model.versions(lake.spark.sql(snapshots), strict=strict).agg(*map(F.count, model.columns)).first()
-
-    before = values_in(affected, strict=False)
+    def values_in(snapshots: str, strict: bool) -> DataFrame:
+        versions = model.versions(lake.spark.sql(snapshots), strict=strict)
+        return versions.agg(F.lit(strict), F.array(*map(F.count, model.columns)))
 
     def passes(tried: list[Fix]) -> bool:
+        mended = values_in(Mender(documented, tried).view_sql(affected), strict=True)
         try:
-            after = values_in(Mender(documented, tried).view_sql(affected), strict=True)
+            (_, before), (_, after) = sorted(values_in(affected, strict=False).union(mended).collect())
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("A trial of %d fixes for feed %s fails: %s", len(tried), feed.name, cause_of(error))
             return False
@@ -82,7 +83,9 @@ def _repair_feed(lake: Lake, feed: Feed, documented: list[str], fixes: list[Fix]
     if not (sound := _sound_fixes(fixes, passes, [])):
         return []
     lake.publish_view(model.mended_name, Mender(documented, sound).view_sql(admitted))
-    rebuilt = not rebuild(lake, [feed], calendar=False).failures
+    if not TABLES_BY_FEED[feed]:
+        model.publish(lake)
+    rebuilt = not (TABLES_BY_FEED[feed] and rebuild(lake, [feed], calendar=False).failures)
     return [{"feed": feed.name, "field_path": fix.field_path, "rebuilt": rebuilt} for fix in sound]
 
 
