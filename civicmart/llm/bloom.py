@@ -1,9 +1,9 @@
-"""A log-frequency Bloom filter: approximate counts for 64-bit keys, in a few bytes per key.
+"""A log-frequency Bloom filter: approximate counts for 64-bit keys, in a few bytes per count.
 
 A count is rounded to its level, 1 + floor(log2(count)), and the key is inserted once for every level
 up to that. A lookup probes level after level until one is missing. It can overshoot, ever less likely
 with each further level, but never falls short (Talbot and Osborne 2007, "Smoothed Bloom Filter
-Language Models").
+Language Models"). A key may have a count for each of a few numbered statistics.
 
 The filter is a table of shards, each built by one task and sized by what it holds. All bits of one
 probe lie in the same 64-bit word, so a probe reads memory once.
@@ -19,17 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.rows import gathered, pack, unpack
-from civicmart.llm.tokens import chain
-from civicmart.session import materialize
+from civicmart.llm.rows import gathered, materialize_and_free, pack, unpack
+from civicmart.llm.tokens import as_lists, chain
 
 # With five bits to a probe, about one in 250 probes for an absent level then succeeds.
 BITS_PER_LEVEL = 16
 KEYS_PER_SHARD = 500_000
 
+_QUESTIONS_PER_TASK = 2_000_000
 _BITS_PER_PROBE = 5
-_MAX_LEVEL = 63
+_LEVELS = 64
+# Lookups go through their keys in runs that fit the processor's cache.
+_KEYS_PER_RUN = 16_384
 
+# The words of some shards one after the other, and the offsets at which the shards begin and end.
 Shards = tuple[np.ndarray, np.ndarray]
 
 
@@ -44,27 +47,29 @@ class CountFilter:
     def build(
         cls, counts: DataFrame, bits_per_level: int = BITS_PER_LEVEL, keys_per_shard: int = KEYS_PER_SHARD
     ) -> "CountFilter":
-        """A filter for all rows of a distinct ``key`` and its positive ``count``."""
-        shards = max(1, math.ceil(counts.count() / keys_per_shard))
+        """A filter for all rows of a ``key``, the number of a ``statistic``, and its positive ``count``."""
+        n_shards = max(1, math.ceil(counts.count() / keys_per_shard))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in gathered(batches):
-                keys, levels = batch["key"].to_numpy(), np.frexp(batch["count"].to_numpy())[1].astype(np.int8)
-                order = np.argsort(keys % shards)
-                yield pa.record_batch(pack(keys[order] % shards, keys=keys[order], levels=levels[order]))
+                order, shards = shard_order(batch["key"].to_numpy(), n_shards)
+                keys, statistics, counts = (batch[name].to_numpy()[order] for name in ("key", "statistic", "count"))
+                levels = np.frexp(counts)[1].astype(np.int8)
+                yield pa.record_batch(pack(shards, keys=keys, statistics=statistics.astype(np.int8), levels=levels))
 
         def fill(rows: pa.Table) -> pa.Table:
-            keys, levels = unpack(rows)
+            keys, statistics, levels = (column.astype(np.uint64) for column in unpack(rows))
             words = np.zeros(math.ceil(levels.sum() * bits_per_level / 64), np.uint64)
             for level in range(1, levels.max() + 1):
-                places, bits = _probe(keys[levels >= level].view(np.uint64), level, len(words))
-                np.bitwise_or.at(words, places, bits)
+                reached = np.flatnonzero(levels >= level)
+                np.bitwise_or.at(words, *_probe(keys[reached], statistics[reached], level, len(words)))
             return pa.table({"shard": rows["group"][:1], "size": [len(words)], "words": [words.tobytes()]})
 
-        by_shard = counts.mapInArrow(deal, "group bigint, keys array<bigint>, levels array<tinyint>").groupBy("group")
-        table = materialize(by_shard.applyInArrow(fill, "shard bigint, size bigint, words binary"))
+        packed = "group bigint, keys array<bigint>, statistics array<tinyint>, levels array<tinyint>"
+        by_shard = counts.mapInArrow(deal, packed).groupBy("group")
+        table = materialize_and_free(by_shard.applyInArrow(fill, "shard bigint, size bigint, words binary"))
         filled = table.select("shard", "size").toArrow()
-        return cls(table, np.bincount(filled["shard"].to_numpy(), filled["size"].to_numpy(), shards).astype(np.int64))
+        return cls(table, np.bincount(filled["shard"].to_numpy(), filled["size"].to_numpy(), n_shards).astype(np.int64))
 
     @property
     def n_bytes(self) -> int:
@@ -79,46 +84,62 @@ class CountFilter:
             words[offsets[row.shard] : offsets[row.shard + 1]] = np.frombuffer(row.words, np.uint64)
         return self.table.sparkSession.sparkContext.broadcast((words, offsets))
 
-    def levels_by_shuffle(self, keys: DataFrame, keys_per_task: int = KEYS_PER_SHARD) -> DataFrame:
-        """The ``level`` of each distinct ``key``, for a filter of any size: the keys travel to their shards."""
+    def answer(self, questions: DataFrame, n_keys: int, n_statistics: int) -> DataFrame:
+        """Look keys up in a filter of any size, by sending them to its shards.
 
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-            whole = (words, np.array([0, len(words)]))
-            return pa.table({"key": asked["key"], "level": levels_of(whole, asked["key"].to_numpy().view(np.uint64))})
+        A question is an ``asker``'s list of ``keys`` for the shard in ``group``, and all together hold
+        at most ``n_keys``. Its answer lists the ``levels`` of each key's statistics in turn.
+        """
 
-        keys = materialize(keys.select("key").distinct())
-        salts = max(1, math.ceil(keys.count() / len(self.sizes) / keys_per_task))
-        asked = keys.withColumns({"shard": F.pmod("key", len(self.sizes)), "salt": F.pmod(F.hash("key"), salts)})
+        def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
+            whole, lists = (words, np.array([0, len(words)])), asked["keys"].combine_chunks()
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            levels = np.stack([levels_of(whole, keys, statistic) for statistic in range(n_statistics)], axis=1)
+            starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy())) * n_statistics
+            return asked.select(["asker", "group"]).append_column("levels", as_lists(levels.ravel(), starts))
+
+        salts = max(1, math.ceil(n_keys / len(self.sizes) / _QUESTIONS_PER_TASK))
+        asked = questions.withColumn("salt", F.pmod(F.hash("asker"), salts)).groupBy("group", "salt")
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        together = asked.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
-        return together.applyInArrow(answer, "key bigint, level tinyint")
+        together = asked.cogroup(copies.groupBy("shard", "salt"))
+        return together.applyInArrow(look_up, "asker bigint, group bigint, levels array<tinyint>")
+
+
+def shard_order(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: the order that sorts keys by their shard and keeps it otherwise, and their shards in it."""
+    shards = keys.view(np.int64) % n_shards
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    return order, shards[order]
 
 
-def levels_of(shards: Shards, keys: np.ndarray) -> np.ndarray:
-    """Within a task: how many probes in a row succeed for each key. ``shards`` are all words and their offsets."""
+def levels_of(shards: Shards, keys: np.ndarray, statistic: int) -> np.ndarray:
+    """Within a task: how many probes in a row succeed for each key."""
     words, offsets = shards
-    shard = keys.view(np.int64) % (len(offsets) - 1)
-    levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
-    first, size = offsets[shard], np.diff(offsets).astype(np.uint64)[shard]
-    for level in range(1, _MAX_LEVEL + 1):
-        places, bits = _probe(keys, level, size)
-        if not len(found := np.flatnonzero(words[first + places] & bits == bits)):
-            break
-        present, keys, first, size = present[found], keys[found], first[found], size[found]
-        levels[present] = level
+    levels, sizes = np.zeros(len(keys), np.int8), np.diff(offsets).astype(np.uint64)
+    for start in range(0, len(keys), _KEYS_PER_RUN):
+        run = keys[start : start + _KEYS_PER_RUN]
+        present, shard = np.arange(start, start + len(run)), run.view(np.int64) % len(sizes)
+        for level in range(1, _LEVELS):
+            places, bits = _probe(run, statistic, level, sizes[shard])
+            if not len(found := np.flatnonzero(words.take(offsets[shard] + places) & bits == bits)):
+                break
+            present, run, shard = present[found], run[found], shard[found]
+            levels[present] = level
     return levels
 
 
 def expected_count(levels: np.ndarray) -> np.ndarray:
     """The count that each level stands for: the geometric mean of the least and the greatest that it covers."""
-    above = 2.0 ** np.arange(_MAX_LEVEL + 1)
+    above = 2.0 ** np.arange(_LEVELS)
     return np.sqrt(above / 2 * (above - 1))[levels]
 
 
-def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(
+    keys: np.ndarray, statistic: np.ndarray | int, level: int, n_words: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which word of its shard holds a level of each key, and in which bits."""
-    hashed = chain(keys, level)
+    hashed = chain(keys, statistic * _LEVELS + level)
     bits = np.zeros(len(keys), np.uint64)
     for field in range(_BITS_PER_PROBE):
         bits |= np.uint64(1) << (hashed >> 6 * field & 63)

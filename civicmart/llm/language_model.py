@@ -10,18 +10,20 @@ An n-gram seen once has no repeats, so leaving it out of the filter loses nothin
 the add-one unigram model. Computed from exact counts, that is also the baseline to compare with.
 """
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from civicmart.llm.bloom import BITS_PER_LEVEL, CountFilter, expected_count, levels_of
+from civicmart.llm.bloom import BITS_PER_LEVEL, KEYS_PER_SHARD, CountFilter, expected_count, levels_of, shard_order
 from civicmart.llm.ngram_counts import contexts_and_ngrams, repeated_ngrams, token_counts, tokenize
-from civicmart.llm.rows import Columns, with_measures
+from civicmart.llm.rows import Columns, materialize_and_free, pack, with_measures
 from civicmart.llm.tokens import Tokens, as_lists, places_in
 from civicmart.operators.combine import union_all
 from civicmart.session import materialize
@@ -30,8 +32,10 @@ ORDER = 3
 MAX_FILTER_BYTES = 256 * 1024 * 1024
 MAX_COMMON_TOKENS = 2**23
 
-# A context's two statistics are filed under its hash with these bits flipped.
-_REPEATS, _FOLLOWERS = 0x3333333333333333, 0x5555555555555555
+# What the filter holds of an n-gram: how often it was seen, and its two statistics as a context.
+_SEEN, _REPEATS, _FOLLOWERS = _STATISTICS = range(3)
+# Probes that travel to the shards take four times the space of their text, so they go in portions.
+_PORTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -45,24 +49,27 @@ class LanguageModel:
     n_kinds: int
 
 
-def train(docs: DataFrame, order: int = ORDER, bits_per_level: int = BITS_PER_LEVEL) -> LanguageModel:
+def train(
+    docs: DataFrame, order: int = ORDER, bits_per_level: int = BITS_PER_LEVEL, keys_per_shard: int = KEYS_PER_SHARD
+) -> LanguageModel:
     """Count every n-gram of every row's text, repeated rows included. No rows give a model that knows nothing."""
     shorter = tokens = token_counts(docs)
     n_tokens, n_kinds = tokens.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    entries, n_texts = [tokens], docs.count()
+    entries, n_texts = [_entries(tokens, _SEEN, "count")], docs.count()
     for n in range(2, order + 1):
         ngrams = repeated_ngrams(docs, n, n_tokens)
         repeats = ngrams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
         # The start of a text is the one context that is not itself a shorter n-gram.
         followers = (F.coalesce("count", F.lit(n_texts)) - F.col("repeats")).alias("followers")
-        contexts = materialize(repeats.join(shorter, "key", "left").select("key", "repeats", followers))
+        contexts = materialize_and_free(repeats.join(shorter, "key", "left").select("key", "repeats", followers))
         entries += [
-            ngrams.selectExpr("key", "count - 1 AS count"),
-            contexts.selectExpr(f"key ^ {_REPEATS} AS key", "repeats AS count"),
-            contexts.selectExpr(f"key ^ {_FOLLOWERS} AS key", "followers AS count"),
+            _entries(ngrams, _SEEN, "count - 1"),
+            _entries(contexts, _REPEATS, "repeats"),
+            _entries(contexts, _FOLLOWERS, "followers"),
         ]
         shorter = ngrams
-    return LanguageModel(order, CountFilter.build(union_all(entries), bits_per_level), tokens, n_tokens, n_kinds)
+    counts = CountFilter.build(union_all(entries), bits_per_level, keys_per_shard)
+    return LanguageModel(order, counts, tokens, n_tokens, n_kinds)
 
 
 def score(
@@ -74,7 +81,7 @@ def score(
     """Every row's ``doc_id``, its ``n_tokens``, how many the model has seen, and its log10 probabilities.
 
     ``score`` is the model's and ``base_score`` the unigram baseline's. A null or empty text is scored
-    as its end alone. No other column is returned, so that no text is stored.
+    as its end alone. No other column is returned.
 
     A filter of up to ``max_filter_bytes`` is broadcast. A larger one stays in its shards and the
     probes are shuffled to them, with the same result. The baseline broadcasts the counts of tokens that
@@ -88,18 +95,13 @@ def score(
     def measure(texts: pa.Array) -> Columns:
         tokens = tokenize(texts)
         words = tokens.hashes()
-        keys, columns = _keys(tokens, words, order), _common_part(tokens, words.view(np.int64), *common.value)
+        columns = _common_part(tokens, words.view(np.int64), *common.value)
         if shards is None:
-            return columns | {"keys": as_lists(np.stack(keys, 1).ravel().view(np.int64), tokens.starts * len(keys))}
-
-        def probe(row: int, places: np.ndarray) -> np.ndarray:
-            ids, distinct = pd.factorize(keys[row][places])
-            return levels_of(shards.value, distinct)[ids]
-
-        return columns | {"score": tokens.total(_log_probabilities(probe, tokens.starts, order, outcomes))}
+            return columns | {"waiting": texts, "place": np.arange(len(texts))}
+        return columns | {"score": _scores(tokens, words, partial(levels_of, shards.value), order, outcomes)}
 
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>, "
-    schema += "keys array<bigint>" if shards is None else "score double"
+    schema += "waiting string, place bigint" if shards is None else "score double"
     measured = with_measures(docs.select("doc_id", "text"), "text", measure, schema).drop("text")
     rows = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
 
@@ -120,40 +122,36 @@ def perplexity(log10_probability: str = "score") -> Column:
     return F.pow(10, -F.col(log10_probability) / F.col("n_tokens"))
 
 
-def _keys(tokens: Tokens, words: np.ndarray, order: int) -> list[np.ndarray]:
-    """Rows with one key per token: its own, and for each n those of its n-gram and its context's statistics."""
-    keys = [words]
-    for contexts, ngrams in contexts_and_ngrams(tokens, words, order):
-        keys += [ngrams, contexts ^ _REPEATS, contexts ^ _FOLLOWERS]
-    return keys
+def _entries(rows: DataFrame, statistic: int, count: str) -> DataFrame:
+    return rows.selectExpr("key", f"{statistic} AS statistic", f"{count} AS count")
 
 
-def _log_probabilities(
-    probe: Callable[[int, np.ndarray], np.ndarray], starts: np.ndarray, order: int, outcomes: int
+def _scores(
+    tokens: Tokens, words: np.ndarray, probe: Callable[[np.ndarray, int], np.ndarray], order: int, outcomes: int
 ) -> np.ndarray:
-    """Each token's log10 probability. ``probe`` gives the levels at some places in a row of keys.
+    """Each text's log10 probability. ``probe`` gives the levels of some keys for a statistic.
 
     An n-gram is no more frequent than its parts. So it is probed only where they were found, and is
     held to their level, which saves most probes and undoes most of the filter's overshooting.
     """
 
-    def levels(row: int, where: np.ndarray) -> np.ndarray:
-        found, places = np.zeros(len(where), np.int8), np.flatnonzero(where)
-        found[places] = probe(row, places)
+    def levels(keys: np.ndarray, where: np.ndarray, *statistics: int) -> np.ndarray:
+        found, places = np.zeros((len(statistics), len(keys)), np.int8), np.flatnonzero(where)
+        ids, distinct = pd.factorize(keys[places])
+        for row, statistic in zip(found, statistics, strict=True):
+            row[places] = probe(distinct, statistic)[ids]
         return found
 
-    level = levels(0, np.ones(starts[-1], bool))
+    [level] = levels(words, np.ones(len(words), bool), _SEEN)
     probability = (expected_count(level) + 1) / outcomes
-    for row in range(1, 3 * order - 2, 3):
-        has_context = np.roll(level > 0, 1)
-        has_context[starts[:-1]] = True
-        repeats = levels(row + 1, has_context)
-        followers = levels(row + 2, repeats > 0)
-        level = np.minimum.reduce([levels(row, (followers > 0) & (level > 0)), repeats, level])
-        known = np.flatnonzero(followers)
+    for contexts, ngrams in contexts_and_ngrams(tokens, words, order):
+        repeats, followers = levels(contexts, tokens.previous(level, at_start=1) > 0, _REPEATS, _FOLLOWERS)
+        has_context = (repeats > 0) & (followers > 0)
+        level = np.minimum.reduce([*levels(ngrams, has_context & (level > 0), _SEEN), repeats, level])
+        known = np.flatnonzero(has_context)
         own, total, spare = (expected_count(part[known]) for part in (level, repeats, followers))
         probability[known] = (own + spare * probability[known]) / (total + spare)
-    return np.log10(probability.clip(max=1))
+    return tokens.total(np.log10(probability.clip(max=1)))
 
 
 def _common_part(tokens: Tokens, words: np.ndarray, common: np.ndarray, counts: np.ndarray) -> dict:
@@ -171,18 +169,42 @@ def _common_part(tokens: Tokens, words: np.ndarray, common: np.ndarray, counts:
 
 
 def _score_by_shuffle(rows: DataFrame, model: LanguageModel, outcomes: int) -> DataFrame:
-    """The ``score`` of each ``row``, from the levels that the filter's shards give for its ``keys``."""
-    order = model.order
+    """The ``score`` of each ``row``'s ``waiting`` text, with the filter left in its shards.
 
-    def text_total(answers: np.ndarray) -> float:
-        levels = answers.reshape(-1, 3 * order - 2)
-        starts = np.array([0, len(levels)])
-        return _log_probabilities(lambda row, places: levels[places, row], starts, order, outcomes).sum()
-
-    def total(texts: pa.Array) -> pa.Array:
-        return pa.array([text_total(answers.values.to_numpy()) for answers in texts], pa.float64())
+    The texts of one slice ask together and for each key once, so a frequent n-gram is no heavier than
+    a rare one. The answers come back in the order asked, and so need not repeat the keys.
+    """
+    order, n_shards = model.order, len(model.counts.sizes)
 
-    asked = rows.select("row", F.posexplode("keys").alias("place", "key"))
-    answers = asked.join(model.counts.levels_by_shuffle(asked), "key")
-    in_order = answers.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "level"))).alias("answers"))
-    return in_order.select("row", F.arrow_udf(total, "double")("answers.level").alias("score"))
+    def read(texts: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+        tokens = tokenize(texts["waiting"].combine_chunks())
+        words = tokens.hashes()
+        keys = np.sort(np.concatenate([words, *itertools.chain(*contexts_and_ngrams(tokens, words, order))]))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        places, shards = shard_order(keys, n_shards)
+        return tokens, words, keys[places], shards
+
+    def ask(texts: pa.Table) -> pa.Table:
+        *_, keys, shards = read(texts)
+        questions = pa.table(pack(shards, keys=keys.view(np.int64)))
+        return questions.append_column("asker", pa.repeat(texts["slice"][0], len(questions)))
+
+    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, words, keys, _ = read(texts)
+        levels = answers.sort_by("group")["levels"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
+        place_of = pd.Index(keys).get_indexer
+        scores = _scores(tokens, words, lambda asked, statistic: levels[place_of(asked), statistic], order, outcomes)
+        return pa.table({"row": texts["row"], "score": scores})
+
+    def portion(number: int) -> GroupedData:
+        # The aliases make new columns, so that Spark can tell the two uses of a portion apart.
+        sliced = rows.selectExpr("row AS row", "waiting AS waiting", "row - place AS slice")
+        return sliced.where(F.pmod(F.xxhash64("slice"), _PORTIONS) == number).groupBy("slice")
+
+    n_keys, scored = order * (rows.agg(F.sum("n_tokens")).first()[0] or 0) // _PORTIONS, []
+    for number in range(_PORTIONS):
+        questions = portion(number).applyInArrow(ask, "group bigint, keys array<bigint>, asker bigint")
+        answers = model.counts.answer(questions, n_keys, len(_STATISTICS)).groupBy("asker")
+        finished = portion(number).cogroup(answers).applyInArrow(finish, "row bigint, score double")
+        scored.append(materialize_and_free(finished))
+    return union_all(scored)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.rows import Columns, pack, scan_texts, unpack
+from civicmart.llm.rows import Columns, materialize_and_free, pack, scan_texts, unpack
 from civicmart.llm.tokens import Tokens, chain
-from civicmart.session import materialize, setting, shuffle_partitions
+from civicmart.session import shuffle_partitions
 
 _SLICES_PER_COUNT = 8
 _NGRAMS_PER_GROUP = 1_000_000
@@ -45,11 +45,12 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
     def count(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         for several in itertools.batched(slices, _SLICES_PER_COUNT):
-            keys, counts = np.unique(np.concatenate([tokenize(texts).hashes() for texts in several]), return_counts=True)
+            words = np.concatenate([tokenize(texts).hashes() for texts in several])
+            keys, counts = np.unique(words, return_counts=True)
             yield {"key": keys.view(np.int64), "count": counts}
 
     partial = scan_texts(docs, count, "key bigint, count bigint")
-    return materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    return materialize_and_free(partial.groupBy("key").agg(F.sum("count").alias("count")))
 
 
 def repeated_ngrams(docs: DataFrame, n: int, n_tokens: int) -> DataFrame:
@@ -67,7 +68,8 @@ def repeated_ngrams(docs: DataFrame, n: int, n_tokens: int) -> DataFrame:
             keys, places, counts = _tally(ngrams, np.ones(len(ngrams), np.int32))
             # Groups are ranges of keys, so sorted keys are sorted by group as well.
             group = ((keys >> 32) * groups >> 32).view(np.int64)
-            yield pack(group, context=contexts[places].view(np.int64), word=words[places].astype(np.int32), count=counts)
+            context, word = contexts[places].view(np.int64), words[places].astype(np.int32)
+            yield pack(group, context=context, word=word, count=counts)
 
     def add_up(rows: pa.Table) -> pa.Table:
         contexts, words, counts = unpack(rows)
@@ -77,9 +79,7 @@ def repeated_ngrams(docs: DataFrame, n: int, n_tokens: int) -> DataFrame:
 
     packed = scan_texts(docs, count, "group bigint, context array<bigint>, word array<int>, count array<int>")
     repeated = packed.groupBy("group").applyInArrow(add_up, "key bigint, context bigint, count bigint")
-    # This shuffle is larger than the corpus, so its files are freed as soon as the result is stored.
-    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(repeated)
+    return materialize_and_free(repeated)
 
 
 def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

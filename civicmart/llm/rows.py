@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from civicmart.llm.tokens import as_lists
 from civicmart.operators.combine import broadcast_if_small
-from civicmart.session import materialize
+from civicmart.session import materialize, setting
 
 Columns = Mapping[str, Sequence]
 
@@ -93,6 +93,12 @@ def unpack(rows: pa.Table) -> list[np.ndarray]:
     return [lists.combine_chunks().flatten().to_numpy() for lists in rows.drop_columns("group").columns]
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Store rows, and have Spark drop the shuffle files behind them at once. For shuffles as large as the corpus."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return materialize(rows)
+
+
 def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns that have none of these names, in any case."""
     taken = {name.lower() for name in names}

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from civicmart.llm import bloom, rows
 from civicmart.llm.bloom import CountFilter, levels_of
 from civicmart.llm.language_model import score, train
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, with_clashing_columns, words_of
@@ -67,27 +68,26 @@ class PlainModel:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train(with_clashing_columns(documents(spark, TRAINING)), bits_per_level=2048)
+    return train(with_clashing_columns(documents(spark, TRAINING)), bits_per_level=2048, keys_per_shard=300)
 
 
 def test_the_filter_never_undercounts_and_seldom_overcounts(spark):
     rng = np.random.default_rng(0)
     keys, counts = rng.integers(-(2**63), 2**63, 40_000), rng.zipf(1.5, 20_000)
     stored = frame(spark, "key bigint, count bigint", zip(keys[:20_000].tolist(), counts.tolist(), strict=True))
-    built = CountFilter.build(stored, keys_per_shard=3000)
-    levels = levels_of(built.broadcast().value, keys.view(np.uint64))
+    built = CountFilter.build(stored.selectExpr("*", "1 AS statistic"), keys_per_shard=3000)
+    others, levels = (levels_of(built.broadcast().value, keys.view(np.uint64), statistic) for statistic in (0, 1))
     excess = levels - np.array([count.bit_length() for count in counts.tolist()] + [0] * 20_000)
     assert excess.min() == 0
     assert (excess > 0).mean() < 0.01
     assert built.n_bytes < 6 * len(counts)
+    assert (others > 0).mean() < 0.01
 
-    asked = frame(spark, "key bigint", [(key,) for key in keys.tolist()])
-    wanted = sorted(zip(keys.tolist(), levels.tolist(), strict=True))
-    assert tuples(built.levels_by_shuffle(asked, keys_per_task=2000)) == wanted
 
-
-@pytest.mark.parametrize("limits", [{}, {"max_filter_bytes": 0, "max_common_tokens": 100}], ids=["broadcast", "shuffled"])
-def test_scores_match_a_model_of_plain_dictionaries(spark, model, limits):
+@pytest.mark.parametrize("limits", [{}, {"max_filter_bytes": 0, "max_common_tokens": 100}], ids=["whole", "sharded"])
+def test_scores_match_a_model_of_plain_dictionaries(spark, model, limits, monkeypatch):
+    monkeypatch.setattr(rows, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(bloom, "_QUESTIONS_PER_TASK", 1000)
     plain = PlainModel(row[1] for row in TRAINING)
     scored = score(with_clashing_columns(documents(spark, SCORED)), model, **limits).collect()
     found = Counter((*row[:3], round(row.base_score, 4), round(row.score, 4)) for row in scored)
