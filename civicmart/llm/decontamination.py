@@ -19,6 +19,8 @@ from civicmart.llm.tokens import Tokens, as_lists, chain, places_in
 from civicmart.operators.combine import broadcast_if_small, union_all
 from civicmart.session import materialize
 
+LEAK_COLUMNS = ("item_id", "score", "similarity", "first_word", "end_word")
+
 _WORD_BUCKETS = 2**18
 _PASSAGES = "passages array<struct<start: int, words: array<bigint>, seeds: array<bigint>, places: array<int>>>"
 
@@ -61,10 +63,10 @@ def with_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     The worst has the highest score, and then the least ``item_id``. A clean document, which a null or
     empty text always is, has 0 for ``n_items``, ``score`` and ``similarity``, and null for the rest.
     """
-    details = ("item_id", "score", "similarity", "first_word", "end_word")
-    worst = F.min(F.struct(-F.col("score"), *details)).alias("worst")
+    worst = F.min(F.struct(-F.col("score"), *LEAK_COLUMNS)).alias("worst")
     by_document = find_leaks(docs, items, matching).groupBy("key").agg(F.count("*").alias("n_items"), worst)
-    marked = look_up(docs, document_key(), by_document.select("key", "n_items", *(f"worst.{name}" for name in details)))
+    verdicts = by_document.select("key", "n_items", *(f"worst.{name}" for name in LEAK_COLUMNS))
+    marked = look_up(docs, document_key(), verdicts)
     zeros = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "score", "similarity")}
     return marked.withColumn("contaminated", F.isnotnull("n_items")).withColumns(zeros)
 
@@ -123,7 +125,7 @@ def _with_ngrams(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
 def _rare_seeds(tests: DataFrame, matching: Matching) -> DataFrame:
     """Each ``seed`` of each ``item``, with the first place at which it ends there."""
     ngrams = materialize(
-        tests.select("item", F.array_size("ngrams").alias("item_length"), F.posexplode(F.arrays_zip("ngrams", "chances")))
+        tests.selectExpr("item", "array_size(ngrams) AS item_length", "posexplode(arrays_zip(ngrams, chances))")
         .where(F.col("pos") >= matching.seed_words - 1)
         .groupBy("item", "item_length", F.col("col.ngrams").alias("seed"))
         .agg(F.min("pos").alias("item_place"), F.min("col.chances").alias("chance"))

@@ -33,8 +33,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Furniture that often wraps a whole page or is left open, so that an article within it still counts.
 _WRAPPERS = frozenset("form header menu nav".split())
-# Classes such as "has-sidebar" describe the layout around an element, and not the element.
-_LAYOUT_NAMES = re.compile(r"\S*\b(?:has|no|with|without)[-_]\S*")
+# "has-sidebar" describes the layout around an element, and a "post-header" is part of the post.
+_MISLEADING_NAME = re.compile(r"\b(?:has|no|with|without)[-_]|(?:article|entry|post)[-_]+header")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # What the standard parser refuses: marked sections, and character references of thousands of digits.
@@ -171,8 +171,8 @@ def _furniture_name(tag: str, attributes: dict[str, str | None]) -> str:
         return ""
     # The id of a heading is mostly made from its own words.
     keys = ("class", "role") if tag[0] == "h" else ("class", "role", "id")
-    names = _LAYOUT_NAMES.sub("", " ".join(attributes.get(key) or "" for key in keys))
-    return min(_FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names))), default="")
+    names = (name for key in keys for name in (attributes.get(key) or "").split() if not _MISLEADING_NAME.search(name))
+    return min(_FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(" ".join(names)))), default="")
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.llm import importance, language_model, warc
-from civicmart.llm.decontamination import with_contamination
+from civicmart.llm.decontamination import LEAK_COLUMNS, with_contamination
 from civicmart.llm.html_text import with_main_text
 from civicmart.llm.lexicon import learn_lexicon
 from civicmart.llm.line_dedup import MAX_RATIO, MIN_PAGES, drop_boilerplate
@@ -94,7 +94,7 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and if so which one and where."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     marked = with_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", "contaminated", "n_items", "item_id", "score", "similarity", "first_word", "end_word")
+    return marked.select("doc_id", "contaminated", "n_items", *LEAK_COLUMNS)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -121,7 +121,8 @@ def drop_repeated_lines(
     spark: SparkSession, data_dir: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """The documents without the lines that their source, taken as their site, repeats."""
-    return with_length(drop_boilerplate(read_table(spark, data_dir, "documents"), F.col("source"), max_ratio, min_pages))
+    docs = read_table(spark, data_dir, "documents")
+    return with_length(drop_boilerplate(docs, F.col("source"), max_ratio, min_pages))
 
 
 def _is_held_out(folds: int) -> Column:

@@ -87,6 +87,7 @@ def _rings(near: DataFrame, leaning: Callable[[Column, Column], Column]) -> Data
     prior = F.get(F.lit(list(_PRIOR_WEIGHTS)), "edits")
     exact = F.least(prior, F.expr("(toxic + 1) / (toxic + clean + 2)"))
     misspelled = prior * F.expr("(rare_and_toxic + 1) / (rare + 1)")
+    weight = F.when(F.col("edits") == 0, exact).when(misspelled >= _LEAST_WEIGHT, misspelled).otherwise(0)
     return (
         near.groupBy("term", "edits")
         .agg(
@@ -100,7 +101,7 @@ def _rings(near: DataFrame, leaning: Callable[[Column, Column], Column]) -> Data
             "term",
             "edits",
             F.max("evidence").over(Window.partitionBy("term")).alias("evidence"),
-            F.when(F.col("edits") == 0, exact).when(misspelled >= _LEAST_WEIGHT, misspelled).otherwise(0).alias("weight"),
+            weight.alias("weight"),
         )
     )
 

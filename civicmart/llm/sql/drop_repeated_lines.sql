@@ -13,7 +13,8 @@ WITH lines AS (
     SELECT documents.*, string_split(text, chr(10)) AS every,
            [line FOR line IN every IF list_contains(listed, trim(line, E' \t\r\f' || chr(11))) IS NOT TRUE] AS kept
     FROM documents
-    LEFT JOIN (SELECT source AS site, list(line) AS listed FROM frequent GROUP BY source) ON site IS NOT DISTINCT FROM source
+    LEFT JOIN (SELECT source AS site, list(line) AS listed FROM frequent GROUP BY source)
+        ON site IS NOT DISTINCT FROM source
 )
 SELECT doc_id, array_to_string(kept, chr(10)) AS text, lang, source, length(array_to_string(kept, chr(10))) AS n_chars,
        coalesce(len(every) - len(kept), 0) AS n_lines_dropped

@@ -32,6 +32,7 @@ RECORD_SCHEMA = (
 _SUFFIX = ".warc.zst"
 _BATCH_BYTES = 4 * 1024 * 1024
 _DICTIONARY_BYTES = 32 * 1024
+_HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -164,7 +165,7 @@ def _page_record(page: dict, date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {page_id} {page['digest'].hex()}').urn}>"
 
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = _HTTP_HEADERS % len(page["payload"])
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id(page["page_id"]),
@@ -175,13 +176,13 @@ def _page_record(page: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
     }
     if page["original"] in (None, page["page_id"]):
-        return warc_records.format_record(fields, http.encode() + page["payload"])
+        return warc_records.format_record(fields, http + page["payload"])
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": record_id(page["original"]),
     }
-    return warc_records.format_record(fields | revisit, http.encode())
+    return warc_records.format_record(fields | revisit, http)
 
 
 def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:

@@ -13,7 +13,9 @@ from tests.samples import frame, tuples
 
 QUESTION = prose("question", 40)
 TEMPLATE = "Which of the following is true"
-ITEMS = [(1, QUESTION), (2, QUESTION), (3, "Name the quiet heron"), (4, "Two words"), (5, None), (None, prose("nameless"))]
+ITEMS = [
+    (1, QUESTION), (2, QUESTION), (3, "Name the quiet heron"), (4, "Two words"), (5, None), (None, prose("nameless"))
+]
 ITEMS += [(100 + n, f"{TEMPLATE} {prose(('templated', n), 30)}") for n in range(12)]
 
 

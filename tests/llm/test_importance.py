@@ -44,7 +44,9 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 @pytest.mark.parametrize("k", [1, 57, 203])
 def test_the_kth_largest_is_exact(spark, k):
     rng = random.Random(0)
-    keys = [-(2**63), 2**63 - 1, 0] + [rng.choice([1, -1]) * rng.getrandbits(rng.choice([2, 20, 62])) for _ in range(200)]
+    keys = [-(2**63), 2**63 - 1, 0] + [
+        rng.choice([1, -1]) * rng.getrandbits(rng.choice([2, 20, 62])) for _ in range(200)
+    ]
     rows = frame(spark, "key bigint", [(key,) for key in keys])
     assert kth_largest(rows, F.col("key"), k) == sorted(keys)[-k]
 

@@ -23,7 +23,7 @@ JOBS = jobs_in(jobs)
 
 
 def run_all(spark, data_dir, chosen):
-    return dict(zip(chosen, side_by_side(spark, lambda job: job(spark, data_dir).toArrow(), chosen.values()), strict=True))
+    return dict(side_by_side(spark, lambda name: (name, chosen[name](spark, data_dir).toArrow()), chosen))
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,9 @@ def test_the_main_text_is_the_article_of_every_sample_page(results, sample_dir):
         text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         return {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
 
-    assert_same_rows(results["extract_main_text"], pa.Table.from_pylist(list(map(article, rows_of(sample_dir, "pages")))))
+    assert_same_rows(
+        results["extract_main_text"], pa.Table.from_pylist(list(map(article, rows_of(sample_dir, "pages"))))
+    )
 
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, results, tmp_path):
@@ -135,6 +137,8 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
         [None, 1, 1, 7, 11, 13],
         [None, 1, 1, 7, 11],
     ]
-    assert all(tuple(row.asDict()) == DOCUMENT_COLUMNS and row.n_chars == len(row.text) for rows in filtered for row in rows)
+    assert all(
+        tuple(row.asDict()) == DOCUMENT_COLUMNS and row.n_chars == len(row.text) for rows in filtered for row in rows
+    )
     assert filtered[-1][-1].text == prose(11)
     assert set() < {row[:5] for row in mixed} <= set(map(tuple, filtered[-1]))

@@ -16,7 +16,9 @@ def brute_force(rows, max_ratio, min_pages):
 
     totals = Counter(site for _, _, _, site, _ in rows)
     pages = Counter((site, line) for _, text, _, site, _ in rows for line in set(map(plain, (text or "").split("\n"))))
-    dropped = {key for key, count in pages.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_ratio}
+    dropped = {
+        key for key, count in pages.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_ratio
+    }
     for doc_id, text, _, site, _ in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (site, plain(line)) not in dropped]

@@ -28,7 +28,9 @@ def test_the_quantile_inverts_the_distribution_at_any_rate(spark):
         return count
 
     cases = [(rate, chance) for rate in (1e-9, 0.3, 1.0, 7.5, 150.0, 5000.0) for chance in (1e-9, 0.2, 0.5, 0.999999)]
-    found = frame(spark, "rate double, chance double", cases).select("*", poisson_quantile(F.col("rate"), F.col("chance")))
+    found = frame(spark, "rate double, chance double", cases).select(
+        "*", poisson_quantile(F.col("rate"), F.col("chance"))
+    )
     assert tuples(found) == [(*case, quantile(*case)) for case in cases]
 
 

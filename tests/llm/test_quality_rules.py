@@ -55,7 +55,9 @@ def test_measures_of_odd_rows_match_brute_force(spark):
     def measures(doc_id, text, *_):
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         windows = Counter(tuple(words[n : n + 5]) for n in range(len(words) - 4))
-        repeated = {n + step for n in range(len(words) - 4) if windows[tuple(words[n : n + 5])] > 1 for step in range(5)}
+        repeated = {
+            n + step for n in range(len(words) - 4) if windows[tuple(words[n : n + 5])] > 1 for step in range(5)
+        }
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

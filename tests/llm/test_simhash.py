@@ -45,7 +45,9 @@ def test_gray_rank_numbers_the_gray_sequence():
 def test_each_bit_is_held_by_exactly_one_node_above_a_fingerprint():
     index = GrayIndex(np.array(list(clustered(0, 5, 40, 4)), np.uint64))
     for place, value in enumerate(index.fingerprints):
-        path = [(int(masks[place // 4**up]), int(bits[place // 4**up])) for up, (masks, bits) in enumerate(index.levels)]
+        path = [
+            (int(masks[place // 4**up]), int(bits[place // 4**up])) for up, (masks, bits) in enumerate(index.levels)
+        ]
         assert tuple(map(sum, zip(*path, strict=True))) == (2**64 - 1, value)
 
 
@@ -65,7 +67,9 @@ def test_overfull_buckets_are_split_without_losing_a_link(spark):
     found = {}
     for value, group in simhash.fingerprint_components(rows, per_index=150).collect():
         found.setdefault(group, set()).add(value % 2**64)
-    assert set(map(frozenset, found.values())) == {group for group in plain_groups(values, 3).values() if len(group) > 1}
+    assert set(map(frozenset, found.values())) == {
+        group for group in plain_groups(values, 3).values() if len(group) > 1
+    }
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +90,9 @@ def least_id(corpus, group):
 
 def test_every_row_gets_its_fingerprint_and_the_least_id_it_reaches(spark, corpus):
     docs = with_clashing_columns(documents(spark, [row for row, _, _ in corpus]))
-    found = Counter((doc_id, value % 2**64, least) for doc_id, value, least in simhash.near_duplicate_groups(docs).collect())
+    found = Counter(
+        (doc_id, value % 2**64, least) for doc_id, value, least in simhash.near_duplicate_groups(docs).collect()
+    )
     assert found == Counter((row[0], value, least_id(corpus, group)) for row, value, group in corpus)
 
 

@@ -77,7 +77,9 @@ def test_odd_rows_are_scored_to_their_end(spark):
 
 def test_the_lexicon_has_the_terms_and_not_the_words_of_a_much_copied_document(spark):
     insults = ["glorbix", "snarfle", "wumpkin"]
-    toxic = [f"{prose(n, 30)} {insults[n % 3]} {prose(-n, 30)}" for n in range(1, 40)] + [f"Snarfle, {prose('x')} zebra"] * 40
+    toxic = [
+        f"{prose(n, 30)} {insults[n % 3]} {prose(-n, 30)}" for n in range(1, 40)
+    ] + [f"Snarfle, {prose('x')} zebra"] * 40
     clean = [prose(n) + " Snaffle." * (n < 1003) for n in range(1000, 1400)]
     examples = spark.createDataFrame([(text, text in toxic) for text in toxic + clean], "text string, label boolean")
     lexicon = learn_lexicon(examples.coalesce(2))
