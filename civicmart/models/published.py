@@ -6,7 +6,7 @@ from civicmart.feeds import FEEDS, Feed
 from civicmart.models.staging import STAGING_MODELS
 from civicmart.models.warehouse import TABLES_BY_FEED, dim_date
 from civicmart.sources.inputs import read_raw
-from civicmart.sources.lake import RAW, WAREHOUSE, reopen_lake
+from civicmart.sources.lake import RAW, STAGING, WAREHOUSE, reopen_lake
 
 _FEED_OF_TABLE = {table: feed for feed in FEEDS for table in TABLES_BY_FEED[feed]}
 
@@ -15,7 +15,7 @@ class Models:
     """The models as the lake at ``root`` has published them, or else as computed from the tables in ``data_dir``.
 
     With a lake, dimensions and facts are read as stored, without parsing a payload, and the staging
-    models reflect any drift repair and any snapshots set aside. A table that the lake lacks is computed,
+    models reflect any drift repair and any snapshots set aside. A model that the lake lacks is computed,
     or with ``stored_only`` is an error.
     """
 
@@ -31,13 +31,19 @@ class Models:
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's staging model."""
-        return STAGING_MODELS[feed].build(self.snapshots(feed))
+        model = STAGING_MODELS[feed]
+        if self._is_published(STAGING, model.name):
+            return self._lake.read(STAGING, model.name)
+        return model.build(self.snapshots(feed))
 
     def table(self, name: str, staged: DataFrame | None = None) -> DataFrame:
         """A dimension or fact. Pass the ``staged`` rows if they are at hand, in case it has to be computed."""
-        if self._lake and (self._stored_only or self._lake.has(WAREHOUSE, name)):
+        if self._is_published(WAREHOUSE, name):
             return self._lake.read(WAREHOUSE, name)
         if name == "dim_date":
             return dim_date(self._spark)
         feed = _FEED_OF_TABLE[name]
         return TABLES_BY_FEED[feed][name](self.staged(feed) if staged is None else staged)
+
+    def _is_published(self, layer: str, model: str) -> bool:
+        return self._lake is not None and (self._stored_only or self._lake.has(layer, model))

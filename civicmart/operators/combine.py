@@ -48,7 +48,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
 
 
 def missing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are not stored, or not as often. Rows are compared by digests, so wide ones stay put."""
+    """The offered rows that are not stored, or not as often. All others are shuffled only as their digests."""
     digest = F.sha2(F.to_json(F.struct(*offered.columns), _EXACT_TIMES), 256).alias("_digest")
     balance = offered.select(digest, F.lit(1).alias("n")).union(stored.select(digest, F.lit(-1)))
     lacking = materialize(balance.groupBy("_digest").agg(F.sum("n").alias("_lacking")).where("_lacking > 0"))
