@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,11 +18,13 @@ Columns = Mapping[str, Sequence]
 
 # A task turns about this much text into tokens at a time.
 _SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_measures(rows: DataFrame, column: str, measure: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes for a slice of texts, one value per text."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
+    _prefer_small_batches(rows.sparkSession)
 
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _slices(batches):
@@ -46,6 +48,7 @@ def one_by_one(measure: Callable[[str], Mapping]) -> Callable[[pa.Array], Column
 def scan_texts(docs: DataFrame, scan: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str) -> DataFrame:
     """Whatever rows ``scan`` makes out of the slices of texts that one task reads."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
+    _prefer_small_batches(docs.sparkSession)
 
     def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in scan(_slices(batch["text"] for batch in batches)):
@@ -144,14 +147,21 @@ def uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless told otherwise, hand text to Python a slice at a time. Each batch is held several times off the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def _or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
 def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for texts in map(_readable, batches):
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-        firsts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+        sizes = pc.binary_length(texts).to_numpy()
+        begins = np.cumsum(sizes, dtype=np.int64) - sizes
+        firsts = np.flatnonzero(np.diff(begins // _SLICE_BYTES, prepend=-1))
         for first, size in zip(firsts, np.diff(firsts, append=len(texts)), strict=True):
             yield texts.slice(first, size)
 
