@@ -23,21 +23,24 @@ def host_of(url: Column | str) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, count_copies: bool = True
 ) -> DataFrame:
     """Each ``site``'s lines, as ``line_hash``, with the number and ``ratio`` of its ``pages`` that hold them.
 
     Only lines on more than ``max_ratio`` of the pages are listed, and on at least ``min_pages``, since
     every line of a very small site has a high ratio. Each row is a page, even an empty or repeated
     one, and counts once however often it holds a line. Pages without a site form one of their own.
+    Without ``count_copies``, the pages of a site that have the same lines count as one.
 
     Counts are summed within each task and then shuffled by site and line, so neither a huge site nor
     a line on every page ends up in one task.
     """
-    pages = docs.select(site.alias("site"), "text")
+    pages = docs.select(site.alias("site"), F.array_distinct(F.transform(_lines(), _line_hash)).alias("line_hashes"))
+    if not count_copies:
+        pages = materialize(pages.distinct())
     totals = materialize(pages.groupBy("site").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
-    hashes = F.array_distinct(F.transform(_lines(), _line_hash))
-    lines = pages.select("site", F.explode(hashes).alias("line_hash"))
+    # Before a plain explode, Spark would split and hash each text once more, only to see that it has lines.
+    lines = pages.select("site", F.explode_outer("line_hashes").alias("line_hash"))
     counts = lines.groupBy("site", "line_hash").agg(F.count("*").alias("pages"))
     repeated = counts.where((F.col("pages") >= min_pages) & (F.col("line_hash") != _line_hash(F.lit(""))))
     return (
@@ -48,18 +51,19 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, count_copies: bool = True
 ) -> DataFrame:
     """Remove every occurrence of a site's boilerplate from its texts, and add their ``n_lines_dropped``.
 
     Lines are compared without the white space around them. Blank lines and all other text stay as
     they are. No row is removed: a null text stays null, and one that was all boilerplate gets empty.
+    That is also the fate of a much-copied page, unless ``count_copies`` is off.
 
     A site's list cannot be longer than the lines of its average page divided by ``max_ratio``, however
     many pages it has. So it is joined to the pages as one array, and no page is taken apart.
     """
     listed, kept = spare_name(docs, "boilerplate"), spare_name(docs, "kept_lines")
-    by_site = boilerplate_lines(docs, site, max_ratio, min_pages).groupBy(F.col("site").alias("key"))
+    by_site = boilerplate_lines(docs, site, max_ratio, min_pages, count_copies).groupBy(F.col("site").alias("key"))
     lists = by_site.agg(F.sort_array(F.collect_list("line_hash")).alias(listed))
     content = F.filter(_lines(), lambda line: ~_holds(F.col(listed), _line_hash(line)))
     cleaned = (

@@ -4,7 +4,6 @@ Judging lines first saves a good article under a menu, which a rule on the whole
 Everything happens where the text is read, with no shuffle.
 """
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicmart.llm.line_dedup import drop_boilerplate, host_of
@@ -10,12 +11,17 @@ from tests.llm.corpus import ODD_ROWS, document, documents, with_clashing_column
 from tests.samples import frame, tuples
 
 
-def brute_force(rows, max_ratio, min_pages):
+def brute_force(rows, max_ratio, min_pages, count_copies):
     def plain(line):
         return line.strip(" \t\r\x0b\x0c")
 
-    totals = Counter(site for _, _, _, site, _ in rows)
-    pages = Counter((site, line) for _, text, _, site, _ in rows for line in set(map(plain, (text or "").split("\n"))))
+    def distinct_lines(text):
+        return () if text is None else tuple(dict.fromkeys(map(plain, text.split("\n"))))
+
+    counted = [(site, distinct_lines(text)) for _, text, _, site, _ in rows]
+    counted = counted if count_copies else set(counted)
+    totals = Counter(site for site, _ in counted)
+    pages = Counter((site, line) for site, lines in counted for line in lines)
     dropped = {
         key for key, count in pages.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_ratio
     }
@@ -38,14 +44,23 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert [cleaned[url] for url in pages] == ["Socks\n\nHalf", "Half", "", "Once\nOnce\nOnce", "Menu"]
 
 
-def test_random_and_odd_pages_match_brute_force(spark):
+@pytest.mark.parametrize(("count_copies", "left"), [(True, ""), (False, "Story")])
+def test_a_much_copied_page_keeps_its_own_lines_only_if_copies_count_once(spark, count_copies, left):
+    rows = [(n, "Story\nFooter") for n in range(20)] + [(n, f"Note {n}\nFooter") for n in range(20, 24)]
+    cleaned = drop_boilerplate(documents(spark, rows), F.col("source"), count_copies=count_copies)
+    assert Counter(row.text for row in cleaned.collect()) == {left: 20} | {f"Note {n}": 1 for n in range(20, 24)}
+
+
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_random_and_odd_pages_match_brute_force(spark, count_copies):
     rng = random.Random(0)
     many_lines = "\n".join(map(str, range(30_000)))
     rows = ODD_ROWS + [(n, many_lines, "mirror") for n in range(10, 13)]
     for n in range(100, 400):
         lines = (rng.choice(["", " "]) + f"line {int(rng.paretovariate(0.4))}" for _ in range(rng.randrange(8)))
         rows.append((n, "\n".join(lines), rng.choice(["hot", "hot", "hot", "a", "b", None])))
-    cleaned = drop_boilerplate(with_clashing_columns(documents(spark, rows)), F.col("source"), 0.05, 3).collect()
-    wanted = Counter(brute_force([document(*row) for row in rows], 0.05, 3))
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = drop_boilerplate(docs, F.col("source"), 0.05, 3, count_copies).collect()
+    wanted = Counter(brute_force([document(*row) for row in rows], 0.05, 3, count_copies))
     assert Counter((row.doc_id, row.text, row.n_lines_dropped) for row in cleaned) == wanted
     assert {(row.boilerplate, row.site, row.KEY, row["c`d"]) for row in cleaned} == {("extra",) * 4}
