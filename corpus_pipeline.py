@@ -24,8 +24,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats. Every document stays, even if no line is left."""
-    return with_length(drop_boilerplate(docs, F.col("source"))).select(*DOCUMENT_COLUMNS)
+    """Remove the lines that a source repeats. Every document stays, even if no line is left.
+
+    Copies count as one page, so that a much-copied text reaches the next stage, which keeps it once.
+    """
+    return with_length(drop_boilerplate(docs, F.col("source"), count_copies=False)).select(*DOCUMENT_COLUMNS)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
