@@ -142,3 +142,10 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     )
     assert filtered[-1][-1].text == prose(11)
     assert set() < {row[:5] for row in mixed} <= set(map(tuple, filtered[-1]))
+
+
+def test_a_much_copied_document_leaves_deduplication_once_and_whole(spark, tmp_path):
+    docs = documents(spark, [(n, prose("copied")) for n in range(10)] + [(10, prose(10))])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.simhash_near_dedup):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert {row.doc_id: row.text for row in docs.collect()} == {0: prose("copied"), 10: prose(10)}
