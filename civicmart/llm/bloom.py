@@ -1,4 +1,4 @@
-"""A log-frequency Bloom filter: approximate counts for 64-bit keys, in a few bytes per count.
+"""A log-frequency Bloom filter: approximate counts for 64-bit hashes, in a few bytes per count.
 
 A count is rounded to its level, 1 + floor(log2(count)), and the key is inserted once for every level
 up to that. A lookup probes level after level until one is missing. It can overshoot, ever less likely
@@ -52,10 +52,11 @@ class CountFilter:
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in gathered(batches):
-                order, shards = shard_order(batch["key"].to_numpy(), n_shards)
+                shards = shard_of(batch["key"].to_numpy().view(np.uint64), n_shards)
+                order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
                 keys, statistics, counts = (batch[name].to_numpy()[order] for name in ("key", "statistic", "count"))
-                levels = np.frexp(counts)[1].astype(np.int8)
-                yield pa.record_batch(pack(shards, keys=keys, statistics=statistics.astype(np.int8), levels=levels))
+                statistics, levels = statistics.astype(np.int8), np.frexp(counts)[1].astype(np.int8)
+                yield pa.record_batch(pack(shards[order], keys=keys, statistics=statistics, levels=levels))
 
         def fill(rows: pa.Table) -> pa.Table:
             keys, statistics, levels = (column.astype(np.uint64) for column in unpack(rows))
@@ -88,14 +89,19 @@ class CountFilter:
         """Look keys up in a filter of any size, by sending them to its shards.
 
         A question is an ``asker``'s list of ``keys`` for the shard in ``group``, and all together hold
-        at most ``n_keys``. Its answer lists the ``levels`` of each key's statistics in turn.
+        at most ``n_keys``. Its answer lists the ``levels`` of each key's statistics in turn. A key that
+        lacks the first statistic is not probed for the others, and has 0 for all.
         """
 
         def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
             words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
             whole, lists = (words, np.array([0, len(words)])), asked["keys"].combine_chunks()
             keys = lists.flatten().to_numpy().view(np.uint64)
-            levels = np.stack([levels_of(whole, keys, statistic) for statistic in range(n_statistics)], axis=1)
+            levels = np.zeros((len(keys), n_statistics), np.int8)
+            levels[:, 0] = levels_of(whole, keys, 0)
+            present = np.flatnonzero(levels[:, 0])
+            for statistic in range(1, n_statistics):
+                levels[present, statistic] = levels_of(whole, keys[present], statistic)
             starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy())) * n_statistics
             return asked.select(["asker", "group"]).append_column("levels", as_lists(levels.ravel(), starts))
 
@@ -106,11 +112,9 @@ class CountFilter:
         return together.applyInArrow(look_up, "asker bigint, group bigint, levels array<tinyint>")
 
 
-def shard_order(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Within a task: the order that sorts keys by their shard and keeps it otherwise, and their shards in it."""
-    shards = keys.view(np.int64) % n_shards
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    return order, shards[order]
+def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Within a task: each key's shard. Shards are ranges of keys, so sorted keys are sorted by shard as well."""
+    return ((keys >> 32) * n_shards >> 32).view(np.int64)
 
 
 def levels_of(shards: Shards, keys: np.ndarray, statistic: int) -> np.ndarray:
@@ -119,7 +123,7 @@ def levels_of(shards: Shards, keys: np.ndarray, statistic: int) -> np.ndarray:
     levels, sizes = np.zeros(len(keys), np.int8), np.diff(offsets).astype(np.uint64)
     for start in range(0, len(keys), _KEYS_PER_RUN):
         run = keys[start : start + _KEYS_PER_RUN]
-        present, shard = np.arange(start, start + len(run)), run.view(np.int64) % len(sizes)
+        present, shard = np.arange(start, start + len(run)), shard_of(run, len(sizes))
         for level in range(1, _LEVELS):
             places, bits = _probe(run, statistic, level, sizes[shard])
             if not len(found := np.flatnonzero(words.take(offsets[shard] + places) & bits == bits)):

@@ -11,7 +11,7 @@ the add-one unigram model. Computed from exact counts, that is also the baseline
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from civicmart.llm.bloom import BITS_PER_LEVEL, KEYS_PER_SHARD, CountFilter, expected_count, levels_of, shard_order
+from civicmart.llm.bloom import BITS_PER_LEVEL, KEYS_PER_SHARD, CountFilter, Shards, expected_count, levels_of, shard_of
 from civicmart.llm.ngram_counts import contexts_and_ngrams, repeated_ngrams, token_counts, tokenize
 from civicmart.llm.rows import Columns, materialize_and_free, pack, with_measures
 from civicmart.llm.tokens import Tokens, as_lists, places_in
@@ -35,7 +35,10 @@ MAX_COMMON_TOKENS = 2**23
 # What the filter holds of an n-gram: how often it was seen, and its two statistics as a context.
 _SEEN, _REPEATS, _FOLLOWERS = _STATISTICS = range(3)
 # Probes that travel to the shards take four times the space of their text, so they go in portions.
-_PORTIONS = 4
+_PORTIONS = 6
+
+# Gives the levels of some keys, one array for each of the statistics.
+_Probe = Callable[[np.ndarray, Sequence[int]], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,9 @@ def train(
     """Count every n-gram of every row's text, repeated rows included. No rows give a model that knows nothing."""
     shorter = tokens = token_counts(docs)
     n_tokens, n_kinds = tokens.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    entries, n_texts = [_entries(tokens, _SEEN, "count")], docs.count()
+    n_texts = docs.count()
+    starts = docs.sparkSession.range(2, order + 1, numPartitions=1).selectExpr("id AS key", f"{n_texts}L AS count")
+    entries = [_entries(tokens.union(starts.where("count > 0")), _SEEN, "count")]
     for n in range(2, order + 1):
         ngrams = repeated_ngrams(docs, n, n_tokens)
         repeats = ngrams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
@@ -98,7 +103,8 @@ def score(
         columns = _common_part(tokens, words.view(np.int64), *common.value)
         if shards is None:
             return columns | {"waiting": texts, "place": np.arange(len(texts))}
-        return columns | {"score": _scores(tokens, words, partial(levels_of, shards.value), order, outcomes)}
+        longer = contexts_and_ngrams(tokens, words, order)
+        return columns | {"score": _scores(tokens, words, longer, partial(_probe_distinct, shards.value), outcomes)}
 
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>, "
     schema += "waiting string, place bigint" if shards is None else "score double"
@@ -126,10 +132,15 @@ def _entries(rows: DataFrame, statistic: int, count: str) -> DataFrame:
     return rows.selectExpr("key", f"{statistic} AS statistic", f"{count} AS count")
 
 
+def _probe_distinct(shards: Shards, keys: np.ndarray, statistics: Sequence[int]) -> list[np.ndarray]:
+    ids, distinct = pd.factorize(keys)
+    return [levels_of(shards, distinct, statistic)[ids] for statistic in statistics]
+
+
 def _scores(
-    tokens: Tokens, words: np.ndarray, probe: Callable[[np.ndarray, int], np.ndarray], order: int, outcomes: int
+    tokens: Tokens, words: np.ndarray, longer: Iterable[tuple[np.ndarray, np.ndarray]], probe: _Probe, outcomes: int
 ) -> np.ndarray:
-    """Each text's log10 probability. ``probe`` gives the levels of some keys for a statistic.
+    """Each text's log10 probability, from the keys of its ``words`` and of its ever ``longer`` contexts and n-grams.
 
     An n-gram is no more frequent than its parts. So it is probed only where they were found, and is
     held to their level, which saves most probes and undoes most of the filter's overshooting.
@@ -137,14 +148,13 @@ def _scores(
 
     def levels(keys: np.ndarray, where: np.ndarray, *statistics: int) -> np.ndarray:
         found, places = np.zeros((len(statistics), len(keys)), np.int8), np.flatnonzero(where)
-        ids, distinct = pd.factorize(keys[places])
-        for row, statistic in zip(found, statistics, strict=True):
-            row[places] = probe(distinct, statistic)[ids]
+        for row, probed in zip(found, probe(keys[places], statistics), strict=True):
+            row[places] = probed
         return found
 
     [level] = levels(words, np.ones(len(words), bool), _SEEN)
     probability = (expected_count(level) + 1) / outcomes
-    for contexts, ngrams in contexts_and_ngrams(tokens, words, order):
+    for contexts, ngrams in longer:
         repeats, followers = levels(contexts, tokens.previous(level, at_start=1) > 0, _REPEATS, _FOLLOWERS)
         has_context = (repeats > 0) & (followers > 0)
         level = np.minimum.reduce([*levels(ngrams, has_context & (level > 0), _SEEN), repeats, level])
@@ -176,35 +186,44 @@ def _score_by_shuffle(rows: DataFrame, model: LanguageModel, outcomes: int) -> D
     """
     order, n_shards = model.order, len(model.counts.sizes)
 
-    def read(texts: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+    def read(texts: pa.Table) -> tuple[Tokens, np.ndarray]:
+        """The tokens, and a row of keys for each n: the n-gram at each token, and last a text's start as a context."""
         tokens = tokenize(texts["waiting"].combine_chunks())
         words = tokens.hashes()
-        keys = np.sort(np.concatenate([words, *itertools.chain(*contexts_and_ngrams(tokens, words, order))]))
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        places, shards = shard_order(keys, n_shards)
-        return tokens, words, keys[places], shards
+        by_length = [words, *(ngrams for _, ngrams in contexts_and_ngrams(tokens, words, order))]
+        return tokens, np.stack([np.append(keys, np.uint64(n)) for n, keys in enumerate(by_length, 2)])
 
     def ask(texts: pa.Table) -> pa.Table:
-        *_, keys, shards = read(texts)
-        questions = pa.table(pack(shards, keys=keys.view(np.int64)))
+        keys = np.sort(read(texts)[1], axis=None)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        questions = pa.table(pack(shard_of(keys, n_shards), keys=keys.view(np.int64)))
         return questions.append_column("asker", pa.repeat(texts["slice"][0], len(questions)))
 
     def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, words, keys, _ = read(texts)
-        levels = answers.sort_by("group")["levels"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
-        place_of = pd.Index(keys).get_indexer
-        scores = _scores(tokens, words, lambda asked, statistic: levels[place_of(asked), statistic], order, outcomes)
-        return pa.table({"row": texts["row"], "score": scores})
+        tokens, keys = read(texts)
+        flat = answers.sort_by("group")["levels"].combine_chunks().flatten().to_numpy()
+        levels = flat.reshape(-1, len(_STATISTICS)).T.copy()
+
+        def probe(asked: np.ndarray, statistics: Sequence[int]) -> list[np.ndarray]:
+            return [levels[statistic].take(asked) for statistic in statistics]
+
+        # From here on, a key's place among the answers stands for the key.
+        places = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+        ngrams, starts = places[:, :-1], places[:, -1]
+        longer = zip(map(tokens.previous, ngrams[:-1], starts), ngrams[1:], strict=True)
+        return pa.table({"row": texts["row"], "score": _scores(tokens, ngrams[0], longer, probe, outcomes)})
 
-    def portion(number: int) -> GroupedData:
+    def portion(first: int, end: int) -> GroupedData:
         # The aliases make new columns, so that Spark can tell the two uses of a portion apart.
-        sliced = rows.selectExpr("row AS row", "waiting AS waiting", "row - place AS slice")
-        return sliced.where(F.pmod(F.xxhash64("slice"), _PORTIONS) == number).groupBy("slice")
+        within = rows.where(F.col("row").between(first, end - 1))
+        return within.selectExpr("row AS row", "waiting AS waiting", "row - place AS slice").groupBy("slice")
 
+    # Rows are stored in the order of their numbers, so the scan for one range skips the texts of the others.
+    cuts = rows.approxQuantile("row", [number / _PORTIONS for number in range(1, _PORTIONS)], 0.01)
     n_keys, scored = order * (rows.agg(F.sum("n_tokens")).first()[0] or 0) // _PORTIONS, []
-    for number in range(_PORTIONS):
-        questions = portion(number).applyInArrow(ask, "group bigint, keys array<bigint>, asker bigint")
+    for bounds in itertools.pairwise(sorted({0, *map(int, cuts), 2**63})):
+        questions = portion(*bounds).applyInArrow(ask, "group bigint, keys array<bigint>, asker bigint")
         answers = model.counts.answer(questions, n_keys, len(_STATISTICS)).groupBy("asker")
-        finished = portion(number).cogroup(answers).applyInArrow(finish, "row bigint, score double")
+        finished = portion(*bounds).cogroup(answers).applyInArrow(finish, "row bigint, score double")
         scored.append(materialize_and_free(finished))
     return union_all(scored)
