@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from civicmart.llm.alignment import alignment
 from civicmart.llm.rows import Columns, bucket_counts, document_key, look_up, with_measures
 from civicmart.llm.tokens import Tokens, as_lists, chain, places_in
-from civicmart.operators.combine import broadcast_if_small, union_all
-from civicmart.session import materialize
+from civicmart.operators.combine import broadcast_if_small, join_summary, union_all
+from civicmart.session import materialize, shuffle_partitions
 
 LEAK_COLUMNS = ("item_id", "score", "similarity", "first_word", "end_word")
 
@@ -29,10 +29,10 @@ _PASSAGES = "passages array<struct<start: int, words: array<bigint>, seeds: arra
 class Matching:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` is rare if the corpus's word frequencies give it at most ``max_chance``
-    and at most ``max_items`` different items hold it, which leaves out stock phrases and templates.
-    How often the n-gram itself occurs plays no part, so a much-copied item keeps its seeds. An item's
-    ``min_seeds`` rarest n-grams are seeds in any case.
+    An n-gram of ``seed_words`` is rare if the corpus's word frequencies give it at most ``max_chance``.
+    How many documents or items hold it plays no part, so a much-copied item keeps its seeds, and so does
+    a passage that many items share. An item's ``min_seeds`` rarest n-grams are seeds in any case, as are
+    the ``min_seeds`` that the fewest items hold, which finds a plain question without its shared passage.
 
     An alignment scores 1 for a matched word, and loses a half for a changed, added or missing one. It
     is a leak at ``min_share`` of the item's words, but never needs more than ``ample_score``, nor less
@@ -44,7 +44,6 @@ class Matching:
 
     seed_words: int = 3
     max_chance: float = 1e-8
-    max_items: int = 8
     min_seeds: int = 8
     min_share: float = 0.5
     least_score: float = 8.0
@@ -86,12 +85,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     """
     items = items.select("item_id", "text", F.xxhash64("text").alias("item"))
     tests = materialize(_with_ngrams(items.select("item", "text").distinct(), docs, matching.seed_words).drop("text"))
-    seeds = materialize(_rare_seeds(tests, matching))
+    seeds, holders = _stretches(materialize(_rare_seeds(tests, matching)))
     longest = tests.agg(F.max(F.array_size("item_words"))).first()[0] or 0
     scans = max(1, math.ceil(seeds.count() / matching.seeds_per_scan))
     blocks = [seeds.where(F.pmod("seed", scans) == scan) for scan in range(scans)]
     aligned = union_all(
-        _align(_seeded_passages(docs, block, matching.seed_words, reach=2 * longest), block, tests) for block in blocks
+        _align(_seeded_passages(docs, block, matching.seed_words, reach=2 * longest), block, holders, tests, matching)
+        for block in blocks
     )
     best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
     return (
@@ -130,17 +130,35 @@ def _rare_seeds(tests: DataFrame, matching: Matching) -> DataFrame:
         .groupBy("item", "item_length", F.col("col.ngrams").alias("seed"))
         .agg(F.min("pos").alias("item_place"), F.min("col.chances").alias("chance"))
     )
-    holders = ngrams.groupBy(F.col("seed").alias("key")).agg(F.count("*").alias("crowd"))
-    rated = look_up(ngrams, F.col("seed"), holders.where(F.col("crowd") > matching.max_items))
-    rarity = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("crowd"), "chance", "seed"))
-    is_rare = F.isnull("crowd") & (F.col("chance") <= matching.max_chance)
-    chosen = rated.withColumn("rarity", rarity).where(is_rare | (F.col("rarity") <= matching.min_seeds))
-    return chosen.select("seed", "item", "item_place", "item_length")
+    crowds = ngrams.groupBy(F.col("seed").alias("key")).agg(F.count("*").alias("crowd"))
+    by_item = Window.partitionBy("item")
+    rarity = F.row_number().over(by_item.orderBy("chance", "seed"))
+    ownership = F.row_number().over(by_item.orderBy(F.asc_nulls_first("crowd"), "chance", "seed"))
+    return (
+        look_up(ngrams, F.col("seed"), crowds.where("crowd > 1"))
+        .withColumn("rank", F.least(rarity, ownership))
+        .where((F.col("chance") <= matching.max_chance) | (F.col("rank") <= matching.min_seeds))
+        .select("seed", "item", "item_place", "item_length")
+    )
+
+
+def _stretches(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``seed`` once, with its ``stretch``, and each stretch once for every ``item`` that holds it.
+
+    Seeds form one stretch if the same items hold them at the same distances from each other. In an
+    item, a seed ends at its own ``anchor`` plus the item's ``shift``.
+    """
+    anchors = seeds.groupBy("seed").agg(F.min_by("item_place", "item").alias("anchor"))
+    shifted = join_summary(seeds, anchors, ["seed"]).withColumn("shift", F.col("item_place") - F.col("anchor"))
+    stretch = F.bit_xor(F.xxhash64("item", "shift")).alias("stretch")
+    stretches = materialize(shifted.groupBy("seed", "anchor").agg(stretch))
+    holders = shifted.join(stretches, "seed").select("stretch", "item", "item_length", "shift").distinct()
+    return stretches, materialize(holders)
 
 
 def _seeded_passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> DataFrame:
     """The stretches of words within ``reach`` of a seed, each with its ``seeds`` and their ``places``."""
-    ordered = np.sort(seeds.select("seed").distinct().toArrow()["seed"].to_numpy())
+    ordered = np.sort(seeds.select("seed").toArrow()["seed"].to_numpy())
     # A look at the last bits of an n-gram spares nearly all of them the search.
     last_bits = 2 ** (8 * len(ordered)).bit_length() - 1
     in_use = np.zeros(last_bits + 1, bool)
@@ -167,16 +185,25 @@ def _seeded_passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> D
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
-def _align(passages: DataFrame, seeds: DataFrame, tests: DataFrame) -> DataFrame:
+def _align(
+    passages: DataFrame, seeds: DataFrame, holders: DataFrame, tests: DataFrame, matching: Matching
+) -> DataFrame:
     """Join passages to items on their seeds, and align each item with the words around them.
 
     A seed tells where in the passage its item would begin. Seeds that roughly agree on that share one
     alignment, over at most four lengths of the item, however long the passage is.
+
+    A copied stretch meets each of its items once, not once per seed. An item is not aligned if too few
+    of its words are there to reach the needed score. The others are dealt out by document and item, so
+    that neither a much-shared passage nor a much-copied item leaves its alignments to one task.
     """
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places"))).withColumnRenamed("seeds", "seed")
     meetings = (
         hits.join(broadcast_if_small(seeds), "seed")
-        .withColumn("begin", F.col("places") - F.col("item_place"))
+        .selectExpr("passage", "stretch", "places - anchor AS origin")
+        .distinct()
+        .join(broadcast_if_small(holders), "stretch")
+        .withColumn("begin", F.col("origin") - F.col("shift"))
         .groupBy("passage", "item", "item_length", F.floor(F.col("begin") / F.col("item_length")))
         .agg(
             F.expr("greatest(min(begin) - item_length, 0)").alias("lower"),
@@ -187,8 +214,11 @@ def _align(passages: DataFrame, seeds: DataFrame, tests: DataFrame) -> DataFrame
     windows = meetings.join(passages, "passage").select(
         "key", "item", "item_length", (F.col("start") + F.col("lower")).alias("offset"), window.alias("words")
     )
+    highest_score = F.col("item_length") - F.array_size(F.array_except("item_words", "words"))
     return (
         windows.join(broadcast_if_small(tests.select("item", "item_words")), "item")
+        .where(highest_score >= matching.needed_score(F.col("item_length")))
+        .repartition(shuffle_partitions(passages.sparkSession), "key", "item", "offset")
         .select("key", "item", "item_length", "offset", F.inline(F.array(alignment("item_words", "words"))))
         .withColumns({name: F.col(name) + F.col("offset") for name in ("first_word", "end_word")})
     )

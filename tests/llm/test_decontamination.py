@@ -94,3 +94,33 @@ def test_a_benchmark_too_large_for_one_scan_drops_the_same_rows(docs, items):
 def test_an_item_in_every_document_still_has_seeds(spark, items):
     copies = documents(spark, [(n, f"{prose(n, 5)} {QUESTION}") for n in range(1500)])
     assert find_leaks(copies, items).where("item_id = 1 AND similarity = 1").count() == 1500
+
+
+@pytest.mark.parametrize("n_items", [9, 150])
+def test_a_passage_is_found_however_many_items_share_it(spark, n_items):
+    passage = prose("shared passage", 200)
+    texts = [f"{'lead ' * (n % 3)}{passage} {' '.join(f'q{n}w{k}' for k in range(10))}" for n in range(n_items)]
+    rows = [
+        (1, within(passage)),
+        (2, within(f"{passage} {prose('reworded question', 10)}")),
+        (3, within(texts[5])),
+        (4, within(" ".join(passage.split()[50:63]))),
+        (5, within(" ".join(passage.split()[50:62]))),
+    ]
+    marked = with_contamination(documents(spark, rows), frame(spark, SCHEMAS["benchmark"], list(enumerate(texts))))
+    assert tuples(marked, "doc_id", "n_items", "item_id", "score", "first_word", "end_word") == [
+        (1, n_items, 0, 200, 100, 300),
+        (2, n_items, 0, 200, 100, 300),
+        (3, n_items, 5, 212, 100, 312),
+        (4, n_items, 0, 13, 100, 113),
+        (5, 0, None, 0, None, None),
+    ]
+
+
+def test_without_rare_words_both_the_shared_and_the_own_part_of_an_item_have_seeds(spark):
+    passage, questions = prose("shared passage"), [prose(("own question", n), 15) for n in range(9)]
+    shared = frame(spark, SCHEMAS["benchmark"], [(n, f"{passage} {text}") for n, text in enumerate(questions)])
+    made_common = " ".join(f"{word} and" for word in " ".join(questions).split() * 50)
+    docs = documents(spark, [(1, passage), (2, questions[4]), (3, made_common)])
+    leaks = find_leaks(docs, shared, Matching(max_chance=0))
+    assert tuples(leaks, "key.doc_id", "item_id", "score") == [*((1, n, 60) for n in range(9)), (2, 4, 15)]
