@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicmart.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LENGTH, build_trie, close_terms
 from civicmart.llm.rows import Columns, gathered, scan_texts
 from civicmart.llm.tokens import Tokens, chain
+from civicmart.operators.combine import union_all
 from civicmart.session import materialize
 
 MAX_TERMS = 1000
@@ -24,6 +25,8 @@ MIN_PRECISION = 0.6
 
 # Before any evidence: the chance that a word at no, one or two edits from a term is meant as that term.
 _PRIOR_WEIGHTS = (0.95, 0.25, 0.1)
+# A prior counts as so many words against those that would raise it.
+_PRIOR_WORDS = 2
 _LETTERS_PER_EDIT = 3
 _LEAST_WEIGHT = 0.06
 
@@ -81,21 +84,36 @@ def _rings(near: DataFrame, leaning: Callable[[Column, Column], Column]) -> Data
     """The ``weight`` of each ``term`` at each number of ``edits``, and its best ``evidence`` within any of them.
 
     Words seen just once show what to expect of words never seen. So a misspelling keeps as much of its
-    prior weight as such words at its distance were found in toxic documents.
+    prior weight as such words at its distance were found in toxic documents. If they lean towards toxic
+    ones, it rises towards the weight of the term itself. The term counts as one of them at one edit,
+    unless a harmless word lies that close. A single clean word never turns a distance off.
     """
     within = Window.partitionBy("term").orderBy("edits")
     prior = F.get(F.lit(list(_PRIOR_WEIGHTS)), "edits")
     exact = F.least(prior, F.expr("(toxic + 1) / (toxic + clean + 2)"))
-    misspelled = prior * F.expr("(rare_and_toxic + 1) / (rare + 1)")
-    weight = F.when(F.col("edits") == 0, exact).when(misspelled >= _LEAST_WEIGHT, misspelled).otherwise(0)
+    support = F.expr("rare_and_toxic + int(edits = 1 AND harmless = 0)")
+    doubt = F.expr("rare - rare_and_toxic")
+    lowered = prior * F.expr("(rare_and_toxic + 1) / (rare + 1)")
+    raised = (_PRIOR_WORDS * prior + support * F.col("exact")) / (_PRIOR_WORDS + support + doubt)
+    weight = (
+        F.when(F.col("edits") == 0, F.col("exact"))
+        .when(F.isnotnull(leaning(F.nullifzero(support), doubt)), raised)
+        .when((lowered >= _LEAST_WEIGHT) | (doubt <= 1), lowered)
+        .otherwise(0)
+    )
+    # A term has a weight at one edit even if the examples hold no such word.
+    unseen = near.where(F.length("term") > _LETTERS_PER_EDIT).where("edits = 0").selectExpr("term", "1 AS edits")
     return (
-        near.groupBy("term", "edits")
+        union_all([near.withColumn("harmless", F.isnull(leaning(F.col("toxic"), F.col("clean")))), unseen])
+        .groupBy("term", "edits")
         .agg(
             F.sum("toxic").alias("toxic"),
             F.sum("clean").alias("clean"),
             F.expr("count_if(toxic + clean = 1) AS rare"),
             F.expr("count_if(toxic = 1 AND clean = 0) AS rare_and_toxic"),
+            F.count_if("harmless").alias("harmless"),
         )
+        .withColumn("exact", F.first(exact).over(within))
         .withColumn("evidence", leaning(F.sum("toxic").over(within), F.sum("clean").over(within)))
         .select(
             "term",

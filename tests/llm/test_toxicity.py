@@ -88,6 +88,23 @@ def test_the_lexicon_has_the_terms_and_not_the_words_of_a_much_copied_document(s
     assert [score >= 0.3 for score in found.values()] == [True, True, False]
 
 
+def learned_from(spark, toxic_words, clean_words=()):
+    rows = [(f"before{n} {word} after{n}", True) for n, word in enumerate(toxic_words)]
+    rows += [(text, False) for text in (*clean_words, *map(prose, range(2000)))]
+    return learn_lexicon(spark.createDataFrame(rows, "text string, label boolean").coalesce(2))
+
+
+def test_labels_raise_a_misspelling_as_far_as_they_bear_it_out(spark):
+    toxic = ["glorbix", "snarfle", "wumpkin", "drazzock"] * 12 + ["wompkyn", "wampken"]
+    lexicon = learned_from(spark, toxic, clean_words=["snaffle", "snaffle", "drizzick"])
+    found = scores(spark, lexicon, ["glorbix", "gl0rbix", "w0mpk1n", "sn4rfle", "snaffle", "dr4zz0ck", "drizzick"])
+    assert 0.3 <= found["gl0rbix"] < found["glorbix"]
+    assert found["w0mpk1n"] >= 0.3
+    assert found["sn4rfle"] == 0.25
+    assert found["dr4zz0ck"] == 0.05
+    assert found["snaffle"] == found["drizzick"] == 0
+
+
 def test_the_sample_is_bounded_and_skips_what_has_no_label(spark):
     docs = documents(spark, [(n, "text") for n in (None, *range(10))])
     labels = frame(spark, SCHEMAS["labels"], [(None, 1, 1), (0, 1, None), (1, 1, 0), (1, 1, 1), (2, 1, 0), (3, 1, 0)])
