@@ -7,6 +7,7 @@ the words within a few edits of it, and its misspellings count only as much as t
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from civicmart.llm.tokens import Tokens, chain
 from civicmart.operators.combine import union_all
 from civicmart.session import materialize
 
-MAX_TERMS = 1000
+TERMS_PER_TRIE = 1000
 MIN_PRECISION = 0.6
 
 # Before any evidence: the chance that a word at no, one or two edits from a term is meant as that term.
@@ -48,12 +49,12 @@ class Lexicon:
         return cls(weights, frozenset(map(str.casefold, harmless)))
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, min_precision: float = MIN_PRECISION) -> Lexicon:
+def learn_lexicon(examples: DataFrame, *, min_precision: float = MIN_PRECISION) -> Lexicon:
     """A lexicon from examples with a ``text`` and a boolean ``label``. It is empty unless both labels occur.
 
-    The candidates are the ``max_terms`` words that lean most clearly towards toxic documents. One stays
-    if, alone or with its neighbours, it reaches ``min_precision`` and leans further than any of so many
-    words would by chance. Ties go to the first word in alphabetical order.
+    The candidates are all words that lean towards toxic documents and have several settings there. One
+    stays if, alone or with its neighbours, it reaches ``min_precision`` and leans further than any of so
+    many words would by chance.
     """
     words = materialize(_word_evidence(examples))
     toxic, clean, tried = words.agg(F.sum("toxic"), F.sum("clean"), F.expr("count_if(toxic + clean > 1)")).first()
@@ -65,7 +66,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, min_precision
         return F.when(toxic >= min_precision * (toxic + clean), _log_likelihood_ratio(toxic, clean, odds))
 
     rated = words.where("toxic > 1").withColumn("leaning", leaning(F.col("toxic"), F.col("clean"))).dropna()
-    terms = [row.word for row in rated.orderBy(F.desc("leaning"), "word").limit(max_terms).collect()]
+    terms = sorted(rated.select("word").toArrow()["word"].to_pylist())
     near = materialize(_neighbours(words, terms))
     rings = materialize(_rings(near, leaning).where(F.col("evidence") > math.log(1 + tried)))
 
@@ -157,14 +158,19 @@ def _word_evidence(examples: DataFrame) -> DataFrame:
 
 
 def _neighbours(words: DataFrame, terms: list[str]) -> DataFrame:
-    """Each row of ``words`` once for every ``term`` that it could be a spelling of, with its ``edits``."""
-    trie = build_trie(terms)
+    """Each row of ``words`` once for every ``term`` that it could be a spelling of, with its ``edits``.
+
+    A task holds the trie of one block of terms at a time, so more terms take more passes over its words.
+    """
+    blocks = words.sparkSession.sparkContext.broadcast(list(batched(terms, TERMS_PER_TRIE)))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches):
-            for number, places, edits in close_terms(trie, batch["word"].to_pylist(), MAX_EDITS):
-                rows = batch.take(places).append_column("term", pa.array([terms[number]] * len(places)))
-                yield rows.append_column("edits", pa.array(edits, pa.int32()))
+            spellings = batch["word"].to_pylist()
+            for block in blocks.value:
+                for number, places, edits in close_terms(build_trie(block), spellings, MAX_EDITS):
+                    rows = batch.take(places).append_column("term", pa.array([block[number]] * len(places)))
+                    yield rows.append_column("edits", pa.array(edits, pa.int32()))
 
     matched = words.mapInArrow(match, "word string, toxic bigint, clean bigint, term string, edits int")
     return matched.where(F.col("edits") * _LETTERS_PER_EDIT < F.length("term"))

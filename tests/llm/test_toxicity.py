@@ -105,6 +105,14 @@ def test_labels_raise_a_misspelling_as_far_as_they_bear_it_out(spark):
     assert found["snaffle"] == found["drizzick"] == 0
 
 
+def test_every_term_that_the_labels_support_is_learned(spark):
+    rng = random.Random(0)
+    insults = sorted("".join(rng.choices("cjqwxy", k=16)) for _ in range(1200))
+    lexicon = learned_from(spark, insults * 8)
+    assert sorted(lexicon.weights) == insults
+    assert set(scores(spark, lexicon, insults).values()) == {0.9}
+
+
 def test_the_sample_is_bounded_and_skips_what_has_no_label(spark):
     docs = documents(spark, [(n, "text") for n in (None, *range(10))])
     labels = frame(spark, SCHEMAS["labels"], [(None, 1, 1), (0, 1, None), (1, 1, 0), (1, 1, 1), (2, 1, 0), (3, 1, 0)])
